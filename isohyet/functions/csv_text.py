@@ -1,4 +1,4 @@
-"""Expressions over the text of CSV lines.
+"""SQL expressions over the text of CSV lines. Their arguments are SQL expressions too.
 
 Spark's CSV reader knows one spelling of null, takes ``1d`` or ``Infinity`` for numbers and does not
 say which field of a line is at fault. These expressions keep that evidence.
@@ -6,42 +6,68 @@ say which field of a line is at fault. These expressions keep that evidence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
+from collections.abc import Sequence
 
-from isohyet.functions.sqltext import quoted
+from isohyet.functions.dates import parse_day_sql
 
 # The ways in which deliveries spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
-# Both patterns are possessive, so they take linear time and no stack on lines of any length.
+WRONG_FIELD_COUNT = 0
+
+# The patterns are possessive, so they take linear time and no stack on lines of any length.
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_MISSING = "|".join(map(re.escape, MISSING_TOKENS))
+_DAY_OF_ANY_YEAR = r"[1-9][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+
+# How fields of each type usually look. What does not match is not yet wrong, only checked more closely.
+_USUAL_FIELD = {
+    "date": f"(?:{_DAY_OF_ANY_YEAR}|{_MISSING})",
+    "double": f"(?:{_DECIMAL}|{_MISSING})",
+    "string": r'(?:[^,"]*+|"(?:[^"]++|"")*+")',
+}
 
 
-def split_fields(line_column: str) -> Column:
+def split_fields_sql(line: str) -> str:
     """The unquoted fields of a line. A quote that is never closed runs to the end of the line."""
-    line = quoted(line_column)
     unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     raw_fields = f"regexp_extract_all(',' || {line}, r'{_FIELD_AFTER_COMMA}')"
-    return F.expr(f"""if(contains({line}, '"'), transform({raw_fields}, field -> {unquoted}), split({line}, ','))""")
+    return f"""if(contains({line}, '"'), transform({raw_fields}, field -> {unquoted}), split({line}, ','))"""
 
 
 def is_missing_sql(field: str) -> str:
-    """SQL that tests whether the SQL expression ``field`` spells a missing value."""
-    return f"{field} IN ({', '.join(map(repr, MISSING_TOKENS))})"
+    """Whether a field spells a missing value."""
+    return f"{field} IN {MISSING_TOKENS}"
 
 
 def is_decimal_sql(field: str) -> str:
-    """SQL that tests for a plain decimal number: optional sign, fraction and exponent, no spaces."""
-    return f"{field} RLIKE r'{_DECIMAL}'"
+    """Whether a field is a plain decimal number: optional sign, fraction and exponent, no spaces."""
+    return rf"{field} RLIKE r'\A{_DECIMAL}\z'"
 
 
-def text_or_null_sql(field: str) -> str:
-    """SQL for the field's text, or null if it spells a missing value."""
+def unless_missing_sql(field: str) -> str:
+    """A field's text, or null if it spells a missing value."""
     return f"if({is_missing_sql(field)}, NULL, {field})"
 
 
-def decimal_or_null_sql(field: str) -> str:
-    """SQL for the field's number, or null if it is not a plain decimal."""
-    return f"if({is_decimal_sql(field)}, try_cast({field} AS double), NULL)"
+def first_fault_sql(line: str, data_types: Sequence[str]) -> str:
+    """The number, from 1, of a line's first unreadable field, or :data:`WRONG_FIELD_COUNT`, or null.
+
+    The types are ``date``, ``double`` or ``string``. Nearly all lines pass one regular expression;
+    only the others are split and checked field by field.
+    """
+    usual_line = ",".join(_USUAL_FIELD[data_type] for data_type in data_types)
+    fields, types = split_fields_sql(line), f"array({', '.join(map(repr, data_types))})"
+    readable = f"""
+        {is_missing_sql("text")}
+        OR CASE kind WHEN 'double' THEN {is_decimal_sql("text")}
+                     WHEN 'date' THEN {parse_day_sql("text")} IS NOT NULL
+                     ELSE true END
+    """
+    return rf"""
+        CASE WHEN {line} RLIKE r'\A{usual_line}\z' THEN NULL
+             WHEN size({fields}) != {len(data_types)} THEN {WRONG_FIELD_COUNT}
+             ELSE int(nullif(array_position(zip_with({fields}, {types}, (text, kind) -> {readable}), false), 0)) END
+    """

@@ -28,9 +28,7 @@ def season_of(day: Column | str) -> Column:
     return season_of_month(F.month(day))
 
 
-def parse_day(text: Column, *, strict: bool = False) -> Column:
-    """A real day written ``yyyy-MM-dd``. Other text gives null, or fails the job if ``strict``."""
-    day = F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
-    if not strict:
-        return day
-    return F.when(text.isNotNull(), F.coalesce(day, F.raise_error(F.concat(F.lit("Malformed date: "), text))))
+def parse_day_sql(text: str, *, strict: bool = False) -> str:
+    """SQL for a real day written ``yyyy-MM-dd``. Other text gives null, or fails the job if ``strict``."""
+    day = f"if({text} RLIKE r'{_ISO_DAY}', try_cast({text} AS date), NULL)"
+    return f"if({text} IS NULL, NULL, coalesce({day}, raise_error('Malformed date: ' || {text})))" if strict else day

@@ -6,6 +6,7 @@ costs one call into the JVM where the same ``Column`` tree costs dozens.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,18 @@ def double_literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def text_literal(value: str | None) -> str:
+    """Any text as a SQL string. Unusual text is spelled in hex, out of reach of escapes and ``${}``."""
+    if value is None:
+        return "string(NULL)"
+    return f"'{value}'" if re.fullmatch(r"[\w -]*", value) else f"string(X'{value.encode().hex()}')"
+
+
+def text_array(values: Iterable[str | None]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"cast(array({', '.join(map(text_literal, values))}) AS array<string>)")
+
+
 def window_sql(partition: Sequence[str], order: Sequence[str] = (), descending: bool = False, frame: str = "") -> str:
     """A window specification to follow ``OVER``."""
     direction = " DESC" if descending else ""
@@ -45,6 +58,7 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
 
 def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns from a mapping of names to SQL expressions, in a single projection."""
-    projection = {name: quoted(name) for name in rows.columns}
-    projection.update({name: f"{text} AS {quoted(name)}" for name, text in expressions.items()})
-    return rows.selectExpr(*projection.values())
+    computed = {name: f"{text} AS {quoted(name)}" for name, text in expressions.items()}
+    if computed.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *computed.values())
+    return rows.selectExpr(*{**{name: quoted(name) for name in rows.columns}, **computed}.values())

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.sqltext import quoted, quoted_list, with_sql
+from isohyet.functions.sqltext import quoted, quoted_list, text_array, with_sql
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -94,7 +94,7 @@ def stack_by_position(rows: DataFrame, columns: Sequence[str], keep: Sequence[st
 
 def name_at(columns: Sequence[str], position: str = "position") -> Column:
     """The ``column_name`` that a position of :func:`stack_by_position` stands for."""
-    return F.get(F.lit(list(columns)), F.col(position)).alias("column_name")
+    return F.get(text_array(columns), position).alias("column_name")
 
 
 def one_row_per_column(

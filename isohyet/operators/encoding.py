@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.recode import compass_cosine, compass_degrees, compass_sine
-from isohyet.functions.sqltext import quoted, with_sql
+from isohyet.functions.sqltext import quoted, text_array, with_sql
 from isohyet.operators.columns import clean_name, colliding_names, name_at, require_distinct_names, stack_by_position
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.ordering import number_rows
@@ -91,7 +91,7 @@ class OneHotEncoding:
             place = self._place(column, F.col("category"))
             position = F.when((F.col("source_column") == column) & (place > 1), (place - 2).cast("int"))
             positions.append(position)
-            names.append(F.get(F.lit(self.flag_names(column)).cast("array<string>"), position))
+            names.append(F.get(text_array(self.flag_names(column)), position))
         return counts.withColumns({"flag_position": F.coalesce(*positions), "feature_name": F.coalesce(*names)})
 
     def is_unseen(self) -> Column:
@@ -100,14 +100,7 @@ class OneHotEncoding:
 
     def with_flag_arrays(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_flags``, an array of 0.0 and 1.0. An unseen category fails the job."""
-        places, arrays = {}, {}
-        for name, categories in self.categories.items():
-            place, helper = self._place(name, F.col(name)), f"_place_of_{name}"
-            refusal = F.raise_error(F.format_string("Unseen category '%s' in %s", F.col(name), F.lit(name)))
-            places[helper] = F.when(place > 0, place).otherwise(refusal)
-            flags = ", ".join(f"if({quoted(helper)} = {own}, 1D, 0D)" for own in range(2, len(categories) + 1))
-            arrays[f"{name}_flags"] = f"if({quoted(helper)} > 0, cast(array({flags}) AS array<double>), NULL)"
-        return with_sql(rows.withColumns(places), arrays).drop(*places)
+        return rows.withColumns({f"{name}_flags": self._flags(name) for name in self.categories})
 
     def with_flag_columns(self, rows: DataFrame) -> DataFrame:
         """Add one column per flag, named as in :meth:`flag_names`. Names that collide are refused."""
@@ -119,8 +112,14 @@ class OneHotEncoding:
         }
         return with_sql(self.with_flag_arrays(rows), flags).drop(*(f"{name}_flags" for name in self.categories))
 
+    def _flags(self, column: str) -> Column:
+        value, flagged = F.col(column), text_array(self.categories[column][1:])
+        refusal = F.raise_error(F.format_string('Unseen category "%s" in %s', value, F.lit(column)))
+        flags = F.transform(flagged, lambda category: category.eqNullSafe(value).cast("double"))
+        return F.when(self._place(column, value) > 0, flags).otherwise(refusal)
+
     def _place(self, column: str, value: Column) -> Column:
         """The place of a value among the column's categories, from 1; 0 if it is not one of them."""
         categories = self.categories[column]
-        texts = F.lit([category for category in categories if category is not None]).cast("array<string>")
+        texts = text_array([category for category in categories if category is not None])
         return F.coalesce(F.array_position(texts, value), F.lit(len(categories) if None in categories else 0))

@@ -40,6 +40,11 @@ class DailySeries:
         """The columns that identify one day of one group."""
         return [*self.groups, self.day]
 
+    @property
+    def fill_names(self) -> list[str]:
+        """The columns that :meth:`with_fills` adds, one for each of :attr:`columns`."""
+        return [f"_fill_{index}" for index in self._indexes]
+
     def forward_fill(self, rows: DataFrame) -> DataFrame:
         """Give each gap the value of the nearest earlier row of its group that has one."""
         return self._carry(rows, backward=False)
@@ -56,7 +61,9 @@ class DailySeries:
 
     def mean_fill(self, rows: DataFrame, *, look_ahead: bool = True) -> DataFrame:
         """Fill gaps from the day's mean, then forward and, if ``look_ahead``, backward in time."""
-        return self.apply_fills(rows, Lookup(self.fills(self.summarize(rows), look_ahead=look_ahead), self.keys))
+        days = self.with_fills(self.summarize(rows), look_ahead=look_ahead)
+        filled = self.apply_fills(rows, Lookup(days.select(*self.keys, *self.fill_names), self.keys))
+        return filled.selectExpr(*map(quoted, rows.columns))
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         """One row per group and day with all that a mean fill needs. Summaries can be merged.
@@ -83,20 +90,31 @@ class DailySeries:
             figures[f"_last_{index}"] = f"max_by(_last_{index}, _last_id)"
         return earlier.unionByName(later).groupBy(*self.keys).agg(*named(figures))
 
-    def fills(self, summary: DataFrame, *, look_ahead: bool = True) -> DataFrame:
-        """Per group and day, the value that each column's gaps take; null where there is no gap."""
-        return self._with_fills(summary, look_ahead).select(*self.keys, *self._fill_names)
+    def with_fills(self, summary: DataFrame, *, look_ahead: bool = True) -> DataFrame:
+        """Add to each day the value that each column's gaps take, or null if it has no gap.
+
+        These windows hold one row per day, so the calendar bounds their size.
+        """
+        forward = window_sql(self.groups, [self.day], frame=ROWS_SO_FAR)
+        backward = window_sql(self.groups, [self.day], descending=True, frame=ROWS_SO_FAR)
+        fills = {}
+        for index, fill in enumerate(self.fill_names):
+            mean = f"try_divide(_sum_{index}, _count_{index})"
+            sources = [mean, f"last(coalesce(_last_{index}, {mean}), true) OVER {forward}"]
+            if look_ahead:
+                sources.append(f"last(coalesce(_first_{index}, {mean}), true) OVER {backward}")
+            fills[fill] = f"if(_count_{index} < _rows, coalesce({', '.join(sources)}), NULL)"
+        return with_sql(summary.where(self._placed), fills)
 
-    def apply_fills(self, rows: DataFrame, fills: Lookup, how: str = "left") -> DataFrame:
-        """Put :meth:`fills` into the gaps. An ``inner`` join keeps only the rows of the listed days."""
+    def apply_fills(self, rows: DataFrame, days: Lookup) -> DataFrame:
+        """Join days that have their :attr:`fill_names` to the rows, and move those values into the gaps."""
         filled = {name: f"coalesce({quoted(name)}, _fill_{index})" for index, name in enumerate(self.columns)}
-        kept = {name: filled.get(name, quoted(name)) for name in rows.columns}
-        return fills.attach(rows, self.row_id, how).select(*named(kept))
+        return with_sql(days.attach(rows, self.row_id), filled).drop(*self.fill_names)
 
     def filled_frequencies(self, summary: DataFrame) -> DataFrame:
         """``(position, value, frequency)`` of the values that a mean fill adds to each column."""
         added = ", ".join(f"struct(_fill_{i} AS value, _rows - _count_{i} AS frequency)" for i in self._indexes)
-        stacked = self._with_fills(summary, True).selectExpr(f"posexplode(array({added})) AS (position, added)")
+        stacked = self.with_fills(summary).selectExpr(f"posexplode(array({added})) AS (position, added)")
         return stacked.select("position", "added.*")
 
     def tier_counts(self, summary: DataFrame) -> DataFrame:
@@ -119,27 +137,10 @@ class DailySeries:
     def _indexes(self) -> range:
         return range(len(self.columns))
 
-    @property
-    def _fill_names(self) -> list[str]:
-        return [f"_fill_{index}" for index in self._indexes]
-
     @property
     def _placed(self) -> str:
         return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.keys)
 
-    def _with_fills(self, summary: DataFrame, look_ahead: bool) -> DataFrame:
-        """These windows hold one row per day, so the calendar bounds their size."""
-        forward = window_sql(self.groups, [self.day], frame=ROWS_SO_FAR)
-        backward = window_sql(self.groups, [self.day], descending=True, frame=ROWS_SO_FAR)
-        fills = {}
-        for index in self._indexes:
-            mean = f"try_divide(_sum_{index}, _count_{index})"
-            sources = [mean, f"last(coalesce(_last_{index}, {mean}), true) OVER {forward}"]
-            if look_ahead:
-                sources.append(f"last(coalesce(_first_{index}, {mean}), true) OVER {backward}")
-            fills[f"_fill_{index}"] = f"if(_count_{index} < _rows, coalesce({', '.join(sources)}), NULL)"
-        return summary.where(self._placed).select("*", *named(fills))
-
     def _carry(self, rows: DataFrame, backward: bool) -> DataFrame:
         """Fill within blocks of neighbouring ids, and start each block with what the others hand on."""
         row_id, block = quoted(self.row_id), [*self.keys, "_block"]
@@ -147,12 +148,12 @@ class DailySeries:
 
         leaving = {f"_fill_{index}": last_known_sql(name, row_id, backward) for index, name in enumerate(self.columns)}
         per_block = materialize(blocked.where(self._placed).groupBy(*block).agg(*named(leaving)))
-        entering = previous_values(per_block, self.groups, [self.day, "_block"], self._fill_names, backward)
+        entering = previous_values(per_block, self.groups, [self.day, "_block"], self.fill_names, backward)
 
         inside = window_sql(block, [self.row_id], backward, ROWS_SO_FAR)
         filled = {
             name: f"if({self._placed}, coalesce(last({quoted(name)}, true) OVER {inside}, {fill}), {quoted(name)})"
-            for name, fill in zip(self.columns, self._fill_names, strict=True)
+            for name, fill in zip(self.columns, self.fill_names, strict=True)
         }
         # Shuffling first lets the join and the window share one exchange of the narrow rows.
         joined = blocked.repartition(*block).join(entering, block, "left")

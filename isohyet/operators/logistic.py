@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import double_literal, quoted
+from isohyet.workspace import materialize
 
 INTERCEPT = "intercept"
 PENALTY = 1.0
@@ -63,12 +64,14 @@ def fit_balanced(
     rows: DataFrame, features: str, label: str, feature_names: Sequence[str], penalty: float = PENALTY
 ) -> LogisticModel:
     """Fit a model on an array column of features and a 0/1 label. Both classes must occur."""
+    # MLlib reads its input twice and ships the whole lineage with every iteration, so cut it here.
+    rows = materialize(rows.select(array_to_vector(F.col(features)).alias(features), label))
     classes = {row[label]: row for row in class_weights(rows, label).take(3)}
     if set(classes) != {0, 1}:
         raise ValueError(f"Training needs rows of both classes, 0 and 1, but {label} has {list(classes)}.")
 
     weight = F.when(F.col(label) == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
-    examples = rows.select(array_to_vector(F.col(features)), label, weight).toDF("features", "label", "weight")
+    examples = rows.select(features, label, weight).toDF("features", "label", "weight")
     fitted = LogisticRegression(
         family="binomial",
         weightCol="weight",

@@ -25,12 +25,15 @@ class Lookup:
 
     A stream cannot be counted in advance. Pass ``history``, a static table with the same key
     columns, to tell which keys will be hot in it.
+
+    ``figures`` are further SQL aggregates of the dimension, taken in the same pass as its size.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], history: DataFrame | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], history: DataFrame | None = None, **figures: str):
         self.keys = list(keys)
         self.rows = materialize(rows)
-        self.is_broadcast = size_in_bytes(self.rows) <= broadcast_limit(rows.sparkSession)
+        self.figures = self.rows.select(*named({"size_in_bytes": _size_sql(rows.schema), **figures})).collect()[0]
+        self.is_broadcast = self.figures.size_in_bytes <= broadcast_limit(rows.sparkSession)
         self._history = history
 
     def attach(self, facts: DataFrame, row_id: str, how: str = "left") -> DataFrame:
@@ -69,12 +72,10 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select("_key_hash", needed).where("_pieces > 1")
 
 
-def require_unique(dimension: DataFrame, key: str, description: str) -> DataFrame:
-    """The same rows, in a plan that fails and names the key if any key occurs twice."""
-    others = {name: f"first({quoted(name)})" for name in dimension.columns if name != key}
-    grouped = dimension.groupBy(key).agg(*named({"_copies": "count(*)", **others}))
-    refusal = F.raise_error(F.format_string(f'Key "%s" occurs more than once in {description}', F.col(key)))
-    return grouped.where(F.when(F.expr("_copies = 1"), True).otherwise(refusal)).select(*dimension.columns)
+def unless_repeated_sql(result: str, key: str, copies: str) -> str:
+    """SQL for ``result`` that fails the job and names the key if there are several ``copies`` of it."""
+    refusal = f"""raise_error(format_string('Key "%s" occurs more than once in a lookup', {quoted(key)}))"""
+    return f"if({copies} > 1, {refusal}, {result})"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -84,10 +85,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """The size of a table in Spark's row format, measured over all of its rows."""
-    sizes = [f"{8 * (len(rows.columns) + 1)}L", *filter(None, map(_variable_size_sql, rows.schema))]
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()[0][0]
+def _size_sql(schema: T.StructType) -> str:
+    """SQL that adds up the size of a table in Spark's row format."""
+    sizes = [f"{8 * (len(schema) + 1)}L", *filter(None, map(_variable_size_sql, schema))]
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
 def _variable_size_sql(field: T.StructField) -> str | None:

@@ -5,20 +5,17 @@ Every operator takes a list of columns and reads the table once, however long th
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from isohyet.functions.sqltext import named, quoted, quoted_list
+from isohyet.functions.sqltext import named, quoted, text_array
 from isohyet.operators.columns import name_at, one_row_per_column
 from isohyet.operators.distributions import STATISTICS, Distributions, value_frequencies
 from isohyet.operators.ordering import number_rows
 
-# 2^14 registers give a standard error of about 0.8%.
-_SKETCH_BITS = 14
-
 
 def count_present(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(*by, row_count, _present_0, ...)``: additive counts for :func:`null_counts_from`."""
@@ -64,23 +61,6 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return ranked.select(column, "row_count", share.alias("share"), F.col("frequency_rank").cast("int"))
 
 
-def estimate_distinct(rows: DataFrame, subjects: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``(subject, row_count, estimate)``: about how many different values each set of columns has.
-
-    One HyperLogLog sketch per subject is all that leaves a task. Null counts as a value.
-    """
-
-    def estimate(columns: Sequence[str]) -> str:
-        # Spark's hash skips nulls, so without the flags (1, null) and (null, 1) would be one value.
-        flags = ", ".join(f"isnull({quoted(name)})" for name in columns)
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quoted_list(columns)}, {flags}), {_SKETCH_BITS}))"
-
-    estimates = {f"_estimate_{index}": estimate(columns) for index, columns in enumerate(subjects.values())}
-    wide = rows.agg(*named({"row_count": "count(*)", **estimates}))
-    figures = {"row_count": "row_count", "estimate": "_estimate_{0}"}
-    return one_row_per_column(wide, list(subjects), figures).withColumnRenamed("column_name", "subject")
-
-
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: position, type, gaps, exact distinct count and, for numbers, statistics.
 
@@ -94,8 +74,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     other_counts = frequencies.groupBy(name_at(other)).agg(*named(Distributions.COUNTS))
     counts = Distributions(rows, numeric).summary().unionByName(other_counts, allowMissingColumns=True)
 
-    position = (F.array_position(F.lit(list(columns)), F.col("column_name")) - 1).cast("int")
-    type_names = F.lit([kind.simpleString() for kind in types.values()])
+    position = (F.array_position(text_array(columns), F.col("column_name")) - 1).cast("int")
+    type_names = text_array(kind.simpleString() for kind in types.values())
     return counts.withColumns({"column_position": position, "data_type": F.get(type_names, position)}).selectExpr(
         "column_name",
         "column_position",

@@ -42,8 +42,8 @@ def containing_polygons(points: DataFrame, polygons: DataFrame, point_id: str) -
     coordinate system, and its other columns together must identify a polygon.
     """
     attributes = [name for name in polygons.columns if name != "rings"]
-    runs = Lookup(_runs_by_cell(polygons, attributes), _CELL)
-    near = runs.attach(_points_by_cell(points, point_id, runs.rows), point_id, how="inner").where(
+    runs = Lookup(_runs_by_cell(polygons, attributes), _CELL, grids=f"collect_set(struct({', '.join(_GRID)}))")
+    near = runs.attach(_points_by_cell(points, point_id, runs.figures.grids), point_id, how="inner").where(
         "_y BETWEEN _run_bottom AND _run_top AND _x BETWEEN _polygon_left AND _run_right"
     )
 
@@ -102,10 +102,9 @@ def _runs_by_cell(polygons: DataFrame, attributes: list[str]) -> DataFrame:
     return measured.selectExpr("*", f"explode({columns}) AS _cell_x").selectExpr("*", f"explode({bands}) AS _cell_y")
 
 
-def _points_by_cell(points: DataFrame, point_id: str, runs: DataFrame) -> DataFrame:
+def _points_by_cell(points: DataFrame, point_id: str, grids: list[tuple[float, float]]) -> DataFrame:
     """Every point, once in each grid that the layer uses."""
-    grids = sorted(runs.select(*_GRID).distinct().collect()) or [(1.0, 1.0)]
-    sides = ", ".join(f"struct({double_literal(width)}, {double_literal(height)})" for width, height in grids)
+    sides = ", ".join(f"struct({double_literal(w)}, {double_literal(h)})" for w, h in sorted(grids) or [(1, 1)])
     placed = points.selectExpr(quoted(point_id), "x AS _x", "y AS _y", f"inline(array({sides})) AS ({', '.join(_GRID)})")
     return placed.selectExpr("*", "floor(_x / _cell_width) AS _cell_x", "floor(_y / _cell_height) AS _cell_y")
 

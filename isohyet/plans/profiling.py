@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.operators.columns import rows_missing
-from isohyet.operators.distributions import estimate_quartiles
 from isohyet.operators.ordering import first_rows
-from isohyet.operators.profiling import duplicate_counts, estimate_distinct, null_counts, profile_columns, value_counts
+from isohyet.operators.profiling import duplicate_counts, null_counts, profile_columns, value_counts
+from isohyet.operators.sketches import estimate_distinct, estimate_quartiles
 from isohyet.plans.stations import distinct_station_names
 from isohyet.schema import MEASUREMENTS, READING_COLUMNS
 from isohyet.sources.outputs import Table

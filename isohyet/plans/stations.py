@@ -84,19 +84,22 @@ def station_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_day_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find station days with several readings, and tell merged names, repeats and conflicts apart."""
-    aliases = read_table(spark, data_dir, "station_aliases").selectExpr("raw_name AS station", "station AS target")
-    readings = read_observations(spark, data_dir).dropna(subset=["station", "obs_date"])
-    figures = {
-        "row_count": "count(*)",
-        "raw_name_count": "count(DISTINCT station)",
-        "distinct_readings": f"count(DISTINCT struct({', '.join(OBSERVED_COLUMNS)}))",
-        "target_conflict": "bool_or(rain_tomorrow <=> 'Yes') AND bool_or(rain_tomorrow <=> 'No')",
-    }
-    return (
-        Lookup(aliases, ["station"])
-        .attach(readings, "obs_id")
-        .groupBy(F.coalesce("target", "station").alias("station"), "obs_date")
-        .agg(*named(figures))
-        .where("row_count > 1")
+    """Find station days with several readings, and tell merged names, repeats and conflicts apart.
+
+    Names and readings are made distinct in separate branches, so the wide rows are shuffled once,
+    and by their whole content: a station day of any size is spread over all tasks.
+    """
+    aliases = read_table(spark, data_dir, "station_aliases")
+    sent = read_observations(spark, data_dir).dropna(subset=["station", "obs_date"])
+    aliased = Lookup(aliases, ["raw_name"]).attach(sent.withColumnRenamed("station", "raw_name"), "obs_id")
+    readings = aliased.withColumn("station", F.coalesce("station", "raw_name"))
+
+    day = ["station", "obs_date"]
+    targets = {"yes": "bool_or(rain_tomorrow <=> 'Yes')", "no": "bool_or(rain_tomorrow <=> 'No')"}
+    per_name = readings.groupBy(*day, "raw_name").agg(*named({"readings": "count(*)", **targets}))
+    figures = {"row_count": "sum(readings)", "raw_name_count": "count(*)", "target_conflict": "max(yes) AND max(no)"}
+    collisions = per_name.groupBy(*day).agg(*named(figures)).where("row_count > 1")
+    variety = readings.select(*day, *OBSERVED_COLUMNS).distinct().groupBy(*day).count()
+    return collisions.join(variety, day).selectExpr(
+        *day, "row_count", "raw_name_count", "count AS distinct_readings", "target_conflict"
     )

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions import csv_text
-from isohyet.functions.dates import parse_day
-from isohyet.functions.sqltext import named, quoted, with_sql
+from isohyet.functions.dates import parse_day_sql
+from isohyet.functions.sqltext import named, text_array, with_sql
 from isohyet.operators.columns import name_at
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.ordering import running_totals
-from isohyet.operators.screening import REASON, accepted, quarantined, screen
+from isohyet.operators.screening import REASON, accepted, quarantined, with_outcome
 from isohyet.schema import Field
 from isohyet.sources.files import relative_path_sql
 from isohyet.sources.tables import file_stream_reader
@@ -26,6 +26,7 @@ from isohyet.workspace import materialize, materialize_columnar
 CSV_FILES = "*.csv"
 
 _DATA_LINES = "line_no != 1 AND line_text != ''"
+_FIELDS = csv_text.split_fields_sql("line_text")
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
@@ -68,26 +69,18 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``bad_date`` and ``bad_number``; for the last two, ``field_no`` is the first field at fault.
     Split the result with :func:`typed_rows` and :func:`rejected_lines`.
     """
-    split = _with_fields(_with_header_check(lines, fields).where(_DATA_LINES))
-    texts = {field.name: f"get(_fields, {index})" for index, field in enumerate(fields)}
-    typed = split.withColumns({field.name: _typed_value(texts[field.name], field.data_type) for field in fields})
-
-    unreadable = " ".join(
-        f"WHEN {quoted(field.name)} IS NULL AND NOT {csv_text.is_missing_sql(texts[field.name])} THEN {number}"
-        for number, field in enumerate(fields, 1)
-        if field.data_type != "string"
-    )
-    miscounted = f"size(_fields) != {len(fields)}"
-    located = with_sql(typed, {"field_no": f"CASE WHEN _bad_header OR {miscounted} THEN int(NULL) {unreadable} END"})
-    date_numbers = [number for number, field in enumerate(fields, 1) if field.data_type == "date"]
-    faults = {
-        "bad_header": F.col("_bad_header"),
-        "field_count": F.expr(miscounted),
-        "bad_date": F.col("field_no").isin(date_numbers),
-        "bad_number": F.col("field_no").isNotNull(),
+    data_types = [field.data_type for field in fields]
+    texts = f"transform({_FIELDS}, text -> {csv_text.unless_missing_sql('text')})"
+    data_lines = _with_header_check(lines, fields).where(_DATA_LINES)
+    examined = with_sql(data_lines, {"_texts": texts, "_fault": csv_text.first_fault_sql("line_text", data_types)})
+    reasons = ", ".join(["'field_count'", *(f"'bad_{'date' if kind == 'date' else 'number'}'" for kind in data_types)])
+    parsed = {
+        "line_text": "if(_bad_header OR _fault IS NOT NULL, line_text, NULL)",
+        REASON: f"if(_bad_header, 'bad_header', get(array({reasons}), _fault))",
+        "field_no": f"if(_bad_header OR _fault = {csv_text.WRONG_FIELD_COUNT}, NULL, _fault)",
+        **{field.name: f"try_cast(get(_texts, {index}) AS {field.data_type})" for index, field in enumerate(fields)},
     }
-    screened = screen(located, faults).drop("_fields", "_bad_header")
-    return screened.withColumn("line_text", F.expr(f"if({REASON} IS NULL, NULL, line_text)"))
+    return with_outcome(examined.select("line_id", "file_name", "line_no", *named(parsed)))
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
@@ -105,8 +98,8 @@ def leading_dates(lines: DataFrame, *, strict: bool = False) -> DataFrame:
 
     The status is ``ok``, ``missing`` or ``malformed``; a malformed date fails the job if ``strict``.
     """
-    text = F.expr(csv_text.text_or_null_sql("substring_index(line_text, ',', 1)"))
-    dated = lines.where(_DATA_LINES).select("line_id", text.alias("text"), parse_day(text, strict=strict).alias("day"))
+    text = csv_text.unless_missing_sql("substring_index(line_text, ',', 1)")
+    dated = with_sql(with_sql(lines.where(_DATA_LINES), {"text": text}), {"day": parse_day_sql("text", strict=strict)})
     status = "CASE WHEN text IS NULL THEN 'missing' WHEN day IS NULL THEN 'malformed' ELSE 'ok' END"
     return dated.selectExpr("line_id", f"{status} AS status", "day")
 
@@ -116,16 +109,16 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     The files must share one header. Every line with as many fields is examined, not a sample.
     """
-    first = _with_fields(lines.where("line_no = 1")).first()
-    header = first["_fields"] if first else [""]
-    complete = _with_fields(lines).where(f"size(_fields) = {len(header)}")
+    first = lines.where("line_no = 1").selectExpr(_FIELDS).first()
+    header = first[0] if first else [""]
+    complete = f"posexplode(if(size(_fields) = {len(header)}, _fields, NULL)) AS (position, field)"
     kind = f"""
         CASE WHEN line_no = 1 THEN NULL
              WHEN {csv_text.is_missing_sql("field")} THEN 'missing'
              WHEN {csv_text.is_decimal_sql("field")} THEN 'number'
              ELSE 'text' END
     """
-    kinds = with_sql(complete.selectExpr("line_no", "posexplode(_fields) AS (position, field)"), {"kind": kind})
+    kinds = with_sql(with_sql(lines, {"_fields": _FIELDS}).selectExpr("line_no", complete), {"kind": kind})
     evidence = {f"{name}_count": f"count_if(kind = '{name}')" for name in ("missing", "number", "text")}
     inferred = F.expr("if(text_count = 0, 'double', 'string') AS inferred_type")
     counted = kinds.groupBy("position").agg(*named(evidence))
@@ -143,26 +136,11 @@ def _with_file_blocks(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields``. Coming from a generator, the split is not repeated inside every later filter."""
-    return lines.withColumn("_fields", F.explode(F.array(csv_text.split_fields("line_text"))))
-
-
 def _with_header_check(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``_bad_header``. The lines are joined to anything only if some header is in fact wrong."""
-    headers = _with_fields(lines.where("line_no = 1"))
-    wrong = headers.where(F.col("_fields") != F.lit([field.header for field in fields])).select("file_name")
+    expected = text_array(field.header for field in fields)
+    wrong = lines.where("line_no = 1").where(F.expr(_FIELDS) != expected).select("file_name")
     if not wrong.count():
         return lines.withColumn("_bad_header", F.lit(False))
     marks = Lookup(wrong.distinct().withColumn("_bad_header", F.lit(True)), ["file_name"])
     return marks.attach(lines, "line_id").fillna({"_bad_header": False}).select(*lines.columns, "_bad_header")
-
-
-def _typed_value(text: str, data_type: str) -> Column:
-    if data_type == "double":
-        return F.expr(csv_text.decimal_or_null_sql(text))
-    if data_type == "date":
-        return parse_day(F.expr(text))
-    if data_type == "string":
-        return F.expr(csv_text.text_or_null_sql(text))
-    raise ValueError(f"CSV fields can be date, double or string, not {data_type}.")

@@ -21,8 +21,8 @@ class ImputationStream(StreamingJob):
     """After every batch, holds the mean fill of all labelled readings received so far.
 
     A late reading changes its day's mean, and with it every gap that the day's values were carried
-    into. The job keeps the readings as received, a mergeable summary per day and the fills that
-    follow from it. A batch writes its own rows and the gap rows of days whose fills changed.
+    into. The job keeps the readings as received, and a mergeable summary of each day with its
+    fills. A batch upserts its own rows and the gap rows of those days whose fills it changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, directory: StationDirectory):
@@ -30,47 +30,51 @@ class ImputationStream(StreamingJob):
         self._directory = directory
         self._series = SIDE_REGION_SERIES
         self._received = Table(spark, f"{folder}/received")
-        self._summaries = Table(spark, f"{folder}/day_summaries")
-        self._fills = Table(spark, f"{folder}/day_fills")
+        self._days = Table(spark, f"{folder}/days")
         self._imputed = Table(spark, f"{folder}/imputed")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"imputed": stream.writeStream.foreachBatch(self.add_batch)}
 
     def add_batch(self, readings: DataFrame, batch_id: int) -> None:
-        """Commit four tables in turn. Each builds on earlier versions only, so replays are safe."""
+        """Commit the three tables in turn. Each builds on earlier versions only, so replays are safe."""
         series = self._series
         placed = by_region_and_day(split_labelled(readings), self._directory, [SIDE, *MEAN_FILLED])
         # Sorted by date, so that later batches can skip the parts of the history that they leave alone.
         new_rows = self._received.write(placed.sortWithinPartitions(series.day), batch_id)
+        days = self._update_days(new_rows, batch_id)
 
-        summary = series.summarize(new_rows)
-        earlier_summary = self._summaries.latest_before(batch_id)
-        if earlier_summary is not None:
-            summary = series.merge_summaries(earlier_summary, summary)
-        fills = self._fills.write(series.fills(self._summaries.write(summary, batch_id)), batch_id)
-
-        upserts = series.apply_fills(new_rows, Lookup(fills, series.keys))
-        earlier_fills = self._fills.latest_before(batch_id)
-        if earlier_fills is not None:
-            upserts = upserts.unionByName(self._revised_rows(fills.subtract(earlier_fills), batch_id))
-        self._imputed.write(upserts.drop(*REGION_DAY), batch_id)
+        candidates = new_rows.selectExpr("*", "true AS is_new")
+        if days.figures.first_revised is not None:
+            earlier_gaps = (
+                self._received.appended_before(batch_id)
+                .where(F.col(series.day).between(days.figures.first_revised, days.figures.last_revised))
+                .where(" OR ".join(f"{name} IS NULL" for name in series.columns))
+            )
+            candidates = candidates.unionByName(earlier_gaps.selectExpr("*", "false AS is_new"))
+        upserts = series.apply_fills(candidates, days).where("is_new OR is_revised")
+        self._imputed.write(upserts.select("obs_id", SIDE, *MEAN_FILLED), batch_id)
 
     def imputed(self) -> DataFrame:
         """``(obs_id, side, *measurements)`` with the current fills."""
         return self._imputed.upserted(["obs_id"])
 
-    def _revised_rows(self, changed_fills: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier rows with gaps on the given days, filled afresh from what was observed."""
+    def _update_days(self, new_rows: DataFrame, batch_id: int) -> Lookup:
+        """Merge the rows into the days, and return every day's fills and whether they have changed."""
         series = self._series
-        changed = Lookup(changed_fills, series.keys)
-        first_day, last_day = changed.rows.agg(F.min(series.day), F.max(series.day)).first()
-        candidates = (
-            self._received.appended_before(batch_id)
-            .where(F.col(series.day).between(F.lit(first_day), F.lit(last_day)))
-            .where(" OR ".join(f"{name} IS NULL" for name in series.columns))
+        summary = series.summarize(new_rows)
+        earlier = self._days.latest_before(batch_id)
+        if earlier is not None:
+            summary = series.merge_summaries(earlier.drop(*series.fill_names), summary)
+        days = self._days.write(series.with_fills(summary), batch_id)
+
+        fills = f"array({', '.join(series.fill_names)})"
+        before = (days.limit(0) if earlier is None else earlier).selectExpr(*series.keys, f"{fills} AS fills_before")
+        compared = days.join(before, series.keys, "left").selectExpr(
+            *series.keys, *series.fill_names, f"coalesce(fills_before != {fills}, false) AS is_revised"
         )
-        return series.apply_fills(candidates, changed, how="inner")
+        revised_day = f"if(is_revised, {series.day}, NULL)"
+        return Lookup(compared, series.keys, first_revised=f"min({revised_day})", last_revised=f"max({revised_day})")
 
 
 def stream_imputation_refresh(

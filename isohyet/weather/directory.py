@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.functions.sqltext import named, with_sql
-from isohyet.operators.lookups import Lookup
+from isohyet.operators.lookups import Lookup, unless_repeated_sql
 from isohyet.sources.tables import read_table
 from isohyet.weather.regions import read_placed_stations
 from isohyet.workspace import materialize_columnar
@@ -24,9 +24,15 @@ class StationDirectory:
     up as an alias again. A name that is listed twice in either lookup fails the job.
     """
 
-    def __init__(self, aliases: DataFrame, stations: DataFrame, history: DataFrame | None = None):
-        """``history`` holds past readings, from which the busiest names of a stream are learned."""
-        self.entries = _spellings(aliases, stations).join(stations, "station", "left")
+    def __init__(
+        self, aliases: DataFrame, stations: DataFrame, placed: DataFrame | None = None, history: DataFrame | None = None
+    ):
+        """``placed`` is the result of ``place_stations``; with it, entries also carry the ``region``.
+
+        ``history`` holds past readings, from which the busiest names of a stream are learned.
+        """
+        details = stations if placed is None else placed.select(*stations.columns, "region")
+        self.entries = _spellings(aliases, stations).join(details, "station", "left")
         self._history = history
 
     @classmethod
@@ -39,9 +45,8 @@ class StationDirectory:
         cls, spark: SparkSession, data_dir: str, region_layer: DataFrame | None = None, history: DataFrame | None = None
     ) -> StationDirectory:
         """The directory with ``region`` too. Geometry is tested once per station, not per reading."""
-        placed = read_placed_stations(spark, data_dir, region_layer)
-        aliases = read_table(spark, data_dir, "station_aliases")
-        return cls(aliases, placed.select("station", "latitude", "longitude", "region"), history)
+        aliases, stations = (read_table(spark, data_dir, name) for name in ("station_aliases", "stations"))
+        return cls(aliases, stations, read_placed_stations(spark, data_dir, region_layer), history)
 
     def resolve(self, readings: DataFrame, *, strict: bool = False) -> DataFrame:
         """Give readings their proper ``station`` and its columns, keeping ``raw_station``.
@@ -78,11 +83,8 @@ def _spellings(aliases: DataFrame, stations: DataFrame) -> DataFrame:
     listed = aliases.selectExpr("raw_name AS raw_station", "station AS target").union(
         stations.selectExpr("station", "string(NULL)")
     )
-    meaning = """
-        if(count(target) > 1 OR count_if(target IS NULL) > 1,
-           raise_error(format_string('Key "%s" occurs more than once in a station lookup', raw_station)),
-           coalesce(max(target), raw_station))
-    """
+    copies = "greatest(count(target), count_if(target IS NULL))"
+    meaning = unless_repeated_sql("coalesce(max(target), raw_station)", "raw_station", copies)
     return listed.groupBy("raw_station").agg(*named({"station": meaning}))
 
 

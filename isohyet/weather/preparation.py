@@ -16,7 +16,7 @@ from isohyet.operators.scaling import Scaling
 from isohyet.operators.splitting import split_by_hash, train_side
 from isohyet.schema import DIRECTIONS, MEASUREMENTS, MODE_FILLED
 from isohyet.weather.readings import REGION_DAY, SIDE_REGION_SERIES
-from isohyet.workspace import concurrently
+from isohyet.workspace import concurrently, spread_over_cores
 
 CATEGORY_COLUMNS = ("season", "region")
 WIND_FEATURES = tuple(f"{name}_{part}" for name in DIRECTIONS for part in ("sin", "cos"))
@@ -42,7 +42,7 @@ class Preparation:
         """
         scaled = self.scaling.transform(self.modes.transform(enriched, "obs_id"))
         encoded = self.encoding.with_flag_arrays(encode_directions(scaled, DIRECTIONS))
-        return _require_complete(with_sql(encoded, {name: f"coalesce({name}, 0)" for name in SCALAR_FEATURES}))
+        return with_sql(encoded, {name: f"coalesce({name}, 0)" for name in SCALAR_FEATURES})
 
     def feature_names(self, categories: Sequence[str] = CATEGORY_COLUMNS) -> list[str]:
         """The names of the elements of :func:`with_feature_vector`."""
@@ -56,6 +56,7 @@ def fit_and_prepare(enriched: DataFrame) -> tuple[Preparation, DataFrame]:
     side alone. The four passes over ``enriched`` are independent and run at the same time.
     """
     split = split_by_hash(enriched, "obs_id").withColumn("target", yes_no_flag("rain_tomorrow"))
+    split = spread_over_cores(split, "obs_date")
     train = train_side(split)
     encoding, scaling, modes, mean_filled = concurrently(
         enriched.sparkSession,
@@ -74,11 +75,9 @@ def with_feature_vector(prepared: DataFrame, categories: Sequence[str] = CATEGOR
     return prepared.withColumn("features", F.concat(F.expr(f"array({', '.join(SCALAR_FEATURES)})"), *flags))
 
 
-def _require_complete(prepared: DataFrame) -> DataFrame:
-    """Fail the job at a row whose features are null, NaN or infinite, without an extra pass.
-
-    The test rides on ``rain_today``, so it runs wherever that feature is stored or used.
-    """
-    is_complete = f"abs({' + '.join(SCALAR_FEATURES)}) < double('inf')"
-    refusal = "raise_error('Observation ' || obs_id || ' has a feature that is missing or not finite')"
-    return prepared.withColumn("rain_today", F.expr(f"if({is_complete}, rain_today, {refusal})"))
+def require_complete(prepared: DataFrame) -> None:
+    """Raise ``ValueError`` if any feature is null, NaN or infinite. Any such term spoils a row's sum."""
+    faulty = prepared.where(f"NOT coalesce(abs({' + '.join(SCALAR_FEATURES)}) < double('inf'), false)")
+    count, example = faulty.selectExpr("count(*)", "min(obs_id)").first()
+    if count:
+        raise ValueError(f"{count} rows, such as observation {example}, have a missing or infinite feature.")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import named
-from isohyet.operators.lookups import require_unique
+from isohyet.operators.lookups import unless_repeated_sql
 from isohyet.operators.ordering import number_rows
 from isohyet.operators.polygons import to_wgs84
 from isohyet.operators.spatial import as_points, containing_polygons
@@ -32,22 +32,27 @@ def place_stations(stations: DataFrame, region_layer: DataFrame, overrides: Data
     """Every station with its one ``region``, and the evidence for it.
 
     An override wins. Otherwise the region is the label of the lowest-id polygon that contains the
-    station, so that overlapping polygons cannot multiply a station's readings.
+    station, so that overlapping polygons cannot multiply a station's readings. A name that is
+    listed twice, as a station or as an override, fails the job.
     """
     matches = stations_within(stations, region_layer, ["polygon_id", "region_label"], strict=True)
-    lowest = {
-        "match_count": "count(*)",
+    # All three sources are keyed by station, so one aggregation does the work of two joins and two key checks.
+    sources = stations.unionByName(matches, allowMissingColumns=True).unionByName(
+        overrides.withColumnRenamed("region_label", "by_hand"), allowMissingColumns=True
+    )
+    evidence = {
+        "latitude": "max(latitude)",
+        "longitude": "max(longitude)",
+        "match_count": "count(polygon_id)",
         "polygon_id": "min(polygon_id)",
         "polygon_region": "min_by(region_label, polygon_id)",
+        "override_region": "max(by_hand)",
+        "region": "coalesce(max(by_hand), min_by(region_label, polygon_id))",
+        "assigned_by": "if(count(by_hand) > 0, 'override', if(count(polygon_id) > 0, 'polygon', 'none'))",
     }
-    by_hand = require_unique(overrides, "station", "the region overrides")
-    evidence = stations.join(matches.groupBy("station").agg(*named(lowest)), "station", "left").join(
-        by_hand.withColumnRenamed("region_label", "override_region"), "station", "left"
-    )
-    source = "CASE WHEN override_region IS NOT NULL THEN 'override' WHEN match_count > 0 THEN 'polygon' ELSE 'none' END"
-    return evidence.fillna({"match_count": 0}).selectExpr(
-        "*", "coalesce(override_region, polygon_region) AS region", f"{source} AS assigned_by"
-    )
+    is_station = unless_repeated_sql("count(latitude) = 1", "station", "greatest(count(latitude), count(by_hand))")
+    placed = sources.groupBy("station").agg(*named({**evidence, "is_station": is_station}))
+    return placed.where("is_station").drop("is_station")
 
 
 def read_placed_stations(spark: SparkSession, data_dir: str, region_layer: DataFrame | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from isohyet.operators.screening import accepted
 from isohyet.operators.splitting import SIDE
 from isohyet.schema import CLASSES
 from isohyet.sources.outputs import Table
-from isohyet.weather.preparation import FEATURE_COLUMNS, Preparation, fit_and_prepare
+from isohyet.weather.preparation import FEATURE_COLUMNS, Preparation, fit_and_prepare, require_complete
 from isohyet.weather.rain_model import ModelStore, predict_held_out, train_classifier
 from isohyet.weather.readings import enriched_table
 from isohyet.workspace import concurrently, materialize
@@ -54,7 +54,7 @@ class TrainingRun:
         preparation, prepared = fit_and_prepare(enriched)
         self.models.save_preparation(preparation)
         features = select_columns(prepared, ["obs_id", SIDE, "target", *FEATURE_COLUMNS])
-        return preparation, self.features.write(features, partition_by=[SIDE])
+        return preparation, self.features.write(features, partition_by=[SIDE], audit=require_complete)
 
     def write_classifier(self, preparation: Preparation, features: DataFrame) -> LogisticModel:
         """Train and save the classifier."""

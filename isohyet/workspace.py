@@ -53,6 +53,12 @@ def materialize_columnar(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Repartition a table that is read many times but has too few partitions to occupy half the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.repartition(cores, key)) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
