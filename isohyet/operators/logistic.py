@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import double_literal, quoted
-from isohyet.workspace import materialize
 
 INTERCEPT = "intercept"
 PENALTY = 1.0
 
 _MAX_ITERATIONS = 500
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-5
+
+# MLlib divides each feature by its deviation. A feature that varies only by floating-point noise
+# then stalls the solver at an all-zero model, so differences below this are removed first.
+_RESOLUTION = 1e-10
 
 
 @dataclass(frozen=True)
@@ -63,15 +66,17 @@ def class_weights(rows: DataFrame, label: str) -> DataFrame:
 def fit_balanced(
     rows: DataFrame, features: str, label: str, feature_names: Sequence[str], penalty: float = PENALTY
 ) -> LogisticModel:
-    """Fit a model on an array column of features and a 0/1 label. Both classes must occur."""
-    # MLlib reads its input twice and ships the whole lineage with every iteration, so cut it here.
-    rows = materialize(rows.select(array_to_vector(F.col(features)).alias(features), label))
+    """Fit a model on an array column of features and a 0/1 label. Both classes must occur.
+
+    MLlib reads ``rows`` twice and ships their lineage with every iteration, so pass a stored table.
+    """
     classes = {row[label]: row for row in class_weights(rows, label).take(3)}
     if set(classes) != {0, 1}:
         raise ValueError(f"Training needs rows of both classes, 0 and 1, but {label} has {list(classes)}.")
 
     weight = F.when(F.col(label) == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
-    examples = rows.select(features, label, weight).toDF("features", "label", "weight")
+    denoised = F.expr(f"transform({quoted(features)}, x -> rint(x / {_RESOLUTION}D) * {_RESOLUTION}D)")
+    examples = rows.select(array_to_vector(denoised), label, weight).toDF("features", "label", "weight")
     fitted = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -81,4 +86,6 @@ def fit_balanced(
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     ).fit(examples)
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The model did not converge in {_MAX_ITERATIONS} iterations.")
     return LogisticModel(list(feature_names), fitted.coefficients.toArray().tolist(), fitted.intercept)

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from isohyet.functions.sqltext import named, quoted, quoted_list
 from isohyet.workspace import materialize
 
+# Spark's own default of 10 MB is meant for estimates from compressed files; sizes here are measured in memory.
+_DEFAULT_BROADCAST_LIMIT = "64m"
+
 # A key is cut into pieces no larger than this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
@@ -19,9 +22,9 @@ _PIECES_PER_PARTITION = 4
 class Lookup:
     """A dimension, computed once and measured, ready to be joined to facts any number of times.
 
-    It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``, so the
-    facts are not shuffled at all. Otherwise both sides are shuffled, and every key that holds a
-    large share of the facts is spread over many tasks.
+    It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold`` (64 MB
+    if that is not set), so the facts are not shuffled at all. Otherwise both sides are shuffled,
+    and every key that holds a large share of the facts is spread over many tasks.
 
     A stream cannot be counted in advance. Pass ``history``, a static table with the same key
     columns, to tell which keys will be hot in it.
@@ -80,7 +83,7 @@ def unless_repeated_sql(result: str, key: str, copies: str) -> str:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT).strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 

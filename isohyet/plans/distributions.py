@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.operators import correlation
 from isohyet.operators.distributions import Distributions
+from isohyet.operators.scaling import Scaling
 from isohyet.schema import MEAN_FILLED, MEASUREMENTS
 from isohyet.weather.directory import StationDirectory
 from isohyet.weather.readings import REGION_SERIES, by_region_and_day, read_train_side
@@ -17,14 +18,19 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(read_train_side(spark, data_dir), MEASUREMENTS)
 
 
-def measurement_histograms(spark: SparkSession, data_dir: str, bin_count: int | None = None) -> DataFrame:
-    """Build an equal-width histogram of each measurement; the number of bins is automatic by default."""
-    return Distributions(read_train_side(spark, data_dir), MEASUREMENTS).histograms(bin_count)
+def measurement_histograms(
+    spark: SparkSession, data_dir: str, bin_count: int | None = None, scaled: bool = False
+) -> DataFrame:
+    """Build an equal-width histogram of each measurement, in its own units or ``scaled``.
+
+    The number of bins is automatic unless ``bin_count`` is given.
+    """
+    return _train_distributions(spark, data_dir, scaled).histograms(bin_count)
 
 
-def box_plot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each measurement's box plot: quartiles, whiskers and outlier counts."""
-    return Distributions(read_train_side(spark, data_dir), MEASUREMENTS).box_plots()
+def box_plot_stats(spark: SparkSession, data_dir: str, scaled: bool = False) -> DataFrame:
+    """Compute each measurement's quartiles, whiskers and outlier counts, in its own units or ``scaled``."""
+    return _train_distributions(spark, data_dir, scaled).box_plots()
 
 
 def box_plot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +56,8 @@ def histogram_before_after_imputation(spark: SparkSession, data_dir: str) -> Dat
     return bins.selectExpr(
         "column_name", "bin_no", "value_count AS count_before", "value_count + filled_count AS count_after"
     )
+
+
+def _train_distributions(spark: SparkSession, data_dir: str, scaled: bool) -> Distributions:
+    train = read_train_side(spark, data_dir)
+    return Distributions(Scaling.fit(train, MEASUREMENTS).transform(train) if scaled else train, MEASUREMENTS)

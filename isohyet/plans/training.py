@@ -8,7 +8,7 @@ from isohyet.operators.profiling import profile_columns
 from isohyet.operators.screening import accepted, quarantined
 from isohyet.schema import READING_COLUMNS
 from isohyet.sources.outputs import Table
-from isohyet.sources.tables import read_observations
+from isohyet.sources.tables import read_observations, table_sizes
 from isohyet.weather.deliveries import as_observations, load_deliveries, read_deliveries
 from isohyet.weather.directory import StationDirectory
 from isohyet.weather.rain_model import ModelStore, RainModel, predict_held_out, train_and_save
@@ -17,6 +17,8 @@ from isohyet.weather.regions import read_region_layer
 from isohyet.weather.training_run import TrainingRun
 from isohyet.workspace import concurrently, job_folder
 
+_HISTORY_TABLES = ("observations", "station_aliases", "stations", "region_polygons", "region_overrides")
+
 
 def train_rain_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the class-balanced logistic regression for next-day rain, save it and publish its coefficients.
@@ -45,7 +47,7 @@ def rain_forecast_holdout_report(spark: SparkSession, data_dir: str, output_dir:
         directory = StationDirectory.read_with_regions(spark, data_dir)
         return write_enriched(read_observations(spark, data_dir), directory, run.folder)
 
-    return run.resume(enrichment_stage)
+    return run.resume(table_sizes(spark, data_dir, _HISTORY_TABLES), enrichment_stage)
 
 
 def rain_forecast_from_csv(

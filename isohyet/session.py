@@ -6,12 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Speed only: every job gives the same result in a session without these.
+# Every job gives the same result in a session without these.
 RECOMMENDED_SETTINGS = {
     # Recording a Python call site for every column expression slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A training run compiles several hundred classes, more than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets Spark free its own checkpoints once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

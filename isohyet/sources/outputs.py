@@ -30,9 +30,9 @@ class Output:
         self.path = path
         self.files = FileSystem(spark, path)
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each committed version, oldest first."""
-        markers = self.files.glob(f"{escape_glob(self.path)}/{_VERSION}=*/attempt=*/{_MARKER}")
+    def versions(self, only: int | None = None) -> dict[int, str]:
+        """The folder of each committed version, oldest first. Asking for ``only`` one lists no others."""
+        markers = self.files.glob(f"{escape_glob(self.path)}/{_VERSION}={'*' if only is None else only}/*/{_MARKER}")
         found = (re.search(rf"/({_VERSION}=(\d+)/attempt=\w+)/{_MARKER}$", marker) for marker in markers)
         return dict(sorted((int(match[2]), f"{self.path}/{match[1]}") for match in found))
 
@@ -47,7 +47,7 @@ class Output:
         A ``version`` that is given and already committed is left as it is, which makes a replayed
         streaming batch harmless.
         """
-        committed = self.versions()
+        committed = self.versions(only=version)
         if version in committed:
             return committed[version]
         number = max(committed, default=-1) + 1 if version is None else version
@@ -56,10 +56,10 @@ class Output:
         self.files.create(f"{folder}/{_MARKER}")
         return folder
 
-    def _existing_versions(self) -> dict[int, str]:
-        versions = self.versions()
+    def _existing_versions(self, only: int | None = None) -> dict[int, str]:
+        versions = self.versions(only)
         if not versions:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
+            raise FileNotFoundError(f"{self.path} has no committed version{'' if only is None else f' {only}'}.")
         return versions
 
 
@@ -90,19 +90,14 @@ class Table(Output):
         """The rows of the newest version."""
         return self._read([self.latest_folder()])
 
-    def latest_before(self, version: int) -> DataFrame | None:
-        """The rows of the newest version below the given one, if there is any."""
-        folders = self._folders_before(version)
-        return self._read(folders[-1:]) if folders else None
+    def previous(self, version: int) -> DataFrame | None:
+        """The rows of the version just before the given one, which must exist; ``None`` before version 0."""
+        return self._read(list(self._existing_versions(only=version - 1).values())) if version else None
 
-    def appended(self) -> DataFrame:
-        """The rows of all versions."""
-        return self._read(list(self._existing_versions().values()))
-
-    def appended_before(self, version: int) -> DataFrame | None:
-        """The rows of all versions below the given one, if there are any."""
-        folders = self._folders_before(version)
-        return self._read(folders) if folders else None
+    def appended(self, before: int | None = None) -> DataFrame:
+        """The rows of all versions, or of those ``before`` a given one."""
+        versions = self._existing_versions()
+        return self._read([folder for number, folder in versions.items() if before is None or number < before])
 
     def upserted(self, keys: Sequence[str]) -> DataFrame:
         """For every key, its row in the newest version that has it."""
@@ -112,9 +107,6 @@ class Table(Output):
         age = f"row_number() OVER {window_sql(keys, [_VERSION], descending=True)}"
         return with_sql(self._scan(folders), {"_age": age}).where("_age = 1").drop(_VERSION, "_age")
 
-    def _folders_before(self, version: int) -> list[str]:
-        return [folder for number, folder in self.versions().items() if number < version]
-
     def _read(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         return self._scan(folders, schema).drop(_VERSION)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from isohyet.operators.columns import nan_to_null
 from isohyet.operators.polygons import RINGS_TYPE
 from isohyet.schema import FIELDS
+from isohyet.sources.files import FileSystem
 
 # Declared schemas save a job per table that would otherwise read file footers.
 SCHEMAS = {
@@ -28,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_sizes(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, int]:
+    """The stored bytes of some tables: a cheap way to notice that they have changed."""
+    files = FileSystem(spark, data_dir)
+    return {name: files.size(f"{data_dir}/{name}.parquet") for name in names}
+
+
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings, with null as the only kind of gap."""
     return nan_to_null(read_table(spark, data_dir, "observations"))

@@ -34,7 +34,7 @@ class ForecastConfusionStream(StreamingJob):
         lowest, highest = forecasts.agg(F.min("obs_id"), F.max("obs_id")).first()
         concerned = self._readings.where(F.col("obs_id").between(F.lit(lowest), F.lit(highest)))
         cells = forecast_cells(forecasts, concerned, by=["month_start"])
-        earlier = self._totals.latest_before(batch_id)
+        earlier = self._totals.previous(batch_id)
         if earlier is not None:
             by = ["forecaster", "month_start"]
             cells = confusion_cells(cells.unionByName(earlier), "actual", "predicted", by, weight="pair_count")

@@ -47,7 +47,7 @@ class ImputationStream(StreamingJob):
         candidates = new_rows.selectExpr("*", "true AS is_new")
         if days.figures.first_revised is not None:
             earlier_gaps = (
-                self._received.appended_before(batch_id)
+                self._received.appended(before=batch_id)
                 .where(F.col(series.day).between(days.figures.first_revised, days.figures.last_revised))
                 .where(" OR ".join(f"{name} IS NULL" for name in series.columns))
             )
@@ -63,7 +63,7 @@ class ImputationStream(StreamingJob):
         """Merge the rows into the days, and return every day's fills and whether they have changed."""
         series = self._series
         summary = series.summarize(new_rows)
-        earlier = self._days.latest_before(batch_id)
+        earlier = self._days.previous(batch_id)
         if earlier is not None:
             summary = series.merge_summaries(earlier.drop(*series.fill_names), summary)
         days = self._days.write(series.with_fills(summary), batch_id)

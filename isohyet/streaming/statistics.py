@@ -41,7 +41,7 @@ class AggregateStream(StreamingJob):
         return self._table.upserted(self.keys)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        if batch_id in self._table.versions():
+        if self._table.versions(only=batch_id):
             # A replayed batch is already in the table, but the state advances only if its rows are read.
             changed.write.format("noop").mode("append").save()
         else:
@@ -58,10 +58,12 @@ class RegionDayStatisticsStream(AggregateStream):
         self._directory = directory
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
+        # Adding zero turns -0.0 into 0.0, which ``mode`` would count apart.
+        categories = {name: f"{name} + 0" if name in MEASUREMENTS else name for name in MODE_FILLED}
         figures = {
             "row_count": "count(*)",
             **{f"{name}_mean": f"avg({name})" for name in MEAN_FILLED},
-            **{f"{name}_mode": f"mode({name}, true)" for name in MODE_FILLED},
+            **{f"{name}_mode": f"mode({value}, true)" for name, value in categories.items()},
         }
         return enrich(stream, self._directory).dropna(subset=list(self.keys)).groupBy(*self.keys).agg(*named(figures))
 

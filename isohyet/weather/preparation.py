@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.recode import yes_no_flag
 from isohyet.functions.sqltext import with_sql
+from isohyet.operators.columns import select_columns
 from isohyet.operators.encoding import OneHotEncoding, encode_directions
 from isohyet.operators.modes import ModeFill
 from isohyet.operators.scaling import Scaling
-from isohyet.operators.splitting import split_by_hash, train_side
+from isohyet.operators.splitting import SIDE, split_by_hash, train_side
 from isohyet.schema import DIRECTIONS, MEASUREMENTS, MODE_FILLED
 from isohyet.weather.readings import REGION_DAY, SIDE_REGION_SERIES
 from isohyet.workspace import concurrently, spread_over_cores
@@ -69,6 +70,11 @@ def fit_and_prepare(enriched: DataFrame) -> tuple[Preparation, DataFrame]:
     return preparation, preparation.transform(mean_filled)
 
 
+def feature_table(prepared: DataFrame) -> DataFrame:
+    """The columns of :func:`fit_and_prepare` that training and testing need."""
+    return select_columns(prepared, ["obs_id", SIDE, "target", *FEATURE_COLUMNS])
+
+
 def with_feature_vector(prepared: DataFrame, categories: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Add ``features``: one array of the scalar features and the flags of the given category columns."""
     flags = [f"{name}_flags" for name in categories]

@@ -13,14 +13,15 @@ from isohyet.operators.scaling import Scaling
 from isohyet.operators.screening import screen
 from isohyet.operators.splitting import held_out_side, train_side
 from isohyet.sources.outputs import Output
-from isohyet.weather.preparation import Preparation, fit_and_prepare, with_feature_vector
+from isohyet.weather.preparation import Preparation, feature_table, fit_and_prepare, with_feature_vector
 from isohyet.weather.readings import REGION_DAY, station_faults
+from isohyet.workspace import materialize
 
 RAIN_THRESHOLD = 0.5
 
 
 def train_classifier(preparation: Preparation, prepared: DataFrame) -> LogisticModel:
-    """Fit the class-balanced model on the train side of prepared features."""
+    """Fit the class-balanced model on the train side of stored features."""
     return fit_balanced(with_feature_vector(train_side(prepared)), "features", "target", preparation.feature_names())
 
 
@@ -112,6 +113,7 @@ class ModelStore:
 def train_and_save(enriched: DataFrame, folder: str) -> tuple[RainModel, DataFrame]:
     """Fit and save a whole model on labelled readings; return it with the features of both sides."""
     preparation, prepared = fit_and_prepare(enriched)
-    model = RainModel(preparation, train_classifier(preparation, prepared))
+    features = materialize(feature_table(prepared))
+    model = RainModel(preparation, train_classifier(preparation, features))
     ModelStore(enriched.sparkSession, folder).save(model)
-    return model, prepared
+    return model, features

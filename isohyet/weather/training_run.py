@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import named
 from isohyet.operators import metrics
-from isohyet.operators.columns import select_columns
 from isohyet.operators.logistic import LogisticModel
 from isohyet.operators.screening import accepted
 from isohyet.operators.splitting import SIDE
 from isohyet.schema import CLASSES
-from isohyet.sources.outputs import Table
-from isohyet.weather.preparation import FEATURE_COLUMNS, Preparation, fit_and_prepare, require_complete
+from isohyet.sources.outputs import Output, Table
+from isohyet.weather.preparation import Preparation, feature_table, fit_and_prepare, require_complete
 from isohyet.weather.rain_model import ModelStore, predict_held_out, train_classifier
 from isohyet.weather.readings import enriched_table
 from isohyet.workspace import concurrently, materialize
@@ -34,11 +33,17 @@ class TrainingRun:
         self.confusion_matrix = Table(spark, f"{folder}/confusion_matrix")
         self.report = Table(spark, f"{folder}/class_report")
 
-    def resume(self, write_enriched: Callable[[], DataFrame]) -> DataFrame:
+    def resume(self, inputs: Mapping[str, int], write_enriched: Callable[[], DataFrame]) -> DataFrame:
         """Run whichever stages are not committed yet, and return the report.
 
-        A run that was stopped goes on from its last finished stage. To train on new data, use a new folder.
+        ``inputs`` gives the size of each input table. If they have changed since the run began, its
+        finished stages are stale and it is refused.
         """
+        record = Output(self.spark, f"{self.folder}/inputs")
+        recorded_in = record.commit(lambda folder: record.files.write_json(f"{folder}/sizes.json", inputs), version=0)
+        if record.files.read_json(f"{recorded_in}/sizes.json") != inputs:
+            raise ValueError(f"The run in {self.folder} began on other data. Use a new folder to train on this.")
+
         if self.report.versions():
             return self.report.latest()
         if self.features.versions():
@@ -53,8 +58,7 @@ class TrainingRun:
         """Fit and save the preparation, then write the features of both sides."""
         preparation, prepared = fit_and_prepare(enriched)
         self.models.save_preparation(preparation)
-        features = select_columns(prepared, ["obs_id", SIDE, "target", *FEATURE_COLUMNS])
-        return preparation, self.features.write(features, partition_by=[SIDE], audit=require_complete)
+        return preparation, self.features.write(feature_table(prepared), partition_by=[SIDE], audit=require_complete)
 
     def write_classifier(self, preparation: Preparation, features: DataFrame) -> LogisticModel:
         """Train and save the classifier."""
