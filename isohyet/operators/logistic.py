@@ -24,8 +24,8 @@ _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-5
 
 # MLlib divides each feature by its deviation. A feature that varies only by floating-point noise
-# then stalls the solver at an all-zero model, so differences below this are removed first.
-_RESOLUTION = 1e-10
+# then stalls the solver at an all-zero model, so features keep only this many decimals.
+_DECIMALS = 10
 
 
 @dataclass(frozen=True)
@@ -75,8 +75,9 @@ def fit_balanced(
         raise ValueError(f"Training needs rows of both classes, 0 and 1, but {label} has {list(classes)}.")
 
     weight = F.when(F.col(label) == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
-    denoised = F.expr(f"transform({quoted(features)}, x -> rint(x / {_RESOLUTION}D) * {_RESOLUTION}D)")
-    examples = rows.select(array_to_vector(denoised), label, weight).toDF("features", "label", "weight")
+    denoised = (f"rint({quoted(features)}[{index}] * 1e{_DECIMALS}) * 1e-{_DECIMALS}" for index in range(len(feature_names)))
+    vector = array_to_vector(F.expr(f"array({', '.join(denoised)})"))
+    examples = rows.select(vector, label, weight).toDF("features", "label", "weight")
     fitted = LogisticRegression(
         family="binomial",
         weightCol="weight",
