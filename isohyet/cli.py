@@ -51,7 +51,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")

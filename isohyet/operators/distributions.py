@@ -37,7 +37,8 @@ def value_frequencies(rows: DataFrame, columns: Sequence[str], value_type: str,
     Without groups, every column also gets a null of frequency 0, so that even an empty table
     describes all its columns.
     """
-    stacked = stack_by_position(with_sql(rows, {name: f"{value_type}({quoted(name)})" for name in columns}), columns, by)
+    same_type = with_sql(rows, {name: f"{value_type}({quoted(name)})" for name in columns})
+    stacked = stack_by_position(same_type, columns, by)
     counted = stacked.groupBy(*by, "position", "value").agg(F.count("*").alias("frequency"))
     if by:
         return counted

@@ -75,9 +75,7 @@ def fit_balanced(
         raise ValueError(f"Training needs rows of both classes, 0 and 1, but {label} has {list(classes)}.")
 
     weight = F.when(F.col(label) == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
-    denoised = (f"rint({quoted(features)}[{index}] * 1e{_DECIMALS}) * 1e-{_DECIMALS}" for index in range(len(feature_names)))
-    vector = array_to_vector(F.expr(f"array({', '.join(denoised)})"))
-    examples = rows.select(vector, label, weight).toDF("features", "label", "weight")
+    examples = rows.select(_as_vector(features, len(feature_names)), label, weight).toDF("features", "label", "weight")
     fitted = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -90,3 +88,8 @@ def fit_balanced(
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"The model did not converge in {_MAX_ITERATIONS} iterations.")
     return LogisticModel(list(feature_names), fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+
+def _as_vector(features: str, size: int) -> Column:
+    denoised = (f"rint({quoted(features)}[{index}] * 1e{_DECIMALS}) * 1e-{_DECIMALS}" for index in range(size))
+    return array_to_vector(F.expr(f"array({', '.join(denoised)})"))

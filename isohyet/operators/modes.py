@@ -7,7 +7,7 @@ Nulls are ignored, and ties go to the smallest value.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -105,19 +105,18 @@ class ModeFill:
     def fit(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> ModeFill:
         """Learn both kinds of mode in one pass over the rows."""
         counts = ValueCounts.of(rows, keys, columns).materialized()
-        group_modes = materialize(counts.group_modes())
-        overall = counts.overall_modes(group_modes).where(f"stage = '{GROUP_FILLED}'").drop("stage").collect()[0]
-        return cls.from_tables(group_modes, keys, overall.asDict())
+        by_group = _mode_lookup(counts.group_modes(), keys, columns)
+        stages = counts.overall_modes(_with_column_names(by_group, columns))
+        return cls(by_group, stages.where(f"stage = '{GROUP_FILLED}'").drop("stage").collect()[0].asDict())
 
     @classmethod
     def from_tables(cls, group_modes: DataFrame, keys: Sequence[str], overall: Mapping[str, Any]) -> ModeFill:
         """Restore a fill from :meth:`group_modes` and :attr:`overall`."""
-        modes = {_mode_of(name): quoted(name) for name in overall}
-        return cls(Lookup(group_modes.select(*keys, *named(modes)), keys), overall)
+        return cls(_mode_lookup(group_modes, keys, overall), overall)
 
     def group_modes(self) -> DataFrame:
         """``(*keys, *modes)`` for every fitted group."""
-        return self.by_group.rows.withColumnsRenamed({_mode_of(name): name for name in self.overall})
+        return _with_column_names(self.by_group, self.overall).select(*self.by_group.keys, *self.overall)
 
     def transform(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Fill the gaps of the fitted columns. Observed values never change."""
@@ -129,6 +128,15 @@ def _mode_of(column: str) -> str:
     return f"_mode_of_{column}"
 
 
+def _mode_lookup(group_modes: DataFrame, keys: Sequence[str], columns: Iterable[str]) -> Lookup:
+    """The modes under names that cannot clash with the columns that they fill."""
+    return Lookup(group_modes.withColumnsRenamed({name: _mode_of(name) for name in columns}), keys)
+
+
+def _with_column_names(modes: Lookup, columns: Iterable[str]) -> DataFrame:
+    return modes.rows.withColumnsRenamed({_mode_of(name): name for name in columns})
+
+
 def _slots(types: Mapping[str, str]) -> dict[str, str]:
     """The value column that serves each type."""
     return {kind: f"_value_{index}" for index, kind in enumerate(dict.fromkeys(types.values()))}

@@ -105,7 +105,8 @@ def _runs_by_cell(polygons: DataFrame, attributes: list[str]) -> DataFrame:
 def _points_by_cell(points: DataFrame, point_id: str, grids: list[tuple[float, float]]) -> DataFrame:
     """Every point, once in each grid that the layer uses."""
     sides = ", ".join(f"struct({double_literal(w)}, {double_literal(h)})" for w, h in sorted(grids) or [(1, 1)])
-    placed = points.selectExpr(quoted(point_id), "x AS _x", "y AS _y", f"inline(array({sides})) AS ({', '.join(_GRID)})")
+    grid = f"inline(array({sides})) AS ({', '.join(_GRID)})"
+    placed = points.selectExpr(quoted(point_id), "x AS _x", "y AS _y", grid)
     return placed.selectExpr("*", "floor(_x / _cell_width) AS _cell_x", "floor(_y / _cell_height) AS _cell_y")
 
 

@@ -64,7 +64,7 @@ class Output:
 
 
 class Table(Output):
-    """A Parquet output. Its versions can be read as snapshots, as appends or as upserts."""
+    """A Parquet output. Its versions can be read as snapshots or as appends."""
 
     def write(
         self,
@@ -99,14 +99,6 @@ class Table(Output):
         versions = self._existing_versions()
         return self._read([folder for number, folder in versions.items() if before is None or number < before])
 
-    def upserted(self, keys: Sequence[str]) -> DataFrame:
-        """For every key, its row in the newest version that has it."""
-        folders = list(self._existing_versions().values())
-        if len(folders) == 1:
-            return self._read(folders)
-        age = f"row_number() OVER {window_sql(keys, [_VERSION], descending=True)}"
-        return with_sql(self._scan(folders), {"_age": age}).where("_age = 1").drop(_VERSION, "_age")
-
     def _read(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         return self._scan(folders, schema).drop(_VERSION)
 
@@ -115,3 +107,36 @@ class Table(Output):
         stored = StructType(list(schema.fields)).add(_VERSION, "long").add("attempt", "string")
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*map(escape_glob, folders)).selectExpr(*map(quoted, schema.names), _VERSION)
+
+
+class KeyedTable(Table):
+    """A table with one current row per key, of which a version holds only the rows that it changes.
+
+    Every ``snapshot_every``-th version is written whole, so a reader never merges more than that many.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 100):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Commit new and changed rows. Versions must count up from 0, as the batches of a stream do."""
+        if version and version % self.snapshot_every == 0:
+            newer = with_sql(rows, {_VERSION: f"{version}L"})
+            rows = self._newest_per_key(self._scan(self._live_folders()).unionByName(newer))
+        self.write(rows, version)
+
+    def current(self) -> DataFrame:
+        """For every key, its row in the newest version that has it."""
+        folders = self._live_folders()
+        return self._read(folders) if len(folders) == 1 else self._newest_per_key(self._scan(folders))
+
+    def _live_folders(self) -> list[str]:
+        versions = self._existing_versions()
+        last_snapshot = max(versions) // self.snapshot_every * self.snapshot_every
+        return [folder for number, folder in versions.items() if number >= last_snapshot]
+
+    def _newest_per_key(self, versioned: DataFrame) -> DataFrame:
+        age = f"row_number() OVER {window_sql(self.keys, [_VERSION], descending=True)}"
+        return with_sql(versioned, {"_age": age}).where("_age = 1").drop(_VERSION, "_age")

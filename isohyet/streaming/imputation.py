@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.splitting import SIDE
 from isohyet.schema import MEAN_FILLED
-from isohyet.sources.outputs import Table
+from isohyet.sources.outputs import KeyedTable, Table
 from isohyet.sources.tables import stream_observations
 from isohyet.streaming.job import StreamingJob
 from isohyet.weather.directory import StationDirectory
@@ -31,7 +31,7 @@ class ImputationStream(StreamingJob):
         self._series = SIDE_REGION_SERIES
         self._received = Table(spark, f"{folder}/received")
         self._days = Table(spark, f"{folder}/days")
-        self._imputed = Table(spark, f"{folder}/imputed")
+        self._imputed = KeyedTable(spark, f"{folder}/imputed", ["obs_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"imputed": stream.writeStream.foreachBatch(self.add_batch)}
@@ -53,11 +53,11 @@ class ImputationStream(StreamingJob):
             )
             candidates = candidates.unionByName(earlier_gaps.selectExpr("*", "false AS is_new"))
         upserts = series.apply_fills(candidates, days).where("is_new OR is_revised")
-        self._imputed.write(upserts.select("obs_id", SIDE, *MEAN_FILLED), batch_id)
+        self._imputed.upsert(upserts.select("obs_id", SIDE, *MEAN_FILLED), batch_id)
 
     def imputed(self) -> DataFrame:
         """``(obs_id, side, *measurements)`` with the current fills."""
-        return self._imputed.upserted(["obs_id"])
+        return self._imputed.current()
 
     def _update_days(self, new_rows: DataFrame, batch_id: int) -> Lookup:
         """Merge the rows into the days, and return every day's fills and whether they have changed."""

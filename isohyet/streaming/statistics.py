@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from isohyet.functions.sqltext import named
 from isohyet.operators.columns import name_at, stack_by_position
 from isohyet.schema import MEAN_FILLED, MEASUREMENTS, MODE_FILLED
-from isohyet.sources.outputs import Table
+from isohyet.sources.outputs import KeyedTable
 from isohyet.sources.tables import read_observations, stream_observations
 from isohyet.streaming.job import StreamingJob
 from isohyet.weather.directory import StationDirectory
@@ -27,7 +27,7 @@ class AggregateStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = Table(spark, f"{folder}/statistics")
+        self._table = KeyedTable(spark, f"{folder}/statistics", self.keys)
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -38,14 +38,14 @@ class AggregateStream(StreamingJob):
 
     def statistics(self) -> DataFrame:
         """The current row of every group."""
-        return self._table.upserted(self.keys)
+        return self._table.current()
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         if self._table.versions(only=batch_id):
             # A replayed batch is already in the table, but the state advances only if its rows are read.
             changed.write.format("noop").mode("append").save()
         else:
-            self._table.write(changed, batch_id)
+            self._table.upsert(changed, batch_id)
 
 
 class RegionDayStatisticsStream(AggregateStream):

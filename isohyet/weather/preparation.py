@@ -17,7 +17,7 @@ from isohyet.operators.scaling import Scaling
 from isohyet.operators.splitting import SIDE, split_by_hash, train_side
 from isohyet.schema import DIRECTIONS, MEASUREMENTS, MODE_FILLED
 from isohyet.weather.readings import REGION_DAY, SIDE_REGION_SERIES
-from isohyet.workspace import concurrently, spread_over_cores
+from isohyet.workspace import concurrently, spread_if_small
 
 CATEGORY_COLUMNS = ("season", "region")
 WIND_FEATURES = tuple(f"{name}_{part}" for name in DIRECTIONS for part in ("sin", "cos"))
@@ -57,7 +57,7 @@ def fit_and_prepare(enriched: DataFrame) -> tuple[Preparation, DataFrame]:
     side alone. The four passes over ``enriched`` are independent and run at the same time.
     """
     split = split_by_hash(enriched, "obs_id").withColumn("target", yes_no_flag("rain_tomorrow"))
-    split = spread_over_cores(split, "obs_date")
+    split = spread_if_small(split, "obs_date")
     train = train_side(split)
     encoding, scaling, modes, mean_filled = concurrently(
         enriched.sparkSession,

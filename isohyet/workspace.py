@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FEW_PARTITIONS = 2
+_SPREAD_TO = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -53,10 +56,11 @@ def materialize_columnar(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Repartition a table that is read many times but has too few partitions to occupy half the cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return materialize(rows.repartition(cores, key)) if 2 * rows.rdd.getNumPartitions() < cores else rows
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Let several cores share a table that is read many times but lies in just one or two partitions."""
+    if rows.rdd.getNumPartitions() > _FEW_PARTITIONS:
+        return rows
+    return materialize(rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SPREAD_TO), key))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -128,7 +128,7 @@ def line_rows(files: dict[str, list[str]]) -> list[tuple]:
 
 
 def _reading(draw: random.Random) -> dict:
-    """A third come from one station. Sunshine has no values, evaporation just one, and one temperature never repeats."""
+    """A third come from one station. Sunshine has no values, evaporation one, and ``temp_3pm`` never repeats."""
     values = {name: float(draw.randint(0, 40)) / 2 for name in MEASUREMENTS}
     values.update(
         rainfall=draw.choice([0.0] * 8 + [-0.0, 91.4]),

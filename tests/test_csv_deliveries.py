@@ -73,7 +73,8 @@ def test_exactly_the_days_of_the_calendar_are_accepted(spark):
 def test_files_read_in_many_blocks_give_the_same_lines(spark, awkward_dir, tmp_path, either_size):
     folder = write_files(tmp_path / "in box", {**delivered_files(awkward_dir), "readme.txt": ["not a delivery"]})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert tuples(csv_lines.read_lines(spark, folder)) == tuples(read_table(spark, awkward_dir, "observation_lines"))
+        lines = csv_lines.read_lines(spark, folder)
+    assert tuples(lines) == tuples(read_table(spark, awkward_dir, "observation_lines"))
 
 
 def test_windows_line_ends_and_byte_order_marks_are_not_content(spark, tmp_path):

@@ -43,7 +43,9 @@ def test_a_row_keeps_its_side_as_the_table_grows(spark):
     assert len(after) == pytest.approx(1_000, rel=0.1)
 
 
-@pytest.mark.parametrize(("size", "share", "expected"), [(0, 0.2, 0), (1, 0.2, 1), (100, 0.07, 7), (70_001, 0.2, 14_001)])
+@pytest.mark.parametrize(
+    ("size", "share", "expected"), [(0, 0.2, 0), (1, 0.2, 1), (100, 0.07, 7), (70_001, 0.2, 14_001)]
+)
 def test_an_exact_split_has_the_exact_size_in_any_layout(spark, size, share, expected):
     chosen = held_out(splitting.split_exactly(spark.range(size), "id", share))
     assert len(chosen) == expected
@@ -76,7 +78,8 @@ def test_the_exact_split_of_the_readings_is_even_everywhere(spark, data_dir):
 
 def test_scaling_keeps_gaps_and_copes_with_constant_and_empty_columns(spark):
     schema = "a int, constant double, empty double"
-    scaling = Scaling.fit(frame(spark, schema, [(1, 0.1, None), (3, 0.1, None), (None, 0.1, None)]), ["a", "constant", "empty"])
+    train = frame(spark, schema, [(1, 0.1, None), (3, 0.1, None), (None, 0.1, None)])
+    scaling = Scaling.fit(train, train.columns)
     scaled = scaling.transform(frame(spark, schema, [(None, 0.1, None), (5, 2.1, 7)]))
     assert tuples(scaled) == [(None, 0, None), (3, 2, None)]
 

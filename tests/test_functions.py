@@ -85,7 +85,8 @@ def test_columns_can_swap_names(spark):
 
 
 def test_cleaning_names_refuses_collisions(spark):
-    assert columns.clean_column_names(frame(spark, "`East Coast-1` int, `é` int", [])).columns == ["East_Coast_1", "é"]
+    cleaned = columns.clean_column_names(frame(spark, "`East Coast-1` int, `é` int", []))
+    assert cleaned.columns == ["East_Coast_1", "é"]
     with pytest.raises(ValueError, match="collide"):
         columns.clean_column_names(frame(spark, "`a b` int, `A-b` int", []))
 

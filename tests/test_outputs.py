@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from isohyet import workspace
-from isohyet.sources.outputs import Table
+from isohyet.sources.outputs import KeyedTable, Table
 from tests.support.frames import frame, tuples
 
 
@@ -19,16 +19,24 @@ def rows(spark):
     return lambda *pairs: frame(spark, "kind string, value int", pairs)
 
 
-def test_versions_read_as_snapshots_appends_or_upserts(table, rows):
+def test_versions_read_as_snapshots_or_appends(table, rows):
     table.write(rows(("a", 1), ("b", 1), (None, 1)))
     table.write(rows(("b", 2), (None, 2)))
     assert tuples(table.latest()) == [(None, 2), ("b", 2)]
     assert table.appended().count() == 5
-    assert tuples(table.upserted(["kind"])) == [(None, 2), ("a", 1), ("b", 2)]
     assert table.previous(1).count() == table.appended(before=1).count() == 3
     assert table.previous(0) is None
 
 
+def test_upserts_keep_the_newest_row_of_each_key_across_snapshots(spark, tmp_path, rows):
+    table, expected = KeyedTable(spark, str(tmp_path), ["kind"], snapshot_every=2), {}
+    for version, kinds in enumerate([["a", "b", None], ["b", None], ["c"], ["a"], ["c"]]):
+        table.upsert(rows(*((kind, version) for kind in kinds)), version)
+        expected.update(dict.fromkeys(kinds, version))
+        assert tuples(table.current()) == tuples(rows(*expected.items()))
+    assert tuples(table.latest()) == tuples(table.current())
+
+
 def test_a_committed_version_is_not_written_again(table, rows):
     table.write(rows(("a", 1)), version=10)
     table.write(rows(("a", 9)), version=9)

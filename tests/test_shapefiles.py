@@ -63,7 +63,7 @@ def test_unreadable_layers_are_listed_with_their_reason(spark, tmp_path):
 
 
 def test_given_layers_encode_back_to_their_own_bytes(spark, data_dir):
-    files = {row["file_path"]: row["file_bytes"] for row in pq.read_table(f"{data_dir}/layer_files.parquet").to_pylist()}
+    files = dict(row.values() for row in pq.read_table(f"{data_dir}/layer_files.parquet").to_pylist())
     polygons = ingest_polygon_layers(spark, data_dir).orderBy("layer", "record_no").collect()
     readable = {row.layer for row in polygons}
     unreadable = {row.layer for row in unreadable_polygon_layers(spark, data_dir).collect()}

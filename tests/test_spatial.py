@@ -29,9 +29,8 @@ def assert_matches_exact_arithmetic(spark, points, polygons):
 
 
 def star(draw, x, y, radius, vertices):
-    reaches = (radius * draw.uniform(0.3, 1) for _ in range(vertices))
-    turn = 2 * math.pi / vertices
-    ring = [(x + reach * math.cos(step * turn), y + reach * math.sin(step * turn)) for step, reach in enumerate(reaches)]
+    spokes = ((radius * draw.uniform(0.3, 1), math.tau * step / vertices) for step in range(vertices))
+    ring = [(x + reach * math.cos(angle), y + reach * math.sin(angle)) for reach, angle in spokes]
     return [*ring, ring[0]]
 
 
