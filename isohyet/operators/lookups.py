@@ -72,7 +72,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = materialize(facts.groupBy(_key_hash(keys).alias("_key_hash")).count())
     total = counts.agg(F.sum("count")).first()[0] or 1
     needed = F.ceil(F.col("count") / total * pieces).alias("_pieces")
-    return counts.select("_key_hash", needed).where("_pieces > 1")
+    return materialize(counts.select("_key_hash", needed).where("_pieces > 1"))
 
 
 def unless_repeated_sql(result: str, key: str, copies: str) -> str:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.operators.polygons import boundary_edges, to_wgs84
+from isohyet.operators.polygons import boundary_edges, to_wgs84, with_bounds
 from isohyet.operators.screening import OUTCOME, accepted
 from isohyet.operators.spatial import as_points, join_within
 from isohyet.sources.outputs import Table
-from isohyet.sources.shapefiles import decode_layers, polygon_records, read_layer_files, unreadable_layers
+from isohyet.sources.shapefiles import decode_layers, read_layer_files, unreadable_layers
 from isohyet.sources.tables import read_table
 from isohyet.weather.regions import stations_within
 from isohyet.workspace import job_folder, materialize
@@ -24,7 +24,7 @@ def ingest_polygon_layers(
     Unreadable ones are listed, with the reason, in the table's quarantine.
     """
     table = Table(spark, f"{job_folder(spark, 'layers', output_dir)}/polygons")
-    return polygon_records(table.write(_decoded_layers(spark, data_dir, layer_dir), partition_by=[OUTCOME]))
+    return accepted(table.write(with_bounds(_decoded_layers(spark, data_dir, layer_dir)), partition_by=[OUTCOME]))
 
 
 def unreadable_polygon_layers(spark: SparkSession, data_dir: str, layer_dir: str | None = None) -> DataFrame:

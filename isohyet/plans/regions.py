@@ -28,15 +28,16 @@ MAP_LATITUDES = (-45, -5)
 def assign_station_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every station one region from the polygon layer, with manual overrides on top.
 
-    Writes the ``station_regions`` table and warns about stations left without a region. A layer in
-    an unsupported coordinate system is refused.
+    Writes the ``station_regions`` table, and reports those left without one in
+    ``stations_without_region``. A layer in an unsupported coordinate system is refused.
     """
-    placed = read_placed_stations(spark, data_dir)
-    table = Table(spark, f"{job_folder(spark, 'regions', output_dir)}/station_regions")
-    assigned = table.write(placed.select("station", "latitude", "longitude", "polygon_id", "region", "assigned_by"))
-    count, example = rows_missing(assigned, "region").agg(F.count("*"), F.min("station")).first()
+    folder = job_folder(spark, "regions", output_dir)
+    placed = read_placed_stations(spark, data_dir).drop("match_count", "polygon_region", "override_region")
+    assigned = Table(spark, f"{folder}/station_regions").write(placed)
+    report = Table(spark, f"{folder}/stations_without_region")
+    count = report.write(rows_missing(assigned, "region")).count()
     if count:
-        logger.warning("%d stations, such as %r, have no region; region_assignment_audit lists them.", count, example)
+        logger.warning("%d stations have no region; they are listed in %s.", count, report.path)
     return assigned
 
 

@@ -55,6 +55,7 @@ def escape_glob(path: str) -> str:
 
 
 def relative_path_sql(spark: SparkSession, folder: str) -> str:
-    """SQL for the path, below ``folder``, of the file that a scanned row comes from."""
+    """SQL for the path below ``folder`` of a scanned row's file; just its name if ``folder`` is that file."""
     prefix = FileSystem(spark, folder).uri(folder).rstrip("/") + "/"
-    return f"url_decode(replace(substr(_metadata.file_path, {len(prefix) + 1}), '+', '%2B'))"
+    encoded = f"coalesce(nullif(substr(_metadata.file_path, {len(prefix) + 1}), ''), _metadata.file_name)"
+    return f"url_decode(replace({encoded}, '+', '%2B'))"

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from isohyet.functions.sqltext import named
-from isohyet.operators.polygons import with_bounds
-from isohyet.operators.screening import REASON, accepted, quarantined, with_outcome
+from isohyet.operators.screening import REASON, quarantined, with_outcome
 from isohyet.sources.files import relative_path_sql
 from isohyet.sources.shapefile_records import UnreadableLayer, decode_attribute, decode_rings
 
@@ -47,8 +46,8 @@ def read_layer_files(spark: SparkSession, folder: str) -> DataFrame:
 def decode_layers(files: DataFrame, label_attribute: str = "label") -> DataFrame:
     """A screened table with a row per shape record of each readable layer, and one per other layer.
 
-    Files whose paths differ only in the extension form a layer. Split the result with
-    :func:`polygon_records` and :func:`unreadable_layers`.
+    Files whose paths differ only in the extension form a layer. An accepted row has ``layer``,
+    ``record_no`` (from 1), ``polygon_label``, ``crs`` and ``rings`` in the layer's own units.
     """
     parts = files.where(f"right(file_path, 4) IN {tuple(f'.{name}' for name in _EXTENSIONS)}").selectExpr(
         "left(file_path, length(file_path) - 4) AS layer", "right(file_path, 3) AS extension", "file_bytes"
@@ -62,11 +61,6 @@ def decode_layers(files: DataFrame, label_attribute: str = "label") -> DataFrame
     return with_outcome(located.mapInArrow(decode, from_arrow_schema(_DECODED)))
 
 
-def polygon_records(decoded: DataFrame) -> DataFrame:
-    """``(layer, record_no, polygon_label, crs, rings)`` and the bounds, in each layer's own units."""
-    return with_bounds(accepted(decoded))
-
-
 def unreadable_layers(decoded: DataFrame) -> DataFrame:
     """``(layer, reason)`` for every layer that gave no polygons because of a fault."""
     return quarantined(decoded).select("layer", REASON)

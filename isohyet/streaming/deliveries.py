@@ -13,9 +13,16 @@ from isohyet.sources.outputs import Table
 from isohyet.streaming.job import StreamingJob
 from isohyet.workspace import job_folder
 
+_RECEIPT = {
+    "accepted_count": f"count_if({OUTCOME} = '{ACCEPTED}')",
+    "quarantined_count": f"count_if({OUTCOME} = '{QUARANTINED}')",
+    "first_date": f"min(obs_date) FILTER (WHERE {OUTCOME} = '{ACCEPTED}')",
+    "last_date": f"max(obs_date) FILTER (WHERE {OUTCOME} = '{ACCEPTED}')",
+}
+
 
 class DeliveryStream(StreamingJob):
-    """Appends the typed rows and the rejected lines of ``csv_lines.watch_lines``, in one commit per batch.
+    """Appends the typed rows and the rejected lines of ``csv_lines.watch_lines``, then a receipt for each file.
 
     A line is identified by its file and line number.
     """
@@ -23,6 +30,7 @@ class DeliveryStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._parsed = Table(spark, f"{folder}/deliveries")
+        self._receipts = Table(spark, f"{folder}/receipts")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"deliveries": stream.writeStream.foreachBatch(self.add_batch)}
@@ -30,7 +38,8 @@ class DeliveryStream(StreamingJob):
     def add_batch(self, scan: DataFrame, batch_id: int) -> None:
         """Parse and commit the files of one batch, unless a run before a restart already has."""
         parsed = csv_lines.parse_lines(csv_lines.number_lines(scan), FIELDS)
-        self._parsed.write(parsed, batch_id, partition_by=[OUTCOME])
+        stored = self._parsed.write(parsed, batch_id, partition_by=[OUTCOME])
+        self._receipts.write(stored.groupBy("file_name").agg(*named(_RECEIPT)), batch_id)
 
     def readings(self) -> DataFrame:
         """The typed rows of all files so far."""
@@ -42,14 +51,7 @@ class DeliveryStream(StreamingJob):
 
     def receipts(self) -> DataFrame:
         """Per file with any data line: how many were accepted and quarantined, and the dates loaded."""
-        loaded = f"FILTER (WHERE {OUTCOME} = '{ACCEPTED}')"
-        figures = {
-            "accepted_count": f"count(*) {loaded}",
-            "quarantined_count": f"count_if({OUTCOME} = '{QUARANTINED}')",
-            "first_date": f"min(obs_date) {loaded}",
-            "last_date": f"max(obs_date) {loaded}",
-        }
-        return self._parsed.appended().groupBy("file_name").agg(*named(figures))
+        return self._receipts.appended()
 
 
 def stream_csv_ingest(

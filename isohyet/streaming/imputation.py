@@ -13,7 +13,7 @@ from isohyet.sources.outputs import KeyedTable, Table
 from isohyet.sources.tables import stream_observations
 from isohyet.streaming.job import StreamingJob
 from isohyet.weather.directory import StationDirectory
-from isohyet.weather.readings import REGION_DAY, SIDE_REGION_SERIES, by_region_and_day, split_labelled
+from isohyet.weather.readings import SIDE_REGION_SERIES, by_region_and_day, split_labelled
 from isohyet.workspace import job_folder
 
 

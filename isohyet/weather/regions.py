@@ -11,8 +11,9 @@ from isohyet.functions.sqltext import named
 from isohyet.operators.lookups import unless_repeated_sql
 from isohyet.operators.ordering import number_rows
 from isohyet.operators.polygons import to_wgs84
+from isohyet.operators.screening import accepted
 from isohyet.operators.spatial import as_points, containing_polygons
-from isohyet.sources.shapefiles import decode_layers, polygon_records, read_layer_files, unreadable_layers
+from isohyet.sources.shapefiles import decode_layers, read_layer_files, unreadable_layers
 from isohyet.sources.tables import read_table
 from isohyet.workspace import materialize
 
@@ -73,6 +74,6 @@ def read_region_layer(spark: SparkSession, folder: str, assumed_crs: str | None
     fault = unreadable_layers(decoded).first()
     if fault:
         raise ValueError(f"Cannot read region layer {fault.layer}: {fault.reason}")
-    records = number_rows(polygon_records(decoded), ["layer", "record_no"], "polygon_id")
+    records = number_rows(accepted(decoded), ["layer", "record_no"], "polygon_id")
     crs = F.coalesce("crs", F.lit(assumed_crs))
     return records.select("polygon_id", F.col("polygon_label").alias("region_label"), crs.alias("crs"), "rings")

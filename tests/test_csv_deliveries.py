@@ -77,9 +77,9 @@ def test_files_read_in_many_blocks_give_the_same_lines(spark, awkward_dir, tmp_p
     assert tuples(lines) == tuples(read_table(spark, awkward_dir, "observation_lines"))
 
 
-def test_windows_line_ends_and_byte_order_marks_are_not_content(spark, tmp_path):
+def test_a_single_file_with_windows_line_ends_and_a_byte_order_mark_loads(spark, tmp_path):
     content = f"\ufeff{HEADER}\r\n{csv_line(rain_tomorrow='Yes')}\r\n".encode()
-    typed = ingest_observation_csv(spark, "", csv_dir=write_files(tmp_path, {"w.csv": content}))
+    typed = ingest_observation_csv(spark, "", csv_dir=write_files(tmp_path, {"w.csv": content}) + "/w.csv")
     assert tuples(typed, "file_name", "rain_tomorrow") == [("w.csv", "Yes")]
 
 

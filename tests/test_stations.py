@@ -50,14 +50,14 @@ def test_a_region_layer_in_an_unsupported_system_is_refused(spark, data_with):
 
 def test_stations_without_a_region_are_reported(spark, awkward_dir, tmp_path, caplog):
     assign_station_regions(spark, awkward_dir, str(tmp_path))
-    written = Table(spark, str(tmp_path / "station_regions")).latest()
-    assert tuples(written.where("region IS NULL"), "station", "assigned_by") == [
+    reported = Table(spark, str(tmp_path / "stations_without_region")).latest()
+    assert tuples(reported, "station", "assigned_by") == [
         ("In Lake", "none"),
         ("Nameless Land", "polygon"),
         ("On Border", "none"),
         ("Swapped", "none"),
     ]
-    assert "4 stations, such as 'In Lake', have no region" in caplog.text
+    assert "4 stations have no region" in caplog.text
 
 
 def test_strict_geocoding_names_the_unknown_station(spark, tmp_path):
