@@ -21,7 +21,7 @@ INTERCEPT = "intercept"
 PENALTY = 1.0
 
 _MAX_ITERATIONS = 500
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-6
 
 # MLlib divides each feature by its deviation. A feature that varies only by floating-point noise
 # then stalls the solver at an all-zero model, so features keep only this many decimals.

@@ -17,7 +17,7 @@ from isohyet.schema import CLASSES, MEAN_FILLED, READING_COLUMNS
 from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_observations
 from isohyet.weather.directory import IS_KNOWN_STATION, StationDirectory
-from isohyet.workspace import concurrently
+from isohyet.workspace import concurrently, spread_if_small
 
 IS_LABELLED = f"rain_tomorrow IN {CLASSES}"
 RAIN_FOLLOWED = "rain_tomorrow = 'Yes'"
@@ -95,5 +95,6 @@ def write_enriched(readings: DataFrame, directory: StationDirectory, folder: str
         if before != after:
             raise RuntimeError(f"Enrichment turned {before} readings into {after}.")
 
-    screened = screen(enrich(targeted, directory), {"invalid_target": F.expr(f"NOT {IS_LABELLED}"), **station_faults()})
+    enriched = enrich(spread_if_small(targeted, "obs_date"), directory)
+    screened = screen(enriched, {"invalid_target": F.expr(f"NOT {IS_LABELLED}"), **station_faults()})
     return accepted(enriched_table(spark, folder).write(screened, partition_by=[OUTCOME], audit=require_same_count))

@@ -44,7 +44,7 @@ class TrainingRun:
         if record.files.read_json(f"{recorded_in}/sizes.json") != inputs:
             raise ValueError(f"The run in {self.folder} began on other data. Use a new folder to train on this.")
 
-        if self.report.versions():
+        if all(table.versions() for table in (self.accuracy, self.confusion_matrix, self.report)):
             return self.report.latest()
         if self.features.versions():
             preparation, features = self.models.load_preparation(), self.features.latest()
@@ -67,15 +67,16 @@ class TrainingRun:
         return classifier
 
     def write_report(self, predictions: DataFrame) -> DataFrame:
-        """Write accuracy, confusion matrix and, last of all, the class report."""
+        """Write accuracy, confusion matrix and class report, and return the last."""
         cells = metrics.confusion_cells(predictions, "actual", "prediction")
         cells = materialize(metrics.including_classes(cells, CLASSES))
-        concurrently(
+        *_, report = concurrently(
             self.spark,
             lambda: self.accuracy.write(metrics.accuracy(cells)),
             lambda: self.confusion_matrix.write(metrics.confusion_matrix(cells)),
+            lambda: self.report.write(_report_with_predictions(cells)),
         )
-        return self.report.write(_report_with_predictions(cells))
+        return report
 
 
 def _report_with_predictions(cells: DataFrame) -> DataFrame:

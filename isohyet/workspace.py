@@ -56,11 +56,12 @@ def materialize_columnar(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Let several cores share a table that is read many times but lies in just one or two partitions."""
+def spread_if_small(rows: DataFrame, key: str, *, reused: bool = False) -> DataFrame:
+    """Let several cores share costly work on a table of just one or two partitions; leave others alone."""
     if rows.rdd.getNumPartitions() > _FEW_PARTITIONS:
         return rows
-    return materialize(rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SPREAD_TO), key))
+    spread = rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SPREAD_TO), key)
+    return materialize(spread) if reused else spread
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
