@@ -18,8 +18,9 @@ from isohyet.operators.lookups import Lookup
 from isohyet.operators.ordering import last_known_sql, previous_values
 from isohyet.workspace import materialize
 
-# Row ids are unique, so rows whose ids differ only in this many low bits number 2^18 at most.
-BLOCK_BITS = 18
+# A block is the rows of one group and day whose ids differ only in this many low bits. Ids are
+# unique, so no block has more than 2^16 rows, however busy the day.
+BLOCK_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,12 @@ class DailySeries:
         return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.keys)
 
     def _carry(self, rows: DataFrame, backward: bool) -> DataFrame:
-        """Fill within blocks of neighbouring ids, and start each block with what the others hand on."""
+        """Carry values through the rows in three steps, none of which sorts more than a block.
+
+        First each block is reduced to its last known values. A scan over those gives the values
+        that enter each block from the ones before it. Then a window fills each block on its own,
+        falling back on what entered.
+        """
         row_id, block = quoted(self.row_id), [*self.keys, "_block"]
         blocked = rows.selectExpr("*", f"shiftright(bigint({row_id}), {BLOCK_BITS}) AS _block")
 

@@ -13,6 +13,7 @@ from isohyet.sources.outputs import Table
 from isohyet.streaming.job import StreamingJob
 from isohyet.workspace import job_folder
 
+_RECEIPT_SCHEMA = "file_name string, accepted_count bigint, quarantined_count bigint, first_date date, last_date date"
 _RECEIPT = {
     "accepted_count": f"count_if({OUTCOME} = '{ACCEPTED}')",
     "quarantined_count": f"count_if({OUTCOME} = '{QUARANTINED}')",
@@ -51,6 +52,8 @@ class DeliveryStream(StreamingJob):
 
     def receipts(self) -> DataFrame:
         """Per file with any data line: how many were accepted and quarantined, and the dates loaded."""
+        if not self._receipts.versions():
+            return self.spark.createDataFrame([], _RECEIPT_SCHEMA)
         return self._receipts.appended()
 
 

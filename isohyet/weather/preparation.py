@@ -57,7 +57,7 @@ def fit_and_prepare(enriched: DataFrame) -> tuple[Preparation, DataFrame]:
     side alone. The four passes over ``enriched`` are independent and run at the same time.
     """
     split = split_by_hash(enriched, "obs_id").withColumn("target", yes_no_flag("rain_tomorrow"))
-    split = spread_if_small(split, "obs_date", reused=True)
+    split = spread_if_small(split, "obs_id", reused=True)
     train = train_side(split)
     encoding, scaling, modes, mean_filled = concurrently(
         enriched.sparkSession,

@@ -95,6 +95,6 @@ def write_enriched(readings: DataFrame, directory: StationDirectory, folder: str
         if before != after:
             raise RuntimeError(f"Enrichment turned {before} readings into {after}.")
 
-    enriched = enrich(spread_if_small(targeted, "obs_date"), directory)
+    enriched = enrich(spread_if_small(targeted, "obs_id"), directory)
     screened = screen(enriched, {"invalid_target": F.expr(f"NOT {IS_LABELLED}"), **station_faults()})
     return accepted(enriched_table(spark, folder).write(screened, partition_by=[OUTCOME], audit=require_same_count))

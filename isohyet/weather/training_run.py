@@ -47,11 +47,13 @@ class TrainingRun:
         if all(table.versions() for table in (self.accuracy, self.confusion_matrix, self.report)):
             return self.report.latest()
         if self.features.versions():
-            preparation, features = self.models.load_preparation(), self.features.latest()
+            features = self.features.latest()
+            saved = self.models.load_classifier()
+            classifier = saved or self.write_classifier(self.models.load_preparation(), features)
         else:
             enriched = accepted(self.enriched.latest()) if self.enriched.versions() else write_enriched()
             preparation, features = self.write_features(enriched)
-        classifier = self.models.load_classifier() or self.write_classifier(preparation, features)
+            classifier = self.write_classifier(preparation, features)
         return self.write_report(predict_held_out(classifier, features))
 
     def write_features(self, enriched: DataFrame) -> tuple[Preparation, DataFrame]:

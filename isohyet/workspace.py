@@ -14,11 +14,13 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FEW_PARTITIONS = 2
-_SPREAD_TO = 8
+_SPREAD_PARTITIONS = 8
+_NEIGHBOUR_BITS = 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,11 +58,15 @@ def materialize_columnar(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread_if_small(rows: DataFrame, key: str, *, reused: bool = False) -> DataFrame:
-    """Let several cores share costly work on a table of just one or two partitions; leave others alone."""
+def spread_if_small(rows: DataFrame, row_id: str, *, reused: bool = False) -> DataFrame:
+    """Let several cores share costly work on a table of just one or two partitions; leave others alone.
+
+    Neighbouring ids stay together, so that tasks still pre-aggregate well. Pass ``reused`` if the
+    result will be read more than once.
+    """
     if rows.rdd.getNumPartitions() > _FEW_PARTITIONS:
         return rows
-    spread = rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SPREAD_TO), key)
+    spread = rows.repartition(_SPREAD_PARTITIONS, F.shiftright(row_id, _NEIGHBOUR_BITS))
     return materialize(spread) if reused else spread
 
 

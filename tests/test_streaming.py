@@ -130,10 +130,14 @@ def test_a_late_reading_rewrites_only_the_fills_that_it_changes(spark, awkward_d
     assert tuples(Table(spark, str(tmp_path / "out" / "imputed")).latest(), "obs_id") == [(4,), (6,)]
 
 
-def test_every_delivered_file_is_loaded_once(spark, awkward_dir, tmp_path, crash):
+def test_every_delivered_file_is_loaded_once(spark, awkward_dir, empty_dir, tmp_path, crash):
     (first, first_lines), *later = delivered_files(awkward_dir).items()
     landing = tmp_path / "landing"
-    run = (spark, write_files(landing, {first: first_lines}), str(tmp_path / "out"), 1)
+    landing.mkdir()
+    run = (spark, str(landing), str(tmp_path / "out"), 1)
+    assert_matches_sql(stream_csv_ingest(*run), empty_dir, final_results_sql.DELIVERY_RECEIPTS)
+
+    write_files(landing, {first: first_lines})
     assert tuples(stream_csv_ingest(*run), "file_name") == [(first,)]
 
     write_files(landing, dict(later))
