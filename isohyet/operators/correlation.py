@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from isohyet.functions.sqltext import named, quoted, with_sql
-from isohyet.operators.columns import name_at
+from isohyet.operators.reshaping import name_at, placeholders
 
 
 class _Moments(NamedTuple):
@@ -43,8 +43,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     size = len(columns)
     numbers = rows.selectExpr(*(f"double({quoted(name)})" for name in columns))
-    every_pair = rows.sparkSession.range(size * size, numPartitions=1).selectExpr(
-        f"int(id div {size}) AS a", f"int(id % {size}) AS b", "0L AS n"
+    every_pair = placeholders(rows.sparkSession, size).selectExpr(
+        "position AS a", f"explode(sequence(0, {size - 1})) AS b", "0L AS n"
     )
     partials = numbers.mapInArrow(_task_moments, _PARTIAL_SCHEMA).unionByName(every_pair, allowMissingColumns=True)
 

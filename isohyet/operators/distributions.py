@@ -1,35 +1,34 @@
-"""Exact quartiles, box plots and histograms of numeric columns.
+"""Exact statistics of numeric columns, from a table of value frequencies.
 
-All of them start from one table of value frequencies. Sensor readings repeat, so each task reduces
-its rows to a few thousand counts before the shuffle. Where values do not repeat the results stay
-exact and the work stays spread out, because no step holds a column's values in one task, as
-Spark's ``percentile`` would.
+Sensor readings repeat, so each task reduces its rows to a few thousand counts before the shuffle.
+Where values do not repeat the results stay exact and the work stays spread out, because no step
+holds a column's values in one task, as Spark's ``percentile`` would. Box plots and histograms are
+built from the same frequencies.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from isohyet.functions.sqltext import double_literal, named, quoted, with_sql
-from isohyet.operators.columns import name_at, stack_by_position
+from isohyet.functions.sqltext import named, quoted, with_sql
 from isohyet.operators.ordering import running_totals
+from isohyet.operators.reshaping import name_at, placeholders, stack_by_position
 from isohyet.workspace import materialize
 
+# Aggregates over a table of value frequencies.
+COUNTS = {
+    "null_count": "sum(if(value IS NULL, frequency, 0))",
+    "value_count": "sum(if(value IS NULL, 0, frequency))",
+    "distinct_values": "count(value)",
+}
+
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
-# Box-plot fences lie this many interquartile ranges beyond the box.
-FENCE_REACH = 1.5
-
-# Keeps a value that lies exactly on a fence or a bin edge from crossing it by floating-point error.
-TOLERANCE = 1e-9
-
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str], value_type: str, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, position, value, frequency)``: how often each value, or null, occurs in each column.
@@ -42,51 +41,19 @@ def value_frequencies(rows: DataFrame, columns: Sequence[str], value_type: str,
     counted = stacked.groupBy(*by, "position", "value").agg(F.count("*").alias("frequency"))
     if by:
         return counted
-    positions = rows.sparkSession.range(len(columns), numPartitions=1)
-    return counted.union(positions.selectExpr("int(id)", f"{value_type}(NULL)", "0L"))
-
-
-@dataclass(frozen=True)
-class Bins:
-    """``count`` bins of equal width from ``low`` to ``high``; the last one includes its upper edge."""
-
-    low: float
-    high: float
-    count: int
-
-    @classmethod
-    def covering(cls, column: Row, count: int | None = None) -> Bins:
-        """Bins for a row of :meth:`Distributions.summary`.
-
-        The automatic number is the larger of Sturges' and Freedman and Diaconis', with the latter
-        held to twice the square root of the number of values so that long tails cannot inflate it.
-        """
-        low, high, size = column.min_value, column.max_value, column.value_count
-        if not math.isfinite(high - low):
-            raise ValueError(f"Cannot bin {column.column_name}: its range is not finite.")
-        if low == high:
-            return cls(low - 0.5, high + 0.5, count or 1)
-        spread = column.q3 - column.q1
-        by_spread = (high - low) * math.cbrt(size) / (2 * spread) if spread else math.inf
-        return cls(low, high, count or math.ceil(max(math.log2(size) + 1, min(2 * math.sqrt(size), by_spread))))
+    return counted.union(placeholders(rows.sparkSession, len(columns)).selectExpr("position", "NULL", "0L"))
 
 
 class Distributions:
     """The distributions of some numeric columns, overall or per group. The rows are read once."""
 
-    COUNTS = {
-        "null_count": "sum(if(value IS NULL, frequency, 0))",
-        "value_count": "sum(if(value IS NULL, 0, frequency))",
-        "distinct_values": "count(value)",
-    }
-
     def __init__(self, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()):
         self.columns = list(columns)
         self.by = list(by)
         self.frequencies = materialize(value_frequencies(rows, columns, "double", by))
 
     def summary(self) -> DataFrame:
-        """Per group and column: the :attr:`COUNTS` and the :data:`STATISTICS`.
+        """Per group and column: the :data:`COUNTS` and the :data:`STATISTICS`.
 
         The deviation is the sample's. Quartile p lies at zero-based rank p(n - 1), interpolated.
         """
@@ -95,7 +62,7 @@ class Distributions:
         ranked = running_totals(weighted, groups, ["value"], ["n", "amount"])
 
         aggregates = {
-            **self.COUNTS,
+            **COUNTS,
             "min_value": "min(value)",
             "max_value": "max(value)",
             "mean": "try_divide(sum(amount), sum(n))",
@@ -105,6 +72,7 @@ class Distributions:
             "mean_value": "if(min_value = max_value, min_value, mean)",
             "std_value": "if(value_count < 2, NULL, if(min_value = max_value, 0, sqrt(squares / (value_count - 1))))",
         }
+        # A value holds the ranks from n_before up to n_before + n, so the one at a rank is the first to pass it.
         for name, share in QUARTILES.items():
             below, above = f"{name}_below", f"{name}_above"
             aggregates[below] = f"min(if(n_before + n > floor({share}D * (n_total - 1)), value, NULL))"
@@ -113,79 +81,11 @@ class Distributions:
             statistics[name] = f"if({below} = {above}, {below}, {below} + ({above} - {below}) * ({fraction}))"
 
         described = with_sql(ranked.groupBy(*groups).agg(*named(aggregates)), statistics)
-        return described.select(*self.by, name_at(self.columns), *self.COUNTS, *STATISTICS)
-
-    def box_plots(self) -> DataFrame:
-        """Per column: its quartiles, its whiskers and the number of outliers beyond each fence."""
-        figures = {name: (*(row[q] for q in QUARTILES), *self._fences(name)) for name, row in self._overall.items()}
-        fenced = _with_constants(self.frequencies, self.columns, [*QUARTILES, "low", "high"], figures)
-        aggregates = {
-            "value_count": self.COUNTS["value_count"],
-            **{name: f"first({name})" for name in QUARTILES},
-            "whisker_low": "min(if(value BETWEEN low AND high, value, NULL))",
-            "whisker_high": "max(if(value BETWEEN low AND high, value, NULL))",
-            "outliers_low": "sum(if(value < low, frequency, 0))",
-            "outliers_high": "sum(if(value > high, frequency, 0))",
-        }
-        return fenced.groupBy(name_at(self.columns)).agg(*named(aggregates))
-
-    def outliers(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``(*keep, column_name, value, tail)`` for every value of ``rows`` that lies beyond a fence."""
-        fences = {name: self._fences(name) for name in self._overall}
-        fenced = _with_constants(stack_by_position(rows, self.columns, keep), self.columns, ["low", "high"], fences)
-        tail = F.expr("if(value < low, 'low', 'high') AS tail")
-        return fenced.where("value < low OR value > high").select(*keep, name_at(self.columns), "value", tail)
-
-    def histograms(self, bin_count: int | None = None, **overlays: DataFrame) -> DataFrame:
-        """``(column_name, bin_no, bin_low, bin_high, value_count)`` per bin, empty bins included.
-
-        Each overlay is a further table of ``(position, value, frequency)``. It is counted on the
-        same bins into a column of its name, with values beyond the range in the outermost bins.
-        """
-        layout = {name: astuple(Bins.covering(row, bin_count)) for name, row in self._overall.items()}
-        series = {"value_count": self.frequencies, **overlays}
-
-        def with_bins(rows: DataFrame) -> DataFrame:
-            return _with_constants(rows, self.columns, ["low", "high", "bins"], layout)
-
-        positions = self.frequencies.sparkSession.range(len(self.columns), numPartitions=1)
-        binned = with_bins(positions.selectExpr("int(id) AS position")).selectExpr(
-            "position", "explode(sequence(0, int(bins) - 1)) AS bin_no"
-        )
-        bin_no = f"int(greatest(0, least(bins - 1, floor(bins * (value - low) / (high - low) + {TOLERANCE}D))))"
-        for name, frequencies in series.items():
-            values = with_bins(frequencies).where("value IS NOT NULL AND bins IS NOT NULL")
-            counts = values.selectExpr("position", f"{bin_no} AS bin_no", f"frequency AS {quoted(name)}")
-            binned = binned.unionByName(counts, allowMissingColumns=True)
-
-        totals = {name: f"coalesce(sum({quoted(name)}), 0)" for name in series}
-        edges = {
-            "bin_low": "low + (high - low) * bin_no / bins",
-            "bin_high": "if(bin_no = bins - 1, high, low + (high - low) * (bin_no + 1) / bins)",
-        }
-        counted = with_bins(binned.groupBy("position", "bin_no").agg(*named(totals)))
-        return counted.select(name_at(self.columns), "bin_no", *named(edges), *series)
+        return described.select(*self.by, name_at(self.columns), *COUNTS, *STATISTICS)
 
     @cached_property
-    def _overall(self) -> dict[str, Row]:
-        """The summary row of each column that has values."""
+    def column_summaries(self) -> dict[str, Row]:
+        """The :meth:`summary` row of each column that has values. Only for ungrouped distributions."""
         if self.by:
-            raise ValueError("Box plots and histograms describe whole columns, not groups.")
+            raise ValueError("Only the summaries of whole columns can be collected, not those of groups.")
         return {row.column_name: row for row in self.summary().collect() if row.value_count}
-
-    def _fences(self, name: str) -> tuple[float, float]:
-        column = self._overall[name]
-        reach = FENCE_REACH * (column.q3 - column.q1)
-        return column.q1 - reach - TOLERANCE, column.q3 + reach + TOLERANCE
-
-
-def _with_constants(
-    stacked: DataFrame, columns: Sequence[str], names: Sequence[str], constants: Mapping[str, Sequence[float]]
-) -> DataFrame:
-    """Give each stacked row the constants of its column, or nulls if the column has none."""
-    table = [constants.get(column, [None] * len(names)) for column in columns]
-    lookups = {
-        name: f"array({', '.join(double_literal(entry[index]) for entry in table)})[position]"
-        for index, name in enumerate(names)
-    }
-    return with_sql(stacked, lookups)

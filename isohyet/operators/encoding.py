@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.recode import compass_cosine, compass_degrees, compass_sine
 from isohyet.functions.sqltext import quoted, text_array, with_sql
-from isohyet.operators.columns import clean_name, colliding_names, name_at, require_distinct_names, stack_by_position
+from isohyet.operators.columns import clean_name, colliding_names, require_distinct_names
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.ordering import number_rows
+from isohyet.operators.reshaping import name_at, stack_by_position
 
 MISSING_CODE = -1
 

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from isohyet.functions.sqltext import ROWS_SO_FAR, named, quoted, window_sql, with_sql
-from isohyet.operators.columns import one_row_per_column
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.ordering import last_known_sql, previous_values
+from isohyet.operators.reshaping import one_row_per_column
 from isohyet.workspace import materialize
 
 # A block is the rows of one group and day whose ids differ only in this many low bits. Ids are

@@ -11,11 +11,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import named, quoted
 from isohyet.operators.lookups import Lookup
+from isohyet.operators.reshaping import placeholders
 from isohyet.workspace import materialize
 
 OBSERVED = "observed"
@@ -26,21 +27,18 @@ GROUP_FILLED = "group_filled"
 class ValueCounts:
     """How often each value of several columns occurs in each group.
 
-    The columns may differ in type. ``table`` has one value column per type, and ``_position``
-    tells which of the counted columns a row is about.
+    A row of ``table`` is about the one column at ``_position``; the other columns are null in it.
     """
 
     table: DataFrame
     keys: Sequence[str]
-    types: Mapping[str, str]
+    columns: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> ValueCounts:
         """Count the values of all the columns in one pass."""
-        types = {name: rows.schema[name].dataType.simpleString() for name in columns}
-        stacked = rows.selectExpr(*map(quoted, keys), _stack_sql(types, ["1L"] * len(types)))
-        counted = stacked.groupBy(*keys, "_position", *_slots(types).values()).agg(F.count("*").alias("_n"))
-        return cls(counted, list(keys), types)
+        position = _for_grouped_column_sql(columns, "{}")
+        return cls(_per_value(rows, keys, columns, {"_position": position, "_n": "count(*)"}), keys, columns)
 
     def materialized(self) -> ValueCounts:
         """The same counts, computed once for several uses."""
@@ -48,47 +46,33 @@ class ValueCounts:
 
     def group_modes(self) -> DataFrame:
         """``(*keys, row_count, *modes, gap_counts)``. Rows with a null key belong to no group."""
-        slots = _slots(self.types)
-        gaps = ", ".join(
-            f"sum(if(_position = {position} AND {slots[kind]} IS NULL, _n, 0))"
-            for position, kind in enumerate(self.types.values())
-        )
-        return (
-            self.table.dropna(subset=list(self.keys))
-            .groupBy(*self.keys)
-            .agg(
-                F.expr("sum(if(_position = 0, _n, 0)) AS row_count"),
-                *self._winners(),
-                F.expr(f"array({gaps}) AS gap_counts"),
-            )
+        gaps = (
+            f"sum(if(_position = {position} AND {quoted(name)} IS NULL, _n, 0))"
+            for position, name in enumerate(self.columns)
         )
+        figures = {
+            "row_count": "sum(if(_position = 0, _n, 0))",
+            **{name: _most_frequent_sql(name) for name in self.columns},
+            "gap_counts": f"array({', '.join(gaps)})",
+        }
+        return self.table.dropna(subset=list(self.keys)).groupBy(*self.keys).agg(*named(figures))
 
     def overall_modes(self, group_modes: DataFrame) -> DataFrame:
         """Two rows of ``(stage, *modes)``: as ``observed``, and once gaps are ``group_filled``.
 
         Filling only adds each group's gaps to the count of its mode, so the rows are not read again.
         """
-        value = ["_position", *_slots(self.types).values()]
-        donated = _stack_sql(self.types, [f"gap_counts[{position}]" for position in range(len(self.types))])
-        observed = self.table.selectExpr(*value, "_n", "_n AS _observed")
-        added = group_modes.selectExpr(donated).selectExpr(*value, "_n", "0L AS _observed")
-        placeholder = self.table.sparkSession.range(1, numPartitions=1).selectExpr("0 AS _position")
+        gaps = _for_grouped_column_sql(self.columns, "sum(gap_counts[{}])")
+        added = _per_value(group_modes, [], self.columns, {"_observed": "0L", "_filled": gaps})
+        observed = self.table.select(*self.columns, *named({"_observed": "_n", "_filled": "_n"}))
         totals = (
             observed.union(added)
-            .unionByName(placeholder, allowMissingColumns=True)
-            .groupBy(*value)
-            .agg(*named({"_observed": "sum(_observed)", "_filled": "sum(_n)"}))
+            .unionByName(placeholders(self.table.sparkSession, 1), allowMissingColumns=True)
+            .groupBy(*self.columns)
+            .agg(*named({"_observed": "sum(_observed)", "_filled": "sum(_filled)"}))
         )
-        stages = f"stack(2, '{OBSERVED}', _observed, '{GROUP_FILLED}', _filled) AS (stage, _n)"
-        return totals.selectExpr(*value, stages).groupBy("stage").agg(*self._winners())
-
-    def _winners(self) -> list[Column]:
-        slots = _slots(self.types)
-        winners = {}
-        for position, (name, kind) in enumerate(self.types.items()):
-            counted = f"_position = {position} AND {slots[kind]} IS NOT NULL"
-            winners[name] = f"min(if({counted}, struct(-_n AS rank, {slots[kind]} AS value), NULL)).value"
-        return named(winners)
+        staged = totals.selectExpr("*", f"stack(2, '{OBSERVED}', _observed, '{GROUP_FILLED}', _filled) AS (stage, _n)")
+        return staged.groupBy("stage").agg(*named({name: _most_frequent_sql(name) for name in self.columns}))
 
 
 @dataclass(frozen=True)
@@ -124,6 +108,22 @@ class ModeFill:
         return self.by_group.attach(rows, row_id).withColumns(filled).selectExpr(*map(quoted, rows.columns))
 
 
+def _per_value(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """Aggregate by the keys and each one of the columns in turn."""
+    return rows.groupingSets([[*keys, name] for name in columns], *keys, *columns).agg(*named(figures))
+
+
+def _for_grouped_column_sql(columns: Sequence[str], template: str) -> str:
+    """SQL for :func:`_per_value` that fills a template with the position of the column being grouped by."""
+    cases = (f"WHEN grouping({quoted(name)}) = 0 THEN {template.format(index)}" for index, name in enumerate(columns))
+    return f"CASE {' '.join(cases)} END"
+
+
+def _most_frequent_sql(column: str) -> str:
+    """SQL that picks the value with the highest count ``_n``, and of those the smallest."""
+    return f"min(if({quoted(column)} IS NULL, NULL, struct(-_n AS rank, {quoted(column)} AS value))).value"
+
+
 def _mode_of(column: str) -> str:
     return f"_mode_of_{column}"
 
@@ -135,18 +135,3 @@ def _mode_lookup(group_modes: DataFrame, keys: Sequence[str], columns: Iterable[
 
 def _with_column_names(modes: Lookup, columns: Iterable[str]) -> DataFrame:
     return modes.rows.withColumnsRenamed({_mode_of(name): name for name in columns})
-
-
-def _slots(types: Mapping[str, str]) -> dict[str, str]:
-    """The value column that serves each type."""
-    return {kind: f"_value_{index}" for index, kind in enumerate(dict.fromkeys(types.values()))}
-
-
-def _stack_sql(types: Mapping[str, str], weights: Sequence[str]) -> str:
-    """SQL that turns a row into one ``(_position, _n, *values)`` row per column."""
-    slots = _slots(types)
-    entries = []
-    for position, (name, own_kind) in enumerate(types.items()):
-        values = (f"{quoted(name) if kind == own_kind else f'cast(NULL AS {kind})'} AS {slots[kind]}" for kind in slots)
-        entries.append(f"struct({position} AS _position, {weights[position]} AS _n, {', '.join(values)})")
-    return f"inline(array({', '.join(entries)}))"

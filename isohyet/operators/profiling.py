@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from isohyet.functions.sqltext import named, quoted, text_array
-from isohyet.operators.columns import name_at, one_row_per_column
-from isohyet.operators.distributions import STATISTICS, Distributions, value_frequencies
+from isohyet.operators.distributions import COUNTS, STATISTICS, Distributions, value_frequencies
 from isohyet.operators.ordering import number_rows
+from isohyet.operators.reshaping import name_at, one_row_per_column
 
 
 def count_present(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +71,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     other = [name for name in columns if name not in numeric]
 
     frequencies = value_frequencies(rows, other, "string")
-    other_counts = frequencies.groupBy(name_at(other)).agg(*named(Distributions.COUNTS))
+    other_counts = frequencies.groupBy(name_at(other)).agg(*named(COUNTS))
     counts = Distributions(rows, numeric).summary().unionByName(other_counts, allowMissingColumns=True)
 
     position = (F.array_position(text_array(columns), F.col("column_name")) - 1).cast("int")

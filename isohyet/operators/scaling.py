@@ -12,19 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from isohyet.functions.sqltext import double_literal, named, quoted, with_sql
-from isohyet.operators.columns import name_at, stack_by_position
+from isohyet.operators.reshaping import name_at, placeholders, stack_by_position
 
 
 def scaling_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value_count, mean_value, scale_value)``. A constant column has scale 1."""
-    placeholders = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "double(NULL)")
+    values = stack_by_position(rows, columns)
+    values = values.unionByName(placeholders(rows.sparkSession, len(columns)), allowMissingColumns=True)
     statistics = {
         "value_count": "count(value)",
         "mean_value": "if(min(value) = max(value), min(value), avg(value))",
         "scale_value": "if(min(value) = max(value), 1, stddev_pop(value))",
     }
-    per_column = stack_by_position(rows, columns).union(placeholders).groupBy("position").agg(*named(statistics))
-    return per_column.select(name_at(columns), *statistics)
+    return values.groupBy("position").agg(*named(statistics)).select(name_at(columns), *statistics)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from isohyet.functions.sqltext import named, quoted, quoted_list
-from isohyet.operators.columns import one_row_per_column
+from isohyet.operators.reshaping import one_row_per_column
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _HLL_BITS = 14

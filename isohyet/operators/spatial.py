@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from isohyet.functions.sqltext import double_literal, named, quoted, with_sql
+from isohyet.functions.sqltext import double_literal, named, quoted, quoted_list, with_sql
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.polygons import WGS84
+from isohyet.workspace import materialize
 
 EDGES_PER_RUN = 16
 
@@ -42,74 +43,83 @@ def containing_polygons(points: DataFrame, polygons: DataFrame, point_id: str) -
     coordinate system, and its other columns together must identify a polygon.
     """
     attributes = [name for name in polygons.columns if name != "rings"]
-    runs = Lookup(_runs_by_cell(polygons, attributes), _CELL, grids=f"collect_set(struct({', '.join(_GRID)}))")
-    near = runs.attach(_points_by_cell(points, point_id, runs.figures.grids), point_id, how="inner").where(
-        "_y BETWEEN _run_bottom AND _run_top AND _x BETWEEN _polygon_left AND _run_right"
-    )
-
-    ends = {"x1": "_xs[_edge - 1]", "y1": "_ys[_edge - 1]", "x2": "_xs[_edge]", "y2": "_ys[_edge]"}
-    x1, y1, x2, y2 = ends.values()
-    # Positive if the point lies to the left of the edge, zero if it lies on the edge's line.
-    side = f"(({x2} - {x1}) * (_y - {y1}) - ({y2} - {y1}) * (_x - {x1}))"
-    tests = {
-        "_crossings": f"count_if(({y1} > _y) != ({y2} > _y) AND ({side} > 0) = ({y2} > {y1}))",
-        "_on_edge": f"bool_or({side} = 0 AND _x >= least({x1}, {x2}))",
-    }
-    edges = near.selectExpr("*", "explode(sequence(1, size(_xs) - 1)) AS _edge").where(
-        f"_y BETWEEN least({y1}, {y2}) AND greatest({y1}, {y2}) AND _x <= greatest({x1}, {x2})"
-    )
-    pairs = edges.groupBy(point_id, *attributes).agg(*named(tests))
-    return pairs.where("_crossings % 2 = 1 AND NOT _on_edge").select(point_id, *attributes)
+    runs = _cut_into_runs(_with_grid(polygons, attributes), attributes)
+    cells = Lookup(_runs_by_cell(runs), _CELL, grids=f"collect_set(struct({quoted_list(_GRID)}))")
+    same_cell = cells.attach(_points_by_cell(points, point_id, cells.figures.grids), point_id, how="inner")
+    candidates = same_cell.where("_y BETWEEN _run_bottom AND _run_top AND _x BETWEEN _polygon_left AND _run_right")
+    return _strictly_inside(candidates, [point_id, *attributes])
 
 
 def join_within(points: DataFrame, polygons: DataFrame, point_id: str) -> DataFrame:
-    """Left-join points to :func:`containing_polygons`: a point in none keeps one row, with nulls."""
-    return points.join(containing_polygons(points, polygons, point_id), point_id, "left")
+    """:func:`containing_polygons`, plus one row with null attributes for each point that is in none.
 
+    A left join would send all matches of one point to one task; the anti-join meets each point once.
+    """
+    matches = materialize(containing_polygons(points, polygons, point_id))
+    unmatched = points.select(point_id).join(matches.select(point_id).distinct(), point_id, "left_anti")
+    return matches.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _with_grid(polygons: DataFrame, attributes: list[str]) -> DataFrame:
+    """Add each polygon's western limit and the cell size that suits it."""
+    outlines = polygons.selectExpr("*", "flatten(rings).x AS _xs", "flatten(rings).y AS _ys")
+    width, height = "array_max(_xs) - array_min(_xs)", "array_max(_ys) - array_min(_ys)"
+    edge_heights = "zip_with(_ys, slice(_ys, 2, size(_ys)), (y1, y2) -> coalesce(abs(y2 - y1), 0))"
+    mean_edge_height = f"try_divide(aggregate({edge_heights}, 0D, (total, edge) -> total + edge), size(_ys))"
+    grid = {
+        "_polygon_left": "array_min(_xs)",
+        "_cell_width": _cell_side_sql(width),
+        "_cell_height": _cell_side_sql(f"least({EDGES_PER_RUN} * {mean_edge_height}, {height})"),
+    }
+    return outlines.select(*attributes, "rings", *named(grid))
+
+
+def _cell_side_sql(length: str) -> str:
+    """SQL for the smallest allowed cell side that is at least ``length``."""
+    return f"pow({_SIDE_RATIO}, greatest(ceil(log({_SIDE_RATIO}, {length})), {_SMALLEST_SIDE_POWER}))"
 
-def _runs_by_cell(polygons: DataFrame, attributes: list[str]) -> DataFrame:
-    """Every run of edges, once for each cell that holds points whose ray could meet it."""
-    kept = [quoted(name) for name in attributes]
-    outlines = polygons.selectExpr(*kept, "rings", "flatten(rings).x AS _xs", "flatten(rings).y AS _ys")
 
-    rises = "zip_with(_ys, slice(_ys, 2, size(_ys)), (y1, y2) -> coalesce(abs(y2 - y1), 0))"
-    run_height = f"{EDGES_PER_RUN} * try_divide(aggregate({rises}, 0D, (total, rise) -> total + rise), size(_ys))"
+def _cut_into_runs(polygons: DataFrame, attributes: list[str]) -> DataFrame:
+    """One row per run: the coordinates of its vertices and its extent. A run starts where the last one ends."""
     starts = f"sequence(1, size(ring) - 1, {EDGES_PER_RUN})"
     runs_of_ring = f"transform({starts}, start -> slice(ring, start, {EDGES_PER_RUN + 1}))"
-    runs = outlines.selectExpr(
-        *kept,
-        "rings",
-        "array_min(_xs) AS _polygon_left",
-        f"{_cell_side_sql('array_max(_xs) - array_min(_xs)')} AS _cell_width",
-        f"{_cell_side_sql(f'least({run_height}, array_max(_ys) - array_min(_ys))')} AS _cell_height",
-    ).selectExpr(
-        *kept,
-        "_polygon_left",
-        *_GRID,
-        f"explode(flatten(transform(filter(rings, ring -> size(ring) > 1), ring -> {runs_of_ring}))) AS _run",
-    )
-
-    extents = {
+    runs_of_polygon = f"flatten(transform(filter(rings, ring -> size(ring) > 1), ring -> {runs_of_ring}))"
+    run = {
         "_xs": "_run.x",
         "_ys": "_run.y",
         "_run_right": "array_max(_run.x)",
         "_run_bottom": "array_min(_run.y)",
         "_run_top": "array_max(_run.y)",
     }
+    runs = polygons.selectExpr("*", f"explode({runs_of_polygon}) AS _run")
+    return runs.select(*attributes, "_polygon_left", *_GRID, *named(run))
+
+
+def _runs_by_cell(runs: DataFrame) -> DataFrame:
+    """Every run, once for each cell that holds points whose ray could meet it."""
     columns = "sequence(floor(_polygon_left / _cell_width), floor(_run_right / _cell_width))"
     bands = "sequence(floor(_run_bottom / _cell_height), floor(_run_top / _cell_height))"
-    measured = with_sql(runs, extents).drop("_run")
-    return measured.selectExpr("*", f"explode({columns}) AS _cell_x").selectExpr("*", f"explode({bands}) AS _cell_y")
+    return runs.selectExpr("*", f"explode({columns}) AS _cell_x", f"explode({bands}) AS _cell_y")
 
 
 def _points_by_cell(points: DataFrame, point_id: str, grids: list[tuple[float, float]]) -> DataFrame:
-    """Every point, once in each grid that the layer uses."""
+    """Every point, once in each grid that the layer uses. An empty layer gets any one grid."""
     sides = ", ".join(f"struct({double_literal(w)}, {double_literal(h)})" for w, h in sorted(grids) or [(1, 1)])
-    grid = f"inline(array({sides})) AS ({', '.join(_GRID)})"
+    grid = f"inline(array({sides})) AS ({quoted_list(_GRID)})"
     placed = points.selectExpr(quoted(point_id), "x AS _x", "y AS _y", grid)
     return placed.selectExpr("*", "floor(_x / _cell_width) AS _cell_x", "floor(_y / _cell_height) AS _cell_y")
 
 
-def _cell_side_sql(length: str) -> str:
-    """SQL for the smallest allowed cell side that is at least ``length``."""
-    return f"pow({_SIDE_RATIO}, greatest(ceil(log({_SIDE_RATIO}, {length})), {_SMALLEST_SIDE_POWER}))"
+def _strictly_inside(candidates: DataFrame, pair: list[str]) -> DataFrame:
+    """From rows of a point and a run, the pairs of point and polygon that pass the ray test."""
+    x1, y1, x2, y2 = "_xs[_edge - 1]", "_ys[_edge - 1]", "_xs[_edge]", "_ys[_edge]"
+    in_reach_of_ray = f"_y BETWEEN least({y1}, {y2}) AND greatest({y1}, {y2}) AND _x <= greatest({x1}, {x2})"
+    edges = candidates.selectExpr("*", "explode(sequence(1, size(_xs) - 1)) AS _edge").where(in_reach_of_ray)
+
+    # Positive if the point lies to the left of the edge, zero if it lies on the edge's line.
+    side = f"(({x2} - {x1}) * (_y - {y1}) - ({y2} - {y1}) * (_x - {x1}))"
+    tests = {
+        "_crossings": f"count_if(({y1} > _y) != ({y2} > _y) AND ({side} > 0) = ({y2} > {y1}))",
+        "_on_edge": f"bool_or({side} = 0 AND _x >= least({x1}, {x2}))",
+    }
+    return edges.groupBy(*pair).agg(*named(tests)).where("_crossings % 2 = 1 AND NOT _on_edge").select(*pair)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from isohyet.functions.dates import season_of
 from isohyet.functions.sqltext import named
 from isohyet.operators.distributions import Distributions
+from isohyet.operators.lookups import Lookup
 from isohyet.schema import MEASUREMENTS
 from isohyet.sources.tables import read_observations, read_table
 from isohyet.weather.directory import IS_KNOWN_STATION, StationDirectory, apply_aliases
 from isohyet.weather.readings import IS_LABELLED, RAIN_FOLLOWED, enrich
 from isohyet.weather.regions import stations_within
+from isohyet.workspace import concurrently, materialize
 
 _RAIN_TOTALS = {"readings": "count(*)", "rainy": f"count_if({RAIN_FOLLOWED})"}
 
@@ -43,14 +45,20 @@ def rain_rate_by_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     aliased = apply_aliases(per_name, read_table(spark, data_dir, "station_aliases"))
     per_station = aliased.groupBy("station").agg(*named({name: f"sum({name})" for name in totals}))
 
-    catchments = read_table(spark, data_dir, "catchment_polygons")
-    members = stations_within(read_table(spark, data_dir, "stations"), catchments, ["polygon_id"])
+    stations, catchments = (read_table(spark, data_dir, name) for name in ("stations", "catchment_polygons"))
+    station_totals, members = concurrently(
+        spark,
+        lambda: Lookup(per_station, ["station"]),
+        lambda: materialize(stations_within(stations, catchments, ["polygon_id"])),
+    )
+
     counts = {"row_count": "sum(readings)", "station_count": "count(*)", "rain_count": "sum(rainy)"}
     ratios = {
         "rain_rate": "sum(rainy) / sum(readings)",
         "mean_rainfall": "try_divide(sum(rainfall_sum), sum(rainfall_count))",
     }
-    per_catchment = members.join(per_station, "station").groupBy("polygon_id").agg(*named({**counts, **ratios}))
+    contributions = station_totals.attach(members, "polygon_id", how="inner")
+    per_catchment = contributions.groupBy("polygon_id").agg(*named({**counts, **ratios}))
     labels = catchments.select("polygon_id", "catchment_label")
     return labels.join(per_catchment, "polygon_id", "left").fillna(0, list(counts))
 

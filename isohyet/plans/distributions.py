@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.operators import correlation
+from isohyet.operators.box_plots import box_plots, outliers
 from isohyet.operators.distributions import Distributions
+from isohyet.operators.histograms import histograms
 from isohyet.operators.scaling import Scaling
 from isohyet.schema import MEAN_FILLED, MEASUREMENTS
 from isohyet.weather.directory import StationDirectory
@@ -25,19 +27,19 @@ def measurement_histograms(
 
     The number of bins is automatic unless ``bin_count`` is given.
     """
-    return _train_distributions(spark, data_dir, scaled).histograms(bin_count)
+    return histograms(_train_distributions(spark, data_dir, scaled), bin_count)
 
 
 def box_plot_stats(spark: SparkSession, data_dir: str, scaled: bool = False) -> DataFrame:
     """Compute each measurement's quartiles, whiskers and outlier counts, in its own units or ``scaled``."""
-    return _train_distributions(spark, data_dir, scaled).box_plots()
+    return box_plots(_train_distributions(spark, data_dir, scaled))
 
 
 def box_plot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the individual values that lie beyond the box-plot fences."""
     train = read_train_side(spark, data_dir)
-    outliers = Distributions(train, MEASUREMENTS).outliers(train, keep=["obs_id", "station", "obs_date"])
-    return outliers.selectExpr("obs_id", "column_name", "station", "obs_date", "value AS measured_value", "tail")
+    found = outliers(train, Distributions(train, MEASUREMENTS), keep=["obs_id", "station", "obs_date"])
+    return found.selectExpr("obs_id", "column_name", "station", "obs_date", "value AS measured_value", "tail")
 
 
 def histogram_before_after_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def histogram_before_after_imputation(spark: SparkSession, data_dir: str) -> Dat
         lambda: Distributions(train, MEAN_FILLED),
         lambda: by_region_and_day(train, StationDirectory.read_with_regions(spark, data_dir), MEAN_FILLED),
     )
-    bins = observed.histograms(filled_count=REGION_SERIES.filled_frequencies(REGION_SERIES.summarize(placed)))
+    bins = histograms(observed, filled_count=REGION_SERIES.filled_frequencies(REGION_SERIES.summarize(placed)))
     return bins.selectExpr(
         "column_name", "bin_no", "value_count AS count_before", "value_count + filled_count AS count_after"
     )

@@ -75,5 +75,4 @@ def _decoded_layers(spark: SparkSession, data_dir: str, layer_dir: str | None) -
 
 def _join_stations(spark: SparkSession, data_dir: str, layer: DataFrame, label: str) -> DataFrame:
     points = as_points(read_table(spark, data_dir, "stations"))
-    joined = join_within(points, layer.select("polygon_id", label, "rings"), "station")
-    return joined.select("station", "polygon_id", label)
+    return join_within(points, layer.select("polygon_id", label, "rings"), "station")

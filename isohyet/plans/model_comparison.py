@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.recode import yes_no_flag
 from isohyet.functions.sqltext import named
-from isohyet.operators.columns import name_at, rows_with, stack_by_position
+from isohyet.operators.columns import rows_with
 from isohyet.operators.grouped_logistic import fit_balanced_per_group, with_group_probability
+from isohyet.operators.reshaping import name_at, stack_by_position
 from isohyet.operators.scaling import Scaling, scaling_statistics
 from isohyet.operators.splitting import SIDE, TEST, TRAIN, train_side
 from isohyet.schema import MEASUREMENTS

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.functions.recode import COMPASS_POINTS
 from isohyet.functions.sqltext import double_literal, named, with_sql
-from isohyet.operators.columns import name_at, rows_with, stack_by_position
+from isohyet.operators.columns import rows_with
+from isohyet.operators.reshaping import name_at, stack_by_position
 from isohyet.plans.stations import unknown_station_names
 from isohyet.schema import CLASSES, DIRECTIONS
 from isohyet.sources.tables import read_observations, read_table

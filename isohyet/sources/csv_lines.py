@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from isohyet.functions import csv_text
 from isohyet.functions.dates import parse_day_sql
 from isohyet.functions.sqltext import named, text_array, with_sql
-from isohyet.operators.columns import name_at
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.ordering import running_totals
+from isohyet.operators.reshaping import name_at
 from isohyet.operators.screening import REASON, accepted, quarantined, with_outcome
 from isohyet.schema import Field
 from isohyet.sources.files import relative_path_sql

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from isohyet.functions.sqltext import named
-from isohyet.operators.columns import name_at, stack_by_position
+from isohyet.operators.reshaping import name_at, stack_by_position
 from isohyet.schema import MEAN_FILLED, MEASUREMENTS, MODE_FILLED
 from isohyet.sources.outputs import KeyedTable
 from isohyet.sources.tables import read_observations, stream_observations
@@ -49,7 +49,11 @@ class AggregateStream(StreamingJob):
 
 
 class RegionDayStatisticsStream(AggregateStream):
-    """The means and modes that imputation needs, per region and day."""
+    """The means and modes that imputation needs, per region and day.
+
+    The state of a region's day is its sums and one count per code that it has seen, so it grows
+    with the number of different directions and cloud amounts, not with the number of readings.
+    """
 
     keys = REGION_DAY
 

@@ -10,7 +10,7 @@ from isohyet.functions.sqltext import named, with_sql
 from isohyet.operators.lookups import Lookup, unless_repeated_sql
 from isohyet.sources.tables import read_table
 from isohyet.weather.regions import read_placed_stations
-from isohyet.workspace import materialize_columnar
+from isohyet.workspace import is_small, materialize_columnar
 
 # Every listed station has a position, so a resolved row without one is from an unknown station.
 IS_KNOWN_STATION = "latitude IS NOT NULL"
@@ -32,7 +32,12 @@ class StationDirectory:
         ``history`` holds past readings, from which the busiest names of a stream are learned.
         """
         details = stations if placed is None else placed.select(*stations.columns, "region")
-        self.entries = _spellings(aliases, stations).join(details, "station", "left")
+        spellings = _spellings(aliases, stations)
+        if is_small(aliases):
+            self.entries = spellings.join(details, "station", "left")
+        else:
+            # Any share of the aliases may point to the same station.
+            self.entries = Lookup(details, ["station"]).attach(spellings, "raw_station")
         self._history = history
 
     @classmethod

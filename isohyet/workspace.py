@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FEW_PARTITIONS = 2
+FEW_PARTITIONS = 2
 _SPREAD_PARTITIONS = 8
 _NEIGHBOUR_BITS = 10
 
@@ -58,13 +58,18 @@ def materialize_columnar(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table lies in just one or two partitions, so that no group of its rows can outgrow a task."""
+    return rows.rdd.getNumPartitions() <= FEW_PARTITIONS
+
+
 def spread_if_small(rows: DataFrame, row_id: str, *, reused: bool = False) -> DataFrame:
-    """Let several cores share costly work on a table of just one or two partitions; leave others alone.
+    """Let several cores share costly work on a table that :func:`is_small`; leave others alone.
 
     Neighbouring ids stay together, so that tasks still pre-aggregate well. Pass ``reused`` if the
     result will be read more than once.
     """
-    if rows.rdd.getNumPartitions() > _FEW_PARTITIONS:
+    if not is_small(rows):
         return rows
     spread = rows.repartition(_SPREAD_PARTITIONS, F.shiftright(row_id, _NEIGHBOUR_BITS))
     return materialize(spread) if reused else spread

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from isohyet import workspace
 from isohyet.operators import gap_filling, ordering
 from isohyet.session import build_session
 from tests.support import made_up_tables
@@ -60,6 +61,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, many slices and many blocks."""
     monkeypatch.setattr(ordering, "SLICE_ROWS", 100)
+    monkeypatch.setattr(workspace, "FEW_PARTITIONS", 0)
     monkeypatch.setattr(gap_filling, "BLOCK_BITS", 2)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 
 from isohyet.operators import profiling
+from isohyet.operators.box_plots import box_plots, outliers
 from isohyet.operators.correlation import correlation_matrix
 from isohyet.operators.distributions import STATISTICS, Distributions
+from isohyet.operators.histograms import histograms
 from isohyet.operators.sketches import estimate_distinct, estimate_quartiles
 from isohyet.plans.common_sql import READINGS
 from isohyet.plans.distributions import box_plot_stats
@@ -42,25 +44,25 @@ def test_values_that_never_repeat_match_numpy(spark, either_size):
     assert [summary[name] for name in STATISTICS] == pytest.approx(expected, rel=1e-11)
 
     counts, edges = np.histogram(values, "auto")
-    _, lows, sizes = zip(*tuples(distributions.histograms(), "bin_no", "bin_low", "value_count"), strict=True)
+    _, lows, sizes = zip(*tuples(histograms(distributions), "bin_no", "bin_low", "value_count"), strict=True)
     assert list(sizes) == list(counts)
     assert lows == pytest.approx(edges[:-1], rel=1e-12)
 
 
 def test_the_last_bin_includes_the_maximum(spark):
-    bins = Distributions(column_of(spark, 0, 1, 2, 3, 4), ["v"]).histograms(bin_count=2)
+    bins = histograms(Distributions(column_of(spark, 0, 1, 2, 3, 4), ["v"]), bin_count=2)
     assert tuples(bins) == [("v", 0, 0, 2, 2), ("v", 1, 2, 4, 3)]
 
 
 def test_a_constant_column_gets_one_bin(spark):
-    assert tuples(Distributions(column_of(spark, 7, 7), ["v"]).histograms()) == [("v", 0, 6.5, 7.5, 2)]
+    assert tuples(histograms(Distributions(column_of(spark, 7, 7), ["v"]))) == [("v", 0, 6.5, 7.5, 2)]
 
 
 def test_whiskers_stop_short_of_outliers(spark):
     rows = column_of(spark, 1, 2, 3, 4, 100)
     distributions = Distributions(rows, ["v"])
-    assert tuples(distributions.box_plots()) == [("v", 5, 2, 3, 4, 1, 4, 0, 1)]
-    assert tuples(distributions.outliers(rows, keep=[])) == [("v", 100, "high")]
+    assert tuples(box_plots(distributions)) == [("v", 5, 2, 3, 4, 1, 4, 0, 1)]
+    assert tuples(outliers(rows, distributions, keep=[])) == [("v", 100, "high")]
 
 
 def test_scaling_moves_a_box_plot_but_keeps_its_outliers(spark, small_dir):
