@@ -25,7 +25,7 @@ _DAY_OF_ANY_YEAR = r"[1-9][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2
 # How fields of each type usually look. What does not match is not yet wrong, only checked more closely.
 _USUAL_FIELD = {
     "date": f"(?:{_DAY_OF_ANY_YEAR}|{_MISSING})",
-    "double": f"(?:{_DECIMAL}|{_MISSING})",
+    "double": rf"(?:-?+[0-9]++\.?+[0-9]*+|{_MISSING})",
     "string": r'(?:[^,"]*+|"(?:[^"]++|"")*+")',
 }
 

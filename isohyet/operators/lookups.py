@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from isohyet.workspace import materialize
 # Spark's own default of 10 MB is meant for estimates from compressed files; sizes here are measured in memory.
 _DEFAULT_BROADCAST_LIMIT = "64m"
 
+# The most of a shuffled dimension that one task may hold in memory.
+HASH_TABLE_BYTES = 64 << 20
+
 # A key is cut into pieces no larger than this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
@@ -25,19 +28,33 @@ class Lookup:
     It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold`` (64 MB
     if that is not set), so the facts are not shuffled at all. Otherwise both sides are shuffled,
     and every key that holds a large share of the facts is spread over many tasks.
-
-    A stream cannot be counted in advance. Pass ``history``, a static table with the same key
-    columns, to tell which keys will be hot in it.
-
-    ``figures`` are further SQL aggregates of the dimension, taken in the same pass as its size.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], history: DataFrame | None = None, **figures: str):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        unique_keys: bool = True,
+        history: DataFrame | None = None,
+        figures: Mapping[str, str] | None = None,
+    ):
+        """Run the dimension's plan and measure the result.
+
+        A stream cannot be counted in advance; ``history``, a static table with the same key columns,
+        tells which keys will be hot in it. ``figures`` are further SQL aggregates of the dimension,
+        taken in the same pass as its size.
+        """
+        spark = rows.sparkSession
         self.keys = list(keys)
         self.rows = materialize(rows)
-        self.figures = self.rows.select(*named({"size_in_bytes": _size_sql(rows.schema), **figures})).collect()[0]
-        self.is_broadcast = self.figures.size_in_bytes <= broadcast_limit(rows.sparkSession)
+        self.figures = self.rows.select(*named({"bytes": _size_sql(rows.schema), **(figures or {})})).collect()[0]
+        self.is_broadcast = self.figures.bytes <= broadcast_limit(spark)
         self._history = history
+        # A hash join spares sorting the facts, but holds a task's share of the dimension in memory.
+        # Only unique keys guarantee that the shares are even.
+        share_fits = unique_keys and self.figures.bytes <= HASH_TABLE_BYTES * _shuffle_partitions(spark)
+        self._strategy = "shuffle_hash" if share_fits else "merge"
 
     def attach(self, facts: DataFrame, row_id: str, how: str = "left") -> DataFrame:
         """Join the dimension to the facts (``left`` or ``inner``). Hot keys are split by ``row_id``."""
@@ -45,7 +62,7 @@ class Lookup:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         traffic = self._history if facts.isStreaming else facts
         if traffic is None:
-            return facts.join(self.rows.hint("merge"), self.keys, how)
+            return facts.join(self.rows.hint(self._strategy), self.keys, how)
         return self._salted_join(facts, hot_keys(traffic, self.keys), row_id, how)
 
     def _salted_join(self, facts: DataFrame, hot: DataFrame, row_id: str, how: str) -> DataFrame:
@@ -59,7 +76,7 @@ class Lookup:
         unmatched = " OR ".join(f"{quoted(key)} IS NULL" for key in self.keys)
         left = salted(facts, f"if({unmatched}, {spread}, pmod({spread}, coalesce(_pieces, 1)))")
         right = salted(self.rows, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
-        return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return left.join(right.hint(self._strategy), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,7 +85,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each such key holds more than one piece's share of the rows, so the result has fewer rows than
     there are pieces, whatever the size of the table, and is safe to broadcast.
     """
-    pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * _shuffle_partitions(facts.sparkSession)
     counts = materialize(facts.groupBy(_key_hash(keys).alias("_key_hash")).count())
     total = counts.agg(F.sum("count")).first()[0] or 1
     needed = F.ceil(F.col("count") / total * pieces).alias("_pieces")
@@ -88,6 +105,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _size_sql(schema: T.StructType) -> str:
     """SQL that adds up the size of a table in Spark's row format."""
     sizes = [f"{8 * (len(schema) + 1)}L", *filter(None, map(_variable_size_sql, schema))]

@@ -44,7 +44,8 @@ def containing_polygons(points: DataFrame, polygons: DataFrame, point_id: str) -
     """
     attributes = [name for name in polygons.columns if name != "rings"]
     runs = _cut_into_runs(_with_grid(polygons, attributes), attributes)
-    cells = Lookup(_runs_by_cell(runs), _CELL, grids=f"collect_set(struct({quoted_list(_GRID)}))")
+    grids_in_use = {"grids": f"collect_set(struct({quoted_list(_GRID)}))"}
+    cells = Lookup(_runs_by_cell(runs), _CELL, unique_keys=False, figures=grids_in_use)
     same_cell = cells.attach(_points_by_cell(points, point_id, cells.figures.grids), point_id, how="inner")
     candidates = same_cell.where("_y BETWEEN _run_bottom AND _run_top AND _x BETWEEN _polygon_left AND _run_right")
     return _strictly_inside(candidates, [point_id, *attributes])

@@ -14,6 +14,7 @@ SIDE = "side"
 TRAIN = "train"
 TEST = "test"
 
+# The default split: a fifth of the rows is held out, chosen with this seed.
 TEST_SHARE = 0.2
 SEED = 42
 

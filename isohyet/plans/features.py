@@ -15,7 +15,14 @@ from isohyet.schema import DIRECTIONS, MEASUREMENTS
 from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_observations
 from isohyet.weather.preparation import CATEGORY_COLUMNS
-from isohyet.weather.readings import IS_LABELLED, read_enriched, read_train_side, recode_rain_today, split_labelled
+from isohyet.weather.readings import (
+    IS_LABELLED,
+    read_enriched,
+    read_train_side,
+    read_training_history,
+    recode_rain_today,
+    split_labelled,
+)
 from isohyet.weather.training_run import TrainingRun
 from isohyet.workspace import job_folder, materialize
 
@@ -65,7 +72,7 @@ def wind_cyclic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_drop_first(spark: SparkSession, data_dir: str, as_columns: bool = False) -> DataFrame:
     """Encode season and region as 0/1 flags without their first category, in arrays or ``as_columns``."""
-    categories = read_enriched(spark, data_dir, ["obs_id", *CATEGORY_COLUMNS])
+    categories = read_enriched(spark, data_dir).select("obs_id", *CATEGORY_COLUMNS)
     encoding = OneHotEncoding.fit(categories, CATEGORY_COLUMNS)
     encoded = encoding.with_flag_columns(categories) if as_columns else encoding.with_flag_arrays(categories)
     return encoded.drop(*CATEGORY_COLUMNS)
@@ -73,7 +80,7 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str, as_columns: bool = Fa
 
 def one_hot_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the season and region categories with the name of each flag, warning of names that collide."""
-    counts = materialize(category_counts(read_enriched(spark, data_dir, CATEGORY_COLUMNS), CATEGORY_COLUMNS))
+    counts = materialize(category_counts(read_enriched(spark, data_dir), CATEGORY_COLUMNS))
     encoding = OneHotEncoding.from_counts(counts, CATEGORY_COLUMNS)
     for names in encoding.colliding_flags():
         logger.warning("These flags cannot all be columns, as their names collide: %s", names)
@@ -86,7 +93,7 @@ def prepare_model_features(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the ``features`` table, partitioned by side, and saves the fitted preparation for reuse.
     """
     run = TrainingRun(spark, job_folder(spark, "features", output_dir))
-    _, features = run.write_features(read_enriched(spark, data_dir))
+    _, features = run.write_features(read_training_history(spark, data_dir))
     return features
 
 

@@ -39,54 +39,52 @@ def global_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill categorical gaps on both sides from the train mode of the region and day, then the overall one."""
     labelled = recode_rain_today(split_labelled(read_observations(spark, data_dir)))
-    rows = _placed_for_several_passes(labelled, data_dir, [SIDE, *MODE_FILLED])
+    rows = _placed(labelled, data_dir, [SIDE, *MODE_FILLED])
     return ModeFill.fit(train_side(rows), REGION_DAY, MODE_FILLED).transform(rows, "obs_id").drop(*REGION_DAY)
 
 
 def region_day_mean_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the means of its region and day beside every reading."""
-    rows = _placed_for_several_passes(read_observations(spark, data_dir), data_dir, MEAN_FILLED)
+    rows = _placed(read_observations(spark, data_dir), data_dir, MEAN_FILLED)
     return REGION_SERIES.with_day_means(rows).select("obs_id", *REGION_DAY, *(f"{name}_mean" for name in MEAN_FILLED))
 
 
 def forward_fill_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the last known value of each measurement forward in time within a region."""
-    rows = _placed_for_several_passes(read_observations(spark, data_dir), data_dir, MEAN_FILLED)
+    rows = _placed(read_observations(spark, data_dir), data_dir, MEAN_FILLED)
     return REGION_SERIES.forward_fill(rows).drop("obs_date")
 
 
 def backward_fill_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each gap in a measurement from the next known value within the same region."""
-    rows = _placed_for_several_passes(read_observations(spark, data_dir), data_dir, MEAN_FILLED)
+    rows = _placed(read_observations(spark, data_dir), data_dir, MEAN_FILLED)
     return REGION_SERIES.backward_fill(rows).drop("obs_date")
 
 
 def impute_group_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill measurements from the region's mean that day, then forward, then backward, each side on its own."""
     labelled = split_labelled(read_observations(spark, data_dir))
-    rows = _placed_for_several_passes(labelled, data_dir, [SIDE, *MEAN_FILLED])
+    rows = _placed(labelled, data_dir, [SIDE, *MEAN_FILLED])
     return SIDE_REGION_SERIES.mean_fill(rows).drop(*REGION_DAY)
 
 
 def impute_without_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the whole history from the region's mean that day, then forward only, so no later day leaks in."""
-    rows = _placed_for_several_passes(read_observations(spark, data_dir), data_dir, MEAN_FILLED)
+    rows = _placed(read_observations(spark, data_dir), data_dir, MEAN_FILLED)
     return REGION_SERIES.mean_fill(rows, look_ahead=False).drop(*REGION_DAY)
 
 
 def imputation_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per side, region and measurement how many values each fill supplies and how many gaps stay."""
     labelled = split_labelled(read_observations(spark, data_dir))
-    rows = by_region_and_day(labelled, StationDirectory.read_with_regions(spark, data_dir), [SIDE, *MEAN_FILLED])
+    rows = _placed(labelled, data_dir, [SIDE, *MEAN_FILLED])
     return SIDE_REGION_SERIES.tier_counts(SIDE_REGION_SERIES.summarize(rows))
 
 
 def _train_value_counts(spark: SparkSession, data_dir: str) -> ValueCounts:
     train = recode_rain_today(read_train_side(spark, data_dir))
-    rows = by_region_and_day(train, StationDirectory.read_with_regions(spark, data_dir), MODE_FILLED)
-    return ValueCounts.of(rows, REGION_DAY, MODE_FILLED)
+    return ValueCounts.of(_placed(train, data_dir, MODE_FILLED), REGION_DAY, MODE_FILLED)
 
 
-def _placed_for_several_passes(readings: DataFrame, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    directory = StationDirectory.read_with_regions(readings.sparkSession, data_dir)
-    return directory.for_several_passes(by_region_and_day(readings, directory, columns))
+def _placed(readings: DataFrame, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return by_region_and_day(readings, StationDirectory.read_with_regions(readings.sparkSession, data_dir), columns)

@@ -17,7 +17,7 @@ from isohyet.schema import MEASUREMENTS
 from isohyet.sources.outputs import Table
 from isohyet.weather.preparation import fit_and_prepare, with_feature_vector
 from isohyet.weather.rain_model import RAIN_THRESHOLD
-from isohyet.weather.readings import read_enriched, read_train_side
+from isohyet.weather.readings import read_train_side, read_training_history
 from isohyet.workspace import job_folder, materialize
 
 _FIT_SCHEMA = pa.schema({"column_name": pa.string(), "intercept": pa.float64(), "coefficient": pa.float64()})
@@ -52,7 +52,7 @@ def rain_classifier_by_region(spark: SparkSession, data_dir: str, output_dir: st
     The features are those of the shared model without its region flags. A region whose train rows
     lack one of the classes gets no model, and null for its four outcome counts.
     """
-    preparation, prepared = fit_and_prepare(read_enriched(spark, data_dir))
+    preparation, prepared = fit_and_prepare(read_training_history(spark, data_dir))
     vectors = with_feature_vector(rows_with(prepared, "region"), ["season"])
     examples = materialize(vectors.select("obs_id", "region", SIDE, "target", "features"))
     names = preparation.feature_names(["season"])

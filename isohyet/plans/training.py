@@ -12,7 +12,7 @@ from isohyet.sources.tables import read_observations, table_sizes
 from isohyet.weather.deliveries import as_observations, load_deliveries, read_deliveries
 from isohyet.weather.directory import StationDirectory
 from isohyet.weather.rain_model import ModelStore, RainModel, predict_held_out, train_and_save
-from isohyet.weather.readings import REGION_SERIES, enrich, enrich_labelled, read_enriched, write_enriched
+from isohyet.weather.readings import REGION_SERIES, enrich, read_training_history, write_enriched
 from isohyet.weather.regions import read_region_layer
 from isohyet.weather.training_run import TrainingRun
 from isohyet.workspace import concurrently, job_folder
@@ -25,14 +25,14 @@ def train_rain_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 
     Train rows that lack one of the two classes are refused.
     """
-    model, _ = train_and_save(read_enriched(spark, data_dir), job_folder(spark, "classifier", output_dir))
+    model, _ = train_and_save(read_training_history(spark, data_dir), job_folder(spark, "classifier", output_dir))
     return model.classifier.coefficient_table(spark)
 
 
 def predict_rain_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the classifier, score every held-out reading and write the ``predictions`` table."""
     folder = job_folder(spark, "holdout", output_dir)
-    model, prepared = train_and_save(read_enriched(spark, data_dir), folder)
+    model, prepared = train_and_save(read_training_history(spark, data_dir), folder)
     return Table(spark, f"{folder}/predictions").write(predict_held_out(model.classifier, prepared))
 
 
@@ -99,13 +99,13 @@ def score_new_deliveries(
 
     def saved_model() -> RainModel:
         if not model_dir:
-            train_and_save(enrich_labelled(read_observations(spark, data_dir), directory), folder)
+            train_and_save(read_training_history(spark, data_dir, directory), folder)
         return ModelStore(spark, model_dir or folder).load()
 
     model, typed = concurrently(
         spark, saved_model, lambda: load_deliveries(read_deliveries(spark, data_dir, csv_dir), folder)
     )
-    screened = directory.for_several_passes(model.screen(enrich(as_observations(typed), directory)))
+    screened = directory.for_many_passes(model.screen(enrich(as_observations(typed), directory)))
 
     def write_predictions() -> DataFrame:
         scored = model.score(REGION_SERIES.mean_fill(accepted(screened)))

@@ -74,7 +74,8 @@ class ImputationStream(StreamingJob):
             *series.keys, *series.fill_names, f"coalesce(fills_before != {fills}, false) AS is_revised"
         )
         revised_day = f"if(is_revised, {series.day}, NULL)"
-        return Lookup(compared, series.keys, first_revised=f"min({revised_day})", last_revised=f"max({revised_day})")
+        revised_span = {"first_revised": f"min({revised_day})", "last_revised": f"max({revised_day})"}
+        return Lookup(compared, series.keys, figures=revised_span)
 
 
 def stream_imputation_refresh(

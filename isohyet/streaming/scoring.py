@@ -10,7 +10,7 @@ from isohyet.sources.tables import read_observations, stream_observations
 from isohyet.streaming.job import StreamingJob
 from isohyet.weather.directory import StationDirectory
 from isohyet.weather.rain_model import ModelStore, RainModel, train_and_save
-from isohyet.weather.readings import enrich, enrich_labelled
+from isohyet.weather.readings import enrich, read_training_history
 from isohyet.workspace import job_folder
 
 
@@ -54,11 +54,10 @@ def stream_rain_scoring(
     on the history and later runs on the same ``output_dir`` keep using that one.
     """
     folder = job_folder(spark, "scoring-stream", output_dir)
-    history = read_observations(spark, data_dir)
-    directory = StationDirectory.read_with_regions(spark, data_dir, history=history)
+    directory = StationDirectory.read_with_regions(spark, data_dir, history=read_observations(spark, data_dir))
     models = ModelStore(spark, model_dir or folder)
     if not model_dir and not models.load_classifier():
-        train_and_save(enrich_labelled(history, directory), folder)
+        train_and_save(read_training_history(spark, data_dir, directory), folder)
 
     job = ScoringStream(spark, folder, directory, models.load())
     job.catch_up(stream_observations(spark, data_dir, files_per_batch))

@@ -38,7 +38,7 @@ class StationDirectory:
         else:
             # Any share of the aliases may point to the same station.
             self.entries = Lookup(details, ["station"]).attach(spellings, "raw_station")
-        self._history = history
+        self._history = None if history is None else _as_sent(history)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> StationDirectory:
@@ -68,13 +68,13 @@ class StationDirectory:
         """:meth:`resolve` for rows already aggregated by station name, among which no name is hot."""
         return _with_proper_names(_as_sent(totals).join(self.entries, "raw_station", "left"))
 
-    def for_several_passes(self, resolved: DataFrame) -> DataFrame:
-        """Store rows that come from :meth:`resolve` if reading them again would repeat a shuffle."""
+    def for_many_passes(self, resolved: DataFrame) -> DataFrame:
+        """Store rows from :meth:`resolve` if each pass would repeat a shuffle. Two passes do not repay this."""
         return resolved if self._lookup.is_broadcast else materialize_columnar(resolved)
 
     @cached_property
     def _lookup(self) -> Lookup:
-        return Lookup(self.entries, ["raw_station"], None if self._history is None else _as_sent(self._history))
+        return Lookup(self.entries, ["raw_station"], history=self._history)
 
 
 def apply_aliases(totals: DataFrame, aliases: DataFrame) -> DataFrame:

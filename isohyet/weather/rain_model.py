@@ -17,6 +17,7 @@ from isohyet.weather.preparation import Preparation, feature_table, fit_and_prep
 from isohyet.weather.readings import REGION_DAY, station_faults
 from isohyet.workspace import materialize
 
+# Rain is predicted when its probability exceeds this.
 RAIN_THRESHOLD = 0.5
 
 

@@ -63,18 +63,20 @@ def station_faults() -> dict[str, Column]:
     return {"unknown_station": F.expr(f"NOT {IS_KNOWN_STATION}")}
 
 
-def enrich_labelled(
-    readings: DataFrame, directory: StationDirectory, columns: Sequence[str] = ENRICHED_COLUMNS
-) -> DataFrame:
-    """The labelled readings of known stations, enriched and ready to be read several times."""
-    enriched = enrich(readings.where(IS_LABELLED), directory).where(IS_KNOWN_STATION)
-    return directory.for_several_passes(select_columns(enriched, columns))
+def enrich_labelled(readings: DataFrame, directory: StationDirectory) -> DataFrame:
+    """The labelled readings of known stations, enriched."""
+    return enrich(readings.where(IS_LABELLED), directory).where(IS_KNOWN_STATION)
 
 
-def read_enriched(spark: SparkSession, data_dir: str, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
+def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`enrich_labelled` for the tables of a data folder."""
-    directory = StationDirectory.read_with_regions(spark, data_dir)
-    return enrich_labelled(read_observations(spark, data_dir), directory, columns)
+    return enrich_labelled(read_observations(spark, data_dir), StationDirectory.read_with_regions(spark, data_dir))
+
+
+def read_training_history(spark: SparkSession, data_dir: str, directory: StationDirectory | None = None) -> DataFrame:
+    """The same rows, ready for the many passes of feature preparation."""
+    directory = directory or StationDirectory.read_with_regions(spark, data_dir)
+    return directory.for_many_passes(enrich_labelled(read_observations(spark, data_dir), directory))
 
 
 def enriched_table(spark: SparkSession, folder: str) -> Table:

@@ -7,7 +7,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from isohyet.operators import ordering
+from isohyet.operators import lookups, ordering
 from isohyet.operators.lookups import Lookup, broadcast_limit, hot_keys
 from tests.support.frames import frame, plan_of, session_settings, tuples
 
@@ -36,8 +36,14 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark, skewed_facts):
             for length in (10, 20_000)
         )
         assert (short.is_broadcast, long.is_broadcast) == (True, False)
-        assert "SortMergeJoin" not in plan_of(short.attach(skewed_facts, "id"))
-        assert "SortMergeJoin" in plan_of(long.attach(skewed_facts, "id"))
+        assert "hashpartitioning" not in plan_of(short.attach(skewed_facts, "id"))
+        assert "ShuffledHashJoin" in plan_of(long.attach(skewed_facts, "id"))
+
+
+def test_a_share_that_may_not_fit_in_memory_is_joined_by_sorting(skewed_facts, dimension, as_if_large, monkeypatch):
+    assert "SortMergeJoin" in plan_of(Lookup(dimension, ["key"], unique_keys=False).attach(skewed_facts, "id"))
+    monkeypatch.setattr(lookups, "HASH_TABLE_BYTES", 1_000)
+    assert "SortMergeJoin" in plan_of(Lookup(dimension, ["key"]).attach(skewed_facts, "id"))
 
 
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark, skewed_facts, dimension, as_if_large):
