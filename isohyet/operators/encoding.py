@@ -43,10 +43,14 @@ def encode_directions(rows: DataFrame, columns: Sequence[str], *, with_degrees:
     return rows.withColumns(encoded).drop(*columns)
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(source_column, category, row_count)`` for the values of some text columns, null included."""
-    counts = stack_by_position(rows, columns).groupBy("position", "value").count()
-    return counts.select(name_at(columns), "value", "count").toDF("source_column", "category", "row_count")
+def category_counts(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``(source_column, category, row_count)`` for the values of some text columns, null included.
+
+    ``weight`` names a column that tells how many rows a row stands for.
+    """
+    values = stack_by_position(rows, columns, keep=[weight] if weight else [])
+    counts = values.groupBy("position", "value").agg(F.sum(weight or F.lit(1)).alias("row_count"))
+    return counts.select(name_at(columns).alias("source_column"), F.col("value").alias("category"), "row_count")
 
 
 def flag_name(column: str, category: str | None) -> str:

@@ -11,28 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from isohyet.functions.sqltext import named, quoted, text_array
+from isohyet.functions.sqltext import named, quoted, text_array, with_sql
 from isohyet.operators.distributions import COUNTS, STATISTICS, Distributions, value_frequencies
 from isohyet.operators.ordering import number_rows
-from isohyet.operators.reshaping import name_at, one_row_per_column
+from isohyet.operators.reshaping import name_at
 
 
 def count_present(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, row_count, _present_0, ...)``: additive counts for :func:`null_counts_from`."""
-    present = {f"_present_{index}": f"count({quoted(name)})" for index, name in enumerate(columns)}
-    return rows.groupBy(*by).agg(*named({"row_count": "count(*)", **present}))
+    """``(*by, row_count, present)``, the last being an array with each column's number of values."""
+    present = ", ".join(f"count({quoted(name)})" for name in columns)
+    return rows.groupBy(*by).agg(*named({"row_count": "count(*)", "present": f"array({present})"}))
+
+
+def count_group_attributes(counts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Extend :func:`count_present` by columns that were joined to its groups and hold for all their rows."""
+    present = ", ".join(f"if({quoted(name)} IS NULL, 0, row_count)" for name in attributes)
+    return with_sql(counts, {"present": f"present || array({present})"})
 
 
 def null_counts_from(counts: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """:func:`null_counts` from the result of :func:`count_present`, which may have finer groups."""
-    additive = ["row_count", *(f"_present_{index}" for index in range(len(columns)))]
-    totals = counts.groupBy(*by).agg(*named({name: f"sum({name})" for name in additive}))
-    figures = {
-        "row_count": "row_count",
-        "null_count": "row_count - _present_{0}",
-        "null_percent": "try_divide(100D * (row_count - _present_{0}), row_count)",
-    }
-    return one_row_per_column(totals, columns, figures, keep=by)
+    gaps = ", ".join(f"sum(row_count - present[{index}])" for index in range(len(columns)))
+    totals = counts.groupBy(*by).agg(*named({"row_count": "sum(row_count)", "gaps": f"array({gaps})"}))
+    percent = F.expr("try_divide(100D * null_count, row_count) AS null_percent")
+    per_column = totals.selectExpr("*", "posexplode(gaps) AS (position, null_count)")
+    return per_column.select(*by, name_at(columns), "row_count", "null_count", percent)
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -4,35 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.functions.dates import season_of
 from isohyet.functions.sqltext import named
 from isohyet.operators.distributions import Distributions
 from isohyet.operators.lookups import Lookup
 from isohyet.schema import MEASUREMENTS
 from isohyet.sources.tables import read_observations, read_table
-from isohyet.weather.directory import IS_KNOWN_STATION, StationDirectory, apply_aliases
-from isohyet.weather.readings import IS_LABELLED, RAIN_FOLLOWED, enrich
+from isohyet.weather.directory import StationDirectory, apply_aliases
+from isohyet.weather.readings import IS_LABELLED, RAIN_TOTALS, enrich, seasonal_totals
 from isohyet.weather.regions import stations_within
 from isohyet.workspace import concurrently, materialize
 
-_RAIN_TOTALS = {"readings": "count(*)", "rainy": f"count_if({RAIN_FOLLOWED})"}
-
 
 def rain_rate_by_region_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer how often it rains the next day, by region and season.
-
-    Readings are counted per name and season first, so only those counts meet the lookups.
-    """
-    labelled = read_observations(spark, data_dir).where(IS_LABELLED)
-    per_name = labelled.groupBy("station", season_of("obs_date").alias("season")).agg(*named(_RAIN_TOTALS))
-    known = StationDirectory.read_with_regions(spark, data_dir).resolve_totals(per_name).where(IS_KNOWN_STATION)
+    """Answer how often it rains the next day, by region and season."""
+    totals = seasonal_totals(read_observations(spark, data_dir), StationDirectory.read_with_regions(spark, data_dir))
     figures = {
         "row_count": "sum(readings)",
         "station_count": "count(DISTINCT station)",
         "rain_count": "sum(rainy)",
         "rain_rate": "sum(rainy) / sum(readings)",
     }
-    return known.groupBy("region", "season").agg(*named(figures))
+    return totals.groupBy("region", "season").agg(*named(figures))
 
 
 def rain_rate_by_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +32,7 @@ def rain_rate_by_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A station counts for every catchment that contains it, through its totals and not its readings.
     """
-    totals = {**_RAIN_TOTALS, "rainfall_sum": "sum(rainfall)", "rainfall_count": "count(rainfall)"}
+    totals = {**RAIN_TOTALS, "rainfall_sum": "sum(rainfall)", "rainfall_count": "count(rainfall)"}
     per_name = read_observations(spark, data_dir).where(IS_LABELLED).groupBy("station").agg(*named(totals))
     aliased = apply_aliases(per_name, read_table(spark, data_dir, "station_aliases"))
     per_station = aliased.groupBy("station").agg(*named({name: f"sum({name})" for name in totals}))

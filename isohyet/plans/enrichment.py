@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.functions.dates import season_of
 from isohyet.functions.sqltext import named
 from isohyet.operators.ordering import number_rows
-from isohyet.operators.profiling import null_counts
+from isohyet.operators.profiling import count_group_attributes, count_present, null_counts_from
 from isohyet.operators.splitting import SIDE, TEST, TRAIN, split_by_hash
 from isohyet.sources.tables import read_observations
 from isohyet.weather.directory import IS_KNOWN_STATION, StationDirectory
 from isohyet.weather.readings import (
-    ENRICHED_COLUMNS,
     IS_LABELLED,
-    RAIN_FOLLOWED,
+    RAIN_TOTALS,
     by_region_and_day,
-    read_enriched,
+    recode_rain_today,
+    with_season,
     write_enriched,
 )
 from isohyet.workspace import job_folder
@@ -36,16 +35,21 @@ def enrich_observations(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def columns_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns that still have gaps after enrichment and so need imputing."""
-    gaps = null_counts(read_enriched(spark, data_dir), ENRICHED_COLUMNS)
+    """List the columns that still have gaps after enrichment and so need imputing.
+
+    Gaps are counted per station name first. What enrichment looks up is the same for all readings of a name.
+    """
+    readings = with_season(recode_rain_today(read_observations(spark, data_dir).where(IS_LABELLED)))
+    per_name = count_present(readings, readings.columns, by=["station"])
+    known = StationDirectory.read_with_regions(spark, data_dir).resolve_totals(per_name).where(IS_KNOWN_STATION)
+    looked_up = ["latitude", "longitude", "region"]
+    gaps = null_counts_from(count_group_attributes(known, looked_up), [*readings.columns, *looked_up])
     return gaps.where("null_count > 0").select("column_name", "null_count")
 
 
 def month_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the month and the southern-hemisphere season of every reading."""
-    return read_observations(spark, data_dir).select(
-        "obs_id", F.month("obs_date").alias("month_no"), season_of("obs_date").alias("season")
-    )
+    return with_season(read_observations(spark, data_dir)).selectExpr("obs_id", "month(obs_date) AS month_no", "season")
 
 
 def sort_by_region_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def observation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     per_name = (
         split_by_hash(read_observations(spark, data_dir), "obs_id")
         .groupBy("station", F.expr(course).alias("course"))
-        .agg(*named({"readings": "count(*)", "rainy": f"count_if({RAIN_FOLLOWED})"}))
+        .agg(*named(RAIN_TOTALS))
     )
     outcome = f"if(course IN ('{TRAIN}', '{TEST}') AND NOT {IS_KNOWN_STATION}, 'unknown_station', course)"
     resolved = StationDirectory.read(spark, data_dir).resolve_totals(per_name).withColumn("outcome", F.expr(outcome))

@@ -14,13 +14,15 @@ from isohyet.operators.splitting import SEED, SIDE, TEST_SHARE, split_by_hash, s
 from isohyet.schema import DIRECTIONS, MEASUREMENTS
 from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_observations
+from isohyet.weather.directory import StationDirectory
 from isohyet.weather.preparation import CATEGORY_COLUMNS
 from isohyet.weather.readings import (
     IS_LABELLED,
-    read_enriched,
+    enrich_labelled,
     read_train_side,
     read_training_history,
     recode_rain_today,
+    seasonal_totals,
     split_labelled,
 )
 from isohyet.weather.training_run import TrainingRun
@@ -72,15 +74,17 @@ def wind_cyclic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_drop_first(spark: SparkSession, data_dir: str, as_columns: bool = False) -> DataFrame:
     """Encode season and region as 0/1 flags without their first category, in arrays or ``as_columns``."""
-    categories = read_enriched(spark, data_dir).select("obs_id", *CATEGORY_COLUMNS)
-    encoding = OneHotEncoding.fit(categories, CATEGORY_COLUMNS)
+    readings, directory = read_observations(spark, data_dir), StationDirectory.read_with_regions(spark, data_dir)
+    categories = enrich_labelled(readings, directory).select("obs_id", *CATEGORY_COLUMNS)
+    encoding = OneHotEncoding.fit(seasonal_totals(readings, directory), CATEGORY_COLUMNS)
     encoded = encoding.with_flag_columns(categories) if as_columns else encoding.with_flag_arrays(categories)
     return encoded.drop(*CATEGORY_COLUMNS)
 
 
 def one_hot_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the season and region categories with the name of each flag, warning of names that collide."""
-    counts = materialize(category_counts(read_enriched(spark, data_dir), CATEGORY_COLUMNS))
+    totals = seasonal_totals(read_observations(spark, data_dir), StationDirectory.read_with_regions(spark, data_dir))
+    counts = materialize(category_counts(totals, CATEGORY_COLUMNS, weight="readings"))
     encoding = OneHotEncoding.from_counts(counts, CATEGORY_COLUMNS)
     for names in encoding.colliding_flags():
         logger.warning("These flags cannot all be columns, as their names collide: %s", names)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.functions.dates import season_of
 from isohyet.operators import metrics
 from isohyet.sources.tables import read_observations, read_table
 from isohyet.weather.directory import StationDirectory
+from isohyet.weather.readings import with_season
 from isohyet.weather.verification import forecast_cells
 from isohyet.workspace import materialize
 
@@ -33,7 +33,7 @@ def forecast_classification_report(spark: SparkSession, data_dir: str) -> DataFr
 
 def forecast_skill_by_region_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where and when each forecaster is weak: accuracy and the scores of Yes by region and season."""
-    readings = read_observations(spark, data_dir).withColumn("season", season_of("obs_date"))
+    readings = with_season(read_observations(spark, data_dir))
     per_name = forecast_cells(read_table(spark, data_dir, "rain_forecasts"), readings, by=["station", "season"])
     placed = StationDirectory.read_with_regions(spark, data_dir).resolve_totals(per_name)
     cells = placed.select("forecaster", "region", "season", "actual", "predicted", "pair_count")

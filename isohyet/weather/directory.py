@@ -74,7 +74,10 @@ class StationDirectory:
 
     @cached_property
     def _lookup(self) -> Lookup:
-        return Lookup(self.entries, ["raw_station"], history=self._history)
+        lookup = Lookup(self.entries, ["raw_station"], history=self._history)
+        # Now that the entries have been computed, no later use needs to place the stations again.
+        self.entries = lookup.rows
+        return lookup
 
 
 def apply_aliases(totals: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.dates import season_of
 from isohyet.functions.recode import yes_no_flag
+from isohyet.functions.sqltext import named
 from isohyet.operators.columns import rows_with, select_columns
 from isohyet.operators.gap_filling import DailySeries
 from isohyet.operators.screening import OUTCOME, accepted, screen
@@ -20,7 +21,7 @@ from isohyet.weather.directory import IS_KNOWN_STATION, StationDirectory
 from isohyet.workspace import concurrently, spread_if_small
 
 IS_LABELLED = f"rain_tomorrow IN {CLASSES}"
-RAIN_FOLLOWED = "rain_tomorrow = 'Yes'"
+RAIN_TOTALS = {"readings": "count(*)", "rainy": "count_if(rain_tomorrow = 'Yes')"}
 
 ENRICHED_COLUMNS = ("obs_id", *READING_COLUMNS, "latitude", "longitude", "region", "season")
 
@@ -47,6 +48,11 @@ def recode_rain_today(readings: DataFrame) -> DataFrame:
     return readings.withColumn("rain_today", yes_no_flag("rain_today"))
 
 
+def with_season(readings: DataFrame) -> DataFrame:
+    """Add the ``season`` of each reading's date."""
+    return readings.withColumn("season", season_of("obs_date"))
+
+
 def by_region_and_day(readings: DataFrame, directory: StationDirectory, columns: Sequence[str]) -> DataFrame:
     """``(obs_id, region, obs_date, *columns)`` of every reading; unknown stations have no region."""
     return select_columns(directory.resolve(readings), ["obs_id", *REGION_DAY, *columns])
@@ -54,8 +60,7 @@ def by_region_and_day(readings: DataFrame, directory: StationDirectory, columns:
 
 def enrich(readings: DataFrame, directory: StationDirectory) -> DataFrame:
     """The :data:`ENRICHED_COLUMNS` of every reading. No row is lost or doubled."""
-    located = recode_rain_today(directory.resolve(readings)).withColumn("season", season_of("obs_date"))
-    return select_columns(located, ENRICHED_COLUMNS)
+    return select_columns(with_season(recode_rain_today(directory.resolve(readings))), ENRICHED_COLUMNS)
 
 
 def station_faults() -> dict[str, Column]:
@@ -68,17 +73,21 @@ def enrich_labelled(readings: DataFrame, directory: StationDirectory) -> DataFra
     return enrich(readings.where(IS_LABELLED), directory).where(IS_KNOWN_STATION)
 
 
-def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`enrich_labelled` for the tables of a data folder."""
-    return enrich_labelled(read_observations(spark, data_dir), StationDirectory.read_with_regions(spark, data_dir))
-
-
 def read_training_history(spark: SparkSession, data_dir: str, directory: StationDirectory | None = None) -> DataFrame:
-    """The same rows, ready for the many passes of feature preparation."""
+    """:func:`enrich_labelled` for the tables of a data folder, ready for the many passes of preparation."""
     directory = directory or StationDirectory.read_with_regions(spark, data_dir)
     return directory.for_many_passes(enrich_labelled(read_observations(spark, data_dir), directory))
 
 
+def seasonal_totals(readings: DataFrame, directory: StationDirectory) -> DataFrame:
+    """The :data:`RAIN_TOTALS` of the rows of :func:`enrich_labelled` per name and season, with station and region.
+
+    The readings are counted first, so only the counts meet the directory.
+    """
+    per_name = with_season(readings.where(IS_LABELLED)).groupBy("station", "season").agg(*named(RAIN_TOTALS))
+    return directory.resolve_totals(per_name).where(IS_KNOWN_STATION)
+
+
 def enriched_table(spark: SparkSession, folder: str) -> Table:
     """The screened table that :func:`write_enriched` keeps in a job's folder."""
     return Table(spark, f"{folder}/enriched")
