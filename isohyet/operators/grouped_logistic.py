@@ -67,8 +67,8 @@ def fit_balanced_per_group(
 ) -> dict[Hashable, LogisticModel]:
     """Fit one model for each non-null group that has rows of both classes, 0 and 1.
 
-    ``copies`` names a column that tells how many equal rows a row stands for. ``rows`` is read once
-    per pass, so pass a materialized table.
+    ``features`` is an array column. ``copies`` names a column that tells how many equal rows a row
+    stands for. ``rows`` is read once per pass, so pass a materialized table.
     """
     size = len(feature_names) + 1
     parts = {"key": quoted(group), "x": quoted(features), "y": quoted(label), "n": quoted(copies) if copies else "1"}
@@ -95,9 +95,10 @@ def with_group_probability(
         return rows.withColumn("probability", F.lit(None).cast("double"))
     points = [[*model.coefficients, model.intercept] for model in models.values()]
     table = rows.sparkSession.createDataFrame(pa.table({group: list(models), "_point": points}))
-    *coefficients, intercept = (f"_point[{index}]" for index in range(len(points[0])))
+    *coefficients, intercept = (f"get(_point, {index})" for index in range(len(points[0])))
+    values = [f"get({quoted(features)}, {index})" for index in range(len(coefficients))]
     matched = Lookup(table, [group]).attach(rows, row_id)
-    return matched.withColumn("probability", probability_of(features, coefficients, intercept)).drop("_point")
+    return matched.withColumn("probability", probability_of(values, coefficients, intercept)).drop("_point")
 
 
 def _sum_count(size: int) -> int:

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.functions.sqltext import double_literal, quoted
+from isohyet.functions.sqltext import double_literal, named
 
 INTERCEPT = "intercept"
 PENALTY = 1.0
@@ -23,9 +23,9 @@ PENALTY = 1.0
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-6
 
-# MLlib divides each feature by its deviation. A feature that varies only by floating-point noise
-# then stalls the solver at an all-zero model, so features keep only this many decimals.
-_DECIMALS = 10
+# MLlib divides each feature by its deviation, so one that varies only by floating-point noise stalls
+# the solver at an all-zero model. Adding and subtracting this wipes out differences below 1e-10.
+_NOISE_FILTER = "1e6"
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,8 @@ class LogisticModel:
     coefficients: Sequence[float]
     intercept: float
 
-    def probability(self, features: str) -> Column:
-        """The chance of the positive class, from an array column in the order of the feature names."""
+    def probability(self, features: Sequence[str]) -> Column:
+        """The chance of the positive class, from one SQL expression for each of the feature names."""
         return probability_of(features, [*map(double_literal, self.coefficients)], double_literal(self.intercept))
 
     def terms(self) -> list[tuple[str, float]]:
@@ -50,9 +50,9 @@ class LogisticModel:
         return spark.createDataFrame(pa.table({"feature_name": names, "coefficient": values}))
 
 
-def probability_of(features: str, coefficients: Sequence[str], intercept: str) -> Column:
-    """The logistic function of a linear score whose coefficients are given as SQL expressions."""
-    products = [f"{quoted(features)}[{index}] * {weight}" for index, weight in enumerate(coefficients)]
+def probability_of(features: Sequence[str], coefficients: Sequence[str], intercept: str) -> Column:
+    """The logistic function of a linear score whose parts are all given as SQL expressions."""
+    products = [f"({feature}) * {weight}" for feature, weight in zip(features, coefficients, strict=True)]
     return F.expr(f"1 / (1 + exp(-({' + '.join([intercept, *products])})))")
 
 
@@ -64,9 +64,9 @@ def class_weights(rows: DataFrame, label: str) -> DataFrame:
 
 
 def fit_balanced(
-    rows: DataFrame, features: str, label: str, feature_names: Sequence[str], penalty: float = PENALTY
+    rows: DataFrame, features: Sequence[str], label: str, feature_names: Sequence[str], penalty: float = PENALTY
 ) -> LogisticModel:
-    """Fit a model on an array column of features and a 0/1 label. Both classes must occur.
+    """Fit a model on some columns or SQL expressions and a 0/1 label. Both classes must occur.
 
     MLlib reads ``rows`` twice and ships their lineage with every iteration, so pass a stored table.
     """
@@ -75,7 +75,9 @@ def fit_balanced(
         raise ValueError(f"Training needs rows of both classes, 0 and 1, but {label} has {list(classes)}.")
 
     weight = F.when(F.col(label) == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
-    examples = rows.select(_as_vector(features, len(feature_names)), label, weight).toDF("features", "label", "weight")
+    inputs = {f"_{index}": f"({text}) + {_NOISE_FILTER} - {_NOISE_FILTER}" for index, text in enumerate(features)}
+    flat = rows.select(F.col(label).alias("label"), weight.alias("weight"), *named(inputs))
+    examples = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(flat)
     fitted = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -88,8 +90,3 @@ def fit_balanced(
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"The model did not converge in {_MAX_ITERATIONS} iterations.")
     return LogisticModel(list(feature_names), fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-
-def _as_vector(features: str, size: int) -> Column:
-    denoised = (f"rint({quoted(features)}[{index}] * 1e{_DECIMALS}) * 1e-{_DECIMALS}" for index in range(size))
-    return array_to_vector(F.expr(f"array({', '.join(denoised)})"))

@@ -15,7 +15,7 @@ from isohyet.operators.scaling import Scaling, scaling_statistics
 from isohyet.operators.splitting import SIDE, TEST, TRAIN, train_side
 from isohyet.schema import MEASUREMENTS
 from isohyet.sources.outputs import Table
-from isohyet.weather.preparation import fit_and_prepare, with_feature_vector
+from isohyet.weather.preparation import fit_and_prepare
 from isohyet.weather.rain_model import RAIN_THRESHOLD
 from isohyet.weather.readings import read_train_side, read_training_history
 from isohyet.workspace import job_folder, materialize
@@ -53,9 +53,9 @@ def rain_classifier_by_region(spark: SparkSession, data_dir: str, output_dir: st
     lack one of the classes gets no model, and null for its four outcome counts.
     """
     preparation, prepared = fit_and_prepare(read_training_history(spark, data_dir))
-    vectors = with_feature_vector(rows_with(prepared, "region"), ["season"])
-    examples = materialize(vectors.select("obs_id", "region", SIDE, "target", "features"))
-    names = preparation.feature_names(["season"])
+    names, values = preparation.feature_names(["season"]), preparation.feature_values(["season"])
+    vector = f"array({', '.join(values)}) AS features"
+    examples = materialize(rows_with(prepared, "region").selectExpr("obs_id", "region", SIDE, "target", vector))
     models = fit_balanced_per_group(train_side(examples), "region", "features", "target", names)
 
     terms = [

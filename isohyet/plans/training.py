@@ -11,7 +11,7 @@ from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_observations, table_sizes
 from isohyet.weather.deliveries import as_observations, load_deliveries, read_deliveries
 from isohyet.weather.directory import StationDirectory
-from isohyet.weather.rain_model import ModelStore, RainModel, predict_held_out, train_and_save
+from isohyet.weather.rain_model import ModelStore, RainModel, train_and_save
 from isohyet.weather.readings import REGION_SERIES, enrich, read_training_history, write_enriched
 from isohyet.weather.regions import read_region_layer
 from isohyet.weather.training_run import TrainingRun
@@ -32,8 +32,8 @@ def train_rain_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 def predict_rain_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the classifier, score every held-out reading and write the ``predictions`` table."""
     folder = job_folder(spark, "holdout", output_dir)
-    model, prepared = train_and_save(read_training_history(spark, data_dir), folder)
-    return Table(spark, f"{folder}/predictions").write(predict_held_out(model.classifier, prepared))
+    model, features = train_and_save(read_training_history(spark, data_dir), folder)
+    return Table(spark, f"{folder}/predictions").write(model.predict_held_out(features))
 
 
 def rain_forecast_holdout_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,8 +71,7 @@ def rain_forecast_from_csv(
     def train_and_report() -> DataFrame:
         layer = read_region_layer(spark, layer_dir, assumed_crs) if layer_dir else None
         directory = StationDirectory.read_with_regions(spark, data_dir, layer)
-        preparation, features = run.write_features(write_enriched(readings, directory, run.folder))
-        return run.write_report(predict_held_out(run.write_classifier(preparation, features), features))
+        return run.train_and_report(write_enriched(readings, directory, run.folder))
 
     def write_profile() -> None:
         Table(spark, f"{run.folder}/column_profile").write(profile_columns(readings, READING_COLUMNS))

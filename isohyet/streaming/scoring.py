@@ -56,7 +56,7 @@ def stream_rain_scoring(
     folder = job_folder(spark, "scoring-stream", output_dir)
     directory = StationDirectory.read_with_regions(spark, data_dir, history=read_observations(spark, data_dir))
     models = ModelStore(spark, model_dir or folder)
-    if not model_dir and not models.load_classifier():
+    if not model_dir and not models.has_model():
         train_and_save(read_training_history(spark, data_dir, directory), folder)
 
     job = ScoringStream(spark, folder, directory, models.load())

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from isohyet.functions.recode import yes_no_flag
 from isohyet.functions.sqltext import with_sql
@@ -46,9 +45,14 @@ class Preparation:
         return with_sql(encoded, {name: f"coalesce({name}, 0)" for name in SCALAR_FEATURES})
 
     def feature_names(self, categories: Sequence[str] = CATEGORY_COLUMNS) -> list[str]:
-        """The names of the elements of :func:`with_feature_vector`."""
+        """The names of the scalar features, and then of the flags of the given category columns."""
         return [*SCALAR_FEATURES, *(flag for name in categories for flag in self.encoding.flag_names(name))]
 
+    def feature_values(self, categories: Sequence[str] = CATEGORY_COLUMNS) -> list[str]:
+        """For each of the :meth:`feature_names`, SQL that reads it from a prepared row."""
+        flags = [(name, index) for name in categories for index, _ in enumerate(self.encoding.flag_names(name))]
+        return [*SCALAR_FEATURES, *(f"get({name}_flags, {index})" for name, index in flags)]
+
 
 def fit_and_prepare(enriched: DataFrame) -> tuple[Preparation, DataFrame]:
     """Split labelled readings, fit their preparation, and return it with their features and 0/1 ``target``.
@@ -75,12 +79,6 @@ def feature_table(prepared: DataFrame) -> DataFrame:
     return select_columns(prepared, ["obs_id", SIDE, "target", *FEATURE_COLUMNS])
 
 
-def with_feature_vector(prepared: DataFrame, categories: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Add ``features``: one array of the scalar features and the flags of the given category columns."""
-    flags = [f"{name}_flags" for name in categories]
-    return prepared.withColumn("features", F.concat(F.expr(f"array({', '.join(SCALAR_FEATURES)})"), *flags))
-
-
 def require_complete(prepared: DataFrame) -> None:
     """Raise ``ValueError`` if any feature is null, NaN or infinite. Any such term spoils a row's sum."""
     faulty = prepared.where(f"NOT coalesce(abs({' + '.join(SCALAR_FEATURES)}) < double('inf'), false)")

@@ -13,7 +13,7 @@ from isohyet.operators.scaling import Scaling
 from isohyet.operators.screening import screen
 from isohyet.operators.splitting import held_out_side, train_side
 from isohyet.sources.outputs import Output
-from isohyet.weather.preparation import Preparation, feature_table, fit_and_prepare, with_feature_vector
+from isohyet.weather.preparation import Preparation, feature_table, fit_and_prepare
 from isohyet.weather.readings import REGION_DAY, station_faults
 from isohyet.workspace import materialize
 
@@ -21,23 +21,6 @@ from isohyet.workspace import materialize
 RAIN_THRESHOLD = 0.5
 
 
-def train_classifier(preparation: Preparation, prepared: DataFrame) -> LogisticModel:
-    """Fit the class-balanced model on the train side of stored features."""
-    return fit_balanced(with_feature_vector(train_side(prepared)), "features", "target", preparation.feature_names())
-
-
-def predict(classifier: LogisticModel, prepared: DataFrame) -> DataFrame:
-    """Add the ``probability`` of rain and the Yes or No ``prediction`` to prepared features."""
-    scored = with_feature_vector(prepared).withColumn("probability", classifier.probability("features"))
-    return scored.drop("features").selectExpr("*", f"if(probability > {RAIN_THRESHOLD}D, 'Yes', 'No') AS prediction")
-
-
-def predict_held_out(classifier: LogisticModel, prepared: DataFrame) -> DataFrame:
-    """``(obs_id, actual, probability, prediction)`` for the test side of prepared features."""
-    scored = predict(classifier, held_out_side(prepared))
-    return scored.selectExpr("obs_id", "if(target = 1, 'Yes', 'No') AS actual", "probability", "prediction")
-
-
 @dataclass(frozen=True)
 class RainModel:
     """A preparation and the classifier that was trained on its features."""
@@ -45,13 +28,29 @@ class RainModel:
     preparation: Preparation
     classifier: LogisticModel
 
+    @classmethod
+    def train(cls, preparation: Preparation, features: DataFrame) -> RainModel:
+        """Fit the class-balanced classifier on the train side of a stored feature table."""
+        values, names = preparation.feature_values(), preparation.feature_names()
+        return cls(preparation, fit_balanced(train_side(features), values, "target", names))
+
+    def predict(self, prepared: DataFrame) -> DataFrame:
+        """Add the ``probability`` of rain and the Yes or No ``prediction`` to prepared rows."""
+        scored = prepared.withColumn("probability", self.classifier.probability(self.preparation.feature_values()))
+        return scored.selectExpr("*", f"if(probability > {RAIN_THRESHOLD}D, 'Yes', 'No') AS prediction")
+
+    def predict_held_out(self, features: DataFrame) -> DataFrame:
+        """``(obs_id, actual, probability, prediction)`` for the test side of a feature table."""
+        scored = self.predict(held_out_side(features))
+        return scored.selectExpr("obs_id", "if(target = 1, 'Yes', 'No') AS actual", "probability", "prediction")
+
     def screen(self, enriched: DataFrame) -> DataFrame:
         """Quarantine readings of unknown stations, and those whose season or region the fit never saw."""
         return screen(enriched, {**station_faults(), "unseen_category": self.preparation.encoding.is_unseen()})
 
     def score(self, enriched: DataFrame) -> DataFrame:
-        """Prepare and :func:`predict` readings that :meth:`screen` accepts. Works on streams too."""
-        return predict(self.classifier, self.preparation.transform(enriched))
+        """Prepare and :meth:`predict` readings that :meth:`screen` accepts. Works on streams too."""
+        return self.predict(self.preparation.transform(enriched))
 
 
 class ModelStore:
@@ -65,6 +64,10 @@ class ModelStore:
         self._preparations = Output(spark, f"{folder}/preparation")
         self._classifiers = Output(spark, f"{folder}/classifier")
 
+    def has_model(self) -> bool:
+        """Whether a classifier has been saved."""
+        return bool(self._classifiers.versions())
+
     def save(self, model: RainModel) -> None:
         """Save both parts of a model."""
         self.save_preparation(model.preparation)
@@ -72,7 +75,7 @@ class ModelStore:
 
     def load(self) -> RainModel:
         """The newest classifier with its own preparation."""
-        saved = self._newest_classifier()
+        saved = self._classifiers.files.read_json(f"{self._classifiers.latest_folder()}/model.json")
         return RainModel(self.load_preparation(saved["preparation_version"]), LogisticModel(**saved["model"]))
 
     def save_preparation(self, preparation: Preparation) -> None:
@@ -103,18 +106,11 @@ class ModelStore:
         saved = {"preparation_version": max(self._preparations.versions()), "model": asdict(classifier)}
         self._classifiers.commit(lambda folder: self._classifiers.files.write_json(f"{folder}/model.json", saved))
 
-    def load_classifier(self) -> LogisticModel | None:
-        """The newest classifier, if any has been saved."""
-        return LogisticModel(**self._newest_classifier()["model"]) if self._classifiers.versions() else None
-
-    def _newest_classifier(self) -> dict:
-        return self._classifiers.files.read_json(f"{self._classifiers.latest_folder()}/model.json")
-
 
 def train_and_save(enriched: DataFrame, folder: str) -> tuple[RainModel, DataFrame]:
     """Fit and save a whole model on labelled readings; return it with the features of both sides."""
     preparation, prepared = fit_and_prepare(enriched)
     features = materialize(feature_table(prepared))
-    model = RainModel(preparation, train_classifier(preparation, features))
+    model = RainModel.train(preparation, features)
     ModelStore(enriched.sparkSession, folder).save(model)
     return model, features

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import named
 from isohyet.operators import metrics
-from isohyet.operators.logistic import LogisticModel
 from isohyet.operators.screening import accepted
 from isohyet.operators.splitting import SIDE
 from isohyet.schema import CLASSES
 from isohyet.sources.outputs import Output, Table
 from isohyet.weather.preparation import Preparation, feature_table, fit_and_prepare, require_complete
-from isohyet.weather.rain_model import ModelStore, predict_held_out, train_classifier
+from isohyet.weather.rain_model import ModelStore, RainModel
 from isohyet.weather.readings import enriched_table
 from isohyet.workspace import concurrently, materialize
 
@@ -46,15 +45,18 @@ class TrainingRun:
 
         if all(table.versions() for table in (self.accuracy, self.confusion_matrix, self.report)):
             return self.report.latest()
-        if self.features.versions():
-            features = self.features.latest()
-            saved = self.models.load_classifier()
-            classifier = saved or self.write_classifier(self.models.load_preparation(), features)
-        else:
+        if not self.features.versions():
             enriched = accepted(self.enriched.latest()) if self.enriched.versions() else write_enriched()
-            preparation, features = self.write_features(enriched)
-            classifier = self.write_classifier(preparation, features)
-        return self.write_report(predict_held_out(classifier, features))
+            return self.train_and_report(enriched)
+        features = self.features.latest()
+        if self.models.has_model():
+            return self.write_report(self.models.load(), features)
+        return self.write_report(self.write_model(self.models.load_preparation(), features), features)
+
+    def train_and_report(self, enriched: DataFrame) -> DataFrame:
+        """Run every stage after enrichment, and return the report."""
+        preparation, features = self.write_features(enriched)
+        return self.write_report(self.write_model(preparation, features), features)
 
     def write_features(self, enriched: DataFrame) -> tuple[Preparation, DataFrame]:
         """Fit and save the preparation, then write the features of both sides."""
@@ -62,15 +64,15 @@ class TrainingRun:
         self.models.save_preparation(preparation)
         return preparation, self.features.write(feature_table(prepared), partition_by=[SIDE], audit=require_complete)
 
-    def write_classifier(self, preparation: Preparation, features: DataFrame) -> LogisticModel:
-        """Train and save the classifier."""
-        classifier = train_classifier(preparation, features)
-        self.models.save_classifier(classifier)
-        return classifier
+    def write_model(self, preparation: Preparation, features: DataFrame) -> RainModel:
+        """Train the classifier and save it beside its preparation."""
+        model = RainModel.train(preparation, features)
+        self.models.save_classifier(model.classifier)
+        return model
 
-    def write_report(self, predictions: DataFrame) -> DataFrame:
-        """Write accuracy, confusion matrix and class report, and return the last."""
-        cells = metrics.confusion_cells(predictions, "actual", "prediction")
+    def write_report(self, model: RainModel, features: DataFrame) -> DataFrame:
+        """Write the test side's accuracy, confusion matrix and class report, and return the last."""
+        cells = metrics.confusion_cells(model.predict_held_out(features), "actual", "prediction")
         cells = materialize(metrics.including_classes(cells, CLASSES))
         *_, report = concurrently(
             self.spark,

@@ -12,9 +12,9 @@ from isohyet.plans.common_sql import LOCATED
 from isohyet.plans.features import prepare_model_features
 from isohyet.sources.outputs import Table
 from isohyet.streaming.scoring import stream_rain_scoring
-from isohyet.weather import training_run
 from isohyet.weather.preparation import SCALAR_FEATURES
 from isohyet.weather.rain_model import ModelStore
+from isohyet.weather.training_run import TrainingRun
 from tests.support import made_up_tables
 from tests.support.comparison import run_sql
 from tests.support.exact_model import ExactFit, assert_predictions_match, design_matrix, objective
@@ -119,9 +119,9 @@ def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, small_dir, da
     def stop(*_):
         raise KeyboardInterrupt
 
-    for step in ("fit_and_prepare", "train_classifier", "predict_held_out"):
+    for step in ("write_features", "write_model", "write_report"):
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(training_run, step, stop)
+            patch.setattr(TrainingRun, step, stop)
             training.rain_forecast_holdout_report(spark, small_dir, str(tmp_path))
     for _ in range(2):
         report = training.rain_forecast_holdout_report(spark, small_dir, str(tmp_path))
