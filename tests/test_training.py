@@ -10,13 +10,14 @@ from isohyet.operators.screening import quarantined
 from isohyet.plans import deliveries_sql, features_sql, training
 from isohyet.plans.common_sql import LOCATED
 from isohyet.plans.features import prepare_model_features
+from isohyet.schema import MEASUREMENTS
 from isohyet.sources.outputs import Table
 from isohyet.streaming.scoring import stream_rain_scoring
 from isohyet.weather.preparation import SCALAR_FEATURES
 from isohyet.weather.rain_model import ModelStore
 from isohyet.weather.training_run import TrainingRun
 from tests.support import made_up_tables
-from tests.support.comparison import run_sql
+from tests.support.comparison import assert_matches_sql, run_sql
 from tests.support.exact_model import ExactFit, assert_predictions_match, design_matrix, objective
 from tests.support.frames import tuples
 from tests.support.geometry import layer_files
@@ -160,6 +161,19 @@ def test_the_whole_project_runs_from_csv_files_and_a_shapefile(spark, data_dir,
     assert all(quarantined(outputs[name].latest()).count() for name in ("deliveries", "enriched"))
 
 
+def test_neither_test_rows_nor_row_order_affect_the_train_features(spark, awkward_dir, tmp_path):
+    sides = run_sql(awkward_dir, features_sql.SIDES).to_pylist()
+    held_out = {row["obs_id"] for row in sides if row["side"] == "test"}
+    tampered = {**dict.fromkeys(MEASUREMENTS, 500.0), "wind_gust_dir": "S", "rain_tomorrow": "Yes"}
+    tables = made_up_tables.awkward()
+    tables["observations"] = [
+        {**row, **tampered} if row["obs_id"] in held_out else row for row in reversed(tables["observations"])
+    ]
+    features = prepare_model_features(spark, made_up_tables.write(tmp_path, tables))
+    original = f"SELECT * FROM ({features_sql.MODEL_FEATURES}) WHERE side = 'train'"
+    assert_matches_sql(features.where("side = 'train'"), awkward_dir, original)
+
+
 def test_features_that_are_not_finite_are_not_committed(spark, tmp_path):
     tables = made_up_tables.awkward()
     tables["observations"].append({"obs_id": 999, "station": "Hub", "min_temp": math.inf, "rain_tomorrow": "No"})
