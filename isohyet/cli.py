@@ -52,7 +52,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")

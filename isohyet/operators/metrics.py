@@ -19,6 +19,12 @@ SCORES = {
     "f1_score": "coalesce(try_divide(2 * hits, calls + support), 0)",
 }
 
+_SUMMARIES = {
+    "accuracy": "try_divide(sum(hits), sum(support))",
+    "macro avg": "avg({score})",
+    "weighted avg": "try_divide(sum({score} * support), sum(support))",
+}
+
 _CORRECT = "if(actual = predicted, pair_count, 0)"
 
 
@@ -81,27 +87,28 @@ def classification_report(cells: DataFrame) -> DataFrame:
     ``weighted avg`` entries, whose class name is null.
     """
     by = _groups(cells)
+    per_class = with_sql(_class_counts(cells), {"entry": "'class'", **SCORES})
+    report = per_class.select(*by, "entry", "class_name", *SCORES, "support")
+    return report.unionByName(_summary_entries(per_class, by), allowMissingColumns=True)
+
+
+def _class_counts(cells: DataFrame) -> DataFrame:
+    """Per group and class: its ``support``, the ``calls`` for it and the ``hits`` among those."""
+    by = _groups(cells)
+    # A cell counts twice: as support of its actual class, and as calls for its predicted class.
     roles = f"stack(2, actual, {_CORRECT}, pair_count, 0L, predicted, 0L, 0L, pair_count)"
-    counts = (
-        cells.selectExpr(*map(quoted, by), f"{roles} AS (class_name, hits, support, calls)")
-        .groupBy(*by, "class_name")
-        .agg(*named({name: f"sum({name})" for name in ("hits", "support", "calls")}))
-    )
-    per_class = with_sql(counts, {"entry": "'class'", **SCORES})
+    counted = cells.selectExpr(*map(quoted, by), f"{roles} AS (class_name, hits, support, calls)")
+    return counted.groupBy(*by, "class_name").agg(*named({n: f"sum({n})" for n in ("hits", "support", "calls")}))
 
-    averages = {
-        "accuracy": "try_divide(sum(hits), sum(support))",
-        "macro avg": "avg({})",
-        "weighted avg": "try_divide(sum({} * support), sum(support))",
-    }
+
+def _summary_entries(per_class: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group for each of the ways to sum up its classes."""
     entries = []
-    for entry, average in averages.items():
-        scores = ", ".join(f"coalesce({average.format(score)}, 0) AS {score}" for score in SCORES)
+    for entry, formula in _SUMMARIES.items():
+        scores = ", ".join(f"coalesce({formula.format(score=score)}, 0) AS {score}" for score in SCORES)
         entries.append(f"struct('{entry}' AS entry, {scores}, coalesce(sum(support), 0) AS support)")
     summaries = per_class.groupBy(*by).agg(F.expr(f"array({', '.join(entries)}) AS entries"))
-
-    report = per_class.select(*by, "entry", "class_name", *SCORES, "support")
-    return report.unionByName(summaries.select(*by, F.inline("entries")), allowMissingColumns=True)
+    return summaries.select(*by, F.inline("entries"))
 
 
 def _groups(cells: DataFrame) -> list[str]:

@@ -19,10 +19,14 @@ from isohyet.workspace import materialize
 SLICE_ROWS = 500_000
 
 
-def first_rows(rows: DataFrame, order: str, count: int, name: str = "row_position") -> DataFrame:
-    """The ``count`` rows that sort first, numbered from 1. Each task passes on only its own first rows."""
-    position = F.row_number().over(Window.orderBy(order))
-    return rows.orderBy(order).limit(count).select(position.alias(name), "*")
+def first_rows(rows: DataFrame, row_id: str, count: int, name: str = "row_position") -> DataFrame:
+    """The ``count`` rows with the lowest ids, numbered from 1.
+
+    The last id is found from that column alone, so the scan can skip nearly all of the others.
+    """
+    last_id = rows.select(row_id).orderBy(row_id).limit(count).agg(F.max(row_id)).collect()[0][0]
+    chosen = rows.where(F.col(row_id) <= F.lit(last_id)).orderBy(row_id).limit(count)
+    return chosen.select(F.row_number().over(Window.orderBy(row_id)).alias(name), "*")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:

@@ -50,3 +50,7 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, small_dir):
 
 def test_a_filter_on_gaps_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNull(wind_gust_dir)]" in plan_of(profiling.rows_missing_gust_direction(spark, small_dir))
+
+
+def test_a_preview_skips_the_rest_of_the_table(spark, small_dir):
+    assert "LessThanOrEqual(obs_id," in plan_of(profiling.head_rows(spark, small_dir))
