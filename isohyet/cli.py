@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -20,21 +21,29 @@ Job = Callable[..., DataFrame]
 _JOB_PARAMETERS = ["spark", "data_dir"]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that takes a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == _JOB_PARAMETERS
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``plans`` and ``streaming`` that takes a session and a data folder."""
+    """The jobs of all modules in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == _JOB_PARAMETERS:
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then save its result or print the first rows."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default of :func:`all_jobs`, then save its result or print the first rows."""
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -11,17 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.recode import compass_cosine, compass_degrees, compass_sine
-from isohyet.functions.sqltext import quoted, text_array, with_sql
-from isohyet.operators.columns import clean_name, colliding_names, require_distinct_names
+from isohyet.functions.sqltext import quoted, text_literal, with_sql
+from isohyet.operators.columns import require_distinct_names
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.ordering import number_rows
 from isohyet.operators.reshaping import name_at, stack_by_position
 
 MISSING_CODE = -1
 
-# Flags are dense, so a fit that finds more categories than this is refused.
-MAX_ONE_HOT_CATEGORIES = 10_000
-
 
 def code_table(rows: DataFrame, column: str, code: str) -> DataFrame:
     """``(column, code)``: the distinct non-null values, numbered from 0 in sorted order."""
@@ -53,78 +49,83 @@ def category_counts(rows: DataFrame, columns: Sequence[str], weight: str | None
     return counts.select(name_at(columns).alias("source_column"), F.col("value").alias("category"), "row_count")
 
 
-def flag_name(column: str, category: str | None) -> str:
-    """The name of the indicator for one category of a column."""
-    return clean_name(f"{column}_{'null' if category is None else category}")
-
-
-@dataclass(frozen=True)
 class OneHotEncoding:
-    """The categories of some text columns, in code point order with null last.
+    """The categories of some text columns, in code point order with null last. There may be any number.
 
-    The first category of each column gets no flag: it is the baseline, encoded as all zeros.
+    The first category of each column gets no flag: it is the baseline, encoded as all zeros. ``table``
+    has the rows of :func:`category_counts` with a ``flag_position`` and ``feature_name``, both null for
+    a baseline. Rows are encoded by a join to it.
     """
 
-    categories: Mapping[str, Sequence[str | None]]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> OneHotEncoding:
-        """Learn the categories of all the columns in one pass."""
-        return cls.from_counts(category_counts(rows, columns), columns)
+    def __init__(self, table: DataFrame, columns: Sequence[str]):
+        """Restore an encoding of the columns from its ``table``."""
+        self.table = table
+        codes = table.selectExpr("source_column AS _column", "category AS _category", "coalesce(flag_position + 1, 0) AS _code")
+        own_codes = [f"if(_column = {text_literal(name)}, _code, NULL)" for name in columns]
+        figures = {
+            "highest": f"array({', '.join(f'coalesce(max({code}), 0)' for code in own_codes)})",
+            "of_null": f"array({', '.join(f'max({code}) FILTER (WHERE _category IS NULL)' for code in own_codes)})",
+        }
+        self._codes = Lookup(codes, ["_column", "_category"], figures=figures)
+        self.flag_counts = dict(zip(columns, self._codes.figures.highest, strict=True))
+        self._null_codes = dict(zip(columns, self._codes.figures.of_null, strict=True))
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> OneHotEncoding:
-        """Learn the categories from a table of :func:`category_counts`."""
-        found = counts.take(MAX_ONE_HOT_CATEGORIES + 1)
-        if len(found) > MAX_ONE_HOT_CATEGORIES:
-            raise ValueError(f"{list(columns)} have over {MAX_ONE_HOT_CATEGORIES} categories; use category codes.")
-        found.sort(key=lambda row: (row.category is None, row.category or ""))
-        return cls({name: [row.category for row in found if row.source_column == name] for name in columns})
-
-    def flag_names(self, column: str) -> list[str]:
-        """The names of a column's indicators, in flag order."""
-        return [flag_name(column, category) for category in self.categories[column][1:]]
-
-    def colliding_flags(self) -> list[list[str]]:
-        """The groups of flag names that differ at most in case."""
-        return colliding_names(flag for name in self.categories for flag in self.flag_names(name))
-
-    def describe(self, counts: DataFrame) -> DataFrame:
-        """Add ``flag_position`` and ``feature_name`` to :func:`category_counts`; both are null for a baseline."""
-        positions, names = [], []
-        for column in self.categories:
-            place = self._place(column, F.col("category"))
-            position = F.when((F.col("source_column") == column) & (place > 1), (place - 2).cast("int"))
-            positions.append(position)
-            names.append(F.get(text_array(self.flag_names(column)), position))
-        return counts.withColumns({"flag_position": F.coalesce(*positions), "feature_name": F.coalesce(*names)})
+    def fit(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> OneHotEncoding:
+        """Learn the categories of all the columns in one pass. ``weight`` is as for :func:`category_counts`."""
+        order = ["source_column", F.asc_nulls_last("category")]
+        numbered = number_rows(category_counts(rows, columns, weight), order, "_place")
+        baselines = numbered.groupBy("source_column").agg(F.min("_place").alias("_baseline"))
+        name = "translate(source_column || '_' || coalesce(category, 'null'), ' -', '__')"
+        flags = {
+            "flag_position": "int(nullif(_place - _baseline, 0) - 1)",
+            "feature_name": f"if(_place > _baseline, {name}, NULL)",
+        }
+        # There is one baseline per column.
+        table = with_sql(numbered.join(F.broadcast(baselines), "source_column"), flags)
+        return cls(table.drop("_place", "_baseline"), columns)
+
+    def colliding_flags(self) -> DataFrame:
+        """One row of ``names`` for each group of flags whose names differ at most in case."""
+        alike = self.table.groupBy(F.lower("feature_name")).agg(F.sort_array(F.collect_list("feature_name")).alias("names"))
+        return alike.where("size(names) > 1").select("names")
+
+    def with_codes(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add ``<column>_code``: the category's place from 0, or null if the fit did not see it."""
+        for name, null_code in self._null_codes.items():
+            keyed = rows.withColumns({"_column": F.lit(name), "_category": F.col(name)})
+            code = F.when(F.col("_category").isNotNull(), F.col("_code")).otherwise(null_code)
+            rows = self._codes.attach(keyed, row_id).select(*map(quoted, rows.columns), code.alias(f"{name}_code"))
+        return rows
 
     def is_unseen(self) -> Column:
-        """Whether a row has a category that the fit did not see."""
-        return reduce(or_, (self._place(name, F.col(name)) == 0 for name in self.categories))
-
-    def with_flag_arrays(self, rows: DataFrame) -> DataFrame:
-        """Add ``<column>_flags``, an array of 0.0 and 1.0. An unseen category fails the job."""
-        return rows.withColumns({f"{name}_flags": self._flags(name) for name in self.categories})
+        """Whether a row of :meth:`with_codes` has a category that the fit did not see."""
+        return reduce(or_, (F.col(f"{name}_code").isNull() for name in self.flag_counts))
 
-    def with_flag_columns(self, rows: DataFrame) -> DataFrame:
-        """Add one column per flag, named as in :meth:`flag_names`. Names that collide are refused."""
-        require_distinct_names([*rows.columns, *(flag for name in self.categories for flag in self.flag_names(name))])
+    def flags_from_codes(self, coded: DataFrame) -> DataFrame:
+        """Replace each ``<column>_code`` by ``<column>_flags``, an array of 0.0 and 1.0; of nulls if unseen."""
         flags = {
-            flag: f"{quoted(f'{name}_flags')}[{index}]"
-            for name in self.categories
-            for index, flag in enumerate(self.flag_names(name))
+            f"{name}_flags": f"transform(array_repeat(0, {count}), (zero, i) -> double(i + 1 = {quoted(f'{name}_code')}))"
+            for name, count in self.flag_counts.items()
         }
-        return with_sql(self.with_flag_arrays(rows), flags).drop(*(f"{name}_flags" for name in self.categories))
-
-    def _flags(self, column: str) -> Column:
-        value, flagged = F.col(column), text_array(self.categories[column][1:])
-        refusal = F.raise_error(F.format_string('Unseen category "%s" in %s', value, F.lit(column)))
-        flags = F.transform(flagged, lambda category: category.eqNullSafe(value).cast("double"))
-        return F.when(self._place(column, value) > 0, flags).otherwise(refusal)
-
-    def _place(self, column: str, value: Column) -> Column:
-        """The place of a value among the column's categories, from 1; 0 if it is not one of them."""
-        categories = self.categories[column]
-        texts = text_array([category for category in categories if category is not None])
-        return F.coalesce(F.array_position(texts, value), F.lit(len(categories) if None in categories else 0))
+        return with_sql(coded, flags).drop(*(f"{name}_code" for name in self.flag_counts))
+
+    def with_flag_arrays(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add ``<column>_flags``. An unseen category fails the job."""
+        coded = self.with_codes(rows, row_id)
+        for name in self.flag_counts:
+            refusal = F.raise_error(F.format_string('Unseen category "%s" in %s', name, F.lit(name)))
+            coded = coded.where(F.when(F.col(f"{name}_code").isNotNull(), True).otherwise(refusal))
+        return self.flags_from_codes(coded)
+
+    def with_flag_columns(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add one column per flag, under its ``feature_name``. Names that collide are refused.
+
+        The names become a schema, so this form suits only as many flags as a table can have columns.
+        """
+        listed = self.table.dropna(subset="flag_position").orderBy("flag_position").collect()
+        flags = [flag for name in self.flag_counts for flag in listed if flag.source_column == name]
+        require_distinct_names([*rows.columns, *(flag.feature_name for flag in flags)])
+        values = {flag.feature_name: f"{quoted(f'{flag.source_column}_flags')}[{flag.flag_position}]" for flag in flags}
+        flagged = with_sql(self.with_flag_arrays(rows, row_id), values)
+        return flagged.drop(*(f"{name}_flags" for name in self.flag_counts))

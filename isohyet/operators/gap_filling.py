@@ -18,8 +18,7 @@ from isohyet.operators.ordering import last_known_sql, previous_values
 from isohyet.operators.reshaping import one_row_per_column
 from isohyet.workspace import materialize
 
-# A block is the rows of one group and day whose ids differ only in this many low bits. Ids are
-# unique, so no block has more than 2^16 rows, however busy the day.
+# A block is the rows of one group and day whose ids agree in their high bits. It has at most 2^16 rows.
 BLOCK_BITS = 16
 
 
@@ -62,10 +61,13 @@ class DailySeries:
 
     def mean_fill(self, rows: DataFrame, *, look_ahead: bool = True) -> DataFrame:
         """Fill gaps from the day's mean, then forward and, if ``look_ahead``, backward in time."""
-        days = self.with_fills(self.summarize(rows), look_ahead=look_ahead)
-        filled = self.apply_fills(rows, Lookup(days.select(*self.keys, *self.fill_names), self.keys))
+        filled = self.apply_fills(rows, self.fill_lookup(self.summarize(rows), look_ahead=look_ahead))
         return filled.selectExpr(*map(quoted, rows.columns))
 
+    def fill_lookup(self, summary: DataFrame, *, look_ahead: bool = True) -> Lookup:
+        """Every day's fills, ready for :meth:`apply_fills`."""
+        return Lookup(self.with_fills(summary, look_ahead=look_ahead).select(*self.keys, *self.fill_names), self.keys)
+
     def summarize(self, rows: DataFrame) -> DataFrame:
         """One row per group and day with all that a mean fill needs. Summaries can be merged.
 
@@ -134,6 +136,30 @@ class DailySeries:
         counts = {"observed_count": "sum(observed)", **{f"{t}_count": f"sum(if(tier = '{t}', gaps, 0))" for t in tiers}}
         return with_sql(days, {"tier": tier}).groupBy(*self.groups, "column_name").agg(*named(counts))
 
+    def cut_into_blocks(self, rows: DataFrame, backward: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The rows with their ``_block``, and a table of the last known values that leave each block.
+
+        A day starts as one block. If a block has too many rows, their number and id range tell how many
+        low bits its day's blocks may span. So the table is small however dense or sparse the ids are.
+        """
+        row_id = f"bigint({quoted(self.row_id)})"
+        leaving = {f"_fill_{index}": last_known_sql(name, row_id, backward) for index, name in enumerate(self.columns)}
+        # Aims at half-full blocks. Ids are unique, so BLOCK_BITS always suffice.
+        id_spacing = f"(cast(max({row_id}) AS decimal(20)) - min({row_id}) + 1) / count(*)"
+        fewer_bits = f"greatest(least(int(log2({id_spacing})) + {BLOCK_BITS}, min(_bits)) - 1, {BLOCK_BITS})"
+        sizing = {"_bits": "min(_bits)", "_wanted": f"if(count(*) > {1 << BLOCK_BITS}, {fewer_bits}, min(_bits))"}
+
+        bits = f"if({self._placed}, _bits, {BLOCK_BITS})"
+        sized = rows.selectExpr("*", "64 AS _bits")
+        while True:
+            blocked = with_sql(sized, {"_block": f"if({bits} = 64, 0, shiftright({row_id}, {bits}))"})
+            grouped = blocked.where(self._placed).groupBy(*self.keys, "_block")
+            per_block = materialize(grouped.agg(*named(leaving | sizing)))
+            if not per_block.where("_wanted < _bits").count():
+                return blocked.drop("_bits"), per_block.drop(*sizing)
+            per_day = per_block.groupBy(*self.keys).agg(*named({"_bits": "min(_wanted)"}))
+            sized = Lookup(per_day, self.keys).attach(rows, self.row_id)
+
     @property
     def _indexes(self) -> range:
         return range(len(self.columns))
@@ -149,11 +175,8 @@ class DailySeries:
         that enter each block from the ones before it. Then a window fills each block on its own,
         falling back on what entered.
         """
-        row_id, block = quoted(self.row_id), [*self.keys, "_block"]
-        blocked = rows.selectExpr("*", f"shiftright(bigint({row_id}), {BLOCK_BITS}) AS _block")
-
-        leaving = {f"_fill_{index}": last_known_sql(name, row_id, backward) for index, name in enumerate(self.columns)}
-        per_block = materialize(blocked.where(self._placed).groupBy(*block).agg(*named(leaving)))
+        block = [*self.keys, "_block"]
+        blocked, per_block = self.cut_into_blocks(rows, backward)
         entering = previous_values(per_block, self.groups, [self.day, "_block"], self.fill_names, backward)
 
         inside = window_sql(block, [self.row_id], backward, ROWS_SO_FAR)

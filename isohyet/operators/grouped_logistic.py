@@ -1,28 +1,27 @@
 """Many class-balanced logistic models at once, one per group of rows.
 
 Fitting each group with MLlib would take a full run of jobs per group, and ``applyInPandas`` would
-put a whole group into one task. Instead all models take their Newton steps together: in each pass,
-every task sums the loss, gradient and Hessian of whichever groups it holds, and Spark adds up the
-sums. Rows are never shuffled, and about six passes suffice. The objective is that of ``logistic``.
+put a whole group into one task. Instead all models take their Newton steps together. The rows are
+packed once into blocks of one group each. In every pass, each block meets its group's coefficients
+and gives its share of the loss, gradient and Hessian; Spark adds the shares up, and each group's step
+is solved in a task. About six passes suffice. The objective is that of ``logistic``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import named, quoted
-from isohyet.operators.logistic import PENALTY, LogisticModel, probability_of
+from isohyet.operators.logistic import PENALTY
 from isohyet.operators.lookups import Lookup
-
-# Each pass brings back the sums of all models, so a fit that needs more numbers than this is refused.
-MAX_SUMS_PER_PASS = 5_000_000
+from isohyet.workspace import materialize
 
 _MAX_PASSES = 100
 
@@ -30,129 +29,104 @@ _MAX_PASSES = 100
 _TOLERANCE = 1e-7
 
 
-@dataclass
-class _Search:
-    """The Newton search of one model. ``point`` holds the coefficients and then the intercept."""
-
-    class_weights: tuple[float, float]
-    point: np.ndarray
-    step: np.ndarray = field(init=False)
-    objective: float = np.inf
-    finished: bool = False
-
-    def advance(self, sums: np.ndarray, penalty: float) -> None:
-        """Move on from the loss, gradient and Hessian at the current point."""
-        size = len(self.point)
-        ridge = np.append(np.full(size - 1, penalty), 0.0)
-        objective = sums[0] + ridge @ self.point**2 / 2
-        if objective > self.objective:
-            self.step /= 2
-            self.point = self.point - self.step
-            return
-        gradient = sums[1 : size + 1] + ridge * self.point
-        hessian = sums[size + 1 :].reshape(size, size) + np.diag(ridge)
-        self.objective, self.step = objective, -np.linalg.solve(hessian, gradient)
-        self.point = self.point + self.step
-        self.finished = -gradient @ self.step / 2 <= _TOLERANCE * objective
-
-
 def fit_balanced_per_group(
-    rows: DataFrame,
-    group: str,
-    features: str,
-    label: str,
-    feature_names: Sequence[str],
-    copies: str | None = None,
-    penalty: float = PENALTY,
-) -> dict[Hashable, LogisticModel]:
-    """Fit one model for each non-null group that has rows of both classes, 0 and 1.
+    rows: DataFrame, group: str, features: str, label: str, copies: str | None = None, penalty: float = PENALTY
+) -> DataFrame:
+    """``(group, coefficients, intercept)`` for each non-null group that has rows of both classes, 0 and 1.
 
     ``features`` is an array column. ``copies`` names a column that tells how many equal rows a row
-    stands for. ``rows`` is read once per pass, so pass a materialized table.
+    stands for. There may be any number of groups, of any size.
     """
-    size = len(feature_names) + 1
-    parts = {"key": quoted(group), "x": quoted(features), "y": quoted(label), "n": quoted(copies) if copies else "1"}
-    examples = rows.select(*named(parts)).where("key IS NOT NULL")
-    searches = {key: _Search(weights, np.zeros(size)) for key, weights in _class_weights(examples, size).items()}
+    example = f"concat({quoted(features)}, array(1D, {quoted(label)}, {quoted(copies) if copies else 1}))"
+    examples = rows.select(*named({"key": quoted(group), "example": example})).where("key IS NOT NULL")
+    schema = f"key {examples.schema['key'].dataType.simpleString()}, block binary, size int, no double, yes double"
+    blocks = materialize(examples.sortWithinPartitions("key").mapInArrow(_pack_blocks, schema))
 
+    searches = _starting_searches(blocks)
     for _ in range(_MAX_PASSES):
-        running = {key: search for key, search in searches.items() if not search.finished}
-        if not running:
-            return {
-                key: LogisticModel(list(feature_names), search.point[:-1].tolist(), float(search.point[-1]))
-                for key, search in searches.items()
-            }
-        for search, sums in zip(running.values(), _one_pass(examples, running, size), strict=True):
-            search.advance(sums, penalty)
+        current = Lookup(searches, ["key"], figures={"running": "count_if(NOT finished)"})
+        if not current.figures.running:
+            model = {group: "key", "coefficients": "slice(point, 1, size(point) - 1)", "intercept": "element_at(point, -1)"}
+            return current.rows.select(*named(model))
+        sums = _summed_derivatives(current.attach(blocks, "block", how="inner").where("NOT finished"))
+        advanced = current.rows.join(sums, "key").mapInArrow(partial(_advance_all, penalty=penalty), searches.schema)
+        searches = advanced.union(current.rows.where("finished"))
     raise RuntimeError(f"The models did not converge in {_MAX_PASSES} passes.")
 
 
-def with_group_probability(
-    rows: DataFrame, group: str, features: str, models: Mapping[Hashable, LogisticModel], row_id: str
-) -> DataFrame:
+def with_group_probability(rows: DataFrame, group: str, features: str, models: DataFrame, row_id: str) -> DataFrame:
     """Add ``probability`` by the model of each row's group; null where the group has none."""
-    if not models:
-        return rows.withColumn("probability", F.lit(None).cast("double"))
-    points = [[*model.coefficients, model.intercept] for model in models.values()]
-    table = rows.sparkSession.createDataFrame(pa.table({group: list(models), "_point": points}))
-    *coefficients, intercept = (f"get(_point, {index})" for index in range(len(points[0])))
-    values = [f"get({quoted(features)}, {index})" for index in range(len(coefficients))]
-    matched = Lookup(table, [group]).attach(rows, row_id)
-    return matched.withColumn("probability", probability_of(values, coefficients, intercept)).drop("_point")
-
-
-def _sum_count(size: int) -> int:
-    return 1 + size + size * size
-
-
-def _class_weights(examples: DataFrame, size: int) -> dict[Hashable, tuple[float, float]]:
-    """The weights of the negative and the positive class in each group that has both."""
-    most_models = MAX_SUMS_PER_PASS // _sum_count(size)
-    counts = examples.groupBy("key").agg(*named({"no": "sum(if(y = 0, n, 0))", "yes": "sum(if(y = 1, n, 0))"}))
-    groups = counts.where("no > 0 AND yes > 0").take(most_models + 1)
-    if len(groups) > most_models:
-        raise ValueError(f"At most {most_models} models of this size can be fitted together.")
-    return {key: ((no + yes) / (2 * no), (no + yes) / (2 * yes)) for key, no, yes in groups}
-
-
-def _one_pass(examples: DataFrame, running: Mapping[Hashable, _Search], size: int) -> np.ndarray:
-    """One row of sums per running search, in their order."""
-    model = F.array_position(F.lit(list(running)), F.col("key")) - 1
-    numbered = examples.select(model.alias("model"), "x", "y", "n").where("model >= 0")
-    task = partial(
-        _task_sums,
-        points=np.array([search.point for search in running.values()]),
-        class_weights=np.array([search.class_weights for search in running.values()]),
-    )
-    partials = numbered.mapInArrow(task, "slot bigint, amount double")
-    totals = partials.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
-
-    sums = np.zeros((len(running), _sum_count(size)))
-    sums.flat[totals["slot"].to_numpy()] = totals["amount"].to_numpy()
-    if not np.isfinite(sums).all():
-        raise ValueError("Features must be finite and not null.")
-    return sums
-
-
-def _task_sums(
-    batches: Iterator[pa.RecordBatch], points: np.ndarray, class_weights: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The task's share of every model's loss, gradient and Hessian, as positions in one flat array."""
-    size = points.shape[1]
-    sums = np.zeros((len(points), _sum_count(size)))
+    matched = Lookup(models.toDF(group, "_coefficients", "_intercept"), [group]).attach(rows, row_id)
+    products = f"zip_with({quoted(features)}, _coefficients, (value, weight) -> value * weight)"
+    score = f"aggregate({products}, _intercept, (total, product) -> total + product)"
+    return matched.selectExpr(*map(quoted, rows.columns), f"1 / (1 + exp(-{score})) AS probability")
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each run of one group's examples into a matrix of features, a constant 1, label and copies."""
+    for batch in batches:
+        matrix = batch["example"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        if not np.isfinite(matrix).all():
+            raise ValueError("Features must be finite and not null.")
+        runs = pc.run_end_encode(batch["key"])
+        blocks = np.split(matrix, runs.run_ends.to_numpy()[:-1])
+        no, yes = ([block[block[:, -2] == label, -1].sum() for block in blocks] for label in (0, 1))
+        sizes = np.full(len(blocks), matrix.shape[1] - 2, np.int32)
+        packed = [block.tobytes() for block in blocks]
+        yield pa.record_batch({"key": runs.values, "block": packed, "size": sizes, "no": no, "yes": yes})
+
+
+def _starting_searches(blocks: DataFrame) -> DataFrame:
+    """The state of each group's Newton search. ``point`` holds the coefficients and then the intercept."""
+    classes = blocks.groupBy("key").agg(*named({"size": "max(size)", "no": "sum(no)", "yes": "sum(yes)"}))
+    start = {
+        "class_weights": "array((no + yes) / (2 * no), (no + yes) / (2 * yes))",
+        "point": "array_repeat(0D, size)",
+        "step": "array_repeat(0D, size)",
+        "objective": "double('inf')",
+        "finished": "false",
+    }
+    return classes.where("no > 0 AND yes > 0").select("key", *named(start))
+
+
+def _summed_derivatives(blocks: DataFrame) -> DataFrame:
+    """``(key, sums)``: each group's loss, gradient and Hessian at its point, in one flat array."""
+    shares = F.arrow_udf(_block_derivatives, "array<double>")("block", "point", "class_weights")
+    slots = blocks.select("key", F.posexplode(shares)).groupBy("key", "pos").agg(F.sum("col").alias("amount"))
+    return slots.groupBy("key").agg(F.expr("sort_array(collect_list(struct(pos, amount))).amount AS sums"))
+
+
+def _block_derivatives(blocks: pa.Array, points: pa.Array, class_weights: pa.Array) -> pa.Array:
+    shares = []
+    for block, point, of_class in zip(blocks, points, class_weights, strict=True):
+        matrix = np.frombuffer(block.as_py()).reshape(-1, len(point) + 2)
+        x, y, copies = matrix[:, :-2], matrix[:, -2], matrix[:, -1]
+        weight = copies * of_class.values.to_numpy()[y.astype(int)]
+        score = x @ point.values.to_numpy()
+        softplus = np.logaddexp(0, score)
+        chance = np.exp(score - softplus)
+        hessian = (x.T * (weight * chance * (1 - chance))) @ x
+        shares.append(np.hstack([weight @ (softplus - y * score), x.T @ (weight * (chance - y)), hessian.ravel()]))
+    return pa.array(shares, pa.list_(pa.float64()))
+
+
+def _advance_all(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        models, labels, copies = (batch[name].to_numpy() for name in ("model", "y", "n"))
-        design = np.ones((batch.num_rows, size))
-        design[:, :-1] = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, size - 1)
-        for model in np.unique(models):
-            own = models == model
-            x, y = design[own], labels[own]
-            weight = copies[own] * class_weights[model][y]
-            score = x @ points[model]
-            softplus = np.logaddexp(0, score)
-            chance = np.exp(score - softplus)
-            sums[model, 0] += weight @ (softplus - y * score)
-            sums[model, 1 : size + 1] += x.T @ (weight * (chance - y))
-            sums[model, size + 1 :] += ((x.T * (weight * chance * (1 - chance))) @ x).ravel()
-    slots = np.flatnonzero(sums)
-    yield pa.RecordBatch.from_pydict({"slot": slots, "amount": sums.flat[slots]})
+        searches = batch.drop_columns(["sums"])
+        pairs = zip(searches.to_pylist(), batch["sums"], strict=True)
+        advanced = [search | _advance(search, sums.values.to_numpy(), penalty) for search, sums in pairs]
+        yield pa.RecordBatch.from_pylist(advanced, searches.schema)
+
+
+def _advance(search: dict, sums: np.ndarray, penalty: float) -> dict:
+    """What changes in a search: a Newton step from its point, or half the last step back if that went uphill."""
+    point, size = np.array(search["point"]), len(search["point"])
+    ridge = np.append(np.full(size - 1, penalty), 0.0)
+    objective = sums[0] + ridge @ point**2 / 2
+    if objective > search["objective"]:
+        step = np.array(search["step"]) / 2
+        return {"point": point - step, "step": step}
+    gradient = sums[1 : size + 1] + ridge * point
+    step = -np.linalg.solve(sums[size + 1 :].reshape(size, size) + np.diag(ridge), gradient)
+    finished = bool(-gradient @ step / 2 <= _TOLERANCE * objective)
+    return {"point": point + step, "step": step, "objective": objective, "finished": finished}

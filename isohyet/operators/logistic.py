@@ -6,16 +6,18 @@ its squared coefficients. The intercept is not penalised and the features are no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.functions.sqltext import double_literal, named
+from isohyet.functions.sqltext import double_literal, named, quoted
 
 INTERCEPT = "intercept"
 PENALTY = 1.0
@@ -27,27 +29,38 @@ _TOLERANCE = 1e-6
 # the solver at an all-zero model. Adding and subtracting this wipes out differences below 1e-10.
 _NOISE_FILTER = "1e6"
 
+_TERMS = pa.schema({"feature": pa.string(), "flag_position": pa.int32(), "coefficient": pa.float64()})
+
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. It scores rows as a plain column expression, in batches and streams alike."""
-
-    feature_names: Sequence[str]
-    coefficients: Sequence[float]
-    intercept: float
+    """A fitted model. It scores rows as a plain column expression, in batches and streams alike.
 
-    def probability(self, features: Sequence[str]) -> Column:
-        """The chance of the positive class, from one SQL expression for each of the feature names."""
-        return probability_of(features, [*map(double_literal, self.coefficients)], double_literal(self.intercept))
+    ``coefficients`` belong to numeric columns or SQL expressions, and ``flag_coefficients`` to the
+    elements of arrays of one-hot flags.
+    """
 
-    def terms(self) -> list[tuple[str, float]]:
-        """Every feature's name and coefficient, and then the intercept."""
-        return [*zip(self.feature_names, self.coefficients, strict=True), (INTERCEPT, self.intercept)]
+    coefficients: Mapping[str, float]
+    flag_coefficients: Mapping[str, Sequence[float]]
+    intercept: float
 
-    def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        """The :meth:`terms` as ``(feature_name, coefficient)``."""
-        names, values = zip(*self.terms(), strict=True)
-        return spark.createDataFrame(pa.table({"feature_name": names, "coefficient": values}))
+    def probability(self) -> Column:
+        """The chance of the positive class."""
+        from_flags = (
+            f"array({', '.join(map(double_literal, [0, *weights]))})[int(array_position({quoted(name)}, 1D))]"
+            for name, weights in self.flag_coefficients.items()
+        )
+        offset = " + ".join([double_literal(self.intercept), *from_flags])
+        return probability_of(list(self.coefficients), [*map(double_literal, self.coefficients.values())], offset)
+
+    def terms(self, spark: SparkSession) -> DataFrame:
+        """``(feature, flag_position, coefficient)`` for every feature, every flag and the intercept."""
+        terms = [
+            *((name, None, weight) for name, weight in self.coefficients.items()),
+            *((name, *flag) for name, weights in self.flag_coefficients.items() for flag in enumerate(weights)),
+            (INTERCEPT, None, self.intercept),
+        ]
+        return spark.createDataFrame(pa.table(list(zip(*terms, strict=True)), schema=_TERMS))
 
 
 def probability_of(features: Sequence[str], coefficients: Sequence[str], intercept: str) -> Column:
@@ -64,10 +77,15 @@ def class_weights(rows: DataFrame, label: str) -> DataFrame:
 
 
 def fit_balanced(
-    rows: DataFrame, features: Sequence[str], label: str, feature_names: Sequence[str], penalty: float = PENALTY
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    flag_counts: Mapping[str, int] | None = None,
+    penalty: float = PENALTY,
 ) -> LogisticModel:
     """Fit a model on some columns or SQL expressions and a 0/1 label. Both classes must occur.
 
+    ``flag_counts`` names further features that are arrays of one-hot flags, with their lengths.
     MLlib reads ``rows`` twice and ships their lineage with every iteration, so pass a stored table.
     """
     classes = {row[label]: row for row in class_weights(rows, label).take(3)}
@@ -76,8 +94,11 @@ def fit_balanced(
 
     weight = F.when(F.col(label) == 1, classes[1].class_weight).otherwise(classes[0].class_weight)
     inputs = {f"_{index}": f"({text}) + {_NOISE_FILTER} - {_NOISE_FILTER}" for index, text in enumerate(features)}
-    flat = rows.select(F.col(label).alias("label"), weight.alias("weight"), *named(inputs))
-    examples = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(flat)
+    flags = {name: count for name, count in (flag_counts or {}).items() if count}
+    # Stating the lengths spares the assembler a look at the first row.
+    vectors = [array_to_vector(name).alias(name, metadata={"ml_attr": {"num_attrs": n}}) for name, n in flags.items()]
+    flat = rows.select(F.col(label).alias("label"), weight.alias("weight"), *named(inputs), *vectors)
+    examples = VectorAssembler(inputCols=[*inputs, *flags], outputCol="features").transform(flat)
     fitted = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -89,4 +110,6 @@ def fit_balanced(
     ).fit(examples)
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"The model did not converge in {_MAX_ITERATIONS} iterations.")
-    return LogisticModel(list(feature_names), fitted.coefficients.toArray().tolist(), fitted.intercept)
+    weights = iter(fitted.coefficients.toArray().tolist())
+    of_features = {feature: next(weights) for feature in features}
+    return LogisticModel(of_features, {name: list(islice(weights, n)) for name, n in flags.items()}, fitted.intercept)

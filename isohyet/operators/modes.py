@@ -11,12 +11,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import named, quoted
 from isohyet.operators.lookups import Lookup
-from isohyet.operators.reshaping import placeholders
+from isohyet.operators.reshaping import name_at, placeholders
 from isohyet.workspace import materialize
 
 OBSERVED = "observed"
@@ -88,9 +88,13 @@ class ModeFill:
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> ModeFill:
         """Learn both kinds of mode in one pass over the rows."""
-        counts = ValueCounts.of(rows, keys, columns).materialized()
-        by_group = _mode_lookup(counts.group_modes(), keys, columns)
-        stages = counts.overall_modes(_with_column_names(by_group, columns))
+        return cls.from_counts(ValueCounts.of(rows, keys, columns).materialized())
+
+    @classmethod
+    def from_counts(cls, counts: ValueCounts) -> ModeFill:
+        """Learn both kinds of mode from materialized counts."""
+        by_group = _mode_lookup(counts.group_modes(), counts.keys, counts.columns)
+        stages = counts.overall_modes(_with_column_names(by_group, counts.columns))
         return cls(by_group, stages.where(f"stage = '{GROUP_FILLED}'").drop("stage").collect()[0].asDict())
 
     @classmethod
@@ -107,6 +111,36 @@ class ModeFill:
         filled = {name: F.coalesce(name, _mode_of(name), F.lit(mode)) for name, mode in self.overall.items()}
         return self.by_group.attach(rows, row_id).withColumns(filled).selectExpr(*map(quoted, rows.columns))
 
+    def value_changes(self, counts: ValueCounts, by: Sequence[str]) -> DataFrame:
+        """How often each value of the counted rows occurs before and after the fill, and which mode supplied it.
+
+        A value stands in ``number_value`` or ``text_value``, by its column's type; a gap has neither.
+        """
+        types = dict(counts.table.dtypes)
+        cases = []
+        for position, name in enumerate(counts.columns):
+            own, grouped = F.col(name), F.col(_mode_of(name))
+            filled = F.coalesce(own, grouped, F.lit(self.overall[name]))
+            step = F.when(filled.eqNullSafe(own), "none").when(grouped.isNull(), "global").otherwise("group")
+            moments = (_moment(own, types[name], F.lit("before")), _moment(filled, types[name], step))
+            cases.append(F.when(F.col("_position") == position, F.array(*moments)))
+        moved = self.by_group.attach(counts.table, "_position").select(
+            *by, name_at(counts.columns, "_position"), "_n", F.inline(F.coalesce(*cases))
+        )
+        steps = {
+            "count_before": "= 'before'",
+            "group_fill_count": "= 'group'",
+            "global_fill_count": "= 'global'",
+            "count_after": "!= 'before'",
+        }
+        totals = named({name: f"sum(if(step {test}, _n, 0))" for name, test in steps.items()})
+        return moved.groupBy(*by, "column_name", "number_value", "text_value").agg(*totals)
+
+
+def _moment(value: Column, data_type: str, step: Column) -> Column:
+    number, text = (F.lit(None), value) if data_type == "string" else (value, F.lit(None))
+    return F.struct(number.cast("double").alias("number_value"), text.cast("string").alias("text_value"), step.alias("step"))
+
 
 def _per_value(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
     """Aggregate by the keys and each one of the columns in turn."""

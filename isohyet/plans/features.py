@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.operators.columns import drop_columns, rename_columns, rows_with, select_columns
-from isohyet.operators.encoding import OneHotEncoding, category_counts, encode_directions
+from isohyet.operators.encoding import OneHotEncoding, encode_directions
 from isohyet.operators.logistic import class_weights
 from isohyet.operators.scaling import Scaling, scaling_statistics
 from isohyet.operators.splitting import SEED, SIDE, TEST_SHARE, split_by_hash, split_exactly, train_side
@@ -26,7 +26,7 @@ from isohyet.weather.readings import (
     split_labelled,
 )
 from isohyet.weather.training_run import TrainingRun
-from isohyet.workspace import job_folder, materialize
+from isohyet.workspace import job_folder
 
 logger = logging.getLogger(__name__)
 
@@ -77,18 +77,17 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str, as_columns: bool = Fa
     readings, directory = read_observations(spark, data_dir), StationDirectory.read_with_regions(spark, data_dir)
     categories = enrich_labelled(readings, directory).select("obs_id", *CATEGORY_COLUMNS)
     encoding = OneHotEncoding.fit(seasonal_totals(readings, directory), CATEGORY_COLUMNS)
-    encoded = encoding.with_flag_columns(categories) if as_columns else encoding.with_flag_arrays(categories)
-    return encoded.drop(*CATEGORY_COLUMNS)
+    encode = encoding.with_flag_columns if as_columns else encoding.with_flag_arrays
+    return encode(categories, "obs_id").drop(*CATEGORY_COLUMNS)
 
 
 def one_hot_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the season and region categories with the name of each flag, warning of names that collide."""
     totals = seasonal_totals(read_observations(spark, data_dir), StationDirectory.read_with_regions(spark, data_dir))
-    counts = materialize(category_counts(totals, CATEGORY_COLUMNS, weight="readings"))
-    encoding = OneHotEncoding.from_counts(counts, CATEGORY_COLUMNS)
-    for names in encoding.colliding_flags():
+    encoding = OneHotEncoding.fit(totals, CATEGORY_COLUMNS, weight="readings")
+    for (names,) in encoding.colliding_flags().toLocalIterator():
         logger.warning("These flags cannot all be columns, as their names collide: %s", names)
-    return encoding.describe(counts)
+    return encoding.table
 
 
 def prepare_model_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,9 +48,7 @@ _ANGLE_PARTS = (
 
 WIND_ANGLES = f"SELECT obs_id, {each(DIRECTIONS, _ANGLE_PARTS)} FROM observations"
 
-# Named subqueries for what feature preparation is fitted on.
-FITTED = f"""
-    enriched AS (SELECT *, {SIDE} AS side FROM ({ENRICHED})),
+_FITTED_ON_ENRICHED = f"""
     train AS (SELECT * FROM enriched WHERE side = 'train'),
     scaled_train AS ({scaled("train", "train")}),
     categories AS (
@@ -63,6 +61,9 @@ FITTED = f"""
     flags AS (SELECT *, list_transform(range(2, places + 1), lambda i: (i = place)::DOUBLE) AS flags FROM categories)
 """
 
+# Named subqueries for what feature preparation is fitted on.
+FITTED = f"enriched AS (SELECT *, {SIDE} AS side FROM ({ENRICHED})), {_FITTED_ON_ENRICHED}"
+
 
 def with_flags(rows: str) -> str:
     """The rows whose categories are among the :data:`FITTED` ones, with their flags."""
@@ -74,14 +75,14 @@ def with_flags(rows: str) -> str:
     """
 
 
-def features_of(rows: str, fill_groups: str | None) -> str:
+def features_of(rows: str, fill_groups: str | None, look_ahead: bool = True) -> str:
     """The features of enriched rows by the :data:`FITTED` state, mean-filled within the groups if any."""
     filled = mode_filled(f"({scaled(f'({with_flags(rows)})', 'train')})", "scaled_train")
     wind = f"coalesce(sin(radians({_BEARING})), 0) AS {{c}}_sin, coalesce(cos(radians({_BEARING})), 0) AS {{c}}_cos"
     return f"""
         SELECT obs_id, {each([*MEASUREMENTS, "rain_today"], "coalesce({c}, 0) AS {c}")}, {each(DIRECTIONS, wind)},
                season_flags, region_flags
-        FROM ({mean_filled(f"({filled})", fill_groups) if fill_groups else filled})
+        FROM ({mean_filled(f"({filled})", fill_groups, look_ahead) if fill_groups else filled})
     """
 
 
@@ -95,8 +96,19 @@ FLAG_NAMES = f"""
     FROM categories
 """
 
+_TARGETS = "(SELECT obs_id, side, (rain_tomorrow = 'Yes')::INT AS target FROM enriched)"
+
 MODEL_FEATURES = f"""
-    WITH {FITTED}
-    SELECT * FROM (SELECT obs_id, side, (rain_tomorrow = 'Yes')::INT AS target FROM enriched)
-    JOIN ({features_of("enriched", "side, region")}) USING (obs_id)
+    WITH {FITTED} SELECT * FROM {_TARGETS} JOIN ({features_of("enriched", "side, region")}) USING (obs_id)
 """
+
+
+def features_up_to(year: int) -> str:
+    """The model features with one year as the test side, earlier years as the train side, and no backward fill."""
+    return f"""
+        WITH enriched AS (
+            SELECT *, if(year(obs_date) = {year}, 'test', 'train') AS side
+            FROM ({ENRICHED}) WHERE year(obs_date) <= {year}
+        ), {_FITTED_ON_ENRICHED}
+        SELECT * FROM {_TARGETS} JOIN ({features_of("enriched", "side, region", look_ahead=False)}) USING (obs_id)
+    """

@@ -77,14 +77,28 @@ def impute_without_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per side, region and measurement how many values each fill supplies and how many gaps stay."""
     labelled = split_labelled(read_observations(spark, data_dir))
-    rows = _placed(labelled, data_dir, [SIDE, *MEAN_FILLED])
+    rows = _placed(labelled, data_dir, [SIDE, *MEAN_FILLED], reused=False)
     return SIDE_REGION_SERIES.tier_counts(SIDE_REGION_SERIES.summarize(rows))
 
 
+def mode_imputation_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the values of the mode-filled columns before and after the fill, and show which step supplied them.
+
+    The fill is fitted on, and applied to, counts per region and day, so the readings are read once.
+    """
+    labelled = recode_rain_today(split_labelled(read_observations(spark, data_dir)))
+    rows = _placed(labelled, data_dir, [SIDE, *MODE_FILLED], reused=False)
+    counts = ValueCounts.of(rows, [SIDE, *REGION_DAY], MODE_FILLED).materialized()
+    fill = ModeFill.from_counts(ValueCounts(train_side(counts.table), REGION_DAY, MODE_FILLED))
+    return fill.value_changes(counts, by=[SIDE])
+
+
 def _train_value_counts(spark: SparkSession, data_dir: str) -> ValueCounts:
     train = recode_rain_today(read_train_side(spark, data_dir))
-    return ValueCounts.of(_placed(train, data_dir, MODE_FILLED), REGION_DAY, MODE_FILLED)
+    return ValueCounts.of(_placed(train, data_dir, MODE_FILLED, reused=False), REGION_DAY, MODE_FILLED)
 
 
-def _placed(readings: DataFrame, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return by_region_and_day(readings, StationDirectory.read_with_regions(readings.sparkSession, data_dir), columns)
+def _placed(readings: DataFrame, data_dir: str, columns: Sequence[str], *, reused: bool = True) -> DataFrame:
+    """A fill reads its rows twice: once to fit and once to apply."""
+    directory = StationDirectory.read_with_regions(readings.sparkSession, data_dir)
+    return by_region_and_day(readings, directory, columns, reused=reused)

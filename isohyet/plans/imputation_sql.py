@@ -11,7 +11,7 @@ from isohyet.plans.common_sql import (
     modes,
     stacked,
 )
-from isohyet.schema import MEAN_FILLED, MODE_FILLED
+from isohyet.schema import DIRECTIONS, MEAN_FILLED, MODE_FILLED
 
 _SIDES = f"labelled AS ({LOCATED_LABELLED}), train AS (SELECT * FROM labelled WHERE side = 'train')"
 
@@ -72,3 +72,26 @@ TIER_COUNTS = f"""
            {each(["observed", "mean", "forward", "backward", "unfilled"], "count(*) FILTER (tier = '{c}') {c}_count")}
     FROM tiers GROUP BY ALL
 """
+
+_FILL_STAGES = """
+    SELECT l.side, '{c}' AS column_name, l.{c}::VARCHAR AS observed, g.{c}::VARCHAR AS grouped, f.{c}::VARCHAR AS filled
+    FROM labelled l JOIN by_group g USING (obs_id) JOIN complete f USING (obs_id)
+"""
+
+MODE_FILL_VALUE_COUNTS = f"""
+    WITH {_SIDES},
+    by_group AS ({group_filled("labelled", "train")}),
+    complete AS ({mode_filled("labelled", "train")}),
+    moments AS (
+        SELECT *, unnest([observed, filled]) AS v, unnest([false, true]) AS is_after
+        FROM ({stacked(MODE_FILLED, _FILL_STAGES)})
+    )
+    SELECT side, column_name,
+           if(column_name IN {DIRECTIONS}, NULL, v)::DOUBLE + 0 AS number_value,
+           if(column_name IN {DIRECTIONS}, v, NULL) AS text_value,
+           count(*) FILTER (NOT is_after) AS count_before,
+           count(grouped) FILTER (is_after AND observed IS NULL) AS group_fill_count,
+           count(filled) FILTER (is_after AND grouped IS NULL) AS global_fill_count,
+           count(*) FILTER (is_after) AS count_after
+    FROM moments GROUP BY ALL
+"""

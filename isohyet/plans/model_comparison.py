@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.recode import yes_no_flag
-from isohyet.functions.sqltext import named
+from isohyet.functions.sqltext import named, text_array
 from isohyet.operators.columns import rows_with
 from isohyet.operators.grouped_logistic import fit_balanced_per_group, with_group_probability
+from isohyet.operators.logistic import INTERCEPT
 from isohyet.operators.reshaping import name_at, stack_by_position
 from isohyet.operators.scaling import Scaling, scaling_statistics
-from isohyet.operators.splitting import SIDE, TEST, TRAIN, train_side
+from isohyet.operators.splitting import SIDE, train_side
 from isohyet.schema import MEASUREMENTS
 from isohyet.sources.outputs import Table
-from isohyet.weather.preparation import fit_and_prepare
-from isohyet.weather.rain_model import RAIN_THRESHOLD
+from isohyet.weather.preparation import SCALAR_FEATURES, fit_and_prepare
+from isohyet.weather.rain_model import SIDE_SIZES, TEST_OUTCOMES
 from isohyet.weather.readings import read_train_side, read_training_history
-from isohyet.workspace import job_folder, materialize
-
-_FIT_SCHEMA = pa.schema({"column_name": pa.string(), "intercept": pa.float64(), "coefficient": pa.float64()})
-_TERM_SCHEMA = pa.schema({"region": pa.string(), "feature_name": pa.string(), "coefficient": pa.float64()})
+from isohyet.workspace import job_folder, materialize, materialize_columnar
 
 
 def single_measurement_logistic_fits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +32,11 @@ def single_measurement_logistic_fits(spark: SparkSession, data_dir: str) -> Data
     scaled = Scaling.from_statistics(statistics).transform(train)
     values = rows_with(stack_by_position(scaled, MEASUREMENTS, ["target"]), "value")
     counts = values.groupBy("position", "value", "target").count()
-    examples = materialize(counts.select(name_at(MEASUREMENTS), F.array("value").alias("features"), "target", "count"))
+    examples = counts.select(name_at(MEASUREMENTS), F.array("value").alias("features"), "target", "count")
 
-    models = fit_balanced_per_group(examples, "column_name", "features", "target", ["value"], copies="count")
-    fits = [
-        {"column_name": name, "intercept": model.intercept, "coefficient": model.coefficients[0]}
-        for name, model in models.items()
-    ]
-    sizes = statistics.selectExpr("column_name", "value_count AS row_count")
-    return sizes.join(spark.createDataFrame(pa.Table.from_pylist(fits, _FIT_SCHEMA)), "column_name", "left")
+    models = fit_balanced_per_group(examples, "column_name", "features", "target", copies="count")
+    fits = statistics.join(models, "column_name", "left")
+    return fits.selectExpr("column_name", "value_count AS row_count", "intercept", "coefficients[0] AS coefficient")
 
 
 def rain_classifier_by_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,30 +46,16 @@ def rain_classifier_by_region(spark: SparkSession, data_dir: str, output_dir: st
     lack one of the classes gets no model, and null for its four outcome counts.
     """
     preparation, prepared = fit_and_prepare(read_training_history(spark, data_dir))
-    names, values = preparation.feature_names(["season"]), preparation.feature_values(["season"])
-    vector = f"array({', '.join(values)}) AS features"
-    examples = materialize(rows_with(prepared, "region").selectExpr("obs_id", "region", SIDE, "target", vector))
-    models = fit_balanced_per_group(train_side(examples), "region", "features", "target", names)
-
-    terms = [
-        {"region": region, "feature_name": name, "coefficient": value}
-        for region, model in models.items()
-        for name, value in model.terms()
-    ]
+    vector = f"concat(array({', '.join(SCALAR_FEATURES)}), season_flags) AS features"
+    examples = rows_with(prepared, "region").selectExpr("obs_id", "region", SIDE, "target", vector)
+    examples = materialize_columnar(examples, partition_by=[SIDE])
+    models = fit_balanced_per_group(train_side(examples), "region", "features", "target")
+
+    seasons = preparation.encoding.table.where("source_column = 'season' AND flag_position >= 0")
+    names = [*SCALAR_FEATURES, *(flag.feature_name for flag in seasons.orderBy("flag_position").collect()), INTERCEPT]
+    terms = F.map_from_arrays(text_array(names), F.array_append("coefficients", F.col("intercept")))
     coefficients = Table(spark, f"{job_folder(spark, 'regional-classifiers', output_dir)}/region_coefficients")
-    coefficients.write(spark.createDataFrame(pa.Table.from_pylist(terms, _TERM_SCHEMA)))
-
-    def tested(says_rain: bool, target: int) -> str:
-        outcome = f"{SIDE} = '{TEST}' AND (probability > {RAIN_THRESHOLD}D) = {says_rain} AND target = {target}"
-        return f"if(count(probability) > 0, count_if({outcome}), NULL)"
+    coefficients.write(models.select("region", F.explode(terms).alias("feature_name", "coefficient")))
 
-    figures = {
-        "train_rows": f"count_if({SIDE} = '{TRAIN}')",
-        "test_rows": f"count_if({SIDE} = '{TEST}')",
-        "true_yes": tested(says_rain=True, target=1),
-        "false_yes": tested(says_rain=True, target=0),
-        "true_no": tested(says_rain=False, target=0),
-        "false_no": tested(says_rain=False, target=1),
-    }
     scored = with_group_probability(examples, "region", "features", models, "obs_id")
-    return scored.groupBy("region").agg(*named(figures))
+    return scored.groupBy("region").agg(*named(SIDE_SIZES | TEST_OUTCOMES))

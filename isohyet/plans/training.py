@@ -8,7 +8,7 @@ from isohyet.operators.profiling import profile_columns
 from isohyet.operators.screening import accepted, quarantined
 from isohyet.schema import READING_COLUMNS
 from isohyet.sources.outputs import Table
-from isohyet.sources.tables import read_observations, table_sizes
+from isohyet.sources.tables import read_observations, table_digest
 from isohyet.weather.deliveries import as_observations, load_deliveries, read_deliveries
 from isohyet.weather.directory import StationDirectory
 from isohyet.weather.rain_model import ModelStore, RainModel, train_and_save
@@ -25,8 +25,9 @@ def train_rain_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 
     Train rows that lack one of the two classes are refused.
     """
-    model, _ = train_and_save(read_training_history(spark, data_dir), job_folder(spark, "classifier", output_dir))
-    return model.classifier.coefficient_table(spark)
+    folder = job_folder(spark, "classifier", output_dir)
+    model, _ = train_and_save(read_training_history(spark, data_dir), folder)
+    return Table(spark, f"{folder}/coefficients").write(model.coefficient_table())
 
 
 def predict_rain_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def rain_forecast_holdout_report(spark: SparkSession, data_dir: str, output_dir:
         directory = StationDirectory.read_with_regions(spark, data_dir)
         return write_enriched(read_observations(spark, data_dir), directory, run.folder)
 
-    return run.resume(table_sizes(spark, data_dir, _HISTORY_TABLES), enrichment_stage)
+    return run.resume(table_digest(spark, data_dir, _HISTORY_TABLES), enrichment_stage)
 
 
 def rain_forecast_from_csv(
@@ -62,7 +63,7 @@ def rain_forecast_from_csv(
 
     ``csv_dir`` and ``layer_dir`` name folders of CSV files and region shapefiles to read in place
     of the ``observation_lines`` and ``region_polygons`` tables; ``assumed_crs`` serves shapefiles
-    that name no EPSG code. Unreadable lines and unknown stations are quarantined on the way, and a
+    without a known projection. Unreadable lines and unknown stations are quarantined on the way, and a
     profile of the raw rows is written beside the model and its report.
     """
     run = TrainingRun(spark, job_folder(spark, "training", output_dir))

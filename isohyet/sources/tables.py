@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamReader
 from isohyet.operators.columns import nan_to_null
 from isohyet.operators.polygons import RINGS_TYPE
 from isohyet.schema import FIELDS
-from isohyet.sources.files import FileSystem
 
 # Declared schemas save a job per table that would otherwise read file footers.
 SCHEMAS = {
@@ -31,10 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def table_sizes(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, int]:
-    """The stored bytes of some tables: a cheap way to notice that they have changed."""
-    files = FileSystem(spark, data_dir)
-    return {name: files.size(f"{data_dir}/{name}.parquet") for name in names}
+def table_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A digest of the path, length and modification time of every file of some tables. No file is opened."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").collect()[0][0]
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:

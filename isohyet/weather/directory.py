@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from isohyet.functions.sqltext import named, with_sql
 from isohyet.operators.lookups import Lookup, unless_repeated_sql
 from isohyet.sources.tables import read_table
 from isohyet.weather.regions import read_placed_stations
-from isohyet.workspace import is_small, materialize_columnar
+from isohyet.workspace import materialize_columnar
 
 # Every listed station has a position, so a resolved row without one is from an unknown station.
 IS_KNOWN_STATION = "latitude IS NOT NULL"
@@ -32,12 +33,8 @@ class StationDirectory:
         ``history`` holds past readings, from which the busiest names of a stream are learned.
         """
         details = stations if placed is None else placed.select(*stations.columns, "region")
-        spellings = _spellings(aliases, stations)
-        if is_small(aliases):
-            self.entries = spellings.join(details, "station", "left")
-        else:
-            # Any share of the aliases may point to the same station.
-            self.entries = Lookup(details, ["station"]).attach(spellings, "raw_station")
+        # Any share of the aliases may point to the same station.
+        self.entries = Lookup(details, ["station"]).attach(_spellings(aliases, stations), "raw_station")
         self._history = None if history is None else _as_sent(history)
 
     @classmethod
@@ -68,16 +65,26 @@ class StationDirectory:
         """:meth:`resolve` for rows already aggregated by station name, among which no name is hot."""
         return _with_proper_names(_as_sent(totals).join(self.entries, "raw_station", "left"))
 
+    def locate(self, readings: DataFrame, columns: Sequence[str], *, reused: bool = False) -> DataFrame:
+        """Some columns of the readings and their ``region``, from a lookup that holds nothing else.
+
+        If the result is ``reused`` and the lookup is too large to broadcast, it is stored, so that the
+        readings are shuffled by station only once.
+        """
+        located = self._regions.attach(_as_sent(readings), "obs_id").select(*columns)
+        return materialize_columnar(located) if reused and not self._regions.is_broadcast else located
+
     def for_many_passes(self, resolved: DataFrame) -> DataFrame:
-        """Store rows from :meth:`resolve` if each pass would repeat a shuffle. Two passes do not repay this."""
+        """Store rows from :meth:`resolve` if each pass would otherwise repeat a shuffle."""
         return resolved if self._lookup.is_broadcast else materialize_columnar(resolved)
 
     @cached_property
     def _lookup(self) -> Lookup:
-        lookup = Lookup(self.entries, ["raw_station"], history=self._history)
-        # Now that the entries have been computed, no later use needs to place the stations again.
-        self.entries = lookup.rows
-        return lookup
+        return Lookup(self.entries, ["raw_station"], history=self._history)
+
+    @cached_property
+    def _regions(self) -> Lookup:
+        return Lookup(self.entries.select("raw_station", "region").dropna(), ["raw_station"], history=self._history)
 
 
 def apply_aliases(totals: DataFrame, aliases: DataFrame) -> DataFrame:

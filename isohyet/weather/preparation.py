@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,8 +14,8 @@ from isohyet.operators.modes import ModeFill
 from isohyet.operators.scaling import Scaling
 from isohyet.operators.splitting import SIDE, split_by_hash, train_side
 from isohyet.schema import DIRECTIONS, MEASUREMENTS, MODE_FILLED
-from isohyet.weather.readings import REGION_DAY, SIDE_REGION_SERIES
-from isohyet.workspace import concurrently, spread_if_small
+from isohyet.weather.readings import REGION_DAY, SIDE_REGION_SERIES, with_season
+from isohyet.workspace import concurrently, materialize
 
 CATEGORY_COLUMNS = ("season", "region")
 WIND_FEATURES = tuple(f"{name}_{part}" for name in DIRECTIONS for part in ("sin", "cos"))
@@ -32,46 +31,46 @@ class Preparation:
     scaling: Scaling
     modes: ModeFill
 
-    def transform(self, enriched: DataFrame) -> DataFrame:
-        """Turn the readings' columns into the :data:`FEATURE_COLUMNS`; other columns pass through.
+    def transform(self, coded: DataFrame) -> DataFrame:
+        """Turn readings that have their category codes into the :data:`FEATURE_COLUMNS`; other columns pass through.
 
         No row depends on another, so this also runs on streams. Gaps that neither the modes nor an
         earlier mean fill have closed become 0, which is the train mean of a scaled measurement.
         Scaling comes after the fills, which gives the same numbers as before them: it is fitted on
         observed values only, and a mean or mode of scaled values is the scaled mean or mode.
         """
-        scaled = self.scaling.transform(self.modes.transform(enriched, "obs_id"))
-        encoded = self.encoding.with_flag_arrays(encode_directions(scaled, DIRECTIONS))
+        scaled = self.scaling.transform(self.modes.transform(coded, "obs_id"))
+        encoded = self.encoding.flags_from_codes(encode_directions(scaled, DIRECTIONS))
         return with_sql(encoded, {name: f"coalesce({name}, 0)" for name in SCALAR_FEATURES})
 
-    def feature_names(self, categories: Sequence[str] = CATEGORY_COLUMNS) -> list[str]:
-        """The names of the scalar features, and then of the flags of the given category columns."""
-        return [*SCALAR_FEATURES, *(flag for name in categories for flag in self.encoding.flag_names(name))]
 
-    def feature_values(self, categories: Sequence[str] = CATEGORY_COLUMNS) -> list[str]:
-        """For each of the :meth:`feature_names`, SQL that reads it from a prepared row."""
-        flags = [(name, index) for name in categories for index, _ in enumerate(self.encoding.flag_names(name))]
-        return [*SCALAR_FEATURES, *(f"get({name}_flags, {index})" for name, index in flags)]
+def fit_and_prepare(enriched: DataFrame) -> tuple[Preparation, DataFrame]:
+    """Split labelled readings by their ids and :func:`prepare_sides`."""
+    return prepare_sides(split_by_hash(enriched, "obs_id"))
 
 
-def fit_and_prepare(enriched: DataFrame) -> tuple[Preparation, DataFrame]:
-    """Split labelled readings, fit their preparation, and return it with their features and 0/1 ``target``.
+def prepare_sides(split: DataFrame, *, look_ahead: bool = True) -> tuple[Preparation, DataFrame]:
+    """Fit the preparation of readings that have a side, and return it with their features and 0/1 ``target``.
 
     Categories come from both sides, so no test row is unseen; scaling and modes come from the train
-    side alone. The four passes over ``enriched`` are independent and run at the same time.
+    side alone. The three passes over the readings are independent and run at the same time.
     """
-    split = split_by_hash(enriched, "obs_id").withColumn("target", yes_no_flag("rain_tomorrow"))
-    split = spread_if_small(split, "obs_id", reused=True)
-    train = train_side(split)
-    encoding, scaling, modes, mean_filled = concurrently(
-        enriched.sparkSession,
-        lambda: OneHotEncoding.fit(split, CATEGORY_COLUMNS),
-        lambda: Scaling.fit(train, MEASUREMENTS),
-        lambda: ModeFill.fit(train, REGION_DAY, MODE_FILLED),
-        lambda: SIDE_REGION_SERIES.mean_fill(split),
+    spark, series, train = split.sparkSession, SIDE_REGION_SERIES, train_side(split)
+
+    def fit_on_days() -> list:
+        days = materialize(series.summarize(split))
+        return concurrently(
+            spark,
+            lambda: OneHotEncoding.fit(with_season(days), CATEGORY_COLUMNS, weight="_rows"),
+            lambda: series.fill_lookup(days, look_ahead=look_ahead),
+        )
+
+    (encoding, fills), scaling, modes = concurrently(
+        spark, fit_on_days, lambda: Scaling.fit(train, MEASUREMENTS), lambda: ModeFill.fit(train, REGION_DAY, MODE_FILLED)
     )
     preparation = Preparation(encoding, scaling, modes)
-    return preparation, preparation.transform(mean_filled)
+    mean_filled = series.apply_fills(split.withColumn("target", yes_no_flag("rain_tomorrow")), fills)
+    return preparation, preparation.transform(encoding.with_codes(mean_filled, "obs_id"))
 
 
 def feature_table(prepared: DataFrame) -> DataFrame:

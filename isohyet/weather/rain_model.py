@@ -5,21 +5,36 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isohyet.operators.encoding import OneHotEncoding
 from isohyet.operators.logistic import LogisticModel, fit_balanced
 from isohyet.operators.modes import ModeFill
 from isohyet.operators.scaling import Scaling
 from isohyet.operators.screening import screen
-from isohyet.operators.splitting import held_out_side, train_side
+from isohyet.operators.splitting import SIDE, TEST, TRAIN, held_out_side, train_side
+from isohyet.schema import MEASUREMENTS
 from isohyet.sources.outputs import Output
-from isohyet.weather.preparation import Preparation, feature_table, fit_and_prepare
+from isohyet.weather.preparation import CATEGORY_COLUMNS, SCALAR_FEATURES, Preparation, feature_table, fit_and_prepare
 from isohyet.weather.readings import REGION_DAY, station_faults
-from isohyet.workspace import materialize
+from isohyet.workspace import materialize_columnar
 
 # Rain is predicted when its probability exceeds this.
 RAIN_THRESHOLD = 0.5
 
+# Aggregates of scored features of both sides. The outcome counts are null where no model gave a probability.
+SIDE_SIZES = {"train_rows": f"count_if({SIDE} = '{TRAIN}')", "test_rows": f"count_if({SIDE} = '{TEST}')"}
+_TESTED = f"if(count(probability) > 0, count_if({SIDE} = '{TEST}' AND probability {{}} {RAIN_THRESHOLD}D AND {{}}), NULL)"
+TEST_OUTCOMES = {
+    "true_yes": _TESTED.format(">", "target = 1"),
+    "false_yes": _TESTED.format(">", "target = 0"),
+    "true_no": _TESTED.format("<=", "target = 0"),
+    "false_no": _TESTED.format("<=", "target = 1"),
+}
+
+# A larger value counts as infinite: sums of such values overflow, and a mean fill would pass that on to other rows.
+_LARGEST_MEASUREMENT = 1e150
+
 
 @dataclass(frozen=True)
 class RainModel:
@@ -31,13 +46,20 @@ class RainModel:
     @classmethod
     def train(cls, preparation: Preparation, features: DataFrame) -> RainModel:
         """Fit the class-balanced classifier on the train side of a stored feature table."""
-        values, names = preparation.feature_values(), preparation.feature_names()
-        return cls(preparation, fit_balanced(train_side(features), values, "target", names))
+        flag_counts = {f"{name}_flags": count for name, count in preparation.encoding.flag_counts.items()}
+        return cls(preparation, fit_balanced(train_side(features), SCALAR_FEATURES, "target", flag_counts))
+
+    def coefficient_table(self) -> DataFrame:
+        """``(feature_name, flag_position, coefficient)``; only the season and region flags have a position."""
+        flags = self.preparation.encoding.table.withColumn("feature", F.concat("source_column", F.lit("_flags")))
+        terms = self.classifier.terms(flags.sparkSession).join(flags, ["feature", "flag_position"], "left")
+        return terms.selectExpr("coalesce(feature_name, feature) AS feature_name", "flag_position", "coefficient")
 
     def predict(self, prepared: DataFrame) -> DataFrame:
-        """Add the ``probability`` of rain and the Yes or No ``prediction`` to prepared rows."""
-        scored = prepared.withColumn("probability", self.classifier.probability(self.preparation.feature_values()))
-        return scored.selectExpr("*", f"if(probability > {RAIN_THRESHOLD}D, 'Yes', 'No') AS prediction")
+        """Add the ``probability`` of rain and the Yes or No ``prediction``; nulls if the features give no number."""
+        scored = prepared.withColumn("probability", F.nanvl(self.classifier.probability(), F.lit(None)))
+        call = f"CASE probability > {RAIN_THRESHOLD}D WHEN true THEN 'Yes' WHEN false THEN 'No' END"
+        return scored.selectExpr("*", f"{call} AS prediction")
 
     def predict_held_out(self, features: DataFrame) -> DataFrame:
         """``(obs_id, actual, probability, prediction)`` for the test side of a feature table."""
@@ -45,12 +67,15 @@ class RainModel:
         return scored.selectExpr("obs_id", "if(target = 1, 'Yes', 'No') AS actual", "probability", "prediction")
 
     def screen(self, enriched: DataFrame) -> DataFrame:
-        """Quarantine readings of unknown stations, and those whose season or region the fit never saw."""
-        return screen(enriched, {**station_faults(), "unseen_category": self.preparation.encoding.is_unseen()})
+        """Quarantine readings with an unknown station, an unseen season or region, or an infinite measurement."""
+        encoding = self.preparation.encoding
+        overflows = F.greatest(*map(F.abs, MEASUREMENTS)) > _LARGEST_MEASUREMENT
+        faults = {**station_faults(), "unseen_category": encoding.is_unseen(), "infinite_measurement": overflows}
+        return screen(encoding.with_codes(enriched, "obs_id"), faults)
 
-    def score(self, enriched: DataFrame) -> DataFrame:
-        """Prepare and :meth:`predict` readings that :meth:`screen` accepts. Works on streams too."""
-        return self.predict(self.preparation.transform(enriched))
+    def score(self, screened: DataFrame) -> DataFrame:
+        """Prepare and :meth:`predict` readings from :meth:`screen`. Works on streams too."""
+        return self.predict(self.preparation.transform(screened))
 
 
 class ModelStore:
@@ -79,14 +104,11 @@ class ModelStore:
         return RainModel(self.load_preparation(saved["preparation_version"]), LogisticModel(**saved["model"]))
 
     def save_preparation(self, preparation: Preparation) -> None:
-        """Save the region-and-day modes as Parquet, since they grow with the history, and the rest as JSON."""
-        state = {
-            "categories": preparation.encoding.categories,
-            "scaling": preparation.scaling.moments,
-            "overall_modes": preparation.modes.overall,
-        }
+        """Save categories and region-and-day modes as Parquet, since they grow with the data, and the rest as JSON."""
+        state = {"scaling": preparation.scaling.moments, "overall_modes": preparation.modes.overall}
 
         def write(folder: str) -> None:
+            preparation.encoding.table.write.parquet(f"{folder}/categories")
             preparation.modes.group_modes().write.parquet(f"{folder}/group_modes")
             self._preparations.files.write_json(f"{folder}/state.json", state)
 
@@ -99,7 +121,8 @@ class ModelStore:
         state = store.files.read_json(f"{folder}/state.json")
         group_modes = store.spark.read.parquet(f"{folder}/group_modes")
         modes = ModeFill.from_tables(group_modes, REGION_DAY, state["overall_modes"])
-        return Preparation(OneHotEncoding(state["categories"]), Scaling(state["scaling"]), modes)
+        encoding = OneHotEncoding(store.spark.read.parquet(f"{folder}/categories"), CATEGORY_COLUMNS)
+        return Preparation(encoding, Scaling(state["scaling"]), modes)
 
     def save_classifier(self, classifier: LogisticModel) -> None:
         """Save a classifier, with its feature names, as belonging to the newest saved preparation."""
@@ -110,7 +133,7 @@ class ModelStore:
 def train_and_save(enriched: DataFrame, folder: str) -> tuple[RainModel, DataFrame]:
     """Fit and save a whole model on labelled readings; return it with the features of both sides."""
     preparation, prepared = fit_and_prepare(enriched)
-    features = materialize(feature_table(prepared))
+    features = materialize_columnar(feature_table(prepared), partition_by=[SIDE])
     model = RainModel.train(preparation, features)
     ModelStore(enriched.sparkSession, folder).save(model)
     return model, features

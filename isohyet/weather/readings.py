@@ -18,7 +18,7 @@ from isohyet.schema import CLASSES, MEAN_FILLED, READING_COLUMNS
 from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_observations
 from isohyet.weather.directory import IS_KNOWN_STATION, StationDirectory
-from isohyet.workspace import concurrently, spread_if_small
+from isohyet.workspace import concurrently
 
 IS_LABELLED = f"rain_tomorrow IN {CLASSES}"
 RAIN_TOTALS = {"readings": "count(*)", "rainy": "count_if(rain_tomorrow = 'Yes')"}
@@ -53,9 +53,11 @@ def with_season(readings: DataFrame) -> DataFrame:
     return readings.withColumn("season", season_of("obs_date"))
 
 
-def by_region_and_day(readings: DataFrame, directory: StationDirectory, columns: Sequence[str]) -> DataFrame:
+def by_region_and_day(
+    readings: DataFrame, directory: StationDirectory, columns: Sequence[str], *, reused: bool = False
+) -> DataFrame:
     """``(obs_id, region, obs_date, *columns)`` of every reading; unknown stations have no region."""
-    return select_columns(directory.resolve(readings), ["obs_id", *REGION_DAY, *columns])
+    return directory.locate(readings, ["obs_id", *REGION_DAY, *columns], reused=reused)
 
 
 def enrich(readings: DataFrame, directory: StationDirectory) -> DataFrame:
@@ -106,6 +108,6 @@ def write_enriched(readings: DataFrame, directory: StationDirectory, folder: str
         if before != after:
             raise RuntimeError(f"Enrichment turned {before} readings into {after}.")
 
-    enriched = enrich(spread_if_small(targeted, "obs_id"), directory)
+    enriched = enrich(targeted, directory)
     screened = screen(enriched, {"invalid_target": F.expr(f"NOT {IS_LABELLED}"), **station_faults()})
     return accepted(enriched_table(spark, folder).write(screened, partition_by=[OUTCOME], audit=require_same_count))

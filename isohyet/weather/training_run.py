@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +32,15 @@ class TrainingRun:
         self.confusion_matrix = Table(spark, f"{folder}/confusion_matrix")
         self.report = Table(spark, f"{folder}/class_report")
 
-    def resume(self, inputs: Mapping[str, int], write_enriched: Callable[[], DataFrame]) -> DataFrame:
+    def resume(self, inputs: str, write_enriched: Callable[[], DataFrame]) -> DataFrame:
         """Run whichever stages are not committed yet, and return the report.
 
-        ``inputs`` gives the size of each input table. If they have changed since the run began, its
+        ``inputs`` is a digest of the input files. If they have changed since the run began, its
         finished stages are stale and it is refused.
         """
         record = Output(self.spark, f"{self.folder}/inputs")
-        recorded_in = record.commit(lambda folder: record.files.write_json(f"{folder}/sizes.json", inputs), version=0)
-        if record.files.read_json(f"{recorded_in}/sizes.json") != inputs:
+        recorded_in = record.commit(lambda folder: record.files.write_json(f"{folder}/digest.json", inputs), version=0)
+        if record.files.read_json(f"{recorded_in}/digest.json") != inputs:
             raise ValueError(f"The run in {self.folder} began on other data. Use a new folder to train on this.")
 
         if all(table.versions() for table in (self.accuracy, self.confusion_matrix, self.report)):

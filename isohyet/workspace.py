@@ -8,20 +8,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-FEW_PARTITIONS = 2
-_SPREAD_PARTITIONS = 8
-_NEIGHBOUR_BITS = 10
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -50,31 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columnar(rows: DataFrame) -> DataFrame:
+def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: for large tables whose readers each need a few columns."""
     spark = rows.sparkSession
     path = job_folder(spark, "intermediate")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a table lies in just one or two partitions, so that no group of its rows can outgrow a task."""
-    return rows.rdd.getNumPartitions() <= FEW_PARTITIONS
-
-
-def spread_if_small(rows: DataFrame, row_id: str, *, reused: bool = False) -> DataFrame:
-    """Let several cores share costly work on a table that :func:`is_small`; leave others alone.
-
-    Neighbouring ids stay together, so that tasks still pre-aggregate well. Pass ``reused`` if the
-    result will be read more than once.
-    """
-    if not is_small(rows):
-        return rows
-    spread = rows.repartition(_SPREAD_PARTITIONS, F.shiftright(row_id, _NEIGHBOUR_BITS))
-    return materialize(spread) if reused else spread
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -9,7 +9,6 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from isohyet import workspace
 from isohyet.operators import gap_filling, ordering
 from isohyet.session import build_session
 from tests.support import made_up_tables
@@ -37,14 +36,25 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,7 +71,6 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, many slices and many blocks."""
     monkeypatch.setattr(ordering, "SLICE_ROWS", 100)
-    monkeypatch.setattr(workspace, "FEW_PARTITIONS", 0)
     monkeypatch.setattr(gap_filling, "BLOCK_BITS", 2)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

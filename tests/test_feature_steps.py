@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
-from isohyet.operators import splitting
+from isohyet.operators import gap_filling, splitting
 from isohyet.operators.encoding import OneHotEncoding, with_category_codes
 from isohyet.operators.gap_filling import DailySeries
 from isohyet.operators.modes import ModeFill, ValueCounts
@@ -100,18 +100,26 @@ def test_codes_follow_code_point_order(spark):
 
 def test_flags_drop_the_first_category_and_put_null_last(spark):
     rows = frame(spark, "zone string", [("North-East",), ("Bay",), (None,), ("far west",)])
-    flagged = OneHotEncoding.fit(rows, ["zone"]).with_flag_columns(rows)
+    flagged = OneHotEncoding.fit(rows, ["zone"]).with_flag_columns(rows, "zone")
     assert flagged.columns == ["zone", "zone_North_East", "zone_far_west", "zone_null"]
     assert tuples(flagged) == [(None, 0, 0, 1), ("Bay", 0, 0, 0), ("North-East", 1, 0, 0), ("far west", 0, 1, 0)]
 
 
 @pytest.mark.parametrize("unseen", ["Cape", None])
 def test_an_unseen_category_is_refused(spark, unseen):
-    encoding = OneHotEncoding({"zone": ["Bay", "Hill"]})
+    encoding = OneHotEncoding.fit(frame(spark, "zone string", [("Bay",), ("Hill",)]), ["zone"])
     later = frame(spark, "zone string", [("Bay",), (unseen,)])
-    assert tuples(later.where(encoding.is_unseen())) == [(unseen,)]
+    assert tuples(encoding.with_codes(later, "zone").where(encoding.is_unseen()), "zone") == [(unseen,)]
     with pytest.raises(SparkRuntimeException, match=f'Unseen category "{unseen or "null"}" in zone'):
-        encoding.with_flag_columns(later).collect()
+        encoding.with_flag_columns(later, "zone").collect()
+
+
+def test_there_may_be_any_number_of_categories(spark):
+    rows = spark.range(10_500).selectExpr("id", "format_string('zone %05d', id) AS zone")
+    encoding = OneHotEncoding.fit(rows, ["zone"])
+    flagged = encoding.with_flag_arrays(rows.where("id IN (0, 1, 10499)"), "id")
+    summary = flagged.selectExpr("id", "size(zone_flags)", "array_position(zone_flags, 1D)")
+    assert tuples(summary) == [(0, 10_499, 0), (1, 10_499, 1), (10_499, 10_499, 10_499)]
 
 
 def test_flag_columns_carry_the_listed_names(spark, small_dir):
@@ -161,12 +169,21 @@ def test_fills_equal_those_of_pandas(spark, entries):
         SERIES.backward_fill: placed.groupby("region").v.bfill(),
         SERIES.mean_fill: placed.v.fillna(day_means).groupby(placed.region).ffill().groupby(placed.region).bfill(),
     }
-    # Ids far apart put the rows of one day into several blocks.
     rows = series(spark, entries).selectExpr("(id - 9) * 50000 AS id", "region", "day", "v")
     for fill, filled in expected.items():
         assert values(fill(rows)) == [None if pd.isna(v) else pytest.approx(v) for v in table.v.fillna(filled)]
 
 
+@pytest.mark.parametrize("spacing", ["xxhash64(id)", "id", "if(id = 0, 4611686018427387904, id)"])
+def test_blocks_follow_the_rows_of_a_day_and_not_the_spacing_of_its_ids(spark, monkeypatch, spacing):
+    monkeypatch.setattr(gap_filling, "BLOCK_BITS", 8)
+    day = "date_add('2024-01-01', if(id < 3000, 0, int(id % 30) + 1))"
+    rows = spark.range(6_000).selectExpr(f"{spacing} AS id", "'A' AS region", f"{day} AS day", "1D AS v")
+    blocked, per_block = SERIES.cut_into_blocks(rows)
+    assert per_block.count() < 30 + 60
+    assert max(size for *_, size in blocked.groupBy("day", "_block").count().collect()) <= 256
+
+
 def test_filling_twice_changes_nothing_more(spark):
     once = SERIES.forward_fill(series(spark, [("A", 0, None), ("A", 1, 2), ("A", 3, None), ("A", None, None)]))
     assert values(once) == values(SERIES.forward_fill(once)) == [None, 2, 2, None]

@@ -96,6 +96,7 @@ STATEMENTS = {
     imputation.impute_group_mean_fill: imputation_sql.MEAN_FILLED_READINGS,
     imputation.impute_without_lookahead: imputation_sql.FILLED_WITHOUT_LOOKAHEAD,
     imputation.imputation_tier_counts: imputation_sql.TIER_COUNTS,
+    imputation.mode_imputation_value_counts: imputation_sql.MODE_FILL_VALUE_COUNTS,
     forecasts.forecast_accuracy: forecasts_sql.ACCURACY,
     forecasts.forecast_confusion_matrix: forecasts_sql.CONFUSION_MATRICES,
     forecasts.forecast_classification_report: forecasts_sql.CLASSIFICATION_REPORTS,

@@ -10,7 +10,7 @@ from isohyet.operators.scaling import scaling_statistics
 from isohyet.plans import climate, features, imputation, profiling, stations
 from isohyet.schema import MEASUREMENTS
 from isohyet.sources.tables import read_observations
-from tests.support.frames import plan_of
+from tests.support.frames import plan_of, session_settings
 
 
 def steps(rows, name):
@@ -32,6 +32,25 @@ def test_readings_are_not_shuffled_while_the_lookups_are_small(spark, small_dir,
     assert (steps(result, "Scan parquet"), steps(result, "Exchange")) == (1, 0)
 
 
+@pytest.mark.parametrize(
+    "job", [imputation.impute_group_mode, imputation.impute_group_mean_fill, imputation.forward_fill_by_region]
+)
+def test_a_fill_shuffles_the_readings_by_station_once_if_the_directory_is_large(spark, small_dir, job):
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = executions.executionsList().takeRight(50)
+        return {recent.apply(at).executionId(): recent.apply(at).physicalPlanDescription() for at in range(recent.size())}
+
+    earlier = plans()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job(spark, small_dir).write.format("noop").mode("append").save()
+    own = [plan for number, plan in plans().items() if number not in earlier]
+    (by_station,) = [plan for plan in own if "observations.parquet" in plan and "hashpartitioning(raw_station" in plan]
+    assert "latitude" not in by_station
+
+
 @pytest.mark.parametrize(
     "operator", [null_counts, scaling_statistics, lambda rows, names: ValueCounts.of(rows, ["station"], names).table]
 )
