@@ -27,7 +27,8 @@ class Lookup:
 
     It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold`` (64 MB
     if that is not set), so the facts are not shuffled at all. Otherwise both sides are shuffled,
-    and every key that holds a large share of the facts is spread over many tasks.
+    and every key that holds a large share of the facts is spread over many tasks. In an inner join,
+    so is a key that holds a large share of the dimension.
     """
 
     def __init__(
@@ -51,6 +52,7 @@ class Lookup:
         self.figures = self.rows.select(*named({"bytes": _size_sql(rows.schema), **(figures or {})})).collect()[0]
         self.is_broadcast = self.figures.bytes <= broadcast_limit(spark)
         self._history = history
+        self._unique_keys = unique_keys
         # A hash join spares sorting the facts, but holds a task's share of the dimension in memory.
         # Only unique keys guarantee that the shares are even.
         share_fits = unique_keys and self.figures.bytes <= HASH_TABLE_BYTES * _shuffle_partitions(spark)
@@ -66,17 +68,31 @@ class Lookup:
         return self._salted_join(facts, hot_keys(traffic, self.keys), row_id, how)
 
     def _salted_join(self, facts: DataFrame, hot: DataFrame, row_id: str, how: str) -> DataFrame:
-        def salted(rows: DataFrame, salt: str) -> DataFrame:
+        keys, dimension = [*self.keys, "_salt"], self.rows
+        if not self._unique_keys and how == "inner":
+            crowded, content = hot_keys(dimension, self.keys), quoted_list(dimension.columns)
+            dimension, facts = self._split(dimension, facts, crowded, content, "_share")
+            keys.append("_share")
+        facts, dimension = self._split(facts, dimension, hot, quoted(row_id), "_salt")
+        return facts.join(dimension.hint(self._strategy), keys, how).drop("_salt", "_share")
+
+    def _split(
+        self, dealt: DataFrame, copied: DataFrame, hot: DataFrame, dealt_by: str, piece: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Deal one side's rows of each hot key over its pieces, and copy the other side's rows to all of them."""
+
+        def with_piece(rows: DataFrame, number: str) -> DataFrame:
             marked = rows.withColumn("_key_hash", _key_hash(self.keys)).join(F.broadcast(hot), "_key_hash", "left")
-            return marked.selectExpr(*map(quoted, rows.columns), f"{salt} AS _salt")
+            return marked.selectExpr(*map(quoted, rows.columns), f"{number} AS {piece}")
 
-        # The salt is a hash and not a random number, so a retried task sends each row the same way.
+        # The piece is a hash and not a random number, so a retried task sends each row the same way.
         # Null keys match nothing and may go anywhere.
-        spread = f"xxhash64({quoted(row_id)})"
+        spread = f"xxhash64({dealt_by})"
         unmatched = " OR ".join(f"{quoted(key)} IS NULL" for key in self.keys)
-        left = salted(facts, f"if({unmatched}, {spread}, pmod({spread}, coalesce(_pieces, 1)))")
-        right = salted(self.rows, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
-        return left.join(right.hint(self._strategy), [*self.keys, "_salt"], how).drop("_salt")
+        return (
+            with_piece(dealt, f"if({unmatched}, {spread}, pmod({spread}, coalesce(_pieces, 1)))"),
+            with_piece(copied, "explode(sequence(0L, coalesce(_pieces, 1) - 1))"),
+        )
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from isohyet.operators import spatial
 from isohyet.operators.polygons import RINGS_TYPE, to_wgs84
 from isohyet.operators.spatial import containing_polygons, join_within
 from isohyet.plans.layers import align_polygon_crs
-from tests.support.frames import frame, tuples
+from tests.support.frames import frame, session_settings, tuples
 from tests.support.geometry import box, contains, to_mercator
 
 
@@ -76,3 +78,15 @@ def test_mercator_metres_come_back_as_degrees(spark):
 def test_strict_alignment_stops_at_an_unsupported_system(spark, awkward_dir):
     with pytest.raises(SparkRuntimeException, match="Unsupported coordinate system: SITE:GRID"):
         align_polygon_crs(spark, awkward_dir, strict=True).collect()
+
+
+def test_a_cell_with_a_third_of_the_polygons_is_spread_over_the_tasks(spark, as_if_large, monkeypatch):
+    corners = [0 if number % 3 == 0 else number for number in range(3_000)]
+    outlines = [(number, [box(x + 0.1, 0.1, x + 0.9, 0.9)]) for number, x in enumerate(corners)]
+    layer = frame(spark, f"polygon int, rings {RINGS_TYPE}", outlines)
+    places = frame(spark, "id int, x double, y double", [(x, x + 0.5, 0.5) for x in set(corners)])
+    monkeypatch.setattr(spatial, "_strictly_inside", lambda candidates, _: candidates)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}):
+        per_task = containing_polygons(places, layer, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in per_task) == 3_000
+    assert max(size for _, size in per_task) < 2 * 3_000 / 20
