@@ -6,8 +6,10 @@ order; every slice is scanned on its own and then corrected by a summary of the
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from isohyet.workspace import materialize
 # About the most rows that one task scans in order.
 SLICE_ROWS = 500_000
 
+_BUCKETS_PER_DOUBLING = 16
+
 
 def first_rows(rows: DataFrame, row_id: str, count: int, name: str = "row_position") -> DataFrame:
     """The ``count`` rows with the lowest ids, numbered from 1.
@@ -29,6 +33,24 @@ def first_rows(rows: DataFrame, row_id: str, count: int, name: str = "row_positi
     return chosen.select(F.row_number().over(Window.orderBy(row_id)).alias(name), "*")
 
 
+def covering_ranges(rows: DataFrame, row_id: str, count: int = 64) -> list[tuple[int, int]]:
+    """At most ``count`` inclusive ranges that hold all the integer ids, and leave out the widest gaps between them.
+
+    Ids are bucketed by the logarithm of their distance from the median, which gives at most about
+    2,000 buckets and a stray id a range of its own.
+    """
+    median = rows.agg(F.percentile_approx(row_id, 0.5)).collect()[0][0] or 0
+    distance = F.col(row_id).cast("double") - median
+    bucket = F.signum(distance) * F.floor(_BUCKETS_PER_DOUBLING * F.log2(1 + F.abs(distance)))
+    buckets = sorted(row[1:] for row in rows.dropna(subset=row_id).groupBy(bucket).agg(F.min(row_id), F.max(row_id)).collect())
+    if not buckets:
+        return []
+    gaps = [(before, after) for (_, before), (after, _) in pairwise(buckets) if after - before > 1]
+    widest = sorted(heapq.nlargest(count - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [buckets[0][0], *chain.from_iterable(widest), buckets[-1][1]]
+    return list(zip(ends[::2], ends[1::2], strict=True))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add each row's place in the sort order, as a bigint without gaps. The order should have no ties."""
     local_ids = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

@@ -24,9 +24,9 @@ class FileSystem:
         """The paths that match a pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or []]
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
+    def rename(self, path: str, target: str) -> None:
+        """Rename a folder in one step. If the target exists, it keeps its content and the folder may land inside it."""
+        self._files.rename(self._path(path), self._path(target))
 
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a new file. An existing one is an error, never replaced."""

@@ -1,15 +1,15 @@
 """Job outputs that survive reruns and crashes.
 
 Every write goes into a new folder, ``<path>/table_version=<n>/attempt=<id>``, which counts only
-once it holds a commit marker. Readers therefore never see half a write, a repeated write doubles
-nothing, and nothing is ever overwritten or deleted.
+once the version's one commit marker names it. Readers therefore never see half a write, a repeated
+write doubles nothing, and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,11 @@ from isohyet.sources.files import FileSystem, escape_glob
 _VERSION = "table_version"
 _MARKER = "_COMMITTED"
 _SCHEMA_FILE = "_schema.json"
+_PART = "table_part"
+_PARTS_FILE = "_parts.json"
+
+# Folder names give every stored row these columns, so no table may have its own.
+STORAGE_COLUMNS = (_VERSION, "attempt")
 
 
 class Output:
@@ -32,9 +37,9 @@ class Output:
 
     def versions(self, only: int | None = None) -> dict[int, str]:
         """The folder of each committed version, oldest first. Asking for ``only`` one lists no others."""
-        markers = self.files.glob(f"{escape_glob(self.path)}/{_VERSION}={'*' if only is None else only}/*/{_MARKER}")
-        found = (re.search(rf"/({_VERSION}=(\d+)/attempt=\w+)/{_MARKER}$", marker) for marker in markers)
-        return dict(sorted((int(match[2]), f"{self.path}/{match[1]}") for match in found))
+        markers = self.files.glob(f"{escape_glob(self.path)}/{_VERSION}={'*' if only is None else only}/{_MARKER}/attempt=*")
+        found = (re.search(rf"/({_VERSION}=(\d+))/{_MARKER}/(attempt=\w+)$", marker) for marker in markers)
+        return dict(sorted((int(match[2]), f"{self.path}/{match[1]}/{match[3]}") for match in found))
 
     def latest_folder(self) -> str:
         """The folder of the newest committed version."""
@@ -45,16 +50,19 @@ class Output:
         """Let ``write`` fill a new folder, commit it as the next version, and return the folder.
 
         A ``version`` that is given and already committed is left as it is, which makes a replayed
-        streaming batch harmless.
+        streaming batch harmless. A writer that loses the next number to another one writes again.
         """
         committed = self.versions(only=version)
         if version in committed:
             return committed[version]
         number = max(committed, default=-1) + 1 if version is None else version
-        folder = f"{self.path}/{_VERSION}={number}/attempt={uuid.uuid4().hex}"
-        write(folder)
-        self.files.create(f"{folder}/{_MARKER}")
-        return folder
+        home, attempt = f"{self.path}/{_VERSION}={number}", f"attempt={uuid.uuid4().hex}"
+        write(f"{home}/{attempt}")
+        # The marker appears whole and only once, because a rename never replaces a folder that has content.
+        self.files.create(f"{home}/_{attempt}/{attempt}")
+        self.files.rename(f"{home}/_{attempt}", f"{home}/{_MARKER}")
+        winner = self._existing_versions(only=number)[number]
+        return winner if winner.endswith(attempt) else self.commit(write, version)
 
     def _existing_versions(self, only: int | None = None) -> dict[int, str]:
         versions = self.versions(only)
@@ -94,10 +102,9 @@ class Table(Output):
         """The rows of the version just before the given one, which must exist; ``None`` before version 0."""
         return self._read(list(self._existing_versions(only=version - 1).values())) if version else None
 
-    def appended(self, before: int | None = None) -> DataFrame:
-        """The rows of all versions, or of those ``before`` a given one."""
-        versions = self._existing_versions()
-        return self._read([folder for number, folder in versions.items() if before is None or number < before])
+    def appended(self) -> DataFrame:
+        """The rows of all versions."""
+        return self._read(list(self._existing_versions().values()))
 
     def _read(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         return self._scan(folders, schema).drop(_VERSION)
@@ -112,31 +119,58 @@ class Table(Output):
 class KeyedTable(Table):
     """A table with one current row per key, of which a version holds only the rows that it changes.
 
-    Every ``snapshot_every``-th version is written whole, so a reader never merges more than that many.
+    Rows are stored by ``part``, a SQL expression with few values that never changes for a key, such as
+    its month. Each version notes which folders make up each part. A part that has come to lie in
+    ``merge_after`` folders is rewritten on its own. Without ``keys``, rows are only ever added.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], part: str = "0", merge_after: int = 32):
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Commit new and changed rows. Versions must count up from 0, as the batches of a stream do."""
-        if version and version % self.snapshot_every == 0:
-            newer = with_sql(rows, {_VERSION: f"{version}L"})
-            rows = self._newest_per_key(self._scan(self._live_folders()).unionByName(newer))
-        self.write(rows, version)
+        self._part = f"coalesce(string({part}), 'none')"
+        self._merge_after = merge_after
+
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Commit new and changed rows and return them as stored. Versions must count up from 0, as batches do."""
+        live = self._parts(version - 1) if version else {}
+        merged = {part: live.pop(part) for part in list(live) if len(live[part]) >= self._merge_after}
+        stored = with_sql(rows, {_PART: self._part, "_is_new": "true"})
+        if merged:
+            older = with_sql(self._scan_parts(merged, stored.schema), {"_is_new": "false"})
+            stored = self._newest_per_key(older.unionByName(with_sql(stored, {_VERSION: f"{version}L"})))
 
-    def current(self) -> DataFrame:
-        """For every key, its row in the newest version that has it."""
-        folders = self._live_folders()
-        return self._read(folders) if len(folders) == 1 else self._newest_per_key(self._scan(folders))
-
-    def _live_folders(self) -> list[str]:
-        versions = self._existing_versions()
-        last_snapshot = max(versions) // self.snapshot_every * self.snapshot_every
-        return [folder for number, folder in versions.items() if number >= last_snapshot]
+        def write_files(folder: str) -> None:
+            stored.write.partitionBy(_PART).parquet(folder)
+            parts = (path.rpartition("=")[2] for path in self.files.glob(f"{escape_glob(folder)}/{_PART}=*"))
+            added = {part: [*live.get(part, []), folder.removeprefix(self.path)] for part in parts}
+            self.files.write_json(f"{folder}/{_PARTS_FILE}", live | added)
+            self.files.write_json(f"{folder}/{_SCHEMA_FILE}", stored.schema.jsonValue())
+
+        return self._read([self.commit(write_files, version)]).where("_is_new").drop(_PART, "_is_new")
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that some rows belong to."""
+        return {part for (part,) in rows.selectExpr(self._part).distinct().collect()}
+
+    def current(self, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """Every key's newest row, as of a version. Only the given parts are listed, and whole ones are not shuffled."""
+        version = max(self._existing_versions()) if version is None else version
+        live = {part: folders for part, folders in self._parts(version).items() if parts is None or part in parts}
+        rows = self._read([self._existing_versions(only=version)[version]]).limit(0)
+        if whole := {part: folders for part, folders in live.items() if len(folders) == 1}:
+            rows = rows.union(self._scan_parts(whole, rows.schema).drop(_VERSION))
+        if scattered := {part: folders for part, folders in live.items() if len(folders) > 1}:
+            rows = rows.union(self._newest_per_key(self._scan_parts(scattered, rows.schema)))
+        return rows.drop(_PART, "_is_new")
+
+    def _parts(self, version: int) -> dict[str, list[str]]:
+        return self.files.read_json(f"{self._existing_versions(only=version)[version]}/{_PARTS_FILE}")
+
+    def _scan_parts(self, parts: dict[str, list[str]], schema: StructType) -> DataFrame:
+        return self._scan([f"{self.path}{folder}/{_PART}={part}" for part in parts for folder in parts[part]], schema)
 
     def _newest_per_key(self, versioned: DataFrame) -> DataFrame:
+        if not self.keys:
+            return versioned.drop(_VERSION)
         age = f"row_number() OVER {window_sql(self.keys, [_VERSION], descending=True)}"
         return with_sql(versioned, {"_age": age}).where("_age = 1").drop(_VERSION, "_age")

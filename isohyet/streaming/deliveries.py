@@ -33,8 +33,8 @@ class DeliveryStream(StreamingJob):
         self._parsed = Table(spark, f"{folder}/deliveries")
         self._receipts = Table(spark, f"{folder}/receipts")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"deliveries": stream.writeStream.foreachBatch(self.add_batch)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.add_batch)
 
     def add_batch(self, scan: DataFrame, batch_id: int) -> None:
         """Parse and commit the files of one batch, unless a run before a restart already has."""

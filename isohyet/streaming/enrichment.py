@@ -3,35 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from isohyet.operators.screening import accepted, quarantined, screen
 from isohyet.sources.tables import read_observations, stream_observations
-from isohyet.streaming.job import StreamingJob
+from isohyet.streaming.job import ScreeningStream
 from isohyet.weather.directory import StationDirectory
 from isohyet.weather.readings import enrich, station_faults
 from isohyet.workspace import job_folder
 
 
-class EnrichmentStream(StreamingJob):
-    """Appends readings of known stations, labelled or not, to one table and the others to a quarantine."""
+class EnrichmentStream(ScreeningStream):
+    """Accepts the readings of known stations, labelled or not, and quarantines the others."""
+
+    table = "enriched"
 
     def __init__(self, spark: SparkSession, folder: str, directory: StationDirectory):
         super().__init__(spark, folder)
         self._directory = directory
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        screened = screen(enrich(stream, self._directory), station_faults())
-        outputs = {"enriched": accepted(screened), "quarantine": quarantined(screened)}
-        return {name: self._append_to(name, rows) for name, rows in outputs.items()}
+    def screen(self, readings: DataFrame) -> DataFrame:
+        return screen(enrich(readings, self._directory), station_faults())
 
     def enriched(self) -> DataFrame:
         """All readings of known stations so far."""
-        return self._appended("enriched")
+        return accepted(self.screened())
 
     def quarantine(self) -> DataFrame:
         """All other readings so far, with the reason."""
-        return self._appended("quarantine")
+        return quarantined(self.screened())
 
 
 def stream_enrich_observations(

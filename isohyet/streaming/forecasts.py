@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from isohyet.operators.metrics import confusion_cells
+from isohyet.operators.ordering import covering_ranges
 from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_observations, stream_table
 from isohyet.streaming.job import StreamingJob
@@ -18,7 +19,7 @@ class ForecastConfusionStream(StreamingJob):
     """Adds each batch of forecasts to running counts by forecaster, month, actual and forecast class.
 
     A stream-static join would read the whole history for every batch. Working batch by batch lets
-    the range of ids in the batch be pushed into the scan of the readings.
+    the ranges of ids that the batch touches be pushed into the scan of the readings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, readings: DataFrame):
@@ -26,13 +27,13 @@ class ForecastConfusionStream(StreamingJob):
         self._readings = readings.withColumn("month_start", F.trunc("obs_date", "month"))
         self._totals = Table(spark, f"{folder}/confusion")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"confusion": stream.writeStream.foreachBatch(self.add_batch)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.add_batch)
 
     def add_batch(self, forecasts: DataFrame, batch_id: int) -> None:
         """Commit the totals after this batch. They build on earlier versions only, so replays are safe."""
-        lowest, highest = forecasts.agg(F.min("obs_id"), F.max("obs_id")).first()
-        concerned = self._readings.where(F.col("obs_id").between(F.lit(lowest), F.lit(highest)))
+        ranges = (f"obs_id BETWEEN {low}L AND {high}L" for low, high in covering_ranges(forecasts, "obs_id"))
+        concerned = self._readings.where(" OR ".join(["false", *ranges]))
         cells = forecast_cells(forecasts, concerned, by=["month_start"])
         earlier = self._totals.previous(batch_id)
         if earlier is not None:

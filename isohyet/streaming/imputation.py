@@ -16,6 +16,8 @@ from isohyet.weather.directory import StationDirectory
 from isohyet.weather.readings import SIDE_REGION_SERIES, by_region_and_day, split_labelled
 from isohyet.workspace import job_folder
 
+_MONTH = "100 * year(obs_date) + month(obs_date)"
+
 
 class ImputationStream(StreamingJob):
     """After every batch, holds the mean fill of all labelled readings received so far.
@@ -23,41 +25,38 @@ class ImputationStream(StreamingJob):
     A late reading changes its day's mean, and with it every gap that the day's values were carried
     into. The job keeps the readings as received, and a mergeable summary of each day with its
     fills. A batch upserts its own rows and the gap rows of those days whose fills it changed.
+    Rows are stored by month, so no other months are listed, read or written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, directory: StationDirectory):
         super().__init__(spark, folder)
         self._directory = directory
         self._series = SIDE_REGION_SERIES
-        self._received = Table(spark, f"{folder}/received")
+        self._received = KeyedTable(spark, f"{folder}/received", [], _MONTH)
         self._days = Table(spark, f"{folder}/days")
-        self._imputed = KeyedTable(spark, f"{folder}/imputed", ["obs_id"])
+        self._imputed = KeyedTable(spark, f"{folder}/imputed", ["obs_id"], _MONTH)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"imputed": stream.writeStream.foreachBatch(self.add_batch)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.add_batch)
 
     def add_batch(self, readings: DataFrame, batch_id: int) -> None:
         """Commit the three tables in turn. Each builds on earlier versions only, so replays are safe."""
         series = self._series
         placed = by_region_and_day(split_labelled(readings), self._directory, [SIDE, *MEAN_FILLED])
-        # Sorted by date, so that later batches can skip the parts of the history that they leave alone.
-        new_rows = self._received.write(placed.sortWithinPartitions(series.day), batch_id)
+        new_rows = self._received.upsert(placed, batch_id)
         days = self._update_days(new_rows, batch_id)
 
         candidates = new_rows.selectExpr("*", "true AS is_new")
-        if days.figures.first_revised is not None:
-            earlier_gaps = (
-                self._received.appended(before=batch_id)
-                .where(F.col(series.day).between(days.figures.first_revised, days.figures.last_revised))
-                .where(" OR ".join(f"{name} IS NULL" for name in series.columns))
-            )
+        if batch_id and (revised_months := self._received.parts_of(days.rows.where("is_revised"))):
+            earlier = self._received.current(revised_months, batch_id - 1)
+            earlier_gaps = earlier.where(" OR ".join(f"{name} IS NULL" for name in series.columns))
             candidates = candidates.unionByName(earlier_gaps.selectExpr("*", "false AS is_new"))
         upserts = series.apply_fills(candidates, days).where("is_new OR is_revised")
-        self._imputed.upsert(upserts.select("obs_id", SIDE, *MEAN_FILLED), batch_id)
+        self._imputed.upsert(upserts.select("obs_id", SIDE, series.day, *MEAN_FILLED), batch_id)
 
     def imputed(self) -> DataFrame:
         """``(obs_id, side, *measurements)`` with the current fills."""
-        return self._imputed.current()
+        return self._imputed.current().drop(self._series.day)
 
     def _update_days(self, new_rows: DataFrame, batch_id: int) -> Lookup:
         """Merge the rows into the days, and return every day's fills and whether they have changed."""
@@ -73,9 +72,7 @@ class ImputationStream(StreamingJob):
         compared = days.join(before, series.keys, "left").selectExpr(
             *series.keys, *series.fill_names, f"coalesce(fills_before != {fills}, false) AS is_revised"
         )
-        revised_day = f"if(is_revised, {series.day}, NULL)"
-        revised_span = {"first_revised": f"min({revised_day})", "last_revised": f"max({revised_day})"}
-        return Lookup(compared, series.keys, figures=revised_span)
+        return Lookup(compared, series.keys)
 
 
 def stream_imputation_refresh(

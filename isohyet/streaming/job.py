@@ -1,4 +1,4 @@
-"""What all streaming jobs share: an output folder, a trigger and a checkpoint per query."""
+"""What all streaming jobs share: an output folder, a trigger and a checkpoint."""
 
 from __future__ import annotations
 
@@ -7,39 +7,52 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from isohyet.operators.screening import OUTCOME
+from isohyet.sources.tables import SCHEMAS
+
 
 class StreamingJob(ABC):
-    """One or more streaming queries over the same input that write into one folder."""
+    """One streaming query that writes into one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries, ready to start, by the name of their checkpoint."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's query, ready to start."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often (such as ``'1 minute'``), or else until all waiting input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
-            for name, writer in self.writers(stream).items()
-        ]
+        return self.writer(stream).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process all waiting input and return. If one query fails, the others are stopped too."""
-        queries = self.start(stream)
+        """Process all waiting input and return."""
+        query = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
+
+
+class ScreeningStream(StreamingJob):
+    """Appends each reading to one ``table`` that is partitioned by outcome, so every batch is read once.
+
+    Spark's file sink logs the files of each batch, which makes it exactly-once.
+    """
+
+    table: str
+
+    @abstractmethod
+    def screen(self, readings: DataFrame) -> DataFrame:
+        """The screened row of each reading."""
 
-    def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        """Spark's file sink logs the files of each batch, which makes it exactly-once."""
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        sink = self.screen(stream).writeStream.format("parquet").partitionBy(OUTCOME)
+        return sink.option("path", f"{self.folder}/{self.table}")
 
-    def _appended(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+    def screened(self) -> DataFrame:
+        """All rows so far. The schema is stated, as a sink without rows has no file to read it from."""
+        schema = self.screen(self.spark.createDataFrame([], SCHEMAS["observations"])).schema
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{self.table}")

@@ -3,42 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from isohyet.operators.screening import accepted, quarantined
+from isohyet.operators.screening import OUTCOME, REASON, accepted, quarantined
 from isohyet.sources.tables import read_observations, stream_observations
-from isohyet.streaming.job import StreamingJob
+from isohyet.streaming.job import ScreeningStream
 from isohyet.weather.directory import StationDirectory
 from isohyet.weather.rain_model import ModelStore, RainModel, train_and_save
-from isohyet.weather.readings import enrich, read_training_history
+from isohyet.weather.readings import ENRICHED_COLUMNS, enrich, read_training_history
 from isohyet.workspace import job_folder
 
 
-class ScoringStream(StreamingJob):
+class ScoringStream(ScreeningStream):
     """Appends a prediction for every reading that the model can score, and quarantines the rest.
 
     A gap in a measurement takes the train mean and not the region's mean that day, so that a
     prediction never depends on which other readings have arrived and never needs revising.
     """
 
+    table = "predictions"
+
     def __init__(self, spark: SparkSession, folder: str, directory: StationDirectory, model: RainModel):
         super().__init__(spark, folder)
         self._directory = directory
         self._model = model
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        screened = self._model.screen(enrich(stream, self._directory))
-        predictions = self._model.score(accepted(screened)).select("obs_id", "probability", "prediction")
-        outputs = {"predictions": predictions, "quarantine": quarantined(screened)}
-        return {name: self._append_to(name, rows) for name, rows in outputs.items()}
+    def screen(self, readings: DataFrame) -> DataFrame:
+        screened = self._model.screen(enrich(readings, self._directory))
+        reading = f"if({REASON} IS NULL, NULL, struct({', '.join(ENRICHED_COLUMNS)})) AS reading"
+        calls = (f"if({REASON} IS NULL, {name}, NULL) AS {name}" for name in ("probability", "prediction"))
+        return self._model.score(screened.selectExpr("*", reading)).selectExpr("obs_id", *calls, "reading", REASON, OUTCOME)
 
     def predictions(self) -> DataFrame:
         """``(obs_id, probability, prediction)`` of all readings scored so far."""
-        return self._appended("predictions")
+        return accepted(self.screened()).drop("reading")
 
     def quarantine(self) -> DataFrame:
-        """The readings so far that have an unknown station or an unseen category."""
-        return self._appended("quarantine")
+        """The readings so far that the model cannot score, as they were before preparation, with the reason."""
+        return quarantined(self.screened()).select("reading.*", REASON)
 
 
 def stream_rain_scoring(

@@ -1,8 +1,7 @@
-"""Running statistics of the readings, kept in Spark's state store and published as they change."""
+"""Running statistics of the readings, published as they change."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,74 +9,73 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from isohyet.functions.sqltext import named
+from isohyet.operators.modes import ValueCounts
 from isohyet.operators.reshaping import name_at, stack_by_position
 from isohyet.schema import MEAN_FILLED, MEASUREMENTS, MODE_FILLED
 from isohyet.sources.outputs import KeyedTable
-from isohyet.sources.tables import read_observations, stream_observations
+from isohyet.sources.tables import stream_observations
 from isohyet.streaming.job import StreamingJob
 from isohyet.weather.directory import StationDirectory
-from isohyet.weather.readings import REGION_DAY, enrich
-from isohyet.workspace import job_folder
+from isohyet.weather.readings import REGION_DAY, by_region_and_day, recode_rain_today
+from isohyet.workspace import job_folder, materialize
 
+_VALUE_KEYS = (*REGION_DAY, *MODE_FILLED, "_position")
+_SUMS = {
+    "row_count": "count(*)",
+    **{f"{name}_{total}": f"{total}({name})" for name in MEAN_FILLED for total in ("sum", "count")},
+}
 
-class AggregateStream(StreamingJob):
-    """A streaming aggregation whose changed groups are upserted into a table after every batch."""
 
-    keys: Sequence[str]
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/statistics", self.keys)
-
-    @abstractmethod
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """One row per value of :attr:`keys`."""
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"statistics": self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._upsert)}
-
-    def statistics(self) -> DataFrame:
-        """The current row of every group."""
-        return self._table.current()
-
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        if self._table.versions(only=batch_id):
-            # A replayed batch is already in the table, but the state advances only if its rows are read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self._table.upsert(changed, batch_id)
-
-
-class RegionDayStatisticsStream(AggregateStream):
+class RegionDayStatisticsStream(StreamingJob):
     """The means and modes that imputation needs, per region and day.
 
-    The state of a region's day is its sums and one count per code that it has seen, so it grows
-    with the number of different directions and cloud amounts, not with the number of readings.
+    The job keeps each day's sums, and a row with the count of each of its values. A batch adds to
+    those of the days that it touches, and takes only their modes anew.
     """
 
-    keys = REGION_DAY
-
     def __init__(self, spark: SparkSession, folder: str, directory: StationDirectory):
         super().__init__(spark, folder)
         self._directory = directory
+        self._values = KeyedTable(spark, f"{folder}/value_counts", _VALUE_KEYS, part="year(obs_date)")
+        self._days = KeyedTable(spark, f"{folder}/statistics", REGION_DAY, part="year(obs_date)")
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.add_batch)
+
+    def add_batch(self, readings: DataFrame, batch_id: int) -> None:
+        """Commit both tables in turn. Each builds on its earlier versions only, so replays are safe."""
+        rows = by_region_and_day(readings, self._directory, [*MEAN_FILLED, *MODE_FILLED], reused=True)
+        rows = recode_rain_today(rows).dropna(subset=list(REGION_DAY))
+        sums, values = rows.groupBy(*REGION_DAY).agg(*named(_SUMS)), ValueCounts.of(rows, REGION_DAY, MODE_FILLED).table
+        if batch_id:
+            touched = materialize(sums)
+            years = self._days.parts_of(touched)
+            earlier_sums, earlier_values = (
+                table.current(years, batch_id - 1).join(touched, list(REGION_DAY), "semi")
+                for table in (self._days, self._values)
+            )
+            sums, values = _added(touched, earlier_sums, REGION_DAY), _added(values, earlier_values, _VALUE_KEYS)
+        modes = ValueCounts(self._values.upsert(values, batch_id), REGION_DAY, MODE_FILLED).group_modes()
+        self._days.upsert(sums.join(modes.select(*REGION_DAY, *MODE_FILLED), list(REGION_DAY)), batch_id)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0, which ``mode`` would count apart.
-        categories = {name: f"{name} + 0" if name in MEASUREMENTS else name for name in MODE_FILLED}
-        figures = {
-            "row_count": "count(*)",
-            **{f"{name}_mean": f"avg({name})" for name in MEAN_FILLED},
-            **{f"{name}_mode": f"mode({value}, true)" for name, value in categories.items()},
-        }
-        return enrich(stream, self._directory).dropna(subset=list(self.keys)).groupBy(*self.keys).agg(*named(figures))
+    def statistics(self) -> DataFrame:
+        """The current row of every region and day."""
+        means = (f"try_divide({name}_sum, {name}_count) AS {name}_mean" for name in MEAN_FILLED)
+        modes = (f"{name} AS {name}_mode" for name in MODE_FILLED)
+        return self._days.current().selectExpr(*REGION_DAY, "row_count", *means, *modes)
 
 
-class MeasurementProfileStream(AggregateStream):
-    """Gaps, mean, spread and range of each measurement, per month."""
+class MeasurementProfileStream(StreamingJob):
+    """Gaps, mean, spread and range of each measurement, per month.
+
+    The figures live in Spark's state store, and those that change are upserted after every batch.
+    """
 
-    keys = ("month_start", "column_name")
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._table = KeyedTable(spark, f"{folder}/statistics", ["month_start", "column_name"])
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         figures = {
             "row_count": "count(*)",
             "null_count": "count(*) - count(value)",
@@ -89,14 +87,32 @@ class MeasurementProfileStream(AggregateStream):
         monthly = stream.withColumn("month_start", F.trunc("obs_date", "month"))
         values = stack_by_position(monthly, MEASUREMENTS, keep=["month_start"])
         profile = values.groupBy("month_start", "position").agg(*named(figures))
-        return profile.select("month_start", name_at(MEASUREMENTS), *figures)
+        profile = profile.select("month_start", name_at(MEASUREMENTS), *figures)
+        return profile.writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def statistics(self) -> DataFrame:
+        """The current row of every month and measurement."""
+        return self._table.current()
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        if self._table.versions(only=batch_id):
+            # A replayed batch is already in the table, but the state advances only if its rows are read.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._table.upsert(changed, batch_id)
+
+
+def _added(new: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of both tables' amounts, per key."""
+    amounts = {name: f"sum({name})" for name in new.columns if name not in keys}
+    return new.union(earlier.select(*new.columns)).groupBy(*keys).agg(*named(amounts))
 
 
 def stream_region_day_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the region-and-day means and modes up to date as readings arrive, late ones included."""
-    directory = StationDirectory.read_with_regions(spark, data_dir, history=read_observations(spark, data_dir))
+    directory = StationDirectory.read_with_regions(spark, data_dir)
     job = RegionDayStatisticsStream(spark, job_folder(spark, "region-day-stream", output_dir), directory)
     job.catch_up(stream_observations(spark, data_dir, files_per_batch))
     return job.statistics()

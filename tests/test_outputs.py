@@ -6,7 +6,7 @@ import pytest
 
 from isohyet import workspace
 from isohyet.sources.outputs import KeyedTable, Table
-from tests.support.frames import frame, tuples
+from tests.support.frames import frame, plan_of, tuples
 
 
 @pytest.fixture
@@ -24,17 +24,37 @@ def test_versions_read_as_snapshots_or_appends(table, rows):
     table.write(rows(("b", 2), (None, 2)))
     assert tuples(table.latest()) == [(None, 2), ("b", 2)]
     assert table.appended().count() == 5
-    assert table.previous(1).count() == table.appended(before=1).count() == 3
+    assert table.previous(1).count() == 3
     assert table.previous(0) is None
 
 
-def test_upserts_keep_the_newest_row_of_each_key_across_snapshots(spark, tmp_path, rows):
-    table, expected = KeyedTable(spark, str(tmp_path), ["kind"], snapshot_every=2), {}
+def test_upserts_keep_the_newest_row_of_each_key_across_merges(spark, tmp_path, rows):
+    table, expected = KeyedTable(spark, str(tmp_path), ["kind"], merge_after=2), {}
     for version, kinds in enumerate([["a", "b", None], ["b", None], ["c"], ["a"], ["c"]]):
         table.upsert(rows(*((kind, version) for kind in kinds)), version)
         expected.update(dict.fromkeys(kinds, version))
         assert tuples(table.current()) == tuples(rows(*expected.items()))
-    assert tuples(table.latest()) == tuples(table.current())
+    assert tuples(table.latest(), "kind", "value") == tuples(table.current())
+
+
+def test_only_the_part_that_keeps_changing_is_rewritten(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), ["kind"], part="ascii(kind)", merge_after=2)
+    for version, kinds in enumerate([["a1", "a2", "b", None], ["a1"], ["c"]]):
+        changed = rows(*((kind, version) for kind in kinds))
+        assert tuples(table.upsert(changed, version)) == tuples(changed)
+    assert tuples(table.latest(), "kind", "value") == [("a1", 1), ("a2", 0), ("c", 2)]
+    untouched = table.current(table.parts_of(rows(("b", 0), (None, 0))))
+    assert tuples(untouched) == [(None, 0), ("b", 0)] and "Exchange" not in plan_of(untouched)
+
+
+def test_the_slower_of_two_overlapping_writers_takes_the_next_version(table, rows):
+    def write_meanwhile(_):
+        if not table.versions():
+            table.write(rows(("quick", 1)))
+
+    table.write(rows(("slow", 2)), audit=write_meanwhile)
+    assert tuples(table.appended()) == [("quick", 1), ("slow", 2)]
+    assert tuples(table.latest()) == [("slow", 2)]
 
 
 def test_a_committed_version_is_not_written_again(table, rows):

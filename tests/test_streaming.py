@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from isohyet.operators.ordering import covering_ranges
 from isohyet.plans import deliveries_sql, imputation_sql
+from isohyet.plans.common_sql import LOCATED
 from isohyet.sources.outputs import Output, Table
 from isohyet.sources.tables import SCHEMAS, stream_observations
 from isohyet.streaming import final_results_sql
@@ -17,13 +20,15 @@ from isohyet.streaming.deliveries import DeliveryStream, stream_csv_ingest
 from isohyet.streaming.enrichment import stream_enrich_observations
 from isohyet.streaming.forecasts import stream_forecast_confusion
 from isohyet.streaming.imputation import stream_imputation_refresh
+from isohyet.streaming.scoring import stream_rain_scoring
 from isohyet.streaming.statistics import (
     MeasurementProfileStream,
     stream_measurement_profile,
     stream_region_day_statistics,
 )
 from tests.support.comparison import assert_matches_sql
-from tests.support.frames import arrow_table, tuples
+from tests.support.exact_model import ExactFit, assert_predictions_match
+from tests.support.frames import arrow_table, frame, tuples
 from tests.support.made_up_tables import delivered_files, write_files
 
 # Each job, the table that it streams, and what it must hold after every batch.
@@ -57,6 +62,14 @@ class Arrivals:
         draft.rename(self._landing / draft.name)
 
 
+def forget_last_batch(folder: Path) -> None:
+    """Leave a job as a crash does after a batch's files are written and before Spark notes the batch as done."""
+    commits = folder / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Run a job so that it dies right after its first commit, before Spark notes the batch as done."""
@@ -83,7 +96,10 @@ def test_every_restart_holds_the_result_of_what_has_arrived(spark, awkward_dir,
 
     arrivals.deliver()
     arrivals.deliver()
-    if job is not stream_enrich_observations:
+    if job is stream_enrich_observations:
+        job(*run)
+        forget_last_batch(tmp_path / "out")
+    else:
         crash(job, *run)
     assert_matches_sql(job(*run), awkward_dir, statement)
 
@@ -96,6 +112,7 @@ def test_a_table_of_one_file_streams_too(spark, request, folder, job, table, sta
 
 
 def test_a_stream_joins_a_directory_that_is_too_large_to_broadcast(spark, awkward_dir, as_if_large):
+    assert_matches_sql(stream_enrich_observations(spark, awkward_dir), awkward_dir, final_results_sql.ENRICHED_READINGS)
     statistics = stream_region_day_statistics(spark, awkward_dir)
     assert_matches_sql(statistics, awkward_dir, final_results_sql.REGION_DAY_STATISTICS)
 
@@ -104,7 +121,7 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     arrivals = Arrivals(awkward_dir, tmp_path / "data", "observations", parts=2)
     job = MeasurementProfileStream(spark, str(tmp_path / "out"))
     arrivals.deliver()
-    (query,) = job.start(stream_observations(spark, arrivals.data_dir), every="100 milliseconds")
+    query = job.start(stream_observations(spark, arrivals.data_dir), every="100 milliseconds")
     try:
         query.processAllAvailable()
         arrivals.deliver()
@@ -130,6 +147,38 @@ def test_a_late_reading_rewrites_only_the_fills_that_it_changes(spark, awkward_d
     assert tuples(Table(spark, str(tmp_path / "out" / "imputed")).latest(), "obs_id") == [(4,), (6,)]
 
 
+def test_a_late_reading_touches_only_the_months_that_it_affects(spark, awkward_dir, tmp_path):
+    arrivals = Arrivals(awkward_dir, tmp_path / "data", "observations", parts=1)
+    late = {"obs_id": 999, "station": "Hub", "obs_date": date(2022, 7, 2), "min_temp": 55.0, "rain_tomorrow": "No"}
+    for rows in (None, arrow_table(SCHEMAS["observations"], [late])):
+        arrivals.deliver(rows)
+        imputed = stream_imputation_refresh(spark, arrivals.data_dir, str(tmp_path / "out"))
+    assert_matches_sql(imputed, arrivals.data_dir, imputation_sql.MEAN_FILLED_READINGS)
+    written = (tmp_path / "out").glob("*/table_version=1/attempt=*/table_part=*")
+    assert {folder.name for folder in written} == {"table_part=202207"}
+
+
+def test_late_and_unknown_ids_do_not_widen_the_scan_of_a_batch(spark):
+    ids = frame(spark, "obs_id bigint", [(obs_id,) for obs_id in [*range(900_000, 901_000), 17, 2**62, None]])
+    assert covering_ranges(ids, "obs_id") == [(17, 17), (900_000, 900_999), (2**62, 2**62)]
+    assert covering_ranges(ids, "obs_id", count=2) == [(17, 900_999), (2**62, 2**62)]
+
+
+def test_scoring_trains_once_and_scores_each_arriving_reading_once(spark, awkward_dir, tmp_path):
+    arrivals = Arrivals(awkward_dir, tmp_path / "data", "observations", parts=1)
+    arrivals.deliver()
+    run = (spark, arrivals.data_dir, str(tmp_path / "out"))
+    stream_rain_scoring(*run)
+    unlabelled = [{"obs_id": 990, "station": "Hub", "humidity_3pm": 19.0}, {"obs_id": 991, "station": "Nowhere"}]
+    arrivals.deliver(arrow_table(SCHEMAS["observations"], unlabelled))
+    stream_rain_scoring(*run)
+    forget_last_batch(tmp_path / "out")
+
+    scored = stream_rain_scoring(*run).toPandas().set_index("obs_id")
+    assert_predictions_match(scored, ExactFit.of(arrivals.data_dir).score_readings(LOCATED, None))
+    assert list(Output(spark, str(tmp_path / "out" / "classifier")).versions()) == [0]
+
+
 def test_every_delivered_file_is_loaded_once(spark, awkward_dir, empty_dir, tmp_path, crash):
     (first, first_lines), *later = delivered_files(awkward_dir).items()
     landing = tmp_path / "landing"
