@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.functions.recode import COMPASS_POINTS
-from isohyet.functions.sqltext import double_literal, named, with_sql
+from isohyet.functions.sqltext import named, with_sql
 from isohyet.operators.columns import rows_with
 from isohyet.operators.reshaping import name_at, stack_by_position
 from isohyet.plans.stations import unknown_station_names
-from isohyet.schema import CLASSES, DIRECTIONS
+from isohyet.schema import CLASSES, CLOUD_COVER, DIRECTIONS
 from isohyet.sources.tables import read_observations, read_table
+from isohyet.weather.directory import StationDirectory
 
-# The limits that follow from each measurement's unit, both included.
+# The limits of each measurement, both included: those of its unit, or just beyond the world records.
 VALID_RANGES = {
-    "rainfall": (0, math.inf),
-    "evaporation": (0, math.inf),
+    **dict.fromkeys(["min_temp", "max_temp", "temp_9am", "temp_3pm"], (-90, 57)),
+    **dict.fromkeys(["wind_gust_speed", "wind_speed_9am", "wind_speed_3pm"], (0, 410)),
+    **dict.fromkeys(["humidity_9am", "humidity_3pm"], (0, 100)),
+    **dict.fromkeys(["pressure_9am", "pressure_3pm"], (870, 1090)),
+    **dict.fromkeys(CLOUD_COVER, (0, 8)),
+    "rainfall": (0, 1900),
+    "evaporation": (0, 200),
     "sunshine": (0, 24),
-    "wind_gust_speed": (0, math.inf),
-    "wind_speed_9am": (0, math.inf),
-    "wind_speed_3pm": (0, math.inf),
-    "humidity_9am": (0, 100),
-    "humidity_3pm": (0, 100),
-    "cloud_9am": (0, 8),
-    "cloud_3pm": (0, 8),
 }
 VALID_CODES = {**dict.fromkeys(DIRECTIONS, COMPASS_POINTS), "rain_today": CLASSES, "rain_tomorrow": CLASSES}
 
@@ -39,8 +36,8 @@ def invalid_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The model takes such numbers as they are and treats such codes as missing, so they go unnoticed there.
     """
     is_valid = {name: f"{name} IN {codes}" for name, codes in VALID_CODES.items()}
-    for name, (low, high) in VALID_RANGES.items():
-        is_valid[name] = f"{name} BETWEEN {double_literal(low)} AND {double_literal(high)}"
+    is_valid |= {name: f"{name} BETWEEN {low} AND {high}" for name, (low, high) in VALID_RANGES.items()}
+    is_valid |= {name: f"{is_valid[name]} AND {name} = rint({name})" for name in CLOUD_COVER}
     invalid = {name: f"if({test}, NULL, string({name}))" for name, test in is_valid.items()}
 
     values = stack_by_position(with_sql(read_observations(spark, data_dir), invalid), list(invalid), keep=["obs_id"])
@@ -51,24 +48,27 @@ def invalid_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each station's target against what the same station reports as today's rain a day later.
 
-    Both describe the same 24 hours, so a disagreement is a wrong label or a wrong predictor. Days
-    on which either report is missing, or has both answers, are not compared.
+    Both describe the same 24 hours, so a disagreement is a wrong label or a wrong predictor. Names are
+    merged by their aliases. A day that has both reports is compared, or counted as ambiguous if either
+    report has both answers. A station without a day to compare has a null ``conflict_rate``.
     """
-    readings = read_observations(spark, data_dir).dropna(subset=["station", "obs_date"])
-    reports = readings.selectExpr(
+    readings = rows_with(read_observations(spark, data_dir), "station")
+    reports = StationDirectory.read(spark, data_dir).resolve(readings).selectExpr(
         "station",
         "stack(2, date_add(obs_date, 1), true, rain_tomorrow, obs_date, false, rain_today) AS (day, is_target, answer)",
-    ).where(f"answer IN {CLASSES}")
-    rain_share = "avg(int(answer = 'Yes')) FILTER (WHERE {})"
+    )
+    rain_share = f"avg(int(answer = 'Yes')) FILTER (WHERE answer IN {CLASSES} AND day IS NOT NULL AND {{}})"
     days = reports.groupBy("station", "day").agg(
         *named({"as_target": rain_share.format("is_target"), "as_today": rain_share.format("NOT is_target")})
     )
+    conflict = "if(as_target IN (0, 1) AND as_today IN (0, 1), abs(as_target - as_today), NULL)"
     figures = {
-        "days_compared": "count(*)",
-        "days_in_conflict": "count_if(as_target != as_today)",
-        "conflict_rate": "avg(abs(as_target - as_today))",
+        "days_compared": f"count({conflict})",
+        "days_ambiguous": f"count(as_target + as_today) - count({conflict})",
+        "days_in_conflict": f"count_if({conflict} = 1)",
+        "conflict_rate": f"avg({conflict})",
     }
-    return days.where("as_target IN (0, 1) AND as_today IN (0, 1)").groupBy("station").agg(*named(figures))
+    return days.groupBy("station").agg(*named(figures))
 
 
 def station_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
