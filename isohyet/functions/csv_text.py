@@ -30,11 +30,15 @@ _USUAL_FIELD = {
 }
 
 
+def raw_fields_sql(line: str) -> str:
+    """The fields of a line as they are written, quotes included."""
+    return f"regexp_extract_all(',' || {line}, r'{_FIELD_AFTER_COMMA}')"
+
+
 def split_fields_sql(line: str) -> str:
     """The unquoted fields of a line. A quote that is never closed runs to the end of the line."""
     unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    raw_fields = f"regexp_extract_all(',' || {line}, r'{_FIELD_AFTER_COMMA}')"
-    return f"""if(contains({line}, '"'), transform({raw_fields}, field -> {unquoted}), split({line}, ','))"""
+    return f"""if(contains({line}, '"'), transform({raw_fields_sql(line)}, field -> {unquoted}), split({line}, ','))"""
 
 
 def is_missing_sql(field: str) -> str:

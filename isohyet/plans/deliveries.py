@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.schema import FIELDS, READING_COLUMNS
 from isohyet.sources import csv_lines
-from isohyet.weather.deliveries import load_deliveries, read_deliveries
+from isohyet.sources.csv_headers import one_row_per_field
+from isohyet.weather.deliveries import load_by_header, load_deliveries, read_deliveries
 from isohyet.workspace import job_folder
 
 
@@ -26,6 +27,17 @@ def ingest_observation_csv(
     return typed.select("file_name", *READING_COLUMNS)
 
 
+def load_csv_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Load deliveries with reordered, missing or extra columns by their own headers, with inferred types.
+
+    Writes one typed table with a column per header name, and returns its values one to a row.
+    """
+    lines = read_deliveries(spark, data_dir, csv_dir)
+    return one_row_per_field(load_by_header(lines, job_folder(spark, "deliveries", output_dir)))
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """List every line that cannot be loaded, with its place and the reason, for the sender to correct."""
     return csv_lines.rejected_lines(csv_lines.parse_lines(read_deliveries(spark, data_dir, csv_dir), FIELDS))

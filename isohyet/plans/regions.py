@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import named
-from isohyet.operators.columns import rows_missing, rows_with
+from isohyet.operators.columns import rows_with
 from isohyet.operators.encoding import with_category_codes
 from isohyet.operators.ordering import number_rows
 from isohyet.operators.spatial import as_points
-from isohyet.sources.outputs import Table
+from isohyet.sources.shapefiles import read_layer_files
 from isohyet.sources.tables import read_observations, read_table
 from isohyet.weather.directory import apply_aliases
-from isohyet.weather.regions import read_placed_stations
+from isohyet.weather.regions import place_from_layer_files, read_placed_stations, write_station_regions
 from isohyet.workspace import job_folder, materialize
 
-logger = logging.getLogger(__name__)
-
 # The extent of the station map, in degrees.
 MAP_LONGITUDES = (110, 175)
 MAP_LATITUDES = (-45, -5)
@@ -33,12 +29,19 @@ def assign_station_regions(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = job_folder(spark, "regions", output_dir)
     placed = read_placed_stations(spark, data_dir).drop("match_count", "polygon_region", "override_region")
-    assigned = Table(spark, f"{folder}/station_regions").write(placed)
-    report = Table(spark, f"{folder}/stations_without_region")
-    count = report.write(rows_missing(assigned, "region")).count()
-    if count:
-        logger.warning("%d stations have no region; they are listed in %s.", count, report.path)
-    return assigned
+    return write_station_regions(placed, folder)
+
+
+def place_stations_from_shapefiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layer_dir: str | None = None
+) -> DataFrame:
+    """Give every station its region straight from raw shapefiles, each in the system that its projection file names.
+
+    The layers come from ``layer_dir`` if that is given, else from the ``layer_files`` table.
+    """
+    files = read_layer_files(spark, layer_dir) if layer_dir else read_table(spark, data_dir, "layer_files")
+    stations, overrides = (read_table(spark, data_dir, name) for name in ("stations", "region_overrides"))
+    return place_from_layer_files(stations, files, overrides, job_folder(spark, "regions", output_dir))
 
 
 def region_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ from isohyet.sources.shapefile_records import UnreadableLayer, decode_attribute,
 _EXTENSIONS = ("shp", "dbf", "prj")
 
 _AUTHORITY_CODE = r'AUTHORITY\s*\[\s*"[^"]*"\s*,\s*"?([0-9]+)'
+_GEOGRAPHIC_DATUM = r'(?s)\AGEOGCS.*?DATUM\s*\[\s*"(?:D_)?([^"]*)"'
+
+# The coordinate systems of the datums that a projection file may name in place of an authority code.
+_DATUM_SYSTEMS = {"GDA_1994": "EPSG:4283", "GDA94": "EPSG:4283", "WGS_1984": "EPSG:4326"}
 
 _DECODED = pa.schema(
     {
@@ -38,7 +42,8 @@ _RECORDS_PER_BATCH = 10_000
 
 def read_layer_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, file_bytes)`` for the files of all layers in a folder and below it."""
-    wanted = "*.{" + ",".join(_EXTENSIONS) + "}"
+    in_any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in name) for name in _EXTENSIONS)
+    wanted = "*.{" + ",".join(in_any_case) + "}"
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=wanted)
     return files.selectExpr(f"{relative_path_sql(spark, folder)} AS file_path", "content AS file_bytes")
 
@@ -48,15 +53,17 @@ def decode_layers(files: DataFrame, label_attribute: str = "label") -> DataFrame
 
     Files whose paths differ only in the extension form a layer. An accepted row has ``layer``,
     ``record_no`` (from 1), ``polygon_label``, ``crs`` and ``rings`` in the layer's own units.
+    Extensions must be in lower case; a layer that is incomplete for that reason is reported as such.
     """
-    parts = files.where(f"right(file_path, 4) IN {tuple(f'.{name}' for name in _EXTENSIONS)}").selectExpr(
+    parts = files.where(f"lower(right(file_path, 4)) IN {tuple(f'.{name}' for name in _EXTENSIONS)}").selectExpr(
         "left(file_path, length(file_path) - 4) AS layer", "right(file_path, 3) AS extension", "file_bytes"
     )
-    layers = parts.groupBy("layer").agg(
-        *named({name: f"any_value(if(extension = '{name}', file_bytes, NULL), true)" for name in _EXTENSIONS})
-    )
+    contents = {name: f"any_value(if(extension = '{name}', file_bytes, NULL), true)" for name in _EXTENSIONS}
+    layers = parts.groupBy("layer").agg(*named({**contents, "listed": "collect_set(lower(extension))"}))
     last_code = f"try_element_at(regexp_extract_all(string(prj), r'{_AUTHORITY_CODE}'), -1)"
-    located = layers.selectExpr("layer", f"'EPSG:' || {last_code} AS crs", "shp", "dbf")
+    systems = ", ".join(f"'{datum}', '{crs}'" for datum, crs in _DATUM_SYSTEMS.items())
+    by_datum = f"try_element_at(map({systems}), regexp_extract(upper(string(prj)), r'{_GEOGRAPHIC_DATUM}'))"
+    located = layers.selectExpr("layer", f"coalesce('EPSG:' || {last_code}, {by_datum}) AS crs", "shp", "dbf", "listed")
     decode = partial(_decode_batches, label_attribute=label_attribute)
     return with_outcome(located.mapInArrow(decode, from_arrow_schema(_DECODED)))
 
@@ -67,17 +74,20 @@ def unreadable_layers(decoded: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], label_attribute: str) -> Iterator[pa.RecordBatch]:
+    """Only one layer at a time is copied and held in decoded form."""
     for batch in batches:
-        decoded = [_decode_layer(label_attribute=label_attribute, **files) for files in batch.to_pylist()]
-        yield from pa.Table.from_batches(decoded, _DECODED).combine_chunks().to_batches(_RECORDS_PER_BATCH)
+        for row in range(len(batch)):
+            decoded = _decode_layer(label_attribute=label_attribute, **batch.slice(row, 1).to_pylist()[0])
+            yield from (decoded.slice(at, _RECORDS_PER_BATCH) for at in range(0, len(decoded), _RECORDS_PER_BATCH))
 
 
 def _decode_layer(
-    layer: str, crs: str | None, shp: bytes | None, dbf: bytes | None, label_attribute: str
+    layer: str, crs: str | None, shp: bytes | None, dbf: bytes | None, listed: list[str], label_attribute: str
 ) -> pa.RecordBatch:
     try:
-        if shp is None or dbf is None:
-            raise UnreadableLayer("missing_shp" if shp is None else "missing_dbf")
+        for extension, content in {"shp": shp, "dbf": dbf}.items():
+            if content is None:
+                raise UnreadableLayer("upper_case_extension" if extension in listed else f"missing_{extension}")
         rings, labels = decode_rings(shp), decode_attribute(dbf, label_attribute)
         if len(rings) != len(labels):
             raise UnreadableLayer("record_count_mismatch")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.operators.screening import OUTCOME
+from isohyet.operators.screening import OUTCOME, accepted
 from isohyet.schema import FIELDS, READING_COLUMNS
 from isohyet.sources import csv_lines
+from isohyet.sources.csv_headers import parse_by_header
 from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_table
 
@@ -22,6 +23,12 @@ def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     return csv_lines.typed_rows(table.write(csv_lines.parse_lines(lines, FIELDS), partition_by=[OUTCOME]))
 
 
+def load_by_header(lines: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`load_deliveries` for files with any columns in any order, which go by their header names."""
+    table = Table(lines.sparkSession, f"{folder}/deliveries")
+    return accepted(table.write(parse_by_header(lines), partition_by=[OUTCOME])).drop("line_text")
+
+
 def as_observations(typed: DataFrame) -> DataFrame:
     """Typed lines in the shape of the ``observations`` table, each identified by its line."""
     return typed.selectExpr("line_id AS obs_id", *READING_COLUMNS)

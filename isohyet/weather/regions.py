@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import named
+from isohyet.operators.columns import rows_missing
 from isohyet.operators.lookups import unless_repeated_sql
 from isohyet.operators.ordering import number_rows
-from isohyet.operators.polygons import to_wgs84
+from isohyet.operators.polygons import DEGREE_SYSTEMS, WEB_MERCATOR, to_wgs84
 from isohyet.operators.screening import accepted
 from isohyet.operators.spatial import as_points, containing_polygons
+from isohyet.sources.outputs import Table
 from isohyet.sources.shapefiles import decode_layers, read_layer_files, unreadable_layers
 from isohyet.sources.tables import read_table
 from isohyet.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def stations_within(
     stations: DataFrame, layer: DataFrame, attributes: Sequence[str], *, strict: bool = False
@@ -56,6 +61,30 @@ def place_stations(stations: DataFrame, region_layer: DataFrame, overrides: Data
     return placed.where("is_station").drop("is_station")
 
 
+def place_from_layer_files(stations: DataFrame, files: DataFrame, overrides: DataFrame, folder: str) -> DataFrame:
+    """Place stations in the first polygon, by layer and record, of some raw shapefiles, and write the result.
+
+    Layers that are unreadable or have no usable coordinate system are listed in ``unusable_layers``.
+    """
+    decoded = materialize(decode_layers(files))
+    is_usable = F.col("crs").isin(*DEGREE_SYSTEMS, WEB_MERCATOR).eqNullSafe(True)
+    unplaced = accepted(decoded).where(~is_usable).selectExpr("layer", "'no_usable_crs'").distinct()
+    Table(stations.sparkSession, f"{folder}/unusable_layers").write(unreadable_layers(decoded).union(unplaced))
+
+    polygon = {"polygon_id": "struct(layer, record_no, crs AS source_crs)", "region_label": "polygon_label"}
+    placed = place_stations(stations, accepted(decoded).where(is_usable).select(*named(polygon), "crs", "rings"), overrides)
+    return write_station_regions(placed.select("station", "polygon_id.*", "region", "assigned_by"), folder)
+
+
+def write_station_regions(placed: DataFrame, folder: str) -> DataFrame:
+    """Write and return the ``station_regions`` table, and report the ``stations_without_region``."""
+    assigned = Table(placed.sparkSession, f"{folder}/station_regions").write(placed)
+    report = Table(placed.sparkSession, f"{folder}/stations_without_region")
+    if count := report.write(rows_missing(assigned, "region")).count():
+        logger.warning("%d stations have no region; they are listed in %s.", count, report.path)
+    return assigned
+
+
 def read_placed_stations(spark: SparkSession, data_dir: str, region_layer: DataFrame | None = None) -> DataFrame:
     """:func:`place_stations` for the tables of a data folder, optionally with another region layer."""
     if region_layer is None:
@@ -67,7 +96,7 @@ def read_placed_stations(spark: SparkSession, data_dir: str, region_layer: DataF
 def read_region_layer(spark: SparkSession, folder: str, assumed_crs: str | None = None) -> DataFrame:
     """A region layer from a folder of shapefiles whose ``label`` attribute names the region.
 
-    ``assumed_crs`` stands in where a projection file is missing or names no EPSG code. An
+    ``assumed_crs`` stands in where a projection file is missing or names no known system. An
     unreadable layer is refused, since its stations would silently lose their region.
     """
     decoded = materialize(decode_layers(read_layer_files(spark, folder)))

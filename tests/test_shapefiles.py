@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from isohyet.plans.layers import ingest_polygon_layers, stations_in_layer_files, unreadable_polygon_layers
+from isohyet.plans.regions import place_stations_from_shapefiles
 from isohyet.sources.outputs import Table
 from isohyet.sources.shapefiles import unreadable_layers
 from isohyet.weather.regions import read_region_layer
@@ -18,6 +19,7 @@ SHP, DBF = shp_bytes(list(SHAPES.values())), dbf_bytes(list(SHAPES))
 
 DAMAGED = {
     "missing_shp": {"dbf": DBF},
+    "upper_case_extension": {"SHP": SHP, "DBF": DBF},
     "missing_dbf": {"shp": SHP},
     "shp_length_mismatch": {"shp": SHP[:-8], "dbf": DBF},
     "damaged_shp": {"shp": SHP[:148] + struct.pack("<i", 10**9) + SHP[152:], "dbf": DBF},
@@ -62,6 +64,29 @@ def test_unreadable_layers_are_listed_with_their_reason(spark, tmp_path):
         read_region_layer(spark, folder)
 
 
+def test_stations_are_placed_by_layers_that_name_only_a_datum(spark, awkward_dir, tmp_path):
+    files = {
+        **layer_files("A local", {"Everything": [box(0, -90, 180, 0)]}),
+        "A local.prj": b'PROJCS["grid",GEOGCS["g",DATUM["D_GDA_1994"]]]',
+        **layer_files("B", {"Far": [box(0, 0, 1, 1)], "": [box(150, -22, 152, -20)], "Hubs": [box(121, -33, 123, -31)]}),
+        "B.prj": b'GEOGCS["GCS_GDA_1994",DATUM["D_GDA_1994",SPHEROID["GRS_1980",6378137,298.257222101]]]',
+        **layer_files("a", {"West": [box(120, -36, 125.5, -30)]}),
+        "a.prj": b'GEOGCS["WGS 84",DATUM["wgs_1984"]]',
+        "lone.shp": SHP,
+    }
+    placed = place_stations_from_shapefiles(spark, awkward_dir, str(tmp_path), write_files(tmp_path / "layers", files))
+    assert placed.count() == 14
+    assert tuples(placed.where("station IN ('Hub', 'Hub Twin', 'In Lake', 'Nameless Land', 'Silent')")) == [
+        ("Hub", "B", 3, "EPSG:4283", "Hubs", "polygon"),
+        ("Hub Twin", "B", 3, "EPSG:4283", "Annex", "override"),
+        ("In Lake", "a", 1, "EPSG:4326", "West", "polygon"),
+        ("Nameless Land", "B", 2, "EPSG:4283", None, "polygon"),
+        ("Silent", None, None, None, None, "none"),
+    ]
+    unusable = Table(spark, str(tmp_path / "unusable_layers")).latest()
+    assert tuples(unusable) == [("A local", "no_usable_crs"), ("lone", "missing_dbf")]
+
+
 def test_given_layers_encode_back_to_their_own_bytes(spark, data_dir):
     files = dict(row.values() for row in pq.read_table(f"{data_dir}/layer_files.parquet").to_pylist())
     polygons = ingest_polygon_layers(spark, data_dir).orderBy("layer", "record_no").collect()

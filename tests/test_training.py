@@ -1,13 +1,14 @@
 """The jobs that train and apply the rain classifier, against the exact minimiser."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from isohyet.operators.screening import quarantined
-from isohyet.plans import deliveries_sql, features_sql, training
+from isohyet.plans import deliveries_sql, evaluation, features_sql, training
 from isohyet.plans.common_sql import LOCATED
 from isohyet.plans.features import prepare_model_features
 from isohyet.schema import MEASUREMENTS
@@ -35,7 +36,7 @@ def exact(data_dir):
 def trained(spark, data_dir, tmp_path_factory):
     """The folder of a saved model, and its published coefficients."""
     folder = str(tmp_path_factory.mktemp("model"))
-    return folder, dict(training.train_rain_classifier(spark, data_dir, folder).collect())
+    return folder, {row[:2]: row[2] for row in training.train_rain_classifier(spark, data_dir, folder).collect()}
 
 
 def assert_report_matches(report, exact):
@@ -63,25 +64,33 @@ def assert_report_matches(report, exact):
 
 def test_coefficients_minimise_the_objective(data_dir, exact, trained):
     _, coefficients = trained
-    in_order = f"SELECT feature_name FROM ({features_sql.FLAG_NAMES}) ORDER BY source_column DESC, flag_position"
-    names = [*SCALAR_FEATURES, *run_sql(data_dir, in_order)[0].drop_null().to_pylist(), "intercept"]
-    assert list(coefficients) == names
+    in_order = f"SELECT * FROM ({features_sql.FLAG_NAMES}) ORDER BY source_column DESC, flag_position"
+    flags = [(row["feature_name"], row["flag_position"]) for row in run_sql(data_dir, in_order).to_pylist()]
+    terms = [*((name, None) for name in SCALAR_FEATURES), *(flag for flag in flags if flag[0]), ("intercept", None)]
+    assert coefficients.keys() == set(terms)
     train = exact.side("train")
     x, y = design_matrix(train), train.target.to_numpy()
-    assert objective(x, y, np.array(list(coefficients.values()))) <= objective(x, y, exact.point) * (1 + 1e-5)
+    published = np.array([coefficients[term] for term in terms])
+    assert objective(x, y, published) <= objective(x, y, exact.point) * (1 + 1e-5)
 
 
 def test_a_saved_model_keeps_the_preparation_that_it_was_trained_on(spark, trained, tmp_path):
     folder, coefficients = trained
     model = ModelStore(spark, folder).load()
-    assert dict(model.classifier.terms()) == coefficients
+    assert {row[:2]: row[2] for row in model.coefficient_table().collect()} == coefficients
 
     store = ModelStore(spark, str(tmp_path))
     store.save(model)
-    fitted_regions = list(model.preparation.encoding.categories["region"])
-    model.preparation.encoding.categories["region"].clear()
+    fitted = model.preparation.encoding.table
+    model.preparation.encoding.table = fitted.where("source_column = 'season'")
     store.save_preparation(model.preparation)
-    assert store.load().preparation.encoding.categories["region"] == fitted_regions
+    assert tuples(store.load().preparation.encoding.table) == tuples(fitted)
+
+
+def test_flags_whose_names_collide_stay_separate_features(spark, tmp_path):
+    tables = {**made_up_tables.awkward(), "region_overrides": [("Hub", "Z Y"), ("Tip", "Z-Y")]}
+    coefficients = training.train_rain_classifier(spark, made_up_tables.write(tmp_path, tables))
+    assert tuples(coefficients.where("feature_name = 'region_Z_Y'"), "flag_position") == [(0,), (1,)]
 
 
 def test_held_out_predictions_stay_with_their_labels(spark, awkward_dir):
@@ -108,11 +117,21 @@ def test_deliveries_that_cannot_be_scored_are_quarantined(spark, tmp_path):
     assert len(scored) + unscored.count() == run_sql(folder, DELIVERED).num_rows
 
 
+def test_an_infinite_measurement_is_set_aside_and_spoils_no_other_row(spark, data_dir, trained, tmp_path):
+    def score(name, *rainfalls):
+        lines = [made_up_tables.csv_line(obs_date="2024-03-01", station="Port Vellumbra", rainfall=r) for r in rainfalls]
+        csv_dir = made_up_tables.write_files(tmp_path / name, {"a.csv": [made_up_tables.HEADER, *lines]})
+        return tuples(training.score_new_deliveries(spark, data_dir, str(tmp_path / "out"), trained[0], csv_dir))
+
+    assert score("plain", 3, None) == score("overflowing", 3, None, "1e999", "-1e999", "1e308")
+    assert tuples(Table(spark, str(tmp_path / "out" / "unscored")).latest(), "reason") == [("infinite_measurement",)] * 3
+
+
 def test_streamed_readings_are_scored_once_each(spark, data_dir, exact, trained, tmp_path):
     for _ in range(2):
         scored = stream_rain_scoring(spark, data_dir, str(tmp_path), model_dir=trained[0])
     assert_predictions_match(scored.toPandas().set_index("obs_id"), exact.score_readings(LOCATED, None))
-    set_aside = spark.read.parquet(str(tmp_path / "quarantine"))
+    set_aside = quarantined(spark.read.parquet(str(tmp_path / "predictions")))
     assert scored.count() + set_aside.count() == pq.read_metadata(f"{data_dir}/observations.parquet").num_rows
 
 
@@ -134,6 +153,56 @@ def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, small_dir, da
         training.rain_forecast_holdout_report(spark, data_dir, str(tmp_path))
 
 
+def test_a_run_notices_new_input_of_the_same_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TrainingRun, "train_and_report", lambda *_: None)
+    folder = made_up_tables.write(tmp_path / "data", made_up_tables.awkward())
+    training.rain_forecast_holdout_report(spark, folder, str(tmp_path / "out"))
+    observations = tmp_path / "data" / "observations.parquet"
+    observations.write_bytes(observations.read_bytes().replace(b"Yes", b"Yep"))
+    with pytest.raises(ValueError, match="began on other data"):
+        training.rain_forecast_holdout_report(spark, folder, str(tmp_path / "out"))
+
+
+def test_the_whole_project_runs_from_the_table_of_lines(spark, data_dir, tmp_path):
+    lookups = ("stations", "station_aliases", "region_overrides", "region_polygons")
+    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in lookups}
+    tables["observations"] = run_sql(data_dir, DELIVERED).to_pylist()
+    exact = ExactFit.of(made_up_tables.write(tmp_path, tables))
+    assert_report_matches(training.rain_forecast_from_csv(spark, data_dir), exact)
+
+
+def test_the_threshold_curve_is_that_of_the_exact_model(spark, data_dir, exact):
+    test = exact.side("test")
+    dry, rainy = (exact.score(test[test.target == target]).to_numpy() for target in (0, 1))
+    curve = evaluation.rain_threshold_curve(spark, data_dir).orderBy("threshold_percent").collect()
+    assert [row.threshold_percent for row in curve] == list(range(101))
+    for percent, true_yes, false_yes, true_no, false_no, *_, area in curve:
+        for called, others, chances in ((true_yes, false_no, rainy), (false_yes, true_no, dry)):
+            assert (chances > percent / 100 + 0.003).sum() <= called <= (chances > percent / 100 - 0.003).sum()
+            assert called + others == len(chances)
+    assert area == pytest.approx((rainy[:, None] > dry).mean(), abs=1e-3)
+
+
+def test_each_year_is_forecast_from_earlier_years_alone(spark, small_dir, empty_dir):
+    rows = tuples(evaluation.rain_forecast_backtest(spark, small_dir))
+    assert [year for year, *_ in rows] == [2022, 2023]
+    for year, *sizes, true_yes, false_yes, true_no, false_no in rows:
+        exact = ExactFit.of(small_dir, features_sql.features_up_to(year))
+        test = exact.side("test")
+        assert sizes == [len(exact.side("train")), len(test), test.target.sum(), (test.target == test.rain_today).sum()]
+        for target, called, others in ((1, true_yes, false_no), (0, false_yes, true_no)):
+            chances = exact.score(test[test.target == target])
+            assert (chances > 0.503).sum() <= called == len(chances) - others <= (chances > 0.497).sum()
+    assert evaluation.rain_forecast_backtest(spark, empty_dir).isEmpty()
+
+
+def test_a_year_after_only_dry_ones_has_no_forecast(spark, tmp_path):
+    days = [(date(2021, 1, 1), "No"), (date(2023, 1, 1), "Yes"), (None, "Yes")]
+    readings = [{"obs_id": n, "station": "Hub", "obs_date": day, "rain_tomorrow": y} for n, (day, y) in enumerate(days)]
+    folder = made_up_tables.write(tmp_path, {**made_up_tables.awkward(), "observations": readings})
+    assert tuples(evaluation.rain_forecast_backtest(spark, folder)) == [(2023, 1, 1, 1, 0, None, None, None, None)]
+
+
 def test_the_whole_project_runs_from_csv_files_and_a_shapefile(spark, data_dir, tmp_path):
     lookups = {
         name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
