@@ -34,7 +34,11 @@ _IMPLIED_ENDS = {
     "tr": (["tr"], ["table"]),
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A class such as has-sidebar or tag-cookies tells something about an element, but not what it is.
+_STATE_NAMES = re.compile(r"\b(?:category|has|is|no|tag|with|without)[-_]\S*")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Words that are telling even when run together with others, as in commentbox or topnav.
+_RUN_TOGETHER = re.compile(r"\bads|advert|banner|comment(?!ary)|cookie|footer|header|menu|nav\b|sidebar")
 
 
 @dataclass(slots=True, eq=False)
@@ -74,7 +78,9 @@ class PageTree(HTMLParser):
         self._link_chars = 0
         # Some Python versions raise at a malformed marked section; to a browser it is a comment.
         self.feed(html.replace("<![", "<!-["))
-        self.close()
+        # What is left of a page that breaks off inside a tag or comment is markup, not text.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._close_from(0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,8 +116,7 @@ class PageTree(HTMLParser):
             or attributes.get("aria-hidden") == "true"
             or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         )
-        naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        names = frozenset(map(str.lower, _NAME_PARTS.findall(naming)))
+        names = _name_words(attributes) if tag in _BLOCK_TAGS and attributes else frozenset()
         element = Element(tag, names, self._open_blocks[-1], is_clutter, len(self.blocks))
         self._depths[tag].append(len(self._open))
         self._open.append(element)
@@ -134,3 +139,8 @@ class PageTree(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, self._link_chars, self._open_blocks[-1]))
         self._pieces, self._link_chars = [], 0
+
+
+def _name_words(attributes: dict[str, str]) -> frozenset[str]:
+    naming = _STATE_NAMES.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    return frozenset([*map(str.lower, _NAME_PARTS.findall(naming)), *_RUN_TOGETHER.findall(naming.lower())])

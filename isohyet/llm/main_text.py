@@ -20,13 +20,12 @@ from isohyet.llm.text import map_texts
 # Words in classes and ids: of an article, of page furniture, and of what is never the article however long it is.
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads adv advert advertisement advertising adverts aside banner breadcrumb breadcrumbs copyright crumbs foot "
+    "ad ads adv advert aside banner breadcrumb breadcrumbs copyright crumbs foot "
     "footer header legal login masthead menu modal nav navbar navigation notice overlay pager pagination popup promo "
     "recommended related share sharing side sidebar signup social sponsor sponsored tags toolbar topbar widget".split()
 )
 _NEVER_CONTENT_NAMES = frozenset(
-    "comment commentlist comments consent cookie cookies discussion gdpr newsletter replies reply respond "
-    "responses subscribe".split()
+    "comment consent cookie discussion gdpr newsletter replies reply respond responses subscribe".split()
 )
 _CONTENT_TAGS = frozenset({"article", "main"})
 _PAGE_TAGS = frozenset({"", "html", "body"})

@@ -85,7 +85,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFra
     found = sharded.applyInArrow(lambda shard: _search_shard(shard, window), "key binary, start bigint, end bigint")
     if True in suffixes:
         crowded = distinct.where("crowded").selectExpr("digest AS key", "data", "copies")
-        found = found.union(_repeated_spans(crowded, window, window - (window - anchor_bytes) // _REFINEMENT))
+        longer = window - (window - anchor_bytes) // _REFINEMENT
+        found = found.union(_repeated_spans(crowded, window, anchor_bytes=longer))
 
     placed = salted_join(candidates, materialize_columnar(found.toDF("digest", "low", "high")), "digest", _place())
     return placed.selectExpr("key", "start + low AS start", "start + high AS end")

@@ -29,6 +29,9 @@ def label_sample(labels: DataFrame, label: Column | str, max_rows: int) -> DataF
     Rows with a null id or label are left out, and so are ids whose labels contradict each other.
     """
     known = labels.select("doc_id", label).toDF("doc_id", "label").dropna()
+    # The lowest hashes are all far below this one, and leaving out the others keeps the top-k small.
+    highest_hash = min(2**64 * (2 * max_rows + 100) // max(known.count(), 1), 2**64 - 1) - 2**63
+    known = known.where(F.xxhash64("doc_id") <= highest_hash)
     per_id = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     agreed = per_id.where("label = highest").select("doc_id", F.col("label").cast("boolean"))
     return agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
