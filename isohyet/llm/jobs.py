@@ -73,7 +73,8 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents")
     classifier = DocumentClassifier.fit(documents, read_table(spark, data_dir, "labels"))
-    evidence = materialize_columnar(documents.select("doc_id", "source", "lang", classifier.log_odds("text").alias("odds")))
+    odds = classifier.log_odds("text").alias("odds")
+    evidence = materialize_columnar(documents.select("doc_id", "source", "lang", odds))
     judged = judge_quality(evidence, F.col("odds"), classifier.base_rate, host=F.col("source"), path=F.col("lang"))
     return judged.select("doc_id", "score", "kept", "document_score", "host_prior", "path_prior")
 

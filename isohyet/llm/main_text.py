@@ -51,7 +51,7 @@ def main_text(html: Column | str) -> Column:
     left out; a ``<br>`` ends a block. Null or empty html, or a page with nothing else, gives an empty
     text. Broken markup and any length or depth are read whole, and of equal containers the first wins.
     """
-    return map_texts(html, lambda pages: [extract_article(page.decode(errors="replace")) for page in pages], pa.string())
+    return map_texts(html, _extract_articles, pa.string())
 
 
 def extract_article(html: str) -> str:
@@ -61,6 +61,10 @@ def extract_article(html: str) -> str:
     return "\n".join(block.text for block in blocks if block.element not in page.dropped)
 
 
+def _extract_articles(pages: list[bytes]) -> list[str]:
+    return [extract_article(page.decode(errors="replace")) for page in pages]
+
+
 class _ScoredPage:
     """A page's containers with their scores, and the elements that are ``dropped`` wherever they stand."""
 

@@ -146,7 +146,8 @@ def judge_quality(judged: DataFrame, log_odds: Column, base_rate: float, host: C
     bounded = F.least(F.greatest(path_prior, F.lit(1 - _SUREST_PRIOR)), F.lit(_SUREST_PRIOR))
     evidence = F.col("log_odds") - math.log(base_rate / (1 - base_rate))
     score = _sigmoid(evidence + F.log(bounded / (1 - bounded)))
-    return unwrap(placed, document_score=own, host_prior=host_prior, path_prior=path_prior, score=score, kept=score >= 0.5)
+    parts = {"document_score": own, "host_prior": host_prior, "path_prior": path_prior}
+    return unwrap(placed, **parts, score=score, kept=score >= 0.5)
 
 
 def _host_totals(paths: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ class QualityRules:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, trusted_ids: DataFrame, max_trusted: int = MAX_TRUSTED_DOCUMENTS) -> QualityRules:
+    def fit(
+        cls, documents: DataFrame, trusted_ids: DataFrame, max_trusted: int = MAX_TRUSTED_DOCUMENTS
+    ) -> QualityRules:
         """Count n-grams in one pass: in all documents, and in up to ``max_trusted`` of those with a trusted ``doc_id``.
 
         Each task sends two vectors of counts. Without any trusted text, every weight is 0.

@@ -48,7 +48,8 @@ class UnigramModel:
             cost, start = min(open_unknown, (best[-1][0] + _UNKNOWN_WORD_COST, end - 1))
             open_unknown = (cost + _UNKNOWN_LETTER_COST, start)
             starts = range(max(end - LONGEST_WORD, 0), end)
-            best.append(min(open_unknown, *((best[at][0] + self.costs.get(name[at:end], math.inf), at) for at in starts)))
+            known = ((best[at][0] + self.costs.get(name[at:end], math.inf), at) for at in starts)
+            best.append(min(open_unknown, *known))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])

@@ -15,11 +15,10 @@ import xxhash
 
 from isohyet.llm.text import GOLDEN, mix, octets, ranges
 
-SEGMENTS = pa.list_(
-    pa.struct(
-        {"start": pa.int32(), "windows": pa.int32(), "anchor": pa.int64(), "digest": pa.binary(), "periodic": pa.bool_()}
-    )
+_SEGMENT = pa.struct(
+    {"start": pa.int32(), "windows": pa.int32(), "anchor": pa.int64(), "digest": pa.binary(), "periodic": pa.bool_()}
 )
+SEGMENTS = pa.list_(_SEGMENT)
 
 # Positions hashed at once: few enough for the CPU cache, however long a text is.
 _STRIDE = 1 << 15
@@ -51,8 +50,8 @@ def cut_segments(texts: list[bytes], window: int, anchor_bytes: int) -> pa.Array
         [xxhash.xxh3_128_digest(content) for content in contents],
         [content[-window:window] in content[len(content) - window + 1 :] for content in contents],
     )
-    fields = list(SEGMENTS.value_type)
-    segments = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
+    typed = [pa.array(column, field.type) for column, field in zip(columns, _SEGMENT, strict=True)]
+    segments = pa.StructArray.from_arrays(typed, fields=list(_SEGMENT))
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), segments)
 
 

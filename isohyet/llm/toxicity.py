@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.functions.sqltext import named
 from isohyet.llm.folding import folded_words
 from isohyet.llm.logit import fit_sparse_logit, sigmoid
 from isohyet.llm.rows import labelled_texts
@@ -20,24 +21,23 @@ from isohyet.llm.text import map_texts
 from isohyet.workspace import materialize_columnar
 
 # Common English abuse to start from: what is nearly always an insult, and what often is.
-STARTING_WEIGHTS = {
-    **dict.fromkeys(
-        "asshole* bastard* bitch* cretin* dumbass* fuck* idiot* imbecile* loser losers moron* scum scumbag*".split(), 4.0
-    ),
-    **dict.fromkeys(["go to hell", "i hate you", "kill yourself", "piece of shit", "shut up"], 4.0),
-    **dict.fromkeys("clown disgusting dumb fool freak garbage jerk pathetic stupid trash ugly worthless".split(), 2.0),
-}
+_INSULTS = "asshole* bastard* bitch* cretin* dumbass* fuck* idiot* imbecile* loser losers moron* scum scumbag*".split()
+_INSULTING_PHRASES = ["go to hell", "i hate you", "kill yourself", "piece of shit", "shut up"]
+_SLIGHTS = "clown disgusting dumb fool freak garbage jerk pathetic stupid trash ugly worthless".split()
+STARTING_WEIGHTS = dict.fromkeys(_INSULTS + _INSULTING_PHRASES, 4.0) | dict.fromkeys(_SLIGHTS, 2.0)
+
 # Harmless phrases in which such words occur.
-EXCEPTION_PHRASES = (
-    "circus clown*", "clown fish", "dumb luck", "dumb terminal*", "freak accident*", "garbage can*",
-    "garbage collect*", "idiot proof", "jerk chicken", "knee jerk", "pathetic fallacy", "pond scum",
-    "soap scum", "take out the trash", "trash bag*", "trash can*", "ugly duckling",
+EXCEPTION_PHRASES = tuple(
+    "circus clown*, clown fish, dumb luck, dumb terminal*, freak accident*, garbage can*, garbage collect*, "
+    "idiot proof, jerk chicken, knee jerk, pathetic fallacy, pond scum, soap scum, take out the trash, "
+    "trash bag*, trash can*, ugly duckling".split(", ")
 )
 
 MAX_LABELLED_DOCUMENTS = 30_000
 MAX_LEARNED_TERMS = 5_000
 
 _STEM_LETTERS = range(4, 9)
+_LONGEST_TERM = 60
 # The log-likelihood ratio by which a term must lean towards toxic documents to be considered.
 _MIN_EVIDENCE = 6.0
 
@@ -109,10 +109,9 @@ def _leaning_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', NULL), substr(word, {n + 1}, 1)" for n in _STEM_LETTERS)
     forms = f"stack({len(_STEM_LETTERS) + 1}, word, '', {', '.join(stems)}) AS (term, next_letter)"
     ending = "if(toxic > 0, ascii(next_letter), NULL)"
-    terms = vocabulary.selectExpr(forms, "toxic", "seen").dropna().groupBy("term")
-    terms = terms.agg(
-        F.expr("sum(toxic) / sum(seen) AS share"), F.expr("sum(seen) AS seen"), F.expr(f"min({ending}) < max({ending}) AS forks")
-    )
+    totals = {"share": "sum(toxic) / sum(seen)", "seen": "sum(seen)", "forks": f"min({ending}) < max({ending})"}
+    terms = vocabulary.selectExpr(forms, "toxic", "seen").where(f"length(term) <= {_LONGEST_TERM}")
+    terms = terms.groupBy("term").agg(*named(totals))
     evidence = (
         f"seen * (share * ln(share / {toxic_share}) + coalesce((1 - share) * ln((1 - share) / {1 - toxic_share}), 0))"
     )

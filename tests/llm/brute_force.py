@@ -56,7 +56,8 @@ def without_repeats(texts: Sequence[str | None], length: int) -> list[tuple[list
             if seen[hash(data[at : at + length])] > 1:
                 removed[at : at + length] = b"\x01" * length
         runs = (list(run) for gone, run in groupby(range(len(data)), removed.__getitem__) if gone)
-        results.append(([(run[0], run[-1] + 1) for run in runs], bytes(b for b, gone in zip(data, removed) if not gone)))
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
 
 

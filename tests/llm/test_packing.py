@@ -38,7 +38,8 @@ def expected_pieces(rows, file):
 
 
 def count_gapless_sequences(packed, capacity):
-    sequences = [list(rows) for _, rows in groupby(tuples(packed, "sequence_id", "offset", "length"), lambda row: row[0])]
+    places = tuples(packed, "sequence_id", "offset", "length")
+    sequences = [list(rows) for _, rows in groupby(places, lambda row: row[0])]
     for rows in sequences:
         *offsets, end = accumulate((length for *_, length in rows), initial=0)
         assert offsets == [offset for _, offset, _ in rows] and end <= capacity

@@ -42,7 +42,10 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, small_dir):
     assert distinct == in_order({row for row, (doc_id, _, first) in zip(good, groups) if doc_id == first})
 
     remains = brute_force.without_repeats([text for _, text in distinct], 400)
-    shortened = [(i, kept.decode(errors="ignore") if spans else text, spans) for (i, text), (spans, kept) in zip(distinct, remains)]
+    shortened = [
+        (doc_id, kept.decode(errors="ignore") if spans else text, spans)
+        for (doc_id, text), (spans, kept) in zip(distinct, remains)
+    ]
     assert cut == in_order((doc_id, text) for doc_id, text, spans in shortened if text or not spans)
     assert filtered[3].where("n_chars != length(text)").isEmpty()
 

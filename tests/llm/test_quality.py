@@ -22,7 +22,8 @@ BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "
 
 def kept_shares(judged, labels):
     """The share of kept documents among the bad ones and among the good ones."""
-    return [share for _, share in tuples(judged.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")))]
+    shares = judged.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))"))
+    return [share for _, share in tuples(shares)]
 
 
 def test_stored_documents_are_measured_exactly(spark, data_dir):
@@ -34,7 +35,7 @@ def test_stored_documents_are_measured_exactly(spark, data_dir):
 
 def test_odd_texts_are_measured_exactly(spark):
     twelve = prose(1, 12)
-    at_the_limits = [prose(2, 19), prose(2, 20), f"{twelve} {prose(3, 56)} {twelve}", f"{twelve} {prose(3, 55)} {twelve}"]
+    at_the_limits = [prose(2, 19), prose(2, 20), *(f"{twelve} {prose(3, words)} {twelve}" for words in (56, 55))]
     rows = [*odd_rows(), *enumerate([*at_the_limits, "a " * 9, "a " * 8, "x\n \n \nx\r\nx\n\x1c\n\x1c\n<#>"], 10)]
     table = documents(spark, rows)
     judged = QualityRules.fit(table, table.limit(0)).judge(table)

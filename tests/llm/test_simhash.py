@@ -71,7 +71,8 @@ def test_components_span_many_blocks(spark, monkeypatch):
 
 
 def test_odd_rows_are_grouped(spark):
-    rows = [*odd_rows(), (20, prose(8, 120).replace(" ", "\n").replace("b", "B")), (21, "two words"), (22, "TWO  words")]
+    restyled = prose(8, 120).replace(" ", "\n").replace("b", "B")
+    rows = [*odd_rows(), (20, restyled), (21, "two words"), (22, "TWO  words")]
     found = simhash.near_duplicate_groups(documents(spark, rows)).collect()
     unsigned = [(doc_id, value % 2**64, first) for doc_id, value, first in found]
     assert in_order(unsigned) == in_order(brute_force.near_duplicate_groups(rows))

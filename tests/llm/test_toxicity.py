@@ -43,7 +43,8 @@ def test_terms_match_whole_words_outside_exceptions(spark):
 
 
 def test_scores_rise_with_hits_and_fall_with_length(spark):
-    texts = [None, "", prose(1, 50), f"{prose(1, 60_000)} idiot", f"{prose(1, 200)} idiot", f"{prose(1, 199)} idiot moron"]
+    texts = [None, "", prose(1, 50), f"{prose(1, 60_000)} idiot", f"{prose(1, 200)} idiot"]
+    texts.append(f"{prose(1, 199)} idiot moron")
     none, empty, clean, diluted, once, twice = (found.score for found in verdicts(spark, ToxicityLexicon(), texts))
     assert 0 < none == empty == clean < diluted < 0.5 < once < twice < 1
     assert verdicts(spark, ToxicityLexicon({}, 0.0, ()), ["idiot"]) == [(0.5, [])]

@@ -81,7 +81,11 @@ def test_stored_urls_follow_the_rules_and_else_their_names(spark, data_dir):
     expected = []
     for page_id, url in sorted(stored_rows(data_dir, "pages", "page_id", "url")):
         host, slash, rest = re.split("[?#]", url.partition("://")[2])[0].partition("/")
-        fitting = {h + p: v for v, h, p in jobs.URL_RULES if f".{host}".endswith(f".{h}") and (slash + rest).startswith(p)}
+        fitting = {
+            rule.host + rule.path: rule.verdict
+            for rule in jobs.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and (slash + rest).startswith(rule.path)
+        }
         rule = max(fitting, key=len, default=None)
         by_name = "block" if re.search("casino|bets|pills|ads|spam|adult", host) else "allow"
         expected.append((page_id, host, slash + rest, rule, fitting.get(rule, by_name)))
