@@ -60,7 +60,9 @@ class OneHotEncoding:
     def __init__(self, table: DataFrame, columns: Sequence[str]):
         """Restore an encoding of the columns from its ``table``."""
         self.table = table
-        codes = table.selectExpr("source_column AS _column", "category AS _category", "coalesce(flag_position + 1, 0) AS _code")
+        codes = table.selectExpr(
+            "source_column AS _column", "category AS _category", "coalesce(flag_position + 1, 0) AS _code"
+        )
         own_codes = [f"if(_column = {text_literal(name)}, _code, NULL)" for name in columns]
         figures = {
             "highest": f"array({', '.join(f'coalesce(max({code}), 0)' for code in own_codes)})",
@@ -87,8 +89,8 @@ class OneHotEncoding:
 
     def colliding_flags(self) -> DataFrame:
         """One row of ``names`` for each group of flags whose names differ at most in case."""
-        alike = self.table.groupBy(F.lower("feature_name")).agg(F.sort_array(F.collect_list("feature_name")).alias("names"))
-        return alike.where("size(names) > 1").select("names")
+        names = F.sort_array(F.collect_list("feature_name")).alias("names")
+        return self.table.groupBy(F.lower("feature_name")).agg(names).where("size(names) > 1").select("names")
 
     def with_codes(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add ``<column>_code``: the category's place from 0, or null if the fit did not see it."""
@@ -104,8 +106,9 @@ class OneHotEncoding:
 
     def flags_from_codes(self, coded: DataFrame) -> DataFrame:
         """Replace each ``<column>_code`` by ``<column>_flags``, an array of 0.0 and 1.0; of nulls if unseen."""
+        one_hot = "transform(array_repeat(0, {count}), (zero, position) -> double(position + 1 = {code}))"
         flags = {
-            f"{name}_flags": f"transform(array_repeat(0, {count}), (zero, i) -> double(i + 1 = {quoted(f'{name}_code')}))"
+            f"{name}_flags": one_hot.format(count=count, code=quoted(f"{name}_code"))
             for name, count in self.flag_counts.items()
         }
         return with_sql(coded, flags).drop(*(f"{name}_code" for name in self.flag_counts))

@@ -46,8 +46,8 @@ def fit_balanced_per_group(
     for _ in range(_MAX_PASSES):
         current = Lookup(searches, ["key"], figures={"running": "count_if(NOT finished)"})
         if not current.figures.running:
-            model = {group: "key", "coefficients": "slice(point, 1, size(point) - 1)", "intercept": "element_at(point, -1)"}
-            return current.rows.select(*named(model))
+            model = {"coefficients": "slice(point, 1, size(point) - 1)", "intercept": "element_at(point, -1)"}
+            return current.rows.select(F.col("key").alias(group), *named(model))
         sums = _summed_derivatives(current.attach(blocks, "block", how="inner").where("NOT finished"))
         advanced = current.rows.join(sums, "key").mapInArrow(partial(_advance_all, penalty=penalty), searches.schema)
         searches = advanced.union(current.rows.where("finished"))

@@ -139,7 +139,7 @@ class ModeFill:
 
 def _moment(value: Column, data_type: str, step: Column) -> Column:
     number, text = (F.lit(None), value) if data_type == "string" else (value, F.lit(None))
-    return F.struct(number.cast("double").alias("number_value"), text.cast("string").alias("text_value"), step.alias("step"))
+    return F.struct(number, text, step).cast("struct<number_value: double, text_value: string, step: string>")
 
 
 def _per_value(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], figures: Mapping[str, str]) -> DataFrame:

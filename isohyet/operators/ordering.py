@@ -42,7 +42,8 @@ def covering_ranges(rows: DataFrame, row_id: str, count: int = 64) -> list[tuple
     median = rows.agg(F.percentile_approx(row_id, 0.5)).collect()[0][0] or 0
     distance = F.col(row_id).cast("double") - median
     bucket = F.signum(distance) * F.floor(_BUCKETS_PER_DOUBLING * F.log2(1 + F.abs(distance)))
-    buckets = sorted(row[1:] for row in rows.dropna(subset=row_id).groupBy(bucket).agg(F.min(row_id), F.max(row_id)).collect())
+    extremes = rows.dropna(subset=row_id).groupBy(bucket).agg(F.min(row_id), F.max(row_id))
+    buckets = sorted((lowest, highest) for _, lowest, highest in extremes.collect())
     if not buckets:
         return []
     gaps = [(before, after) for (_, before), (after, _) in pairwise(buckets) if after - before > 1]

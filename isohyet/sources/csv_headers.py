@@ -12,6 +12,7 @@ from isohyet.functions import csv_text
 from isohyet.functions.sqltext import named, quoted, text_literal
 from isohyet.operators.lookups import Lookup
 from isohyet.operators.screening import OUTCOME, REASON, with_outcome
+from isohyet.sources.csv_lines import DATA_LINES
 from isohyet.sources.outputs import STORAGE_COLUMNS
 from isohyet.workspace import materialize_columnar
 
@@ -31,16 +32,20 @@ def parse_by_header(lines: DataFrame) -> DataFrame:
     """
     fields = csv_text.split_fields_sql("line_text")
     headers = Lookup(lines.where("line_no = 1").selectExpr("file_name", f"{fields} AS names"), ["file_name"])
-    split = headers.attach(lines.where("line_no != 1 AND line_text != ''"), "line_id").selectExpr("*", f"{fields} AS texts")
+    split = headers.attach(lines.where(DATA_LINES), "line_id").selectExpr("*", f"{fields} AS texts")
     fault = """
         CASE WHEN names IS NULL OR size(array_distinct(names)) < size(names) THEN 'bad_header'
              WHEN size(texts) != size(names) THEN 'field_count' END
     """
     present = f"map_filter(map_from_arrays(names, texts), (name, text) -> NOT {csv_text.is_missing_sql('text')})"
-    contents = {"line_text": f"if({REASON} IS NULL, NULL, line_text)", "fields": f"if({REASON} IS NULL, {present}, NULL)"}
+    contents = {
+        "line_text": f"if({REASON} IS NULL, NULL, line_text)",
+        "fields": f"if({REASON} IS NULL, {present}, NULL)",
+    }
     parsed = materialize_columnar(split.withColumn(REASON, F.expr(fault)).select(*_PLACE, REASON, *named(contents)))
 
-    values = parsed.selectExpr("explode(fields) AS (name, text)").union(headers.rows.selectExpr("explode(names)", "NULL"))
+    listed = headers.rows.selectExpr("explode(names) AS name", "NULL AS text")
+    values = parsed.selectExpr("explode(fields) AS (name, text)").union(listed)
     inferred = f"if(bool_or(NOT {csv_text.is_decimal_sql('text')}), 'string', 'double')"
     types = dict(sorted(values.groupBy("name").agg(F.expr(inferred)).collect()))
     columns = (

@@ -24,8 +24,8 @@ from isohyet.sources.tables import file_stream_reader
 from isohyet.workspace import materialize, materialize_columnar
 
 CSV_FILES = "*.csv"
+DATA_LINES = "line_no != 1 AND line_text != ''"
 
-_DATA_LINES = "line_no != 1 AND line_text != ''"
 _FIELDS = csv_text.split_fields_sql("line_text")
 
 
@@ -71,7 +71,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     data_types = [field.data_type for field in fields]
     texts = f"transform({_FIELDS}, text -> {csv_text.unless_missing_sql('text')})"
-    data_lines = _with_header_check(lines, fields).where(_DATA_LINES)
+    data_lines = _with_header_check(lines, fields).where(DATA_LINES)
     examined = with_sql(data_lines, {"_texts": texts, "_fault": csv_text.first_fault_sql("line_text", data_types)})
     reasons = ", ".join(["'field_count'", *(f"'bad_{'date' if kind == 'date' else 'number'}'" for kind in data_types)])
     parsed = {
@@ -99,7 +99,7 @@ def leading_dates(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     The status is ``ok``, ``missing`` or ``malformed``; a malformed date fails the job if ``strict``.
     """
     text = csv_text.unless_missing_sql("substring_index(line_text, ',', 1)")
-    dated = with_sql(with_sql(lines.where(_DATA_LINES), {"text": text}), {"day": parse_day_sql("text", strict=strict)})
+    dated = with_sql(with_sql(lines.where(DATA_LINES), {"text": text}), {"day": parse_day_sql("text", strict=strict)})
     status = "CASE WHEN text IS NULL THEN 'missing' WHEN day IS NULL THEN 'malformed' ELSE 'ok' END"
     return dated.selectExpr("line_id", f"{status} AS status", "day")
 

@@ -37,7 +37,8 @@ class Output:
 
     def versions(self, only: int | None = None) -> dict[int, str]:
         """The folder of each committed version, oldest first. Asking for ``only`` one lists no others."""
-        markers = self.files.glob(f"{escape_glob(self.path)}/{_VERSION}={'*' if only is None else only}/{_MARKER}/attempt=*")
+        wanted = "*" if only is None else only
+        markers = self.files.glob(f"{escape_glob(self.path)}/{_VERSION}={wanted}/{_MARKER}/attempt=*")
         found = (re.search(rf"/({_VERSION}=(\d+))/{_MARKER}/(attempt=\w+)$", marker) for marker in markers)
         return dict(sorted((int(match[2]), f"{self.path}/{match[1]}/{match[3]}") for match in found))
 

@@ -31,7 +31,8 @@ class ScoringStream(ScreeningStream):
         screened = self._model.screen(enrich(readings, self._directory))
         reading = f"if({REASON} IS NULL, NULL, struct({', '.join(ENRICHED_COLUMNS)})) AS reading"
         calls = (f"if({REASON} IS NULL, {name}, NULL) AS {name}" for name in ("probability", "prediction"))
-        return self._model.score(screened.selectExpr("*", reading)).selectExpr("obs_id", *calls, "reading", REASON, OUTCOME)
+        scored = self._model.score(screened.selectExpr("*", reading))
+        return scored.selectExpr("obs_id", *calls, "reading", REASON, OUTCOME)
 
     def predictions(self) -> DataFrame:
         """``(obs_id, probability, prediction)`` of all readings scored so far."""

@@ -66,7 +66,10 @@ def prepare_sides(split: DataFrame, *, look_ahead: bool = True) -> tuple[Prepara
         )
 
     (encoding, fills), scaling, modes = concurrently(
-        spark, fit_on_days, lambda: Scaling.fit(train, MEASUREMENTS), lambda: ModeFill.fit(train, REGION_DAY, MODE_FILLED)
+        spark,
+        fit_on_days,
+        lambda: Scaling.fit(train, MEASUREMENTS),
+        lambda: ModeFill.fit(train, REGION_DAY, MODE_FILLED),
     )
     preparation = Preparation(encoding, scaling, modes)
     mean_filled = series.apply_fills(split.withColumn("target", yes_no_flag("rain_tomorrow")), fills)

@@ -24,12 +24,13 @@ RAIN_THRESHOLD = 0.5
 
 # Aggregates of scored features of both sides. The outcome counts are null where no model gave a probability.
 SIDE_SIZES = {"train_rows": f"count_if({SIDE} = '{TRAIN}')", "test_rows": f"count_if({SIDE} = '{TEST}')"}
-_TESTED = f"if(count(probability) > 0, count_if({SIDE} = '{TEST}' AND probability {{}} {RAIN_THRESHOLD}D AND {{}}), NULL)"
+_TESTED = f"if(count(probability) > 0, count_if({SIDE} = '{TEST}' AND {{}}), NULL)"
+_SAYS_RAIN = f"probability > {RAIN_THRESHOLD}D"
 TEST_OUTCOMES = {
-    "true_yes": _TESTED.format(">", "target = 1"),
-    "false_yes": _TESTED.format(">", "target = 0"),
-    "true_no": _TESTED.format("<=", "target = 0"),
-    "false_no": _TESTED.format("<=", "target = 1"),
+    "true_yes": _TESTED.format(f"target = 1 AND {_SAYS_RAIN}"),
+    "false_yes": _TESTED.format(f"target = 0 AND {_SAYS_RAIN}"),
+    "true_no": _TESTED.format(f"target = 0 AND NOT {_SAYS_RAIN}"),
+    "false_no": _TESTED.format(f"target = 1 AND NOT {_SAYS_RAIN}"),
 }
 
 # A larger value counts as infinite: sums of such values overflow, and a mean fill would pass that on to other rows.
@@ -58,7 +59,7 @@ class RainModel:
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add the ``probability`` of rain and the Yes or No ``prediction``; nulls if the features give no number."""
         scored = prepared.withColumn("probability", F.nanvl(self.classifier.probability(), F.lit(None)))
-        call = f"CASE probability > {RAIN_THRESHOLD}D WHEN true THEN 'Yes' WHEN false THEN 'No' END"
+        call = f"CASE {_SAYS_RAIN} WHEN true THEN 'Yes' WHEN false THEN 'No' END"
         return scored.selectExpr("*", f"{call} AS prediction")
 
     def predict_held_out(self, features: DataFrame) -> DataFrame:

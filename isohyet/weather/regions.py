@@ -72,7 +72,8 @@ def place_from_layer_files(stations: DataFrame, files: DataFrame, overrides: Dat
     Table(stations.sparkSession, f"{folder}/unusable_layers").write(unreadable_layers(decoded).union(unplaced))
 
     polygon = {"polygon_id": "struct(layer, record_no, crs AS source_crs)", "region_label": "polygon_label"}
-    placed = place_stations(stations, accepted(decoded).where(is_usable).select(*named(polygon), "crs", "rings"), overrides)
+    layer = accepted(decoded).where(is_usable).select(*named(polygon), "crs", "rings")
+    placed = place_stations(stations, layer, overrides)
     return write_station_regions(placed.select("station", "polygon_id.*", "region", "assigned_by"), folder)
 
 

@@ -50,8 +50,8 @@ class ExactFit:
     point: np.ndarray
 
     @classmethod
-    def of(cls, data_dir: str) -> ExactFit:
-        features = run_sql(data_dir, features_sql.MODEL_FEATURES).to_pandas().set_index("obs_id").sort_index()
+    def of(cls, data_dir: str, statement: str = features_sql.MODEL_FEATURES) -> ExactFit:
+        features = run_sql(data_dir, statement).to_pandas().set_index("obs_id").sort_index()
         train = features[features.side == "train"]
         return cls(data_dir, features, minimiser(design_matrix(train), train.target.to_numpy()))
 

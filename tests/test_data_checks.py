@@ -56,7 +56,7 @@ def test_targets_are_compared_per_proper_station(spark, folder_with):
 
 
 def test_aliases_are_suggested_for_other_spellings_and_airports(spark, folder_with):
-    folder = folder_with(*({"station": name} for name in ["Hub", "HÚB ", "HÚB ", "Tip Airport", "Elsewhere", "", None]))
+    folder = folder_with(*({"station": name} for name in ["Hub", "HÚB ", "HÚB ", "Tip Airport", "Afar", "", None]))
     assert tuples(quality.station_alias_suggestions(spark, folder)) == [("HÚB ", "Hub", 2), ("Tip Airport", "Tip", 1)]
 
 
@@ -64,8 +64,8 @@ def test_each_step_of_the_mode_fill_is_credited_with_its_values(spark, folder_wi
     winds = [(1, "W"), (1, None), (2, "E"), (3, None), (3, None)]
     shared = {"station": "Hub", "rain_tomorrow": "No"}
     folder = folder_with(*({"obs_date": date(2022, 1, day), "wind_gust_dir": wind, **shared} for day, wind in winds))
-    counts = imputation.mode_imputation_value_counts(spark, folder).where("column_name IN ('wind_gust_dir', 'cloud_9am')")
-    assert tuples(counts) == [
+    counts = imputation.mode_imputation_value_counts(spark, folder)
+    assert tuples(counts.where("column_name IN ('wind_gust_dir', 'cloud_9am')")) == [
         ("train", "cloud_9am", None, None, 5, 0, 0, 5),
         ("train", "wind_gust_dir", None, None, 3, 0, 0, 0),
         ("train", "wind_gust_dir", None, "E", 1, 0, 0, 1),

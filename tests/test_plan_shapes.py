@@ -41,7 +41,7 @@ def test_a_fill_shuffles_the_readings_by_station_once_if_the_directory_is_large(
     def plans():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         recent = executions.executionsList().takeRight(50)
-        return {recent.apply(at).executionId(): recent.apply(at).physicalPlanDescription() for at in range(recent.size())}
+        return {run.executionId(): run.physicalPlanDescription() for run in map(recent.apply, range(recent.size()))}
 
     earlier = plans()
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

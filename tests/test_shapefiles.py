@@ -65,10 +65,11 @@ def test_unreadable_layers_are_listed_with_their_reason(spark, tmp_path):
 
 
 def test_stations_are_placed_by_layers_that_name_only_a_datum(spark, awkward_dir, tmp_path):
+    districts = {"Far": [box(0, 0, 1, 1)], "": [box(150, -22, 152, -20)], "Hubs": [box(121, -33, 123, -31)]}
     files = {
         **layer_files("A local", {"Everything": [box(0, -90, 180, 0)]}),
         "A local.prj": b'PROJCS["grid",GEOGCS["g",DATUM["D_GDA_1994"]]]',
-        **layer_files("B", {"Far": [box(0, 0, 1, 1)], "": [box(150, -22, 152, -20)], "Hubs": [box(121, -33, 123, -31)]}),
+        **layer_files("B", districts),
         "B.prj": b'GEOGCS["GCS_GDA_1994",DATUM["D_GDA_1994",SPHEROID["GRS_1980",6378137,298.257222101]]]',
         **layer_files("a", {"West": [box(120, -36, 125.5, -30)]}),
         "a.prj": b'GEOGCS["WGS 84",DATUM["wgs_1984"]]',

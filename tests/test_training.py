@@ -119,12 +119,14 @@ def test_deliveries_that_cannot_be_scored_are_quarantined(spark, tmp_path):
 
 def test_an_infinite_measurement_is_set_aside_and_spoils_no_other_row(spark, data_dir, trained, tmp_path):
     def score(name, *rainfalls):
-        lines = [made_up_tables.csv_line(obs_date="2024-03-01", station="Port Vellumbra", rainfall=r) for r in rainfalls]
+        place = {"obs_date": "2024-03-01", "station": "Port Vellumbra"}
+        lines = [made_up_tables.csv_line(**place, rainfall=rainfall) for rainfall in rainfalls]
         csv_dir = made_up_tables.write_files(tmp_path / name, {"a.csv": [made_up_tables.HEADER, *lines]})
         return tuples(training.score_new_deliveries(spark, data_dir, str(tmp_path / "out"), trained[0], csv_dir))
 
     assert score("plain", 3, None) == score("overflowing", 3, None, "1e999", "-1e999", "1e308")
-    assert tuples(Table(spark, str(tmp_path / "out" / "unscored")).latest(), "reason") == [("infinite_measurement",)] * 3
+    unscored = Table(spark, str(tmp_path / "out" / "unscored")).latest()
+    assert tuples(unscored, "reason") == [("infinite_measurement",)] * 3
 
 
 def test_streamed_readings_are_scored_once_each(spark, data_dir, exact, trained, tmp_path):
