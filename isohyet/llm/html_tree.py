@@ -33,6 +33,7 @@ _IMPLIED_ENDS = {
     "th": (["td", "th"], ["table"]),
     "tr": (["tr"], ["table"]),
 }
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as has-sidebar or tag-cookies tells something about an element, but not what it is.
 _STATE_NAMES = re.compile(r"\b(?:category|has|is|no|tag|with|without)[-_]\S*")
@@ -76,8 +77,8 @@ class PageTree(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
-        # Some Python versions raise at a malformed marked section; to a browser it is a comment.
-        self.feed(html.replace("<![", "<!-["))
+        # The parser raises at a malformed marked section, which is just a comment, and at a huge character number.
+        self.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!-[")))
         # What is left of a page that breaks off inside a tag or comment is markup, not text.
         if not self.rawdata.startswith("<"):
             self.close()

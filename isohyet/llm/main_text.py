@@ -38,8 +38,9 @@ _CONTENT_TAG_POINTS = 25
 _CONTENT_NAME_POINTS = 10
 _CHARS_PER_POINT = 100
 
-# A sibling joins the article with this share of the best score, or as a paragraph with few links.
+# A sibling joins the article with this share of the best score, or as a long paragraph with few links.
 _SIBLING_SHARE = 0.2
+_PROSE_CHARS = 80
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.5
 
@@ -74,11 +75,14 @@ class _ScoredPage:
         counted = [(block, block.element not in self.dropped) for block in self.blocks]
         self._chars_before = [0, *accumulate(len(block.text) * counts for block, counts in counted)]
         self._links_before = [0, *accumulate(block.link_chars * counts for block, counts in counted)]
+        self._container_of = {}
+        for element in self._elements:
+            self._container_of[element] = self._container_of[element.parent] if self._is_text(element) else element
 
         points = defaultdict(float)
         for block in (block for block, counts in counted if counts):
             earned = 1 + block.text.count(",") + block.text.count("，") + len(block.text) / _CHARS_PER_POINT
-            for container, share in zip(_containers(block.element), _ANCESTOR_SHARES):
+            for container, share in zip(self._containers(block.element), _ANCESTOR_SHARES):
                 points[container] += earned * share
         self._scores = {
             element: (points[element] + _bonus(element)) * (1 - self._link_density(element))
@@ -96,7 +100,7 @@ class _ScoredPage:
         outer = best
         while outer.parent and self._chars(outer.parent) == self._chars(best) and outer.tag not in _CONTENT_TAGS:
             outer = outer.parent
-        if article := next((element for element in _containers(outer) if element.tag == "article"), None):
+        if article := next((element for element in self._containers(outer) if element.tag == "article"), None):
             outer = article
         siblings = (element for element in self._elements if element.parent is outer.parent)
         return [element for element in siblings if element is outer or self._belongs(element, outer, best)]
@@ -108,11 +112,22 @@ class _ScoredPage:
         scores_well = self._scores.get(sibling, 0) >= _SIBLING_SHARE * self._scores[best]
         if outer.tag in _CONTENT_TAGS:
             return is_alike and scores_well
-        return scores_well or sibling.tag in _TEXT_TAGS or (is_alike and bool(outer.names))
+        if self._is_text(sibling):
+            is_headline = sibling.tag in _HEADING_TAGS and sibling.first_block < outer.first_block
+            # A short line on the page itself, or beside a container that is marked as the content, is a notice.
+            is_enclosed = sibling.tag != "div" and outer.parent.tag not in _PAGE_TAGS and not _bonus(outer)
+            return is_headline or is_enclosed or (sibling.tag == "p" and self._chars(sibling) >= _PROSE_CHARS)
+        return scores_well or (is_alike and (bool(outer.names) or outer.tag == "section"))
+
+    def _is_text(self, element: Element) -> bool:
+        """Whether an element is part of running text, as is a plain ``div`` that stands for a paragraph."""
+        if element.tag == "div" and element.end_block - element.first_block == 1 and not _bonus(element):
+            return self.blocks[element.first_block].element is element
+        return element.tag in _TEXT_TAGS
 
     def _drop_menus_in(self, best: Element) -> None:
         """Drop lists and boxes that are mostly links, but not linked headings, sentences or list items."""
-        around_best = set(_containers(best))
+        around_best = set(self._containers(best))
         for element in self._elements:
             is_box = element.tag in ("ul", "ol", "dl", "div", "section", "table") and element not in around_best
             if element.parent in self.dropped or (is_box and self._link_density(element) > _MENU_LINK_DENSITY):
@@ -125,13 +140,11 @@ class _ScoredPage:
         links = self._links_before[element.end_block] - self._links_before[element.first_block]
         return links / max(self._chars(element), 1)
 
-
-def _containers(element: Element | None) -> Iterator[Element]:
-    """The element and its ancestors, innermost first, as far as they can hold an article."""
-    while element:
-        if element.tag not in _TEXT_TAGS:
-            yield element
-        element = element.parent
+    def _containers(self, element: Element | None) -> Iterator[Element]:
+        """The element and its ancestors, innermost first, as far as they can hold an article."""
+        while element:
+            yield (container := self._container_of[element])
+            element = container.parent
 
 
 def _bonus(element: Element) -> int:

@@ -32,6 +32,8 @@ LAYOUTS = {
     "split": f"""<div><h1>Title</h1><div class="part"><p>{FIRST}</p></div><div class="topbanner2">{NOISE}</div>
         <div class="part"><p>Yes.</p></div><div><p>{SECOND}</p></div></div>""",
     "form_around_all": f'<form><div class="menu">{LINKS}</div><div id="content">{BODY}</div></form>',
+    "only_divs": f"<div><div>Title</div><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div><div>Ad</div>",
+    "loose_notices": f'<p>We moved.</p><div class="story">{BODY}</div><p>© 2024</p>',
     "bare": f"<head><title>Site</title><style>p {{}}</style>{BODY}",
     "deep": "<div><span>" * 20_000 + BODY,
 }
@@ -57,6 +59,8 @@ def test_odd_pages(spark):
         f"<nav>{NOISE}</nav>{LINKS}": "",
         "</div></p><![oops]><p>cut <b": "cut",
         "<div><div><p>tie</div></div><hr><section><p>tie</section>": "tie\ntie",
+        f"<p>&#{'9' * 5_000};&#{'0' * 5_000}65;": "\ufffdA",
+        "<ul><li>x" * 30_000: "\n".join("x" * 30_000),
         f"<p>{FIRST}" * 5_000: "\n".join([FIRST] * 5_000),
     }
     pages = with_clashing_columns(frame(spark, "page_id bigint, html string", list(enumerate([*cases, None]))))
