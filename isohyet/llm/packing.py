@@ -16,7 +16,7 @@ from isohyet.llm.token_pieces import SEQUENCE_TOKENS
 from isohyet.workspace import materialize_columnar
 
 # The average number of pieces that are packed together. More would hardly fill sequences better.
-SHARD_PIECES = 65_536
+SHARD_PIECES = 16_384
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -30,8 +30,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
     order = F.struct((-F.col("length")).alias("shortness"), "doc_id", "piece")
     stored = materialize_columnar(wrap(pieces, length=F.col("length").cast("bigint"), order=order))
     shards = max(1, math.ceil(stored.count() / SHARD_PIECES))
-    sharded = stored.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards))).repartition(shards, "shard")
-    queued = sharded.sortWithinPartitions("shard", "order").drop("order")
+    sharded = stored.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)).cast("int"))
+    queued = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "order").drop("order")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, current = None, None

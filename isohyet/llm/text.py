@@ -9,10 +9,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 << 20
 _CHUNK_BYTES = 1 << 18
 
 # Odd multipliers with well-spread bits: 2**64 over the golden ratio, and the two of the SplitMix64 finaliser.
@@ -32,9 +34,20 @@ def map_texts(text: Column | str, compute: Callable[[list[bytes]], Sequence], re
     def per_batch(texts: pa.Array) -> pa.Array:
         return pa.chunked_array([pa.array(compute(chunk), result) for chunk in _chunks(texts)], result).combine_chunks()
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(per_batch, from_arrow_type(result))(utf8(text))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches unless the session states its own limit.
+
+    The JVM and Python each hold several copies of a batch, all outside the heap. Texts fill Spark's
+    default of 64 MB, which then costs an executor hundreds of megabytes for no gain in speed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def chunk_bounds(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Index ranges that cover a batch, each with about ``chunk_bytes`` of whole texts."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

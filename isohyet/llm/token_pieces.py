@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from isohyet.llm.sharing import broadcast
-from isohyet.llm.text import chunk_bounds
+from isohyet.llm.text import chunk_bounds, prefer_small_batches
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 ID_TYPE = np.dtype("<u4")
 
-# The most words whose ids a worker remembers: about 40 MB.
-CACHED_WORDS = 1_000_000
+# The most words whose ids a worker remembers: about 35 MB, and as much again for their hash table.
+CACHED_WORDS = 900_000
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _WORDS_PER_CALL = 500
 
@@ -54,7 +54,10 @@ def token_pieces(
                 rows, numbers, contents = zip(*pieces)
                 columns = [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(contents)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
+            # A worker outlives its task, and Arrow would keep all that it has freed.
+            pa.default_memory_pool().release_unused()
 
+    prefer_small_batches(documents.sparkSession)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
     return texts.mapInArrow(cut, "doc_id bigint, piece int, ids binary").selectExpr(
         "doc_id", "piece", f"piece * {max_tokens}L AS start", f"length(ids) DIV {ID_TYPE.itemsize} AS length", "ids"
@@ -84,7 +87,7 @@ class _Encoder:
         new = (words[first : first + _WORDS_PER_CALL] for first in range(known, len(words), _WORDS_PER_CALL))
         word_ids = pa.concat_arrays([self._word_ids, *map(self._ids_of_words, new)])
         # The words met first include nearly all the frequent ones.
-        remembered = len(words) if len(words) <= CACHED_WORDS else CACHED_WORDS * 3 // 4
+        remembered = len(words) if len(words) <= CACHED_WORDS else CACHED_WORDS * 7 // 8
         self._words, self._word_ids = words[:remembered], word_ids[:remembered]
         per_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(numbered.indices[known:]))
         return pc.binary_join(per_text, b"").to_pylist()
