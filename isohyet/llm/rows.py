@@ -20,7 +20,8 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
 
 def document_key() -> Column:
     """A join key from ``doc_id`` and ``text`` that tells documents apart even if ids are null or repeat."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # This is the type that the key has once stored, so a join casts neither side and its shuffle can be reused.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def label_sample(labels: DataFrame, label: Column | str, max_rows: int) -> DataFrame:

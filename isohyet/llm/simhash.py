@@ -67,7 +67,7 @@ def drop_near_duplicates(
     """
     leaders = _groups(documents, shingle_words, max_distance).where("doc_id <=> component_id")
     keepers = materialize_columnar(leaders.groupBy("root").agg(F.min("key").alias("key")).select("key"))
-    kept = wrap(documents, key=document_key()).join(keepers, "key", "semi")
+    kept = wrap(documents, key=document_key()).join(keepers, "key")
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     return unwrap(kept.withColumn("copy", copy).where("copy = 1"))
 
