@@ -32,8 +32,8 @@ from isohyet.workspace import materialize_columnar
 
 MIN_BYTES = 400
 
-# The average number of suffixes in a suffix array, and the most that one anchor may add to it.
-SHARD_SUFFIXES = 65_536
+# The average size of the text of a suffix array, and the most suffixes that one anchor may add to it.
+SHARD_BYTES = 262_144
 ANCHOR_SUFFIXES = 262_144
 
 # How many times shorter the segments of a crowded anchor become.
@@ -65,9 +65,9 @@ def with_repeats_removed(documents: DataFrame, min_bytes: int = MIN_BYTES) -> Da
 
     joined = wrap(documents, key=document_key()).join(materialize_columnar(per_text), "key", "left")
     affected_data = F.when(F.col("found").isNotNull(), utf8("row.text"))
-    cut = joined.withColumn("cut", F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))(affected_data, "found"))
+    cut = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))(affected_data, "found")
     return unwrap(
-        cut,
+        joined.withColumn("cut", cut),
         spans=F.coalesce("cut.spans", F.array()),
         kept_bytes=F.coalesce("cut.kept_bytes", utf8("row.text")),
         kept_text=F.coalesce("cut.kept_text", "row.text"),
@@ -78,17 +78,18 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFra
     """Rows of (``key``, ``start``, ``end``) that cover the repeated windows of (``key``, ``data``, ``copies``)."""
     candidates = materialize_columnar(_candidate_segments(texts, window, anchor_bytes))
     distinct = materialize_columnar(_fetch_distinct(candidates, texts, window))
-    suffixes = dict(distinct.groupBy("crowded").sum("windows").collect())
+    sizes = dict(distinct.groupBy("crowded").agg(F.sum(F.col("windows") + window)).collect())
 
-    shards = max(1, math.ceil(suffixes.get(False, 0) / SHARD_SUFFIXES))
+    shards = max(1, math.ceil(sizes.get(False, 0) / SHARD_BYTES))
     sharded = distinct.where("NOT crowded").withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
     found = sharded.applyInArrow(lambda shard: _search_shard(shard, window), "key binary, start bigint, end bigint")
-    if True in suffixes:
+    found = materialize_columnar(found)
+    if True in sizes:
         crowded = distinct.where("crowded").selectExpr("digest AS key", "data", "copies")
         longer = window - (window - anchor_bytes) // _REFINEMENT
-        found = found.union(_repeated_spans(crowded, window, anchor_bytes=longer))
+        found = found.union(materialize_columnar(_repeated_spans(crowded, window, anchor_bytes=longer)))
 
-    placed = salted_join(candidates, materialize_columnar(found.toDF("digest", "low", "high")), "digest", _place())
+    placed = salted_join(candidates, found.toDF("digest", "low", "high"), "digest", _place())
     return placed.selectExpr("key", "start + low AS start", "start + high AS end")
 
 

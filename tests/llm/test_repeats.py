@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -74,25 +75,24 @@ def test_odd_rows_and_repeats_at_the_limit(spark):
     rows = [
         *odd_rows(),
         *enumerate([f"1{exact}2", f"3{exact}", f"4{short}5", f"6{short}7", split[:200], split[200:], split], 10),
-        *enumerate(["x" * 400, "y" * 401, "uv" * 5_000, f"é{inner}é!", f"©{inner}è?", prose(5, 60_000)[:90_000]], 20),
+        *enumerate(["x" * 400, "y" * 401, "uv" * 5_000, f"é{inner}é!", f"©{inner}è?"], 20),
+        (25, prose(5, 60_000)[:90_000]),
     ]
     result = assert_matches_brute_force(spark, rows, 400)
     kept = dict(result.select("doc_id", "kept_text").collect())
-    assert [kept[doc_id] for doc_id in (1, 2, 10, 16, 20, 21, 23, 24)] == [None, "", "12", split, "x" * 400, "", "!", "?"]
+    expected = {1: None, 2: "", 10: "12", 16: split, 20: "x" * 400, 21: "", 23: "!", 24: "?"}
+    assert {doc_id: kept[doc_id] for doc_id in expected} == expected
     assert_clashing_columns_survive(result)
 
 
 def test_a_passage_in_most_documents_is_searched_with_longer_anchors(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(repeats, "ANCHOR_SUFFIXES", 60)
-    monkeypatch.setattr(repeats, "SHARD_SUFFIXES", 200)
-    search, anchors = repeats._repeated_spans, []
-    monkeypatch.setattr(
-        repeats, "_repeated_spans", lambda *given, anchor_bytes: anchors.append(anchor_bytes) or search(*given, anchor_bytes)
-    )
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 800)
+    monkeypatch.setattr(repeats, "_repeated_spans", search := Mock(wraps=repeats._repeated_spans))
     shared = [prose(100, 30), prose(101, 4), "=" * 70]
     rows = [(number, f"{prose(number, 12)} {shared[number % 3]} {prose(-number, 9)}") for number in range(200, 320)]
     assert_matches_brute_force(spark, rows, 50)
-    assert anchors == [16, 48, 50]
+    assert [call.kwargs["anchor_bytes"] for call in search.call_args_list] == [16, 48, 50]
 
 
 def test_the_length_must_be_positive(spark):
