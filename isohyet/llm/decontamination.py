@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.rows import document_key, unwrap, wrap
+from isohyet.llm.rows import computed_once, document_key, unwrap, wrap
 from isohyet.llm.sharing import broadcast
 from isohyet.llm.text import GOLDEN, Words, map_texts, mix, ranges, utf8
 from isohyet.workspace import materialize_columnar
@@ -69,7 +69,7 @@ def with_benchmark_matches(
         return map_texts("text", lambda texts: index.value.matches(texts), _MATCHES)
 
     # The first block is searched in passing, so an ordinary benchmark costs one scan and no shuffle.
-    searched = wrap(documents, key=document_key(), found=search(0))
+    searched = wrap(documents, key=document_key(), found=computed_once(search(0)))
     if blocks > 1:
         passes = (_stored_matches(documents, search(block)) for block in range(1, blocks))
         others = reduce(DataFrame.union, passes).groupBy("key").agg(F.collect_set("match").alias("others"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.logit import fit_logit
-from isohyet.llm.rows import labelled_texts, unwrap, wrap
+from isohyet.llm.rows import computed_once, labelled_texts, unwrap, wrap
 from isohyet.llm.text import Words, byte_set, map_texts
 from isohyet.operators.lookups import Lookup
 from isohyet.workspace import materialize_columnar
@@ -127,7 +127,9 @@ def judge_quality(judged: DataFrame, log_odds: Column, base_rate: float, host: C
     Null is a host or path like any other, and repeated rows all count and all come back. The rows are read
     twice, so store costly ``log_odds`` first. Sites are pooled by grouped sums, whatever their size.
     """
-    rows = wrap(judged, log_odds=log_odds, host=F.struct(host.alias("name")), path=F.struct(path.alias("name")))
+    # In a struct, null joins like any other name.
+    site = {"host": F.struct(host.alias("name")), "path": F.struct(path.alias("name"))}
+    rows = wrap(judged, log_odds=computed_once(log_odds), **site)
     own = _sigmoid(F.col("log_odds"))
     paths = materialize_columnar(
         rows.groupBy("host", "path").agg(F.count("*").cast("double").alias("path_size"), F.sum(own).alias("path_good"))

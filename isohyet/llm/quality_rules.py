@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.multinomials import log_ratios
-from isohyet.llm.rows import label_sample, unwrap, wrap
+from isohyet.llm.rows import computed_once, label_sample, unwrap, wrap
 from isohyet.llm.sharing import broadcast
 from isohyet.llm.text import Words, byte_set, chunk_bounds, map_texts, mix, utf8
 
@@ -82,7 +82,8 @@ class QualityRules:
         A null or empty text measures 0 throughout and fails. Rows are judged one by one, repeats too.
         """
         weights = broadcast(documents.sparkSession, self.weights)
-        measured = wrap(documents, measures=map_texts("text", lambda texts: _measure(texts, weights.value), _MEASURES))
+        measures = map_texts("text", lambda texts: _measure(texts, weights.value), _MEASURES)
+        measured = wrap(documents, measures=computed_once(measures))
         counts = {name: F.col("measures")[name] for name in _COUNTS}
         log_ratio = F.col("measures.log_ratio")
         repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]

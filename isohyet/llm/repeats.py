@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from isohyet.llm.rows import document_key, unwrap, wrap
+from isohyet.llm.rows import computed_once, document_key, unwrap, wrap
 from isohyet.llm.salting import salted_join, with_group_totals
 from isohyet.llm.segments import SEGMENTS, cut_segments
 from isohyet.llm.suffix_array import SuffixArray
@@ -67,7 +67,7 @@ def with_repeats_removed(documents: DataFrame, min_bytes: int = MIN_BYTES) -> Da
     affected_data = F.when(F.col("found").isNotNull(), utf8("row.text"))
     cut = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))(affected_data, "found")
     return unwrap(
-        joined.withColumn("cut", cut),
+        joined.withColumn("cut", computed_once(cut)),
         spans=F.coalesce("cut.spans", F.array()),
         kept_bytes=F.coalesce("cut.kept_bytes", utf8("row.text")),
         kept_text=F.coalesce("cut.kept_text", "row.text"),

@@ -18,6 +18,11 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     return wrapped.select(*(own | {name: column.alias(name) for name, column in results.items()}).values())
 
 
+def computed_once(column: Column) -> Column:
+    """A costly column behind a generator, or the optimiser would compute it again for each filter on it."""
+    return F.explode(F.array(column))
+
+
 def document_key() -> Column:
     """A join key from ``doc_id`` and ``text`` that tells documents apart even if ids are null or repeat."""
     # This is the type that the key has once stored, so a join casts neither side and its shuffle can be reused.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.multinomials import log_ratios
-from isohyet.llm.rows import unwrap, wrap
+from isohyet.llm.rows import computed_once, unwrap, wrap
 from isohyet.llm.segmentation import UnigramModel
 from isohyet.llm.sharing import broadcast
 
@@ -129,7 +129,7 @@ class UrlClassifier:
         judged = wrap(urls, host=url_host("url"), path=url_path("url")).select(
             "*",
             matching_rule(host, path, rules).alias("rule"),
-            F.arrow_udf(score, "words array<string>, evidence double")(host, path).alias("model"),
+            computed_once(F.arrow_udf(score, "words array<string>, evidence double")(host, path)).alias("model"),
         )
         chance = 1 / (1 + F.exp(-F.col("model.evidence") - self.prior_log_odds))
         verdict = F.coalesce("rule.verdict", F.when(chance > 0.5, "block").otherwise("allow"))
