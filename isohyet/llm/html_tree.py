@@ -93,14 +93,18 @@ class PageTree(HTMLParser):
             ended, shields = map(self._innermost, _IMPLIED_ENDS[tag])
             if ended > shields:
                 self._close_from(ended)
-        if tag not in _VOID_TAGS:
-            self._push(tag, {name: value or "" for name, value in attrs})
+        attributes = {name: value or "" for name, value in attrs}
+        if tag not in _VOID_TAGS and (tag != "a" or "href" in attributes):
+            self._push(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
         if self._depths[tag]:
-            self._close_from(self._depths[tag][-1])
+            element = self._open[self._depths[tag][-1]]
+            # Formatting that ends inside a later block, as in <b><p>one</b> two</p>, leaves that block open.
+            if tag in _BLOCK_TAGS or tag == "a" or element.is_clutter or element.parent is self._open_blocks[-1]:
+                self._close_from(self._depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_clutter:

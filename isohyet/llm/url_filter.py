@@ -58,7 +58,10 @@ def url_path(url: Column | str) -> Column:
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, the first of equally long ones; else null."""
+    """The ``name`` and ``verdict`` of the longest rule that fits, the first of equally long ones; else null.
+
+    The rules become one expression, which suits a hand-written list of up to some hundreds.
+    """
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),

@@ -34,6 +34,7 @@ LAYOUTS = {
     "form_around_all": f'<form><div class="menu">{LINKS}</div><div id="content">{BODY}</div></form>',
     "only_divs": f"<div><div>Title</div><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div><div>Ad</div>",
     "loose_notices": f'<p>We moved.</p><div class="story">{BODY}</div><p>© 2024</p>',
+    "misnested": f'<font><div><a name="top"><h1>Ti</font>tle</h1><b><p>{FIRST}</b><p>Yes.<p>{SECOND}</div>',
     "bare": f"<head><title>Site</title><style>p {{}}</style>{BODY}",
     "deep": "<div><span>" * 20_000 + BODY,
 }
