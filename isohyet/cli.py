@@ -56,7 +56,7 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = N
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="isohyet", description="Weather-station jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="isohyet", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
