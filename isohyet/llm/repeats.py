@@ -14,7 +14,7 @@ through the same steps again with longer anchors, which at last are the windows
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -40,8 +40,7 @@ ANCHOR_SUFFIXES = 262_144
 _REFINEMENT = 17
 _SEGMENTS_PER_BATCH = 10_000
 
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_REMAINDER = pa.struct([("spans", _SPANS), ("kept_bytes", pa.binary()), ("kept_text", pa.string())])
+_REMAINDER = pa.struct({"kept_bytes": pa.binary(), "kept_text": pa.string()})
 
 
 def with_repeats_removed(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -61,21 +60,20 @@ def with_repeats_removed(documents: DataFrame, min_bytes: int = MIN_BYTES) -> Da
         raise ValueError("min_bytes must be positive.")
     texts = documents.select(document_key().alias("key"), utf8("text").alias("data"), F.lit(1).alias("copies"))
     found = _repeated_spans(texts, min_bytes, anchor_bytes=math.ceil(0.32 * min_bytes))
-    per_text = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("found"))
 
-    joined = wrap(documents, key=document_key()).join(materialize_columnar(per_text), "key", "left")
-    affected_data = F.when(F.col("found").isNotNull(), utf8("row.text"))
-    cut = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))(affected_data, "found")
+    joined = wrap(documents, key=document_key()).join(found, "key", "left")
+    affected_data = F.when(F.col("spans").isNotNull(), utf8("row.text"))
+    cut = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))(affected_data, "spans.start", "spans.end")
     return unwrap(
         joined.withColumn("cut", computed_once(cut)),
-        spans=F.coalesce("cut.spans", F.array()),
+        spans=F.coalesce("spans", F.array()),
         kept_bytes=F.coalesce("cut.kept_bytes", utf8("row.text")),
         kept_text=F.coalesce("cut.kept_text", "row.text"),
     )
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Rows of (``key``, ``start``, ``end``) that cover the repeated windows of (``key``, ``data``, ``copies``)."""
+    """A stored table of the ``spans`` under the repeated windows of each of (``key``, ``data``, ``copies``)."""
     candidates = materialize_columnar(_candidate_segments(texts, window, anchor_bytes))
     distinct = materialize_columnar(_fetch_distinct(candidates, texts, window))
     sizes = dict(distinct.groupBy("crowded").agg(F.sum(F.col("windows") + window)).collect())
@@ -87,10 +85,21 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFra
     if True in sizes:
         crowded = distinct.where("crowded").selectExpr("digest AS key", "data", "copies")
         longer = window - (window - anchor_bytes) // _REFINEMENT
-        found = found.union(materialize_columnar(_repeated_spans(crowded, window, anchor_bytes=longer)))
+        found = found.union(_repeated_spans(crowded, window, anchor_bytes=longer).select("key", F.inline("spans")))
 
     placed = salted_join(candidates, found.toDF("digest", "low", "high"), "digest", _place())
-    return placed.selectExpr("key", "start + low AS start", "start + high AS end")
+    return materialize_columnar(_merged(placed.selectExpr("key", "start + low AS start", "start + high AS end")))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each key's maximal ``spans``. With starts and ends sorted apart, a gap is a start beyond the previous end."""
+    ordered = spans.groupBy("key").agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end")))
+    outermost = ordered.selectExpr(
+        "key",
+        "filter(start, (at, i) -> coalesce(at > get(end, i - 1), true)) AS start",
+        "filter(end, (at, i) -> coalesce(at < get(start, i + 1), true)) AS end",
+    )
+    return outermost.select("key", F.arrays_zip("start", "end").alias("spans"))
 
 
 def _place() -> Column:
@@ -151,25 +160,12 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     return pa.table({"key": shard["digest"].take(owners), "start": firsts - origin, "end": ends - origin + window - 1})
 
 
-def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
-    remainders = (
-        _remainder(text.as_py(), zip(*(ends.to_numpy().tolist() for ends in spans.values.flatten())))
-        if spans.is_valid
-        else None
-        for text, spans in zip(texts, found)
-    )
-    return pa.array(remainders, _REMAINDER, size=len(texts))
-
-
-def _remainder(text: bytes, found: Iterable[tuple[int, int]]) -> tuple:
-    """The overlapping spans merged, and what they leave of the text as bytes and as characters."""
-    spans, kept, reached = [], [], 0
-    for start, end in sorted(found):
-        if spans and start <= reached:
-            start = spans.pop()[0]
-        else:
-            kept.append(text[reached:start])
-        reached = max(reached, end)
-        spans.append((start, reached))
-    kept.append(text[reached:])
-    return spans, b"".join(kept), "".join(piece.decode(errors="ignore") for piece in kept)
+def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True)
+    return pa.array([None if text is None else _remainder(text, *spans) for text, *spans in rows], _REMAINDER)
+
+
+def _remainder(text: bytes, starts: list[int], ends: list[int]) -> tuple[bytes, str]:
+    """What the spans leave of a text, as bytes and as characters."""
+    kept = [text[after:before] for after, before in zip([0, *ends], [*starts, None], strict=True)]
+    return b"".join(kept), "".join(piece.decode(errors="ignore") for piece in kept)
