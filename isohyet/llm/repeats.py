@@ -32,9 +32,8 @@ from isohyet.workspace import materialize_columnar
 
 MIN_BYTES = 400
 
-# The average size of the text of a suffix array, and the most suffixes that one anchor may add to it.
+# The average size of the text of a suffix array, and the most that one anchor may add to it.
 SHARD_BYTES = 262_144
-ANCHOR_SUFFIXES = 262_144
 
 # How many times shorter the segments of a crowded anchor become.
 _REFINEMENT = 17
@@ -110,10 +109,10 @@ def _candidate_segments(texts: DataFrame, window: int, anchor_bytes: int) -> Dat
     """The segments that may hold a repeat, and whether their anchor is too ``crowded`` for one shard."""
     cut = map_texts("data", partial(cut_segments, window=window, anchor_bytes=anchor_bytes), SEGMENTS)
     segments = materialize_columnar(texts.select("key", "copies", F.inline(cut)))
-    segments = segments.withColumn("sightings", F.expr("copies + int(periodic)"))
-    totals = with_group_totals(segments, "anchor", _place(), seen=(F.sum, "sightings"), suffixes=(F.sum, "windows"))
+    segments = segments.selectExpr("*", "copies + int(periodic) AS sightings", f"windows + {window} AS size")
+    totals = with_group_totals(segments, "anchor", _place(), seen=(F.sum, "sightings"), load=(F.sum, "size"))
     # An anchor as long as the window has just one distinct segment, however often that occurs.
-    crowded = (F.col("suffixes") > ANCHOR_SUFFIXES) & F.lit(anchor_bytes < window)
+    crowded = (F.col("load") > SHARD_BYTES) & F.lit(anchor_bytes < window)
     return totals.where("seen > 1").select(
         "key", "copies", "start", "windows", "anchor", "digest", crowded.alias("crowded")
     )

@@ -86,7 +86,6 @@ def test_odd_rows_and_repeats_at_the_limit(spark):
 
 
 def test_a_passage_in_most_documents_is_searched_with_longer_anchors(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(repeats, "ANCHOR_SUFFIXES", 60)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 800)
     monkeypatch.setattr(repeats, "_repeated_spans", search := Mock(wraps=repeats._repeated_spans))
     shared = [prose(100, 30), prose(101, 4), "=" * 70]
