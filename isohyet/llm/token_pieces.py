@@ -26,6 +26,9 @@ CACHED_WORDS = 900_000
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _WORDS_PER_CALL = 500
 
+# The usual forms of words, by how many word-end tokens each gives: letters, and letters before a mark.
+_USUAL_WORDS = {1: "^[A-Za-zÀ-ÖØ-öø-ÿ]+$", 2: "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]$"}
+
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str | None = None, max_tokens: int = SEQUENCE_TOKENS, end_id: int = 0
@@ -84,8 +87,7 @@ class _Encoder:
         # The remembered words come first, so they keep their numbers.
         numbered = pa.concat_arrays([self._words, split.values.cast(pa.binary())]).dictionary_encode()
         words, known = numbered.dictionary, len(self._words)
-        new = (words[first : first + _WORDS_PER_CALL] for first in range(known, len(words), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._ids_of_words, new)])
+        word_ids = pa.concat_arrays([self._word_ids, self._ids_of_words(words[known:].cast(pa.string()))])
         # The words met first include nearly all the frequent ones.
         remembered = len(words) if len(words) <= CACHED_WORDS else CACHED_WORDS * 7 // 8
         self._words, self._word_ids = words[:remembered], word_ids[:remembered]
@@ -93,15 +95,29 @@ class _Encoder:
         return pc.binary_join(per_text, b"").to_pylist()
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        """Encode all words in one call, unless one of them gives the id that is to tell them apart."""
-        decoded = words.cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = self._ids(f" {self._SEPARATOR} ".join(["", *decoded, ""]))
-        gaps = np.flatnonzero(ids == ids[0])
-        if len(gaps) != len(words) + 1:
-            return pa.array([self._ids(word).tobytes() for word in decoded])
-        offsets = ((gaps - np.arange(len(gaps))) * ID_TYPE.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, gaps))]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        """The ids of each word. Words of one form share a call, which halves the cost."""
+        forms = sum(ends * np.array(pc.match_substring_regex(words, form)) for ends, form in _USUAL_WORDS.items())
+        spelled, encoded = words.to_numpy(zero_copy_only=False), [pa.array([], pa.binary())]
+        for word_ends in np.unique(forms):
+            alike = spelled[forms == word_ends]
+            calls = np.split(alike, range(_WORDS_PER_CALL, len(alike), _WORDS_PER_CALL))
+            encoded += [self._encode_together(call, word_ends) for call in calls]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(forms, kind="stable")))
+
+    def _encode_together(self, words: np.ndarray, word_ends: int) -> pa.Array:
+        """Tell the words' ids apart by their number of word ends, or by a separator if that is 0, for unknown."""
+        if word_ends:
+            ids = self._ids(" ".join(words))
+            marks = np.flatnonzero(self._ends_word[ids])
+            ends = marks[word_ends - 1 :: word_ends] + 1
+        else:
+            ids = self._ids("".join(f"{word} {self._SEPARATOR} " for word in words))
+            marks = np.flatnonzero(ids == ids[-1])
+            ids, ends = np.delete(ids, marks), marks - np.arange(len(marks))
+        if len(marks) != len(words) * max(word_ends, 1):
+            return pa.array([self._ids(word).tobytes() for word in words])
+        offsets = np.append(0, ends * ID_TYPE.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -115,6 +131,11 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix, tokens = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        return np.bincount(list(tokens.values()), [token.endswith(suffix) for token in tokens]) > 0
+
     @cached_property
     def _is_wordwise(self) -> bool:
         """Whether this is a vocabulary that marks word ends and drops the white space between words."""
