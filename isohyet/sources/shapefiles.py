@@ -38,6 +38,7 @@ _DECODED = pa.schema(
     }
 )
 _RECORDS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 1 << 20
 
 
 def read_layer_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +75,15 @@ def unreadable_layers(decoded: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], label_attribute: str) -> Iterator[pa.RecordBatch]:
-    """Only one layer at a time is copied and held in decoded form."""
+    """Layers are copied and decoded one by one, and handed on as soon as they fill a small batch."""
     for batch in batches:
+        waiting, waiting_bytes = [], 0
         for row in range(len(batch)):
-            decoded = _decode_layer(label_attribute=label_attribute, **batch.slice(row, 1).to_pylist()[0])
-            yield from (decoded.slice(at, _RECORDS_PER_BATCH) for at in range(0, len(decoded), _RECORDS_PER_BATCH))
+            waiting.append(_decode_layer(label_attribute=label_attribute, **batch.slice(row, 1).to_pylist()[0]))
+            waiting_bytes += waiting[-1].nbytes
+            if waiting_bytes >= _BYTES_PER_BATCH or row == len(batch) - 1:
+                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches(_RECORDS_PER_BATCH)
+                waiting, waiting_bytes = [], 0
 
 
 def _decode_layer(
