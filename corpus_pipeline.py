@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.decontamination import with_benchmark_matches
 from isohyet.llm.packing import pack_pieces
 from isohyet.llm.quality_classifier import DocumentClassifier, judge_quality
-from isohyet.llm.repeats import with_repeats_removed
+from isohyet.llm.repeats import with_repeated_words_removed
 from isohyet.llm.rows import unwrap, wrap
 from isohyet.llm.simhash import drop_near_duplicates
 from isohyet.llm.tables import read_table
@@ -40,11 +40,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and correct ``n_chars``.
+    """Cut out every passage of 50 words or more that occurs twice, and correct ``n_chars``.
 
     A document of which that leaves nothing is dropped. The others, null and empty ones too, are unchanged.
     """
-    cut = with_repeats_removed(_with_id_and_text(docs))
+    cut = with_repeated_words_removed(_with_id_and_text(docs))
     untouched = F.size("spans") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("kept_text"))
     return unwrap(cut.where(untouched | (F.col("kept_text") != "")), text=F.col("kept_text"), n_chars=n_chars)

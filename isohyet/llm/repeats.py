@@ -9,13 +9,14 @@
 
 A passage that very many documents share would overfill its shard. The segments of such an anchor go
 through the same steps again with longer anchors, which at last are the windows themselves.
+
+To measure passages in words, the same search runs on the texts' :mod:`~isohyet.llm.word_codes`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,12 @@ from isohyet.llm.rows import computed_once, document_key, unwrap, wrap
 from isohyet.llm.salting import salted_join, with_group_totals
 from isohyet.llm.segments import SEGMENTS, cut_segments
 from isohyet.llm.suffix_array import SuffixArray
-from isohyet.llm.text import map_texts, ranges, utf8
+from isohyet.llm.text import chunks, map_texts, ranges, utf8
+from isohyet.llm.word_codes import CODE_BYTES, encode_words, locate_words
 from isohyet.workspace import materialize_columnar
 
 MIN_BYTES = 400
+MIN_WORDS = 50
 
 # The average size of the text of a suffix array, and the most that one anchor may add to it.
 SHARD_BYTES = 262_144
@@ -39,7 +42,12 @@ SHARD_BYTES = 262_144
 _REFINEMENT = 17
 _SEGMENTS_PER_BATCH = 10_000
 
-_REMAINDER = pa.struct({"kept_bytes": pa.binary(), "kept_text": pa.string()})
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_REMAINDER = pa.struct({"spans": _SPANS, "kept_bytes": pa.binary(), "kept_text": pa.string()})
+
+# From texts to the strings that are searched, and from the starts and ends of spans there back to a text's own.
+_Encode = Callable[[list[bytes]], list[bytes]]
+_Locate = Callable[[bytes, list[int], list[int]], tuple[list[int], list[int]]]
 
 
 def with_repeats_removed(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -57,24 +65,51 @@ def with_repeats_removed(documents: DataFrame, min_bytes: int = MIN_BYTES) -> Da
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
-    texts = documents.select(document_key().alias("key"), utf8("text").alias("data"), F.lit(1).alias("copies"))
-    found = _repeated_spans(texts, min_bytes, anchor_bytes=math.ceil(0.32 * min_bytes))
+    found = _repeated_spans(_keyed_texts(documents), min_bytes, anchor_bytes=math.ceil(0.32 * min_bytes))
+    return _without_spans(documents, found, locate=lambda _, starts, ends: (starts, ends))
+
+
+def with_repeated_words_removed(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Cut out each word of ``text`` that lies in a run of ``min_words`` which also starts elsewhere.
+
+    Words are split at ASCII white space, so a passage is found however short its words are and however
+    its lines are wrapped. The white space within a removed run goes too, and that around it stays.
+    The added columns and the results for odd rows are those of :func:`with_repeats_removed`.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive.")
+    window, anchor_bytes = min_words * CODE_BYTES, math.ceil(0.24 * min_words) * CODE_BYTES
+    found = _repeated_spans(_keyed_texts(documents), window, anchor_bytes=anchor_bytes, encode=encode_words)
+    return _without_spans(documents, found, locate_words)
+
+
+def _keyed_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(document_key().alias("key"), utf8("text").alias("data"), F.lit(1).alias("copies"))
+
+
+def _without_spans(documents: DataFrame, found: DataFrame, locate: _Locate) -> DataFrame:
+    """The documents with what the ``found`` spans leave of them. Only texts with a span pass through Python."""
+
+    def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True)
+        remainders = [None if text is None else _remainder(text, *locate(text, *spans)) for text, *spans in rows]
+        return pa.array(remainders, _REMAINDER)
 
     joined = wrap(documents, key=document_key()).join(found, "key", "left")
     affected_data = F.when(F.col("spans").isNotNull(), utf8("row.text"))
-    cut = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))(affected_data, "spans.start", "spans.end")
+    cut = F.arrow_udf(cut_out, from_arrow_type(_REMAINDER))(affected_data, "spans.start", "spans.end")
     return unwrap(
         joined.withColumn("cut", computed_once(cut)),
-        spans=F.coalesce("spans", F.array()),
+        spans=F.coalesce("cut.spans", F.array()),
         kept_bytes=F.coalesce("cut.kept_bytes", utf8("row.text")),
         kept_text=F.coalesce("cut.kept_text", "row.text"),
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, encode: _Encode = list) -> DataFrame:
     """A stored table of the ``spans`` under the repeated windows of each of (``key``, ``data``, ``copies``)."""
-    candidates = materialize_columnar(_candidate_segments(texts, window, anchor_bytes))
-    distinct = materialize_columnar(_fetch_distinct(candidates, texts, window))
+    candidates = materialize_columnar(_candidate_segments(texts, window, anchor_bytes, encode))
+    distinct = materialize_columnar(_fetch_distinct(candidates, texts, window, encode))
     sizes = dict(distinct.groupBy("crowded").agg(F.sum(F.col("windows") + window)).collect())
 
     shards = max(1, math.ceil(sizes.get(False, 0) / SHARD_BYTES))
@@ -105,9 +140,9 @@ def _place() -> Column:
     return F.struct("key", "start")
 
 
-def _candidate_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _candidate_segments(texts: DataFrame, window: int, anchor_bytes: int, encode: _Encode) -> DataFrame:
     """The segments that may hold a repeat, and whether their anchor is too ``crowded`` for one shard."""
-    cut = map_texts("data", partial(cut_segments, window=window, anchor_bytes=anchor_bytes), SEGMENTS)
+    cut = map_texts("data", lambda chunk: cut_segments(encode(chunk), window, anchor_bytes), SEGMENTS)
     segments = materialize_columnar(texts.select("key", "copies", F.inline(cut)))
     segments = segments.selectExpr("*", "copies + int(periodic) AS sightings", f"windows + {window} AS size")
     totals = with_group_totals(segments, "anchor", _place(), seen=(F.sum, "sightings"), load=(F.sum, "size"))
@@ -118,7 +153,7 @@ def _candidate_segments(texts: DataFrame, window: int, anchor_bytes: int) -> Dat
     )
 
 
-def _fetch_distinct(candidates: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+def _fetch_distinct(candidates: DataFrame, texts: DataFrame, window: int, encode: _Encode) -> DataFrame:
     """One row per distinct segment, with its bytes and its total number of copies."""
     example = F.min(F.struct("key", "start", "windows", "anchor", "crowded")).alias("example")
     distinct = candidates.groupBy("digest").agg(example, F.sum("copies").alias("copies"))
@@ -127,7 +162,7 @@ def _fetch_distinct(candidates: DataFrame, texts: DataFrame, window: int) -> Dat
 
     def slice_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = [memoryview(text.as_buffer()) for text in batch["data"]]
+            data = [memoryview(text) for chunk in chunks(batch["data"]) for text in encode(chunk)]
             wanted = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
             wanted = wanted.append_column("owner", batch["requests"].value_parent_indices())
             for first in range(0, len(wanted), _SEGMENTS_PER_BATCH):
@@ -159,12 +194,7 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     return pa.table({"key": shard["digest"].take(owners), "start": firsts - origin, "end": ends - origin + window - 1})
 
 
-def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True)
-    return pa.array([None if text is None else _remainder(text, *spans) for text, *spans in rows], _REMAINDER)
-
-
-def _remainder(text: bytes, starts: list[int], ends: list[int]) -> tuple[bytes, str]:
-    """What the spans leave of a text, as bytes and as characters."""
+def _remainder(text: bytes, starts: list[int], ends: list[int]) -> tuple[list[tuple[int, int]], bytes, str]:
+    """The spans, and what they leave of a text as bytes and as characters."""
     kept = [text[after:before] for after, before in zip([0, *ends], [*starts, None], strict=True)]
-    return b"".join(kept), "".join(piece.decode(errors="ignore") for piece in kept)
+    return list(zip(starts, ends)), b"".join(kept), "".join(piece.decode(errors="ignore") for piece in kept)

@@ -32,7 +32,7 @@ def map_texts(text: Column | str, compute: Callable[[list[bytes]], Sequence], re
     """A column with one value per text, which ``compute`` derives from a list of :func:`utf8` texts at a time."""
 
     def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([pa.array(compute(chunk), result) for chunk in _chunks(texts)], result).combine_chunks()
+        return pa.chunked_array([pa.array(compute(chunk), result) for chunk in chunks(texts)], result).combine_chunks()
 
     prefer_small_batches(SparkSession.active())
     return F.arrow_udf(per_batch, from_arrow_type(result))(utf8(text))
@@ -55,7 +55,8 @@ def chunk_bounds(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[t
     return pairwise([*np.flatnonzero(np.diff(chunk_of, prepend=-1)).tolist(), len(texts)])
 
 
-def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of a batch, in lists that fit the CPU cache."""
     return (texts[first:end].to_pylist() for first, end in chunk_bounds(texts))
 
 

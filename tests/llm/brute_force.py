@@ -61,6 +61,28 @@ def without_repeats(texts: Sequence[str | None], length: int) -> list[tuple[list
     return results
 
 
+def without_repeated_words(texts: Sequence[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
+    """Each text's removed spans and remaining bytes, with the length of a repeat counted in words."""
+
+    def windows(data: bytes) -> list[int]:
+        words = data.split()
+        return [hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)]
+
+    encoded = [(text or "").encode() for text in texts]
+    seen = Counter(window for data in encoded for window in windows(data))
+    results = []
+    for data in encoded:
+        words = list(re.finditer(rb"\S+", data))
+        removed = {at + step for at, window in enumerate(windows(data)) if seen[window] > 1 for step in range(length)}
+        runs = (list(run) for gone, run in groupby(range(len(words)), removed.__contains__) if gone)
+        spans = [(words[run[0]].start(), words[run[-1]].end()) for run in runs]
+        kept = bytearray(data)
+        for start, end in reversed(spans):
+            del kept[start:end]
+        results.append((spans, bytes(kept)))
+    return results
+
+
 def base_measures(text: str | None) -> tuple:
     """Words, word characters, symbols, duplicate lines, repeated words, and whether the text fails."""
     words, lines = WORD.findall(text or ""), (text or "").split("\n")

@@ -41,7 +41,7 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, small_dir):
     groups = brute_force.near_duplicate_groups(good)
     assert distinct == in_order({row for row, (doc_id, _, first) in zip(good, groups) if doc_id == first})
 
-    remains = brute_force.without_repeats([text for _, text in distinct], 400)
+    remains = brute_force.without_repeated_words([text for _, text in distinct], 50)
     shortened = [
         (doc_id, kept.decode(errors="ignore") if spans else text, spans)
         for (doc_id, text), (spans, kept) in zip(distinct, remains)
@@ -57,6 +57,14 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, small_dir):
     assert count_gapless_sequences(packed, 2048) < len(clean)
 
 
+def test_a_shared_passage_of_short_words_is_cut(spark, no_corpus):
+    passage = " ".join(map(str, range(51)))
+    texts = [f"one {passage} two", f"three {passage}", passage, "four"]
+    docs = frame(spark, SCHEMAS["documents"], [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, no_corpus)
+    assert tuples(cut, "doc_id", "text", "n_chars") == [(0, "one  two", 8), (1, "three ", 6), (3, "four", 4)]
+
+
 @pytest.mark.parametrize("job", [corpus_pipeline.run, *JOBS.values()])
 def test_empty_tables_give_an_empty_result(spark, no_corpus, job):
     assert job(spark, no_corpus).collect() == []

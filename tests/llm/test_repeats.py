@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from isohyet.llm import jobs, repeats
 from isohyet.llm.segments import cut_segments
 from isohyet.llm.suffix_array import SuffixArray
+from isohyet.llm.word_codes import encode_words, locate_words
 from tests.llm import brute_force
 from tests.llm.corpus import assert_clashing_columns_survive, documents, in_order, odd_rows, prose, stored_rows
 from tests.support.frames import tuples
@@ -94,6 +95,43 @@ def test_a_passage_in_most_documents_is_searched_with_longer_anchors(spark, monk
     assert [call.kwargs["anchor_bytes"] for call in search.call_args_list] == [16, 48, 50]
 
 
-def test_the_length_must_be_positive(spark):
+def test_word_codes_ignore_white_space_and_lead_back_to_whole_words():
+    empty, blank, plain, wrapped = encode_words([b"", b" \n", b"a bc def", b"\ta\r\nbc  def "])
+    assert empty == blank == b"" and plain == wrapped and len(plain) == 12
+    assert encode_words([b""]) == [b""]
+    assert locate_words(b"\ta\r\nbc  def ", [0, 1], [12, 11]) == ([1, 4], [11, 6])
+
+
+def assert_words_match_brute_force(spark, rows, length):
+    result = repeats.with_repeated_words_removed(documents(spark, rows), length).cache()
+    expected = brute_force.without_repeated_words([text for _, text in rows], length)
+    found = tuples(result, "doc_id", "text", "spans", "kept_bytes")
+    assert found == in_order((*row, *rest) for row, rest in zip(rows, expected))
+    return result
+
+
+def test_odd_rows_and_repeated_words_at_the_limit(spark):
+    exact, short = prose(40, 50), prose(41, 49)
+    wrapped = exact.replace(" ", "\r\n")
+    texts = [f"é {exact} è", f"{wrapped}\nend", f"1 {short} 2", f"3 {short} 4", "x " * 50, "y " * 51, "u v " * 5_000]
+    rows = [*odd_rows(), *enumerate(texts, 10), (25, prose(5, 60_000)[:90_000])]
+    result = assert_words_match_brute_force(spark, rows, 50)
+    kept = dict(result.select("doc_id", "kept_text").collect())
+    expected = {1: None, 2: "", 10: "é  è", 11: "\nend", 12: texts[2], 14: texts[4], 15: " "}
+    assert {doc_id: kept[doc_id] for doc_id in expected} == expected
+    assert_clashing_columns_survive(result)
+
+
+def test_words_in_most_documents_are_searched_with_longer_anchors(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 800)
+    monkeypatch.setattr(repeats, "_repeated_spans", search := Mock(wraps=repeats._repeated_spans))
+    shared = [prose(100, 30), prose(101, 5), "= " * 20]
+    rows = [(number, f"{prose(number, 12)} {shared[number % 3]} {prose(9 * number, 9)}") for number in range(200, 320)]
+    assert_words_match_brute_force(spark, rows, 12)
+    assert [call.kwargs["anchor_bytes"] for call in search.call_args_list] == [12, 46, 48]
+
+
+@pytest.mark.parametrize("remove", [repeats.with_repeats_removed, repeats.with_repeated_words_removed])
+def test_the_length_must_be_positive(spark, remove):
     with pytest.raises(ValueError, match="positive"):
-        repeats.with_repeats_removed(documents(spark, []), 0)
+        remove(documents(spark, []), 0)
