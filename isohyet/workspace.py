@@ -45,11 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: for large tables whose readers each need a few columns."""
     spark = rows.sparkSession
     path = job_folder(spark, "intermediate")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
