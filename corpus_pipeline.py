@@ -53,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text contains a benchmark item. Null and empty texts contain none."""
     searched = with_benchmark_matches(_with_id_and_text(docs), read_table(spark, sf_dir, "benchmark"))
-    return unwrap(searched.where(F.size("matches") == 0))
+    return unwrap(searched.where(F.size("matches") == 0), text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,5 +79,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _with_id_and_text(docs: DataFrame) -> DataFrame:
-    """Shield the documents' other columns from being replaced by an operator's results."""
-    return wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    """Shield the documents' other columns from being replaced by an operator's results.
+
+    The text is moved out of the row, not copied, or a shuffle would carry it twice. The caller puts it back.
+    """
+    wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    return wrapped.withColumn("row", F.col("row").withField("text", F.lit("")))
