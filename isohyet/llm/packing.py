@@ -28,7 +28,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
     any others. A length that is null or not between 1 and ``max_tokens`` is an error.
     """
     order = F.struct((-F.col("length")).alias("shortness"), "doc_id", "piece")
-    stored = materialize_columnar(wrap(pieces, length=F.col("length").cast("bigint"), order=order))
+    # Token ids have many zero bytes but few long repeats, so they need a codec with entropy coding.
+    stored = materialize_columnar(wrap(pieces, length=F.col("length").cast("bigint"), order=order), codec="zstd")
     shards = max(1, math.ceil(stored.count() / SHARD_PIECES))
     sharded = stored.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)).cast("int"))
     queued = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "order").drop("order")
