@@ -6,6 +6,7 @@ its squared coefficients. The intercept is not penalised and the features are no
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -18,10 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.sqltext import double_literal, named, quoted
+from isohyet.workspace import raised_setting
 
 INTERCEPT = "intercept"
 PENALTY = 1.0
 
+# About how much of MLlib's cached matrix of examples one task holds, and reads in every iteration.
+MATRIX_BYTES_PER_TASK = 96 << 20
+
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-6
 
@@ -87,6 +92,7 @@ def fit_balanced(
 
     ``flag_counts`` names further features that are arrays of one-hot flags, with their lengths.
     MLlib reads ``rows`` twice and ships their lineage with every iteration, so pass a stored table.
+    Its scan is split by the size of the examples in memory, which is many times that of their files.
     """
     classes = {row[label]: row for row in class_weights(rows, label).take(3)}
     if set(classes) != {0, 1}:
@@ -99,15 +105,20 @@ def fit_balanced(
     vectors = [array_to_vector(name).alias(name, metadata={"ml_attr": {"num_attrs": n}}) for name, n in flags.items()]
     flat = rows.select(F.col(label).alias("label"), weight.alias("weight"), *named(inputs), *vectors)
     examples = VectorAssembler(inputCols=[*inputs, *flags], outputCol="features").transform(flat)
-    fitted = LogisticRegression(
+    row_count = sum(row.row_count for row in classes.values())
+    solver = LogisticRegression(
         family="binomial",
         weightCol="weight",
         # MLlib averages the losses where the objective sums them, and the weights add up to the row count.
-        regParam=penalty / sum(row.row_count for row in classes.values()),
+        regParam=penalty / row_count,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
-    ).fit(examples)
+    )
+    spark, matrix_bytes = rows.sparkSession, 8 * row_count * (2 + len(inputs) + sum(flags.values()))
+    tasks = max(math.ceil(matrix_bytes / MATRIX_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    with raised_setting(spark, "spark.sql.files.minPartitionNum", tasks):
+        fitted = solver.fit(examples)
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"The model did not converge in {_MAX_ITERATIONS} iterations.")
     weights = iter(fitted.coefficients.toArray().tolist())

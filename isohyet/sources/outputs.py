@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from isohyet.functions.sqltext import quoted, window_sql, with_sql
 from isohyet.sources.files import FileSystem, escape_glob
+from isohyet.workspace import write_parquet
 
 _VERSION = "table_version"
 _MARKER = "_COMMITTED"
@@ -88,7 +89,7 @@ class Table(Output):
         """
 
         def write_files(folder: str) -> None:
-            rows.write.partitionBy(*partition_by).parquet(folder)
+            write_parquet(rows, folder, partition_by)
             self.files.write_json(f"{folder}/{_SCHEMA_FILE}", rows.schema.jsonValue())
             if audit:
                 audit(self._read([folder], rows.schema))

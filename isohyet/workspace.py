@@ -7,9 +7,11 @@ loses no finished work.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A scan cannot be split within a row group, and an open file holds a whole one in memory.
+ROW_GROUP_ROWS = 100_000
+
+# For each session and raised setting: its own value, and those that running steps have asked for.
+_raised: dict[tuple[SparkSession, str], tuple[str | None, list[int]]] = {}
+_raising = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -49,10 +58,46 @@ def materialize_columnar(rows: DataFrame, partition_by: Sequence[str] = (), code
     """Like :func:`materialize`, but as Parquet: for large tables whose readers each need a few columns."""
     spark = rows.sparkSession
     path = job_folder(spark, "intermediate")
-    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
+    write_parquet(rows, path, partition_by, codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None) -> None:
+    """Write a new Parquet folder. A partitioned one gets row groups of at most :data:`ROW_GROUP_ROWS`."""
+    if not partition_by:
+        rows.write.parquet(path, compression=codec)
+        return
+    writer = rows.write.partitionBy(*partition_by).option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+    writer.parquet(path, compression=codec)
+
+
+@contextmanager
+def raised_setting(spark: SparkSession, name: str, least: int) -> Iterator[None]:
+    """Hold a session setting at ``least`` or above, and restore it once the last step that needs it is done.
+
+    Steps that run at the same time see it too, so this is only for settings that cannot change a result.
+    """
+
+    def apply() -> None:
+        if wanted or own is not None:
+            spark.conf.set(name, max([int(own or 0), *wanted]))
+        else:
+            spark.conf.unset(name)
+
+    with _raising:
+        own, wanted = _raised.setdefault((spark, name), (spark.conf.get(name, None), []))
+        wanted.append(least)
+        apply()
+    try:
+        yield
+    finally:
+        with _raising:
+            wanted.remove(least)
+            if not wanted:
+                del _raised[spark, name]
+            apply()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
