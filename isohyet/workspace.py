@@ -11,7 +11,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A scan cannot be split within a row group, and an open file holds a whole one in memory.
 ROW_GROUP_ROWS = 100_000
 
+# A task that meets this many partitions of a table sorts its remaining rows instead of opening more files.
+_OPEN_FILES = 32
+
 # For each session and raised setting: its own value, and those that running steps have asked for.
 _raised: dict[tuple[SparkSession, str], tuple[str | None, list[int]]] = {}
 _raising = threading.Lock()
@@ -68,7 +71,13 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
         rows.write.parquet(path, compression=codec)
         return
     writer = rows.write.partitionBy(*partition_by).option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-    writer.parquet(path, compression=codec)
+    with unsorted_writes(rows.sparkSession):
+        writer.parquet(path, compression=codec)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tasks keep a file open per partition. By default each first sorts, and so holds or spills, all its rows."""
+    return raised_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
 
 
 @contextmanager

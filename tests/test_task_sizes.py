@@ -4,7 +4,8 @@ import pytest
 
 from isohyet import workspace
 from isohyet.operators import logistic
-from tests.support.frames import session_settings
+from isohyet.sources.outputs import Table
+from tests.support.frames import session_settings, tuples
 from tests.support.stages import stages_of
 
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
@@ -37,3 +38,12 @@ def test_overlapping_steps_restore_a_setting_in_any_order(spark):
             seen.append(spark.conf.get(SCAN_TASKS))
             step.__exit__(None, None, None)
         assert [*seen, spark.conf.get(SCAN_TASKS)] == ["9", "7", "5", "5"]
+
+
+def test_partitioned_tables_are_written_without_holding_their_rows(spark, tmp_path):
+    rows = spark.range(5_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'test' WHEN 1 THEN 'train' END AS side")
+    writers, stored = (Table(spark, str(tmp_path)).write, workspace.materialize_columnar), []
+    stages = stages_of(spark, lambda: stored.extend(write(rows, partition_by=["side"]) for write in writers))
+    assert [stage.memory_bytes for stage in stages] == [0, 0]
+    assert [tuples(table) for table in stored] == [tuples(rows)] * 2
+    assert all("/side=" in path for table in stored for path in table.inputFiles())
