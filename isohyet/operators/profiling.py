@@ -1,10 +1,11 @@
 """Counts that describe a table: gaps, distinct values, repeats and class frequencies.
 
-Every operator takes a list of columns and reads the table once, however long the list is.
+Every operator takes a list of columns and reads the table once (twice for repeats), however long the list is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,11 @@ from isohyet.operators.distributions import COUNTS, STATISTICS, Distributions, v
 from isohyet.operators.ordering import number_rows
 from isohyet.operators.reshaping import name_at
 
+# About how many whole rows one task compares with each other.
+COMPARED_ROWS_PER_TASK = 250_000
+
+_ROW_BUCKETS = 4096
+
 
 def count_present(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(*by, row_count, present)``, the last being an array with each column's number of values."""
@@ -44,8 +50,19 @@ def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def duplicate_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row, ``(row_count, distinct_rows, duplicate_rows)``. Null equals null."""
-    copies = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    """One row, ``(row_count, distinct_rows, duplicate_rows)``. Null equals null.
+
+    Most rows differ, so counting them before the shuffle would only fill each task's memory with its
+    whole input. They are first dealt to as many tasks as their number needs. Only the hash buckets that
+    hold a very frequent row are counted where they lie, so that its copies do not meet in one task.
+    """
+    bucket, count = F.pmod(F.xxhash64(*columns), F.lit(_ROW_BUCKETS)), F.count("*").alias("_copies")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    crowded = bucket.isin([key for key, size in sizes.items() if size > total / _ROW_BUCKETS + COMPARED_ROWS_PER_TASK])
+    tasks = max(math.ceil(total / COMPARED_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.where(~crowded).repartition(tasks, *columns)
+    copies = dealt.groupBy(*columns).agg(count).union(rows.where(crowded).groupBy(*columns).agg(count))
     totals = copies.selectExpr("coalesce(sum(_copies), 0) AS row_count", "count(*) AS distinct_rows")
     return totals.selectExpr("*", "row_count - distinct_rows AS duplicate_rows")
 

@@ -3,7 +3,7 @@
 import pytest
 
 from isohyet import workspace
-from isohyet.operators import logistic
+from isohyet.operators import logistic, profiling
 from isohyet.sources.outputs import Table
 from tests.support.frames import session_settings, tuples
 from tests.support.stages import stages_of
@@ -47,3 +47,15 @@ def test_partitioned_tables_are_written_without_holding_their_rows(spark, tmp_pa
     assert [stage.memory_bytes for stage in stages] == [0, 0]
     assert [tuples(table) for table in stored] == [tuples(rows)] * 2
     assert all("/side=" in path for table in stored for path in table.inputFiles())
+
+
+def test_repeats_are_counted_in_small_tasks_and_a_very_frequent_row_is_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "COMPARED_ROWS_PER_TASK", 200)
+    zero = "CASE WHEN id % 3 = 0 OR id >= 6000 THEN NULL WHEN id < 3000 THEN 0D ELSE double('-0.0') END AS zero"
+    rows, found = spark.range(10_000).selectExpr("if(id < 6000, string(id % 3000), NULL) AS name", zero), []
+    stages = stages_of(spark, lambda: found.extend(tuples(profiling.duplicate_counts(rows, rows.columns))))
+    assert found == [(10_000, 3_001, 6_999)]
+    # A few of the other rows share a bucket with the frequent one.
+    (dealing,) = [stage for stage in stages if 5_990 <= stage.shuffled_rows <= 6_000]
+    assert dealing.memory_bytes == 0
+    assert max(stage.tasks for stage in stages) >= 50
