@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isohyet.operators.screening import OUTCOME
 from isohyet.sources.tables import SCHEMAS
+from isohyet.workspace import unsorted_writes
 
 
 class StreamingJob(ABC):
@@ -52,6 +53,11 @@ class ScreeningStream(StreamingJob):
         sink = self.screen(stream).writeStream.format("parquet").partitionBy(OUTCOME)
         return sink.option("path", f"{self.folder}/{self.table}")
 
+    def catch_up(self, stream: DataFrame) -> None:
+        # The sink reads its settings anew for every batch, and a backlog makes one batch of any size.
+        with unsorted_writes(stream.sparkSession):
+            super().catch_up(stream)
+
     def screened(self) -> DataFrame:
         """All rows so far. The schema is stated, as a sink without rows has no file to read it from."""
         schema = self.screen(self.spark.createDataFrame([], SCHEMAS["observations"])).schema

@@ -5,6 +5,9 @@ import pytest
 from isohyet import workspace
 from isohyet.operators import logistic, profiling
 from isohyet.sources.outputs import Table
+from isohyet.sources.tables import stream_observations
+from isohyet.streaming.enrichment import EnrichmentStream
+from isohyet.weather.directory import StationDirectory
 from tests.support.frames import session_settings, tuples
 from tests.support.stages import stages_of
 
@@ -59,3 +62,25 @@ def test_repeats_are_counted_in_small_tasks_and_a_very_frequent_row_is_not_shuff
     (dealing,) = [stage for stage in stages if 5_990 <= stage.shuffled_rows <= 6_000]
     assert dealing.memory_bytes == 0
     assert max(stage.tasks for stage in stages) >= 50
+
+
+def test_a_stream_writes_its_backlog_without_holding_it(spark, awkward_dir, tmp_path):
+    class RecordedStream(EnrichmentStream):
+        def start(self, stream, every=None):
+            self.query = super().start(stream, every)
+            return self.query
+
+    job = RecordedStream(spark, str(tmp_path), StationDirectory.read_with_regions(spark, awkward_dir))
+    readings = stream_observations(spark, awkward_dir)
+
+    def catch_up():
+        job.catch_up(readings)
+        return job.query.runId
+
+    def discard():
+        query = job.screen(readings).writeStream.format("noop").trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.runId
+
+    assert stages_of(spark, catch_up)[-1].memory_bytes == stages_of(spark, discard)[-1].memory_bytes
+    assert {path.name for path in tmp_path.glob("enriched/outcome=*")} == {"outcome=accepted", "outcome=quarantined"}
