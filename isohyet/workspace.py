@@ -25,10 +25,6 @@ ROW_GROUP_ROWS = 100_000
 # A task that meets this many partitions of a table sorts its remaining rows instead of opening more files.
 _OPEN_FILES = 32
 
-# For each session and raised setting: its own value, and those that running steps have asked for.
-_raised: dict[tuple[SparkSession, str], tuple[str | None, list[int]]] = {}
-_raising = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -93,17 +89,19 @@ def raised_setting(spark: SparkSession, name: str, least: int) -> Iterator[None]
         else:
             spark.conf.unset(name)
 
-    with _raising:
-        own, wanted = _raised.setdefault((spark, name), (spark.conf.get(name, None), []))
+    # Per setting: its own value and those that running steps want. Kept on the session, as modules get pickled.
+    lock, raised = vars(spark).setdefault("_isohyet_raised_settings", (threading.Lock(), {}))
+    with lock:
+        own, wanted = raised.setdefault(name, (spark.conf.get(name, None), []))
         wanted.append(least)
         apply()
     try:
         yield
     finally:
-        with _raising:
+        with lock:
             wanted.remove(least)
             if not wanted:
-                del _raised[spark, name]
+                del raised[name]
             apply()
 
 
