@@ -10,7 +10,8 @@ from isohyet.llm.main_text import main_text
 from isohyet.llm.packing import pack_pieces
 from isohyet.llm.quality_classifier import DocumentClassifier, judge_quality
 from isohyet.llm.quality_rules import QualityRules
-from isohyet.llm.repeats import with_repeats_removed
+from isohyet.llm.repeats import repeated_word_counts, with_repeats_removed
+from isohyet.llm.rows import document_key
 from isohyet.llm.segmentation import UnigramModel
 from isohyet.llm.simhash import near_duplicate_groups
 from isohyet.llm.tables import read_table
@@ -111,14 +112,23 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every 400-byte string that occurs twice out of all documents, and report what is left of each."""
-    return with_repeats_removed(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+    """Cut every 400-byte string that occurs twice out of all documents, and report what is left of each.
+
+    A passage of short words, or one that is wrapped differently, can repeat without 400 equal bytes. So
+    ``n_repeated_words`` also tells how many words of the input lie in a run of 50 that occurs twice.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    by_words = repeated_word_counts(documents)
+    cut = with_repeats_removed(documents).withColumn("key", document_key())
+    by_bytes = cut.selectExpr(
+        "key",
         "doc_id",
         "coalesce(octet_length(text), 0L) AS n_bytes",
         "coalesce(octet_length(text), 0L) - length(kept_bytes) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+    return by_bytes.join(by_words, "key", "left").drop("key").fillna({"n_repeated_words": 0})
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,11 +76,24 @@ def with_repeated_words_removed(documents: DataFrame, min_words: int = MIN_WORDS
     its lines are wrapped. The white space within a removed run goes too, and that around it stays.
     The added columns and the results for odd rows are those of :func:`with_repeats_removed`.
     """
+    return _without_spans(documents, _repeated_word_spans(documents, min_words), locate_words)
+
+
+def repeated_word_counts(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """How many words :func:`with_repeated_words_removed` would cut, without joining the texts back.
+
+    One row of (``key``, ``n_repeated_words``) for each :func:`~isohyet.llm.rows.document_key` that has any.
+    """
+    whole_words = f"span.end DIV {CODE_BYTES} - (span.start + {CODE_BYTES - 1}) DIV {CODE_BYTES}"
+    total = f"aggregate(spans, 0L, (words, span) -> words + {whole_words}) AS n_repeated_words"
+    return _repeated_word_spans(documents, min_words).selectExpr("key", total)
+
+
+def _repeated_word_spans(documents: DataFrame, min_words: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive.")
     window, anchor_bytes = min_words * CODE_BYTES, math.ceil(0.24 * min_words) * CODE_BYTES
-    found = _repeated_spans(_keyed_texts(documents), window, anchor_bytes=anchor_bytes, encode=encode_words)
-    return _without_spans(documents, found, locate_words)
+    return _repeated_spans(_keyed_texts(documents), window, anchor_bytes=anchor_bytes, encode=encode_words)
 
 
 def _keyed_texts(documents: DataFrame) -> DataFrame:

@@ -66,8 +66,20 @@ def test_stored_documents_lose_exactly_their_repeats(spark, data_dir):
         for (doc_id, text), (spans, kept) in zip(rows, brute_force.without_repeats([text for _, text in rows], 400))
     ]
     result = jobs.remove_repeated_passages(spark, data_dir)
-    assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string"]
-    assert tuples(result) == expected
+    repeated_words = [
+        sum(len(text.encode()[start:end].split()) for start, end in spans)
+        for (_, text), (spans, _) in zip(rows, brute_force.without_repeated_words([text for _, text in rows], 50))
+    ]
+    assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string", "bigint"]
+    assert tuples(result) == [(*row, words) for row, words in zip(expected, repeated_words, strict=True)]
+
+
+def test_a_repeated_passage_of_many_short_words_is_reported_though_not_cut(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(60))
+    rows = [(1, f"a {passage} b"), (None, f"c {passage} d"), (2, passage[:150]), (3, None), (4, prose(4, 200))]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(jobs.remove_repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_repeated_words")
+    assert found == [(None, 0, 60), (1, 0, 60), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
 
 
 def test_odd_rows_and_repeats_at_the_limit(spark):
