@@ -16,6 +16,7 @@ class Stage(NamedTuple):
     tasks: int
     memory_bytes: int
     shuffled_rows: int
+    written_rows: int
 
 
 def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
@@ -29,6 +30,11 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(result if isinstance(result, str) else group)
-    ran = map(store.lastStageAttempt, sorted({stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}))
-    stages = (Stage(s.name(), s.numCompleteTasks(), s.peakExecutionMemory(), s.shuffleWriteRecords()) for s in ran)
-    return [stage for stage in stages if stage.tasks]
+    ids = sorted({stage for job in jobs for stage in tracker.getJobInfo(job).stageIds})
+    # A long session forgets its skipped stages first.
+    ran = map(store.lastStageAttempt, filter(tracker.getStageInfo, ids))
+    return [
+        Stage(s.name(), s.numCompleteTasks(), s.peakExecutionMemory(), s.shuffleWriteRecords(), s.outputRecords())
+        for s in ran
+        if s.numCompleteTasks()
+    ]

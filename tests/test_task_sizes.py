@@ -4,10 +4,12 @@ import pytest
 
 from isohyet import workspace
 from isohyet.operators import logistic, profiling
+from isohyet.plans.enrichment import enrich_observations
 from isohyet.sources.outputs import Table
-from isohyet.sources.tables import stream_observations
+from isohyet.sources.tables import read_observations, stream_observations
 from isohyet.streaming.enrichment import EnrichmentStream
 from isohyet.weather.directory import StationDirectory
+from isohyet.weather.readings import enrich
 from tests.support.frames import session_settings, tuples
 from tests.support.stages import stages_of
 
@@ -84,3 +86,11 @@ def test_a_stream_writes_its_backlog_without_holding_it(spark, awkward_dir, tmp_
 
     assert stages_of(spark, catch_up)[-1].memory_bytes == stages_of(spark, discard)[-1].memory_bytes
     assert {path.name for path in tmp_path.glob("enriched/outcome=*")} == {"outcome=accepted", "outcome=quarantined"}
+
+
+def test_writing_enriched_readings_takes_no_more_memory_than_their_lookup(spark, awkward_dir):
+    enriched = enrich(read_observations(spark, awkward_dir), StationDirectory.read_with_regions(spark, awkward_dir))
+    *_, joining = stages_of(spark, enriched.write.format("noop").mode("append").save)
+    stages = stages_of(spark, lambda: enrich_observations(spark, awkward_dir))
+    (writing,) = [stage for stage in stages if stage.written_rows]
+    assert writing.memory_bytes <= joining.memory_bytes
