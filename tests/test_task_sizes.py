@@ -5,6 +5,7 @@ import pytest
 from isohyet import workspace
 from isohyet.operators import logistic, profiling
 from isohyet.plans.enrichment import enrich_observations
+from isohyet.plans.profiling import profile_observations
 from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_observations, stream_observations
 from isohyet.streaming.enrichment import EnrichmentStream
@@ -94,3 +95,10 @@ def test_writing_enriched_readings_takes_no_more_memory_than_their_lookup(spark,
     stages = stages_of(spark, lambda: enrich_observations(spark, awkward_dir))
     (writing,) = [stage for stage in stages if stage.written_rows]
     assert writing.memory_bytes <= joining.memory_bytes
+
+
+def test_a_profile_compares_its_readings_in_small_tasks(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiling, "COMPARED_ROWS_PER_TASK", 5)
+    stages = stages_of(spark, lambda: profile_observations(spark, awkward_dir, str(tmp_path)))
+    assert tuples(Table(spark, f"{tmp_path}/repeated_readings").latest()) == [(525, 500, 25)]
+    assert max(stage.tasks for stage in stages) >= 105
