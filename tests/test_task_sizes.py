@@ -1,8 +1,11 @@
 """What one task holds or reads must not grow with the table."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from isohyet import workspace
+from isohyet.cli import all_jobs
 from isohyet.operators import logistic, profiling
 from isohyet.plans.enrichment import enrich_observations
 from isohyet.plans.profiling import profile_observations
@@ -11,6 +14,7 @@ from isohyet.sources.tables import read_observations, stream_observations
 from isohyet.streaming.enrichment import EnrichmentStream
 from isohyet.weather.directory import StationDirectory
 from isohyet.weather.readings import enrich
+from tests.support import made_up_tables
 from tests.support.frames import session_settings, tuples
 from tests.support.stages import stages_of
 
@@ -102,3 +106,31 @@ def test_a_profile_compares_its_readings_in_small_tasks(spark, awkward_dir, tmp_
     stages = stages_of(spark, lambda: profile_observations(spark, awkward_dir, str(tmp_path)))
     assert tuples(Table(spark, f"{tmp_path}/repeated_readings").latest()) == [(525, 500, 25)]
     assert max(stage.tasks for stage in stages) >= 105
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "rain_forecast_backtest",
+        "predict_rain_holdout",
+    ],
+)
+def test_a_training_job_hands_the_solver_small_shares(spark, tmp_path, monkeypatch, job):
+    tables = made_up_tables.awkward()
+    for reading in tables["observations"][::4]:
+        reading["obs_date"] = reading["obs_date"] and reading["obs_date"].replace(year=2023)
+    shares = []
+
+    def measure_and_stop(examples):
+        per_task = examples.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        shares.extend(row["count"] for row in per_task.collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(workspace, "ROW_GROUP_ROWS", 5)
+    monkeypatch.setattr(logistic, "MATRIX_BYTES_PER_TASK", 800)
+    monkeypatch.setattr(logistic.LogisticRegression, "fit", Mock(side_effect=measure_and_stop))
+    one_core = {SCAN_TASKS: "1", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, one_core), pytest.raises(InterruptedError):
+        all_jobs()[job](spark, made_up_tables.write(tmp_path, tables))
+    assert sum(shares) > 100
+    assert max(shares) <= 3 * workspace.ROW_GROUP_ROWS
