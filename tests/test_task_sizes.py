@@ -113,6 +113,7 @@ def test_a_profile_compares_its_readings_in_small_tasks(spark, awkward_dir, tmp_
     [
         "rain_forecast_backtest",
         "predict_rain_holdout",
+        "rain_threshold_curve",
     ],
 )
 def test_a_training_job_hands_the_solver_small_shares(spark, tmp_path, monkeypatch, job):
