@@ -115,6 +115,7 @@ def test_a_profile_compares_its_readings_in_small_tasks(spark, awkward_dir, tmp_
         "predict_rain_holdout",
         "rain_threshold_curve",
         "score_new_deliveries",
+        "stream_rain_scoring",
     ],
 )
 def test_a_training_job_hands_the_solver_small_shares(spark, tmp_path, monkeypatch, job):
