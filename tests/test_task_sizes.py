@@ -116,6 +116,7 @@ def test_a_profile_compares_its_readings_in_small_tasks(spark, awkward_dir, tmp_
         "rain_threshold_curve",
         "score_new_deliveries",
         "stream_rain_scoring",
+        "train_rain_classifier",
     ],
 )
 def test_a_training_job_hands_the_solver_small_shares(spark, tmp_path, monkeypatch, job):
