@@ -16,6 +16,7 @@ from isohyet.functions.sqltext import named, quoted, text_array, with_sql
 from isohyet.operators.distributions import COUNTS, STATISTICS, Distributions, value_frequencies
 from isohyet.operators.ordering import number_rows
 from isohyet.operators.reshaping import name_at
+from isohyet.workspace import materialize, small_scans
 
 # About how many whole rows one task compares with each other.
 COMPARED_ROWS_PER_TASK = 250_000
@@ -55,6 +56,7 @@ def duplicate_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Most rows differ, so counting them before the shuffle would only fill each task's memory with its
     whole input. They are first dealt to as many tasks as their number needs. Only the hash buckets that
     hold a very frequent row are counted where they lie, so that its copies do not meet in one task.
+    The count is taken at once, so that the scan that deals the rows can be split by their number too.
     """
     bucket, count = F.pmod(F.xxhash64(*columns), F.lit(_ROW_BUCKETS)), F.count("*").alias("_copies")
     sizes = dict(rows.groupBy(bucket).count().collect())
@@ -64,7 +66,8 @@ def duplicate_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     dealt = rows.where(~crowded).repartition(tasks, *columns)
     copies = dealt.groupBy(*columns).agg(count).union(rows.where(crowded).groupBy(*columns).agg(count))
     totals = copies.selectExpr("coalesce(sum(_copies), 0) AS row_count", "count(*) AS distinct_rows")
-    return totals.selectExpr("*", "row_count - distinct_rows AS duplicate_rows")
+    with small_scans(rows.sparkSession, total):
+        return materialize(totals.selectExpr("*", "row_count - distinct_rows AS duplicate_rows"))
 
 
 def values_by_first_appearance(rows: DataFrame, column: str, row_id: str) -> DataFrame:

@@ -6,6 +6,7 @@ loses no finished work.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -22,6 +23,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A scan cannot be split within a row group, and an open file holds a whole one in memory.
 ROW_GROUP_ROWS = 100_000
 
+# About how many rows one task scans where whole rows are shuffled.
+SCANNED_ROWS_PER_TASK = 500_000
+
 # A task that meets this many partitions of a table sorts its remaining rows instead of opening more files.
 _OPEN_FILES = 32
 
@@ -76,6 +80,15 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return raised_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
 
 
+def small_scans(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Split the scan of a table with this many rows into tasks of about :data:`SCANNED_ROWS_PER_TASK`.
+
+    A task that shuffles to more than 200 partitions holds all its rows, at over ten times the size of their files.
+    """
+    tasks = max(math.ceil(row_count / SCANNED_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return raised_setting(spark, "spark.sql.files.minPartitionNum", tasks)
+
+
 @contextmanager
 def raised_setting(spark: SparkSession, name: str, least: int) -> Iterator[None]:
     """Hold a session setting at ``least`` or above, and restore it once the last step that needs it is done.

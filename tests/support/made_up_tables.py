@@ -91,11 +91,11 @@ def awkward() -> dict[str, list]:
     }
 
 
-def write(folder: Path, tables: dict[str, list]) -> str:
+def write(folder: Path, tables: dict[str, list], row_group_rows: int | None = None) -> str:
     """Write tables into a data folder and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet", row_group_size=row_group_rows)
     return str(folder)
 
 

@@ -19,6 +19,7 @@ from tests.support.frames import session_settings, tuples
 from tests.support.stages import stages_of
 
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
+ONE_CORE = {SCAN_TASKS: "1", "spark.sql.files.openCostInBytes": "1"}
 
 
 def test_a_larger_fit_gets_more_tasks_without_a_shuffle(spark, monkeypatch):
@@ -108,6 +109,17 @@ def test_a_profile_compares_its_readings_in_small_tasks(spark, awkward_dir, tmp_
     assert max(stage.tasks for stage in stages) >= 105
 
 
+def test_a_profile_shuffles_its_readings_from_small_scans(spark, tmp_path, monkeypatch):
+    data_dir = made_up_tables.write(tmp_path / "tables", made_up_tables.awkward(), row_group_rows=5)
+    monkeypatch.setattr(workspace, "SCANNED_ROWS_PER_TASK", 15)
+    with session_settings(spark, ONE_CORE):
+        stages = stages_of(spark, lambda: profile_observations(spark, data_dir, str(tmp_path)))
+        assert spark.conf.get(SCAN_TASKS) == "1"
+    (dealing,) = [stage for stage in stages if stage.shuffled_rows == 525]
+    assert dealing.shuffled_rows / dealing.tasks <= workspace.SCANNED_ROWS_PER_TASK
+    assert tuples(Table(spark, f"{tmp_path}/repeated_readings").latest()) == [(525, 500, 25)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
