@@ -18,7 +18,7 @@ from isohyet.schema import CLASSES, MEAN_FILLED, READING_COLUMNS
 from isohyet.sources.outputs import Table
 from isohyet.sources.tables import read_observations
 from isohyet.weather.directory import IS_KNOWN_STATION, StationDirectory
-from isohyet.workspace import concurrently
+from isohyet.workspace import small_scans
 
 IS_LABELLED = f"rain_tomorrow IN {CLASSES}"
 RAIN_TOTALS = {"readings": "count(*)", "rainy": "count_if(rain_tomorrow = 'Yes')"}
@@ -102,12 +102,15 @@ def write_enriched(readings: DataFrame, directory: StationDirectory, folder: str
     quarantined. The table is committed only if the join has neither lost nor doubled a row.
     """
     spark, targeted = readings.sparkSession, rows_with(readings, "rain_tomorrow")
+    before = targeted.count()
 
     def require_same_count(written: DataFrame) -> None:
-        before, after = concurrently(spark, targeted.count, written.count)
+        after = written.count()
         if before != after:
             raise RuntimeError(f"Enrichment turned {before} readings into {after}.")
 
     enriched = enrich(targeted, directory)
     screened = screen(enriched, {"invalid_target": F.expr(f"NOT {IS_LABELLED}"), **station_faults()})
-    return accepted(enriched_table(spark, folder).write(screened, partition_by=[OUTCOME], audit=require_same_count))
+    # The readings are shuffled whole once the directory is too large to broadcast.
+    with small_scans(spark, before):
+        return accepted(enriched_table(spark, folder).write(screened, partition_by=[OUTCOME], audit=require_same_count))

@@ -120,6 +120,20 @@ def test_a_profile_shuffles_its_readings_from_small_scans(spark, tmp_path, monke
     assert tuples(Table(spark, f"{tmp_path}/repeated_readings").latest()) == [(525, 500, 25)]
 
 
+def test_readings_meet_a_directory_too_large_to_broadcast_from_small_scans(spark, tmp_path, monkeypatch):
+    tables, found = made_up_tables.awkward(), []
+    targeted = sum(reading["rain_tomorrow"] is not None for reading in tables["observations"])
+    data_dir = made_up_tables.write(tmp_path, tables, row_group_rows=5)
+    expected = tuples(enrich_observations(spark, data_dir))
+    monkeypatch.setattr(workspace, "SCANNED_ROWS_PER_TASK", 15)
+    with session_settings(spark, {**ONE_CORE, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: found.extend(tuples(enrich_observations(spark, data_dir))))
+        assert spark.conf.get(SCAN_TASKS) == "1"
+    (dealing,) = [stage for stage in stages if stage.shuffled_rows == targeted]
+    assert dealing.shuffled_rows / dealing.tasks <= workspace.SCANNED_ROWS_PER_TASK
+    assert found == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [
